@@ -13,6 +13,7 @@ from pyspark.sql.types import DataType
 # Possessive quantifiers keep matching linear, and off the stack, on very long fields.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD_AFTER_COMMA = rf',((?:"{_INSIDE_QUOTES}"?)?[^,]*+)'
+_QUOTED_FIELD = rf'(?s)"({_INSIDE_QUOTES})"?(.*)'
 
 # The text that each type accepts. The first group is the part to convert.
 _ACCEPTED_TEXT = {
@@ -73,5 +74,6 @@ def _fields_as_written(line: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside, after = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
+    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), unquoted).otherwise(field)

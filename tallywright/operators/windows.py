@@ -46,12 +46,25 @@ def with_running_totals(
     totals = {
         name: F.col(carried[name]) + F.sum(amount).over(so_far) for name, amount in amounts.items()
     }
-    return ranged.join(carry, [*by, _RANGE]).withColumns(totals).select(*df.columns, *amounts)
+    # Hashing the range numbers would give some tasks several ranges and others none.
+    ranges = max(ranged.rdd.getNumPartitions(), 1)
+    rows, carry = (side.repartitionById(ranges, _RANGE) for side in (ranged, carry))
+    joined = rows.join(carry.hint("merge"), [*by, _RANGE])
+    return joined.withColumns(totals).select(*df.columns, *amounts)
 
 
 def with_rank(df: DataFrame, name: str, order: Order) -> DataFrame:
-    """Number all rows from 1 in an order that is unique."""
-    return with_running_totals(df, [], order, **{name: F.lit(1)})
+    """Number all rows from 1 in an order that is unique, with a single shuffle."""
+    ranged = materialize(
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({_RANGE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
+    )
+    # Ids are consecutive within a range, so each range needs only one number to turn them to ranks.
+    rows_so_far = F.sum(F.count("*")).over(Window.orderBy(_RANGE))
+    shifts = ranged.groupBy(_RANGE).agg((rows_so_far - F.max(name)).alias("_shift"))
+    rank = (F.col(name) + F.col("_shift")).alias(name)
+    return ranged.join(F.broadcast(shifts), _RANGE).select(*df.columns, rank)
 
 
 def up_to_current_row(by: Sequence[str], order: Order):
