@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywright.operators.scoring import standardize
+from tallywright.operators.scaling import standardize
 
 MAX_PASSES = 100
 

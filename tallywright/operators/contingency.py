@@ -7,10 +7,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywright.functions.tails import chi_square_upper
+from tallywright.operators.joins import Lookup
 from tallywright.operators.reshape import aggregate, to_long
 from tallywright.operators.windows import Windowed
 from tallywright.sources.local import local_frame
@@ -23,7 +24,8 @@ def crosstab(df: DataFrame, variables: Sequence[str], outcome: str) -> DataFrame
     outcomes = cells.select("variable", outcome, "outcome_rows", "table_rows").distinct()
     key = ["variable", "label", outcome]
     return (
-        labels.join(outcomes, "variable")
+        Lookup(outcomes, ["variable"])
+        .attach_to(labels)
         .join(cells.select(*key, "observed"), key, "left")
         .select(*key, F.zeroifnull("observed").alias("observed"), _expected().alias("expected"))
     )
@@ -78,5 +80,5 @@ def _occupied_cells(df: DataFrame, variables: Sequence[str], outcome: str) -> Da
     )
 
 
-def _expected():
+def _expected() -> Column:
     return F.expr("double(label_rows) * outcome_rows / table_rows")

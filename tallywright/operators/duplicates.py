@@ -33,9 +33,8 @@ def merge_profiles(df: DataFrame, id_column: str) -> DataFrame:
 def merged_ids(df: DataFrame, id_column: str) -> DataFrame:
     """Each ``dropped_id`` of ``merge_profiles``, with its ``kept_id`` and its ``row_count``."""
     profile = F.struct(*[name for name in df.columns if name != id_column]).alias("profile")
-    ids = materialize(
-        aggregate(df, [profile, F.col(id_column).alias("dropped_id")], row_count=F.count("*"))
-    )
+    candidates = _possibly_repeated(df.select(profile, id_column), "profile")
+    ids = materialize(count_copies(candidates).toDF("profile", "dropped_id", "row_count"))
     shared = (
         aggregate(ids, ["profile"], kept_id=F.min("dropped_id"), ids=F.count("*"))
         .where("ids > 1")
@@ -60,9 +59,7 @@ def surplus_counts(df: DataFrame, column_sets: Mapping[str, Sequence[str]]) -> D
 
 def conflicting_keys(df: DataFrame, key: str) -> DataFrame:
     """Keys whose rows disagree, with ``row_count``, ``versions`` and ``differing_columns``."""
-    # Most keys occur once, and ruling those out needs only the key column.
-    repeated = df.groupBy(key).count().where("count > 1").select(key)
-    versions = count_copies(Lookup(repeated, [key]).attach_to(df, "inner"))
+    versions = count_copies(_possibly_repeated(df, key))
     differing = [F.when(_differs(name), name) for name in df.columns if name != key]
     return aggregate(
         versions,
@@ -80,6 +77,13 @@ def latest_per_key(df: DataFrame, key: str, version: Sequence[str]) -> DataFrame
     return latest.select(key, "latest.*").select(df.columns)
 
 
+def _possibly_repeated(df: DataFrame, key: str) -> DataFrame:
+    """Rule out the bulk of rows, whose key occurs only once, by counting the hashes of the keys."""
+    hashed = df.withColumn("_hash", F.xxhash64(key))
+    repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
+    return Lookup(repeated, ["_hash"]).attach_to(hashed, "inner").drop("_hash")
+
+
 def _differs(column: str) -> Column:
     partly_null = F.count(column).between(1, F.count("*") - 1)
     return varies(column) | partly_null

@@ -1,40 +1,45 @@
-"""Many-to-one joins that stay balanced when one key holds a large share of the rows."""
+"""Joins of facts to a lookup table that stay balanced when one key holds many of the facts."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-from tallywright.sources.checkpoints import measure
+from tallywright.sources.checkpoints import materialize
 
-# A key outside the this many most frequent ones holds under a thousandth of the rows.
+# A key that is not among this many most frequent ones holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
 
+_BYTES_PER_FIELD = 8
 _SALT = "_salt"
 
 
 class Lookup:
-    """A table with one row per key, computed and measured once for joining to facts.
+    """A table with one or a few rows per key, computed and measured once for joining to facts.
 
     It is broadcast if it fits ``spark.sql.autoBroadcastJoinThreshold``. A larger one is joined
     by shuffle, with the most frequent keys of the facts spread over all partitions.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
-        measured = measure(table)
-        self.table = measured.frame
+        self.table = materialize(table)
         self.keys = list(keys)
-        self.fits_broadcast = measured.bytes <= broadcast_limit(table.sparkSession)
+        self.fits_broadcast = size_in_bytes(self.table) <= broadcast_limit(table.sparkSession)
 
-    def attach_to(self, facts: DataFrame, how: str = "left") -> DataFrame:
-        """Add the table's columns to the facts, by a ``left`` or an ``inner`` join."""
+    def attach_to(self, facts: DataFrame, how: str = "left", read_once: bool = False) -> DataFrame:
+        """Add the table's columns to the facts, by a ``left`` or an ``inner`` join.
+
+        A shuffle join reads the facts twice. With ``read_once`` they are materialized for it.
+        """
         if self.fits_broadcast:
             joined = facts.join(F.broadcast(self.table), self.keys, how)
         else:
-            joined = salted_join(facts, self.table, self.keys, how)
+            rereadable = materialize(facts) if read_once else facts
+            joined = salted_join(rereadable, self.table, self.keys, how)
         added = [name for name in self.table.columns if name not in self.keys]
         return joined.selectExpr([f"`{name}`" for name in facts.columns + added])
 
@@ -42,8 +47,8 @@ class Lookup:
 def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Shuffle join that splits the facts of hot keys and repeats the table's rows to meet them.
 
-    The facts are read twice, first to find the hot keys. The salt is the input partition, which
-    also separates identical rows and comes out the same when a lost task is run again.
+    A first pass over the facts finds the hot keys. The salt is the input partition, which also
+    separates identical rows and comes out the same when a lost task is run again.
     """
     salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*keys)
@@ -53,11 +58,28 @@ def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     split = facts.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+    # The hint keeps Spark from broadcasting the table on the strength of a low size estimate.
     return split.join(repeated.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
+def size_in_bytes(df: DataFrame) -> int:
+    """Roughly the memory that a frame of numbers, dates, text and structs of them takes."""
+    row_size = " + ".join(_field_sizes(df.schema))
+    return df.selectExpr(f"zeroifnull(sum({row_size}))").first()[0]
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes, negative if broadcasting is off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
+def _field_sizes(schema: StructType, prefix: str = "") -> Iterator[str]:
+    yield f"{_BYTES_PER_FIELD * (len(schema) + 1)}L"
+    for field in schema:
+        name = f"{prefix}`{field.name}`"
+        if isinstance(field.dataType, StructType):
+            yield from _field_sizes(field.dataType, f"{name}.")
+        elif isinstance(field.dataType, StringType):
+            yield f"zeroifnull(octet_length({name}))"

@@ -10,25 +10,27 @@ once, none of which MLlib's quasi-Newton estimator offers.
 from __future__ import annotations
 
 import math
+import operator
+from collections import defaultdict
 from collections.abc import Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywright.operators.reshape import aggregate
-from tallywright.operators.scoring import moments
-from tallywright.sources.checkpoints import measure
+from tallywright.operators.scaling import Moments, moments_by
 
 MAX_PASSES = 100
 MAX_MODELS_AT_ONCE = 2000
 
-# Newton's method squares the error in each pass, so a last step this small leaves about 1e-10.
-_SETTLED_STEP = 1e-5
 _GROUP = "_group"
 
+# Per model, the groups of rows that it is trained on.
+Training = Mapping[Hashable, Sequence[Hashable]]
+
 
 @dataclass(frozen=True, eq=False)
 class LogisticModel:
@@ -47,6 +49,7 @@ class LogisticModel:
 
     @property
     def coefficients(self) -> dict[str, float]:
+        """Each feature's coefficient on the standardized scale."""
         return dict(zip(self.features, self.weights[1:].tolist()))
 
     @property
@@ -64,7 +67,7 @@ class LogisticModel:
         """The model's log-odds for rows that have its feature columns."""
         slopes = (self.weights[1:] * self.scales).tolist()
         terms = [
-            f"coalesce((`{name}` - ({mean!r}D)) * {slope!r}D, 0D)"
+            f"(coalesce(`{name}`, {mean!r}D) - ({mean!r}D)) * {slope!r}D"
             for name, mean, slope in zip(self.features, self.means.tolist(), slopes)
         ]
         return F.expr(" + ".join([f"{float(self.weights[0])!r}D", *terms]))
@@ -85,43 +88,47 @@ def probability(log_odds: Column) -> Column:
 
 @dataclass(frozen=True)
 class LogisticRegression:
-    """Fits models of a 0/1 label. Rows in which only one label occurs give no model.
+    """Fits models of a label that is 0 or 1. Rows in which only one label occurs give no model.
 
-    Every pass reads the training frame again, so it should be stored or materialized.
+    Fitting ends with the first step below ``tolerance``, which leaves an error of about its
+    square. Every pass reads the training frame again, so it should be stored or materialized.
     """
 
     label: str
     features: Sequence[str]
     penalty: float = 1.0
+    tolerance: float = 1e-5
 
     def fit(self, df: DataFrame, start: LogisticModel | None = None) -> LogisticModel | None:
         """Fit one model on all rows, if wanted from a first guess and with its scaling."""
         rows = df.withColumn(_GROUP, F.lit(0))
-        starts = {0: start} if start else self._starts(self._profiles(rows))
-        return self._minimize(rows, starts, {0: [0]}).get(0)
+        if start:
+            return self._minimize(rows, {0: start}, {0: [0]})[0]
+        return self._fit_each_group(rows).get(0)
 
     def fit_per_group(self, df: DataFrame, group: str) -> Iterator[dict[Hashable, LogisticModel]]:
         """Fit a model in each non-null group, in waves of about ``MAX_MODELS_AT_ONCE`` models.
 
         No group is gathered in one task, and a wave bounds what is held outside the executors.
         """
-        rows = df.where(F.col(group).isNotNull()).withColumn(_GROUP, F.col(group))
-        profiles = measure(self._profiles(rows))
-        waves = math.ceil(profiles.rows / MAX_MODELS_AT_ONCE)
+        rows = df.dropna(subset=group).withColumn(_GROUP, F.col(group))
+        waves = math.ceil(rows.select(_GROUP).distinct().count() / MAX_MODELS_AT_ONCE)
         for wave in range(waves):
-            in_wave = F.pmod(F.xxhash64(_GROUP), F.lit(waves)) == wave
-            starts = self._starts(profiles.frame.where(in_wave))
-            yield self._minimize(rows.where(in_wave), starts, {key: [key] for key in starts})
-
-    def out_of_fold_log_odds(self, df: DataFrame, fold: str, folds: int) -> Column:
-        """Each row's log-odds under the model fitted on the other folds, null if there is none."""
-        all_folds = F.sequence(F.lit(0), F.lit(folds - 1))
-        training = df.withColumn(_GROUP, F.explode(all_folds)).where(F.col(_GROUP) != F.col(fold))
-        others = {own: [other for other in range(folds) if other != own] for own in range(folds)}
-        starts = self._starts(self._profiles(training))
-        models = self._minimize(df.withColumn(_GROUP, F.col(fold)), starts, others)
-        scores = [F.when(F.col(fold) == key, model.log_odds()) for key, model in models.items()]
-        return F.coalesce(*scores, F.lit(None).cast("double"))
+            yield self._fit_each_group(rows.where(F.pmod(F.xxhash64(_GROUP), F.lit(waves)) == wave))
+
+    def score_out_of_fold(self, df: DataFrame, fold: str, name: str) -> DataFrame:
+        """Add each row's log-odds under the model of the other folds, null if they give none."""
+        rows = df.withColumn(_GROUP, F.col(fold))
+        moments = self._moments(rows)
+        others = {held_out: [key for key in moments if key != held_out] for held_out in moments}
+        models = self._minimize(rows, self._first_guesses(moments, others), others)
+        # One expression for all models would be too long for the JVM to compile.
+        scored = [
+            df.where(F.col(fold) == held_out).withColumn(name, model.log_odds())
+            for held_out, model in models.items()
+        ]
+        unscored = df.where(F.col(fold).isin(list(moments.keys() - models.keys())))
+        return reduce(DataFrame.union, scored, unscored.withColumn(name, F.lit(None).cast("double")))
 
     def eliminate(
         self, df: DataFrame, min_strength: float
@@ -141,40 +148,45 @@ class LogisticRegression:
             model = self.fit(df, start=model.without(weakest))
         return model, dropped
 
-    def _profiles(self, rows: DataFrame) -> DataFrame:
-        return aggregate(
-            rows, [_GROUP], rows=F.count("*"), positives=F.sum(self.label), **moments(self.features)
-        ).where("positives BETWEEN 1 AND rows - 1")
-
-    def _starts(self, profiles: DataFrame) -> dict[Hashable, LogisticModel]:
-        return {profile[_GROUP]: self._base_rate_model(profile) for profile in profiles.collect()}
-
-    def _base_rate_model(self, profile: Row) -> LogisticModel:
-        intercept = math.log(profile.positives / (profile.rows - profile.positives))
-        return LogisticModel(
-            features=tuple(self.features),
-            means=np.array(profile.means),
-            deviations=np.array(profile.deviations),
-            weights=np.array([intercept] + [0.0] * len(self.features)),
-            rows=profile.rows,
-            positives=profile.positives,
-        )
+    def _fit_each_group(self, rows: DataFrame) -> dict[Hashable, LogisticModel]:
+        moments = self._moments(rows)
+        own = {group: [group] for group in moments}
+        return self._minimize(rows, self._first_guesses(moments, own), own)
+
+    def _moments(self, rows: DataFrame) -> dict[Hashable, Moments]:
+        return moments_by(rows, _GROUP, [self.label, *self.features])
+
+    def _first_guesses(
+        self, moments: Mapping[Hashable, Moments], training: Training
+    ) -> dict[Hashable, LogisticModel]:
+        """Models that know their scaling and predict the base rate for everyone."""
+        guesses = {}
+        for key, groups in training.items():
+            pooled = reduce(operator.add, map(moments.get, groups)) if groups else None
+            if pooled and pooled.deviations[0]:
+                rows, rate = int(pooled.counts[0]), float(pooled.means[0])
+                guesses[key] = LogisticModel(
+                    features=tuple(self.features),
+                    means=pooled.means[1:],
+                    deviations=pooled.deviations[1:],
+                    weights=np.array([math.log(rate / (1 - rate))] + [0.0] * len(self.features)),
+                    rows=rows,
+                    positives=round(rows * rate),
+                )
+        return guesses
 
     def _minimize(
-        self,
-        rows: DataFrame,
-        starts: Mapping[Hashable, LogisticModel],
-        trains: Mapping[Hashable, Sequence[Hashable]],
+        self, rows: DataFrame, guesses: Mapping[Hashable, LogisticModel], training: Training
     ) -> dict[Hashable, LogisticModel]:
-        """Move every model to its minimum. ``trains`` lists the models that each group feeds."""
+        """Take Newton steps until every model has settled, halving any step that went uphill."""
         rows = rows.select(_GROUP, self.label, *self.features)
         ridge = np.array([0.0] + [self.penalty] * len(self.features))
-        moving, settled = dict(starts), {}
-        best = {key: (math.inf, model.weights) for key, model in starts.items()}
+        moving, settled = dict(guesses), {}
+        best = {key: (math.inf, model.weights) for key, model in guesses.items()}
         for _ in range(MAX_PASSES):
             if not moving:
                 return settled
-            for key, (loss, gradient, hessian) in _derivatives(rows, moving, trains).items():
+            for key, (loss, gradient, hessian) in _derivatives(rows, moving, training).items():
                 model = moving.pop(key)
                 objective = loss + ridge @ model.weights**2 / 2
                 best_objective, best_weights = best[key]
@@ -184,39 +196,41 @@ class LogisticRegression:
                 best[key] = (objective, model.weights)
                 covariance = np.linalg.inv(hessian + np.diag(ridge))
                 step = covariance @ (gradient + ridge * model.weights)
-                stage = settled if np.abs(step).max() < _SETTLED_STEP else moving
+                stage = settled if np.abs(step).max() < self.tolerance else moving
                 stage[key] = replace(model, weights=model.weights - step, covariance=covariance)
         raise ArithmeticError(f"Logistic regression did not converge in {MAX_PASSES} passes")
 
 
 def _derivatives(
-    rows: DataFrame,
-    models: Mapping[Hashable, LogisticModel],
-    trains: Mapping[Hashable, Sequence[Hashable]],
+    rows: DataFrame, models: Mapping[Hashable, LogisticModel], training: Training
 ) -> dict[Hashable, tuple[float, np.ndarray, np.ndarray]]:
     """One pass over rows of group, label and features: each model's loss, gradient and Hessian."""
-    numbers = {key: number for number, key in enumerate(models)}
-    fed_by = {group: [numbers[k] for k in keys if k in numbers] for group, keys in trains.items()}
-    parameters = [(model.means, model.scales, model.weights) for model in models.values()]
+    fed_by = defaultdict(list)
+    for number, (key, model) in enumerate(models.items()):
+        for group in training[key]:
+            fed_by[group].append((number, model.means, model.scales, model.weights))
     width = len(rows.columns) - 1
 
-    # The task function uses only plain values, so executors need not import this package.
+    # The task functions use only plain values, so executors need not import this package.
+    def terms_of(label, features, means, scales, weights) -> np.ndarray:
+        x = np.ones((width, len(label)))
+        x[1:] = (features - means[:, None]) * scales[:, None]
+        x[np.isnan(x)] = 0
+        log_odds = weights @ x
+        loss_if_negative = np.logaddexp(0, log_odds)
+        risk = np.exp(log_odds - loss_if_negative)
+        loss = loss_if_negative.sum() - label @ log_odds
+        hessian = (x * (risk * (1 - risk))) @ x.T
+        return np.concatenate([[loss], x @ (risk - label), hessian.ravel()])
+
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = {}
+        sums = defaultdict(float)
         for batch in batches:
-            values = batch.iloc[:, 1:].to_numpy(float)
+            columns = batch.iloc[:, 1:].to_numpy(float).T
             for group, members in batch.groupby(_GROUP, sort=False).indices.items():
-                label, raw = values[members, 0], values[members, 1:]
-                for number in fed_by.get(group, ()):
-                    means, scales, weights = parameters[number]
-                    x = np.column_stack([np.ones(len(raw)), np.nan_to_num((raw - means) * scales)])
-                    log_odds = x @ weights
-                    loss_if_negative = np.logaddexp(0, log_odds)
-                    risk = np.exp(log_odds - loss_if_negative)
-                    loss = loss_if_negative.sum() - label @ log_odds
-                    hessian = (x.T * (risk * (1 - risk))) @ x
-                    terms = np.concatenate([[loss], (risk - label) @ x, hessian.ravel()])
-                    sums[number] = sums.get(number, 0) + terms
+                values = columns.take(members, axis=1)
+                for number, *parameters in fed_by[group]:
+                    sums[number] += terms_of(values[0], values[1:], *parameters)
         for number, terms in sums.items():
             yield pd.DataFrame({"slot": number * len(terms) + np.arange(len(terms)), "sum": terms})
 

@@ -9,8 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywright.functions.labels import flag
-from tallywright.functions.numbers import varies
-from tallywright.operators.reshape import aggregate
 from tallywright.operators.windows import with_rank
 
 # Keeps the standard error of an estimated cut below a thousandth of the rows.
@@ -55,34 +53,3 @@ def scorecard(rules: Sequence[tuple[Column, float]], base: float = 0.0) -> Colum
     """
     earned = [F.when(rule, Decimal(str(points))).otherwise(Decimal(0)) for rule, points in rules]
     return sum(earned, F.lit(Decimal(str(base)))).cast("double")
-
-
-def moments(columns: Sequence[str]) -> dict[str, Column]:
-    """The aggregates ``means`` and population ``deviations``, both arrays without nulls.
-
-    The deviation is exactly 0 for a column that is constant or has no values.
-    """
-    return {
-        "means": F.array(*[F.zeroifnull(F.avg(name)) for name in columns]),
-        "deviations": F.array(
-            *[F.when(varies(name), F.stddev_pop(name)).otherwise(0.0) for name in columns]
-        ),
-    }
-
-
-def standardize(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace columns by their z-scores. A column that is constant or all null becomes 0."""
-    found = aggregate(df, [], **moments(columns)).first()
-    return df.withColumns(
-        {
-            name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
-            for name, mean, deviation in zip(columns, found.means, found.deviations)
-        }
-    )
-
-
-def rescale(df: DataFrame, column: str, name: str, low: float = 0, high: float = 1) -> DataFrame:
-    """Add the column stretched linearly from ``low`` to ``high``, or null if it is constant."""
-    lowest, span = df.agg(F.min(column), F.max(column) - F.min(column)).first()
-    share = (F.col(column) - lowest) / span if span else F.lit(None).cast("double")
-    return df.withColumn(name, low + (high - low) * share)

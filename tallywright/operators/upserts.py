@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from tallywright.functions.numbers import total
 from tallywright.operators.duplicates import latest_per_key
-from tallywright.operators.joins import Lookup
 from tallywright.operators.reshape import aggregate
 from tallywright.sources import filesystem
 from tallywright.sources.batches import BatchedTable
@@ -60,7 +59,7 @@ class KeyedTable:
         snapshots, changes = self._live_batches(before)
         versions = self._snapshots.read(snapshots).union(self._changes.read(changes))
         if keys is not None:
-            versions = Lookup(keys, [self.key]).attach_to(versions, "inner")
+            versions = versions.join(keys, self.key, "left_semi").select(versions.columns)
         return self.latest(versions)
 
     def latest(self, rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywright.operators.joins import Lookup
-from tallywright.sources.checkpoints import materialize, measure
+from tallywright.sources.checkpoints import materialize
 
 MAX_WINDOW_ROWS_SETTING = "spark.tallywright.maxWindowRows"
 DEFAULT_MAX_WINDOW_ROWS = 500_000
@@ -87,8 +87,8 @@ class Windowed:
     @classmethod
     def over(cls, df: DataFrame) -> Windowed:
         limit = df.sparkSession.conf.get(MAX_WINDOW_ROWS_SETTING, str(DEFAULT_MAX_WINDOW_ROWS))
-        measured = measure(df)
-        return cls(measured.frame, measured.rows <= int(limit))
+        frame = materialize(df)
+        return cls(frame, frame.count() <= int(limit))
 
     def with_group_values(self, by: Sequence[str], **aggregates: Column) -> Windowed:
         """Add to each row its group's value of some plain aggregate functions."""

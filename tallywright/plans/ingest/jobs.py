@@ -64,14 +64,10 @@ def customers_csv_export(
 def orders_incremental_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 2
 ) -> DataFrame:
-    """Merge landed order files into the stored order table, and count its rows by month.
-
-    The files are worked off in several runs, oldest first, so a stop loses only the current run.
-    """
+    """Merge landed order files into the stored order table, and count its rows by month."""
     store = OrderStore(spark, Outputs(spark, output_dir).path("order_store"))
     store.initialize(read_table(spark, data_dir, schemas.ORDERS))
-    for landed in lines.split_by_landing(_feed_lines(spark, data_dir, "orders"), runs):
-        store.load(landed)
+    store.load(_feed_lines(spark, data_dir, "orders"), runs)
     return store.monthly_counts()
 
 

@@ -16,8 +16,6 @@ from tallywright.functions.csv_fields import (
 )
 from tallywright.functions.labels import first_match
 from tallywright.functions.numbers import count_where
-from tallywright.operators.calendar import split_by_time
-from tallywright.operators.joins import Lookup
 from tallywright.operators.reshape import aggregate
 from tallywright.sources.checkpoints import materialize
 from tallywright.sources.schemas import Table
@@ -62,15 +60,6 @@ def parse_lines(lines: DataFrame, table: Table) -> ParsedLines:
     )
 
 
-def split_by_landing(lines: DataFrame, parts: int) -> list[DataFrame]:
-    """Split the lines into consecutive spans of landing days, keeping each file whole."""
-    files = materialize(aggregate(lines, ["file_name"], landed=F.max("export_date")))
-    return [
-        Lookup(span.select("file_name"), ["file_name"]).attach_to(lines, "inner")
-        for span in split_by_time(files, "landed", parts)
-    ]
-
-
 def infer_types(lines: DataFrame) -> DataFrame:
     """The narrowest type of each feed's columns, from all lines that are as wide as their header."""
     # Fields are summarized per file before they meet the header, so a huge file skews no join.

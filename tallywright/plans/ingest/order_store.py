@@ -8,12 +8,13 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from tallywright.functions.dates import month_start
 from tallywright.functions.numbers import total
+from tallywright.operators.calendar import split_by_time
 from tallywright.operators.joins import Lookup
 from tallywright.operators.reshape import aggregate
 from tallywright.plans.ingest.lines import parse_lines
 from tallywright.sources import filesystem
 from tallywright.sources.batches import BatchedTable
-from tallywright.sources.checkpoints import measure
+from tallywright.sources.checkpoints import materialize
 from tallywright.sources.schemas import ORDERS
 
 _INITIAL_LOAD = 0
@@ -40,25 +41,25 @@ class OrderStore:
         """Start the table from the distinct orders, unless it has been started before."""
         if not self._ledger.batches():
             self._write_orders(orders.distinct(), _INITIAL_LOAD)
-            self._quarantine.write(self.quarantine(), _INITIAL_LOAD)
             self._ledger.write(self.loaded_files(), _INITIAL_LOAD)
 
-    def load(self, lines: DataFrame) -> None:
-        """Merge the files among these lines that the ledger does not list yet."""
-        known = Lookup(self.loaded_files().select("file_name", "line_count"), ["file_name"])
-        new_lines = known.attach_to(lines).where("line_count IS NULL")
-        new_files = measure(
-            aggregate(
-                new_lines, ["file_name"], export_date=F.max("export_date"), line_count=F.count("*")
-            )
+    def load(self, lines: DataFrame, runs: int = 1) -> None:
+        """Merge the files among these lines that the ledger does not list yet.
+
+        A backlog can be worked off in several runs, oldest files first, so that a stop loses only
+        the current run.
+        """
+        landed = aggregate(
+            lines, ["file_name"], export_date=F.max("export_date"), line_count=F.count("*")
         )
-        if new_files.rows == 0:
-            return
-        batch = max(self._ledger.batches(), default=_INITIAL_LOAD) + 1
-        parsed = parse_lines(new_lines, ORDERS)
-        self._write_orders(self._not_yet_stored(parsed.records.drop("line_id")), batch)
-        self._quarantine.write(parsed.rejected, batch)
-        self._ledger.write(new_files.frame, batch)
+        pending = materialize(landed.join(self.loaded_files(), "file_name", "left_anti"))
+        for files in split_by_time(pending, "export_date", runs):
+            their_lines = Lookup(files.select("file_name"), ["file_name"]).attach_to(lines, "inner")
+            parsed = parse_lines(their_lines, ORDERS)
+            batch = max(self._ledger.batches(), default=_INITIAL_LOAD) + 1
+            self._write_orders(self._not_yet_stored(parsed.records.drop("line_id")), batch)
+            self._quarantine.write(parsed.rejected, batch)
+            self._ledger.write(files, batch)
 
     def orders(self) -> DataFrame:
         """The stored rows, with their ``order_month``."""
@@ -66,7 +67,7 @@ class OrderStore:
 
     def quarantine(self) -> DataFrame:
         """The malformed lines of all loaded files."""
-        return self._quarantine.read(self._ledger.batches())
+        return self._quarantine.read(self._file_loads())
 
     def loaded_files(self) -> DataFrame:
         """One row per loaded file."""
@@ -74,8 +75,8 @@ class OrderStore:
 
     def monthly_counts(self) -> DataFrame:
         """Rows, rows added from files, orders and units in each month of the table."""
-        from_files = [batch for batch in self._ledger.batches() if batch != _INITIAL_LOAD]
-        added = aggregate(self._orders.read(from_files), ["order_month"], added_rows=F.count("*"))
+        from_files = self._orders.read(self._file_loads())
+        added = aggregate(from_files, ["order_month"], added_rows=F.count("*"))
         months = aggregate(
             self.orders(),
             ["order_month"],
@@ -89,9 +90,13 @@ class OrderStore:
             .select("order_month", "row_count", "added_rows", "order_count", "units")
         )
 
+    def _file_loads(self) -> list[int]:
+        return [batch for batch in self._ledger.batches() if batch != _INITIAL_LOAD]
+
     def _not_yet_stored(self, records: DataFrame) -> DataFrame:
-        months = [month for (month,) in records.select(month_start("order_date")).distinct().collect()]
-        same_months = self.orders().where(F.col("order_month").isin(months))
+        """Compare records with the stored rows, reading only the months that they fall in."""
+        months = records.select(month_start("order_date")).distinct().collect()
+        same_months = self.orders().where(F.col("order_month").isin([row[0] for row in months]))
         return records.distinct().subtract(same_months.drop("order_month"))
 
     def _write_orders(self, orders: DataFrame, batch: int) -> None:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywright.concurrency import concurrently
 from tallywright.functions import formatting
 from tallywright.operators.profiling import count_log
 from tallywright.operators.reshape import stack, to_long
 from tallywright.plans.marketing import budget, channels, experiment
-from tallywright.sources.outputs import Outputs, concurrently
+from tallywright.sources.outputs import Outputs
 from tallywright.sources.schemas import CAMPAIGN_DAYS, EXPERIMENT
 from tallywright.sources.tables import read_table
 

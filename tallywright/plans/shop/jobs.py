@@ -7,11 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywright.concurrency import concurrently
 from tallywright.functions import formatting
 from tallywright.operators.reshape import stack
 from tallywright.operators.sampling import sample_exactly, sample_fraction
 from tallywright.plans.shop import cleaning, cohorts, revenue, rfm
-from tallywright.sources.outputs import Outputs, concurrently
+from tallywright.sources.outputs import Outputs
 from tallywright.sources.schemas import CUSTOMERS, ORDERS
 from tallywright.sources.tables import read_table
 

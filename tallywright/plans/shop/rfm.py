@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallywright.concurrency import concurrently
 from tallywright.functions.labels import first_match
 from tallywright.functions.numbers import MONEY, money_total
 from tallywright.operators.clustering import with_clusters
@@ -16,7 +17,6 @@ from tallywright.operators.reshape import aggregate
 from tallywright.operators.scoring import cuts_exceeded, estimated_cuts, rank_bin
 from tallywright.operators.windows import with_rank, with_running_totals
 from tallywright.sources.checkpoints import materialize
-from tallywright.sources.outputs import concurrently
 
 # The segments, from the most to the least engaged buyers, and then everyone else.
 CHAMPIONS = "Champions"
@@ -59,9 +59,13 @@ def customer_metrics(clean: DataFrame, snapshot: date | None = None) -> DataFram
 
 def with_scores(metrics: DataFrame) -> DataFrame:
     """Score each measure from 1 to 4 by its exact quartiles, with 4 for the best customers."""
-    cuts = column_quantiles(metrics, ["recency", "monetary"], _CUT_POINTS)
-    ranked = with_rank(metrics, "frequency_rank", _FREQUENCY_ORDER)
-    f_score = rank_bin(F.col("frequency_rank"), F.lit(metrics.count()), TOP_SCORE)
+    cuts, ranked, customers = concurrently(
+        metrics.sparkSession,
+        lambda: column_quantiles(metrics, ["recency", "monetary"], _CUT_POINTS),
+        lambda: with_rank(metrics, "frequency_rank", _FREQUENCY_ORDER),
+        metrics.count,
+    )
+    f_score = rank_bin(F.col("frequency_rank"), F.lit(customers), TOP_SCORE)
     return ranked.withColumns(_scores(cuts, f_score)).drop("frequency_rank")
 
 

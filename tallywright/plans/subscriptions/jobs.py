@@ -7,11 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywright.concurrency import concurrently
 from tallywright.functions import formatting
 from tallywright.plans.subscriptions import accounts, factors, retention, revenue, risk
 from tallywright.plans.subscriptions.accounts import OBSERVATION_END
 from tallywright.sources.checkpoints import materialize
-from tallywright.sources.outputs import Outputs, concurrently
+from tallywright.sources.outputs import Outputs
 from tallywright.sources.schemas import SUBSCRIPTIONS
 from tallywright.sources.tables import read_table
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallywright.functions.hashing import fold_of
@@ -20,6 +20,10 @@ MIN_RISK, MAX_RISK = 0.005, 0.2
 
 # The most common plans and channels get a coefficient of their own, and the rest share one.
 LABELS_PER_FACTOR = 12
+# Grows with the data, so that a plan without any churn so far is never scored as free of risk.
+PENALTY_PER_ACCOUNT = 0.001
+
+_TOLERANCE = 0.02
 
 
 def outreach_scores(accounts: DataFrame) -> DataFrame:
@@ -53,9 +57,12 @@ def out_of_sample_log_odds(accounts: DataFrame, folds: int = 5) -> DataFrame:
             *[feature.alias(name) for name, feature in features.items()],
         )
     )
-    learned = LogisticRegression("label", list(features)).out_of_fold_log_odds(rows, "fold", folds)
-    log_odds = F.coalesce(learned, _base_log_odds(rows))
-    return rows.select("customer_id", "is_churned", "label", "fold", log_odds.alias("log_odds"))
+    counts = rows.groupBy("fold", "label").count().collect()
+    penalty = max(1.0, PENALTY_PER_ACCOUNT * sum(count for *_, count in counts))
+    regression = LogisticRegression("label", list(features), penalty, _TOLERANCE)
+    log_odds = F.coalesce("log_odds", _base_log_odds(counts)).alias("log_odds")
+    scored = regression.score_out_of_fold(rows, "fold", "log_odds")
+    return scored.select("customer_id", "is_churned", "label", "fold", log_odds)
 
 
 def learned_scores(accounts: DataFrame, folds: int = 5) -> DataFrame:
@@ -95,9 +102,8 @@ def _common_labels(accounts: DataFrame) -> list[tuple[str, int, str]]:
     return sorted(common.select("variable", "rank", "value").collect())
 
 
-def _base_log_odds(rows: DataFrame) -> Column:
+def _base_log_odds(counts: list[Row]) -> Column:
     """The smoothed odds of the other folds, for a fold whose training rows all have one label."""
-    counts = rows.groupBy("fold", "label").count().collect()
 
     def elsewhere(label: int) -> Column:
         others = [

@@ -12,7 +12,8 @@ from tallywright.operators.joins import Lookup
 from tallywright.operators.profiling import rates_by_label
 from tallywright.operators.quantiles import column_medians, group_medians
 from tallywright.operators.reshape import aggregate, stack, to_long
-from tallywright.operators.scoring import rescale, scorecard
+from tallywright.operators.scaling import rescale
+from tallywright.operators.scoring import scorecard
 from tallywright.plans.workforce.cleaning import has_left
 
 # The columns that each analysis looks at.

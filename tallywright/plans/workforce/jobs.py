@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywright.concurrency import concurrently
 from tallywright.plans.workforce import cleaning, factors, model
-from tallywright.sources.outputs import Outputs, concurrently
+from tallywright.sources.outputs import Outputs
 from tallywright.sources.schemas import EMPLOYEES
 from tallywright.sources.tables import read_table
 

@@ -13,7 +13,7 @@ from tallywright.functions.labels import flag
 from tallywright.functions.tails import Z_95
 from tallywright.operators.evaluation import classification_metrics
 from tallywright.operators.logistic import LogisticModel, LogisticRegression, probability
-from tallywright.operators.scoring import standardize
+from tallywright.operators.scaling import standardize
 from tallywright.plans.workforce import cleaning
 from tallywright.sources.checkpoints import materialize
 from tallywright.sources.local import local_frame
@@ -98,7 +98,7 @@ def cross_validate(staff: DataFrame, folds: int = 5) -> DataFrame:
     rows = materialize(
         with_flags(staff).select(fold_of("employee_id", folds).alias("fold"), LABEL, *FEATURES)
     )
-    scored = rows.withColumn("log_odds", _REGRESSION.out_of_fold_log_odds(rows, "fold", folds))
+    scored = _REGRESSION.score_out_of_fold(rows, "fold", "log_odds")
     metrics = classification_metrics(scored, LABEL, "log_odds", ["fold"])
     return metrics.withColumnsRenamed({"rows": "employees", "positives": "leavers"})
 

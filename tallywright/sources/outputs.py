@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Mapping, Sequence
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywright.sources import filesystem
 from tallywright.sources.checkpoints import materialize
 from tallywright.sources.csv_files import write_csv
-from tallywright.sources.workspace import output_folder, shared_folder
-
-T = TypeVar("T")
+from tallywright.sources.workspace import output_folder
 
 
 class Outputs:
@@ -36,9 +31,7 @@ class Outputs:
 
     def report(self, name: str, df: DataFrame, order: Sequence[Column | str] = ()) -> DataFrame:
         """Write headed CSV and return the same rows, computed once."""
-        rows = materialize(df)
-        if order:
-            rows = rows.orderBy(*order)
+        rows = materialize(df.orderBy(*order) if order else df)
         write_csv(rows, self.path(name))
         return rows
 
@@ -49,12 +42,3 @@ class Outputs:
             for label, display in lines.items()
         ]
         figures.select(F.explode(F.array(*texts))).write.mode("overwrite").text(self.path(name))
-
-
-def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
-    """Run independent steps side by side, so that small jobs do not leave the cluster idle."""
-    # Set up before the threads start, which would otherwise race to do it.
-    shared_folder(spark)
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]

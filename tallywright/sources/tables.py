@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallywright.sources import filesystem
 from tallywright.sources.csv_files import read_csv
@@ -40,7 +41,7 @@ def stream_table(
 
 
 def conform(df: DataFrame, table: Table) -> DataFrame:
-    """Check that a frame has the declared columns and types, and keep exactly those."""
+    """Check that a frame has the declared columns and types, keep those, and turn NaN to null."""
     found = dict(df.dtypes)
     declared = {field.name: field.dataType.simpleString() for field in table.schema}
     problems = [
@@ -50,4 +51,6 @@ def conform(df: DataFrame, table: Table) -> DataFrame:
     ]
     if problems:
         raise SchemaError(f"{table.name}: {'; '.join(problems)}")
-    return df.selectExpr([f"CAST({name} AS {kind}) AS {name}" for name, kind in declared.items()])
+    typed = df.selectExpr([f"CAST({name} AS {kind}) AS {name}" for name, kind in declared.items()])
+    numbers = [name for name, kind in declared.items() if kind == "double"]
+    return typed.withColumns({name: F.expr(f"nanvl({name}, NULL)") for name in numbers})

@@ -5,6 +5,7 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,8 @@ from tallywright.sources import filesystem
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
+_SETUP_LOCK = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, set up on first use.
@@ -21,9 +24,10 @@ def shared_folder(spark: SparkSession) -> str:
     lasts as long as the process.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_DIR_SETTING, None)
-        context.setCheckpointDir(configured or _temporary_folder(context.master))
+    with _SETUP_LOCK:
+        if context.getCheckpointDir() is None:
+            configured = spark.conf.get(CHECKPOINT_DIR_SETTING, None)
+            context.setCheckpointDir(configured or _temporary_folder(context.master))
     return context.getCheckpointDir()
 
 

@@ -13,12 +13,14 @@ from tallywright.sources import filesystem
 from tallywright.sources.batches import BatchedTable
 from tallywright.sources.local import local_frame
 
-# Used unless the session has its own values. State goes to disk, and a batch uploads its changes.
+# Used unless the session has its own values. State goes to disk, a batch uploads only its changes,
+# and a write does not look its key up again merely to keep a row count for the metrics.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -37,9 +37,9 @@ def order_intake(orders: DataFrame, customers: DataFrame, folder: str) -> LiveTa
     }
 
     def write_batch(new_rows: DataFrame, batch: int) -> None:
-        new_rows = materialize(new_rows)
+        enriched = materialize(countries.attach_to(new_rows, read_once=True))
         for name, table in tables.items():
-            table.write(countries.attach_to(new_rows.where(F.col("route") == name)), batch)
+            table.write(enriched.where(F.col("route") == name), batch)
 
     def read() -> DataFrame:
         return reduce(DataFrame.union, [table.read() for table in tables.values()])

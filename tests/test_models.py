@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tallywright.operators import logistic
-from tallywright.operators.scoring import standardize
+from tallywright.operators.scaling import standardize
 from tallywright.plans.marketing import budget, channels
 from tallywright.plans.marketing.jobs import channel_budget_reallocation
 from tallywright.plans.subscriptions import risk

@@ -2,13 +2,14 @@
 
 import random
 from datetime import date
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
 from tallywright.plans.ingest import jobs
 from tallywright.sources import schemas, workspace
-from tallywright.sources.checkpoints import measure
+from tallywright.sources.checkpoints import materialize
 from tallywright.sources.csv_files import read_csv_inferred
 from tallywright.sources.schemas import SchemaError
 from tallywright.sources.tables import conform, read_table
@@ -95,9 +96,11 @@ def test_every_line_is_ingested_or_rejected_with_its_reason(spark, awkward_dir,
 
 
 def test_checkpoints_go_to_the_configured_folder(spark):
-    assert spark.conf.get("spark.checkpoint.dir") in workspace.shared_folder(spark)
-    measured = measure(spark.range(10).selectExpr("repeat('é', 50) AS text"))
-    assert (measured.rows, measured.bytes) == (10, 10 * (100 + 16))
+    configured = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(configured.glob("*/rdd-*"))
+    kept = materialize(spark.range(10))
+    assert len(set(configured.glob("*/rdd-*")) - before) == 1
+    assert kept.count() == 10
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

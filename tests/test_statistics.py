@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tallywright.operators import bootstrap, contingency, means, proportions, scoring
+from tallywright.operators import bootstrap, contingency, means, proportions, scaling, scoring
 from tallywright.operators.evaluation import classification_metrics
 from tests.support import assert_same_rows
 
@@ -68,7 +68,7 @@ def test_a_constant_has_no_variance_however_it_is_partitioned(spark):
     rows = spark.range(0, 1003, 1, 7).selectExpr("id", "0.1D AS x")
     assert means.welch_tests(rows, ["x"], rows.id % 3 == 0).first().t_stat is None
     assert means.correlation_matrix(rows, ["id", "x"]).where("corr IS NOT NULL").count() == 1
-    assert scoring.standardize(rows, ["x"]).where("x = 0").count() == 1003
+    assert scaling.standardize(rows, ["x"]).where("x = 0").count() == 1003
 
 
 def test_correlation_uses_the_rows_that_have_both_values(frame):
@@ -95,7 +95,7 @@ def test_different_rules_with_the_same_points_score_alike(frame):
     points = scoring.scorecard([(rows.a, 0.1), (rows.a, 0.2), (~rows.a, 0.3)])
     assert [score for (score,) in rows.select(points).collect()] == [0.3, 0.3, 0.0]
     alike = rows.dropna().select(points.alias("points"))
-    assert_same_rows(scoring.rescale(alike, "points", "scaled"), [(0.3, None)] * 2)
+    assert_same_rows(scaling.rescale(alike, "points", "scaled"), [(0.3, None)] * 2)
 
 
 def test_auc_equals_counting_all_pairs(frame):
