@@ -23,6 +23,7 @@ _ACCEPTED_TEXT = {
     "boolean": r"\A(True|False)\z",
 }
 _DIGITS = r"\A[+-]?\d+\z"
+_SCIENTIFIC = r"\A[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\z"
 
 # What a field can look like, as bits that are combined over a column.
 _EMPTY, _INTEGER, _DECIMAL, _BOOLEAN, _TEXT = 1, 2, 4, 8, 16
@@ -47,12 +48,13 @@ def parse_field(text: Column, data_type: DataType) -> Column:
     return F.regexp_extract(text, _ACCEPTED_TEXT[type_name], 1).try_cast(type_name)
 
 
-def field_shape(text: Column) -> Column:
+def field_shape(text: Column, exponents: bool = False) -> Column:
     """What a field looks like. Combine shapes with ``bit_or`` for ``type_of_shapes``."""
+    decimal = _SCIENTIFIC if exponents else _ACCEPTED_TEXT["double"]
     return (
         F.when(text.isNull() | (text == ""), _EMPTY)
         .when(text.rlike(_DIGITS), _INTEGER)
-        .when(text.rlike(_ACCEPTED_TEXT["double"]), _DECIMAL)
+        .when(text.rlike(decimal), _DECIMAL)
         .when(text.isin("True", "False"), _BOOLEAN)
         .otherwise(_TEXT)
     )

@@ -38,10 +38,19 @@ def missing_profile(df: DataFrame) -> DataFrame:
 
 def value_shares(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For every column of the named tables, each ``label`` with its count and non-null share."""
-    labels = _all_values(tables, "string").withColumnRenamed("value", "label").dropna()
-    counts = aggregate(labels, [*_COLUMN_KEY, "label"], row_count=F.count("*"))
-    shares = Windowed.over(counts).with_group_values(_COLUMN_KEY, filled=F.sum("row_count"))
-    return shares.frame.withColumn("share", F.expr("row_count / filled")).drop("filled")
+    counts = Windowed.over(_label_counts(tables))
+    shares = counts.with_group_values(_COLUMN_KEY, filled=F.sum("row_count")).frame
+    return shares.withColumn("share", F.expr("row_count / filled")).drop("filled")
+
+
+def spelling_variants(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each ``label`` that differs from a more ``usual_label`` only in case, spaces or punctuation."""
+    letters = F.lower(F.regexp_replace("label", r"[\s\p{Z}\p{P}]", ""))
+    spellings = Windowed.over(_label_counts(tables).withColumn("letters", letters))
+    compared = spellings.with_group_values(
+        [*_COLUMN_KEY, "letters"], usual_label=F.expr("min_by(label, (-row_count, label))")
+    )
+    return compared.frame.where("label <> usual_label").drop("letters")
 
 
 def numeric_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -85,6 +94,11 @@ def rates_by_label(
     )
 
 
+def _label_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    labels = _all_values(tables, "string").withColumnRenamed("value", "label").dropna()
+    return aggregate(labels, [*_COLUMN_KEY, "label"], row_count=F.count("*"))
+
+
 def _all_values(tables: Mapping[str, DataFrame], value_type: str) -> DataFrame:
     long = {name: to_long(df, df.columns, value_type=value_type) for name, df in tables.items()}
     return stack("table_name", long).withColumnRenamed("variable", "column_name")

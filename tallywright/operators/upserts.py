@@ -41,15 +41,15 @@ class KeyedTable:
         self._changes = BatchedTable(spark, filesystem.join(path, "changes"), schema)
 
     def initialize(self, rows: DataFrame) -> None:
-        """Store the starting rows, unless the table has been started before."""
+        """Store starting rows with distinct keys, unless the table has been started before."""
         if not self._snapshots.batches():
             self._snapshots.write(rows, INITIAL_BATCH)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
-        """Store the latest of the rows per key as the given or the next batch, and return them."""
+        """Store rows with distinct keys as the given or the next batch, and return them."""
         if batch is None:
             batch = max(self._changes.batches() + self._snapshots.batches() + [INITIAL_BATCH]) + 1
-        self._changes.write(self.latest(rows), batch)
+        self._changes.write(rows, batch)
         if len(self._live_batches()[1]) >= self.snapshot_every:
             self._snapshots.write(self.read(), batch)
         return self._changes.read([batch])
@@ -60,7 +60,7 @@ class KeyedTable:
         versions = self._snapshots.read(snapshots).union(self._changes.read(changes))
         if keys is not None:
             versions = versions.join(keys, self.key, "left_semi").select(versions.columns)
-        return self.latest(versions)
+        return self.latest(versions) if len(snapshots + changes) > 1 else versions
 
     def latest(self, rows: DataFrame) -> DataFrame:
         """Keep the row with the highest version of each key."""

@@ -1,12 +1,12 @@
-"""Loading jobs. Landed CSV files come as the table ``export_lines``, one row per line."""
+"""Loading jobs. They read landed CSV files, the change feed and the tables that these extend."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallywright.operators.calendar import split_by_time
 from tallywright.plans.ingest import lines
+from tallywright.plans.ingest.landing import read_feed, read_lines
 from tallywright.plans.ingest.order_store import OrderStore
 from tallywright.plans.ingest.subscription_store import SubscriptionStore
 from tallywright.sources import schemas
@@ -44,12 +44,12 @@ def employees_csv_ingest(
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the column types of each feed from all its values, for files without a schema."""
-    return lines.infer_types(read_table(spark, data_dir, schemas.EXPORT_LINES))
+    return lines.infer_types(read_lines(spark, data_dir))
 
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit each landed file for empty, ragged and resent lines, to catch broken exports."""
-    return lines.audit_files(read_table(spark, data_dir, schemas.EXPORT_LINES))
+    return lines.audit_files(read_lines(spark, data_dir))
 
 
 def customers_csv_export(
@@ -67,7 +67,7 @@ def orders_incremental_load(
     """Merge landed order files into the stored order table, and count its rows by month."""
     store = OrderStore(spark, Outputs(spark, output_dir).path("order_store"))
     store.initialize(read_table(spark, data_dir, schemas.ORDERS))
-    store.load(_feed_lines(spark, data_dir, "orders"), runs)
+    store.load(read_feed(spark, data_dir, "orders"), runs)
     return store.monthly_counts()
 
 
@@ -83,12 +83,8 @@ def subscriptions_upsert(
     return store.accounts()
 
 
-def _feed_lines(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    return read_table(spark, data_dir, schemas.EXPORT_LINES).where(F.col("feed") == feed)
-
-
 def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, feed: str) -> DataFrame:
     out = Outputs(spark, output_dir)
-    parsed = lines.parse_lines(_feed_lines(spark, data_dir, feed), FEEDS[feed])
+    parsed = lines.parse_lines(read_feed(spark, data_dir, feed), FEEDS[feed])
     out.table(f"{feed}_rejected_lines", parsed.rejected)
     return out.table(f"{feed}_ingested", parsed.records)

@@ -34,9 +34,9 @@ class SubscriptionStore:
         }
         self.states.initialize(subscriptions.distinct().withColumns(no_change))
 
-    def apply(self, updates: DataFrame) -> None:
-        """Merge a batch of inserts, updates and deletes."""
-        self.states.upsert(updates)
+    def apply(self, updates: DataFrame, batch: int | None = None) -> DataFrame:
+        """Merge inserts, updates and deletes, and return the latest of them for each account."""
+        return self.states.upsert(self.states.latest(updates), batch)
 
     def accounts(self) -> DataFrame:
         """The accounts that exist now."""

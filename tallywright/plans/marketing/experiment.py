@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywright.functions.tails import verdict
+from tallywright.functions.tails import normal_two_sided, verdict
 from tallywright.operators import proportions
 from tallywright.operators.bootstrap import resampled_means
 from tallywright.operators.reshape import aggregate, to_long
@@ -18,6 +18,8 @@ from tallywright.sources.local import local_frame
 CONTROL, TREATMENT = "control", "treatment"
 OUTCOMES = ("converted", "session_duration_sec")
 LIFTS_WORTH_DETECTING_PCT = (2, 5, 10)
+# Stricter than for effects, because the check runs routinely and on every device.
+IMBALANCE_LEVEL = 0.001
 
 
 def arm_summary(users: DataFrame) -> DataFrame:
@@ -65,6 +67,21 @@ def device_interaction(users: DataFrame) -> DataFrame:
     return tested.withColumnRenamed("strata", "devices").withColumns(verdict(decimals=5))
 
 
+def traffic_balance(users: DataFrame, planned_share: float = 0.5) -> DataFrame:
+    """Per device, whether treatment got a significantly different share of users than planned.
+
+    If so, the assignment is broken there and the arms are not comparable.
+    """
+    margin = proportions.rate_margin(F.lit(planned_share), F.expr("n1 + n2"), z=1)
+    return (
+        arm_counts(users, ["device"])
+        .selectExpr("device", "n1", "n2", "n2 / (n1 + n2) AS treatment_share")
+        .withColumn("z_stat", F.try_divide(F.col("treatment_share") - planned_share, margin))
+        .withColumn("p_value", normal_two_sided(F.col("z_stat")))
+        .withColumns(verdict(decimals=5, level=IMBALANCE_LEVEL))
+    )
+
+
 def power_check(users: DataFrame, lifts_pct: Sequence[int] = LIFTS_WORTH_DETECTING_PCT) -> DataFrame:
     """Per device and relative lift: the users each arm needs, and whether the smaller has them."""
     needed = proportions.users_needed(F.col("control_rate"), F.col("lift_pct") / 100)

@@ -95,6 +95,11 @@ def ab_device_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment.device_interaction(read_table(spark, data_dir, EXPERIMENT))
 
 
+def ab_traffic_balance(spark: SparkSession, data_dir: str, planned_share: float = 0.5) -> DataFrame:
+    """Check per device whether users were split between the arms as planned."""
+    return experiment.traffic_balance(read_table(spark, data_dir, EXPERIMENT), planned_share)
+
+
 def ab_power_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check per device whether the experiment has enough users to detect a small lift."""
     return experiment.power_check(read_table(spark, data_dir, EXPERIMENT))

@@ -99,6 +99,14 @@ SELECT devices, pooled_lift, chi2 AS q_stat, dof,
     round(tail, 5) AS p_value, coalesce(tail < 0.05, false) AS significant
 FROM ({WITH_CHI_SQUARE_TAIL.format(rows=_COCHRANS_Q)})"""
 
+_IMBALANCE = f"""
+SELECT *, (n2 - n1) / sqrt(n1 + n2) AS z_stat, z_stat ^ 2 AS chi2, 1 AS dof FROM ({_DEVICES})"""
+
+AB_TRAFFIC_BALANCE = f"""
+SELECT device, n1, n2, n2 / (n1 + n2) AS treatment_share, z_stat,
+    round(tail, 5) AS p_value, tail < 0.001 AS significant
+FROM ({WITH_CHI_SQUARE_TAIL.format(rows=_IMBALANCE)})"""
+
 AB_POWER_CHECK = f"""
 SELECT device, lift_pct, p1 AS control_rate,
     ceil((1.96 + 0.8416) ^ 2 * (p1 * (1 - p1) + aim * (1 - aim)) / (aim - p1) ^ 2)::BIGINT

@@ -110,6 +110,11 @@ def category_value_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.value_shares(_read_columns(spark, data_dir, LABEL_COLUMNS))
 
 
+def label_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List labels that look like misspellings of a more common one, as candidates for aliases."""
+    return profiling.spelling_variants(_read_columns(spark, data_dir, LABEL_COLUMNS))
+
+
 def numeric_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize the main measures with count, sum, mean, extremes and exact quartiles."""
     return profiling.numeric_summary(_read_columns(spark, data_dir, MEASURE_COLUMNS))

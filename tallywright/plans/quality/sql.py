@@ -141,6 +141,12 @@ CATEGORY_VALUE_SHARES = _UNION.join(
     ]
 )
 
+LABEL_SPELLING_VARIANTS = rf"""
+SELECT * EXCLUDE (share), first(label) OVER (
+    PARTITION BY table_name, column_name, lower(regexp_replace(label, '[\s\pZ\pP]', '', 'g'))
+    ORDER BY row_count DESC, label) AS usual_label
+FROM ({CATEGORY_VALUE_SHARES}) QUALIFY label <> usual_label"""
+
 NUMERIC_COLUMN_SUMMARY = _UNION.join(
     f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(x) AS value_count,
         coalesce(fsum(x), 0) AS total, favg(x) AS mean, min(x) AS minimum,

@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywright.functions.labels import first_match, resolve_aliases
+from tallywright.functions.numbers import count_where
 from tallywright.operators.duplicates import count_copies
 from tallywright.operators.imputation import fill_with_median
 from tallywright.operators.joins import Lookup
 from tallywright.operators.outliers import estimated_upper_fences, upper_fences
 from tallywright.operators.profiling import count_log, dedup_counts
+from tallywright.operators.reshape import aggregate
 from tallywright.sources.checkpoints import materialize
 
 # Spellings of countries that are known to mean the standard name.
@@ -83,6 +85,17 @@ def quarantined(orders: DataFrame) -> DataFrame:
     return orders.withColumn("reason", reason).where("reason IS NOT NULL")
 
 
+def return_rates(orders: DataFrame) -> DataFrame:
+    """Units sold and returned in each category's distinct rows, and their ratio."""
+    units = aggregate(
+        orders.dropna(subset=[*_CATEGORY, "quantity"]).distinct(),
+        _CATEGORY,
+        units_sold=count_where(is_sale(), "quantity"),
+        units_returned=-count_where(is_return(), "quantity"),
+    )
+    return units.withColumn("return_rate", F.try_divide("units_returned", "units_sold"))
+
+
 class PriceRules:
     """Each category's price fence and replacement price, learned from distinct order rows."""
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywright.functions.dates import month_start, months_apart
-from tallywright.operators.joins import Lookup
 from tallywright.operators.reshape import aggregate, to_wide
 from tallywright.operators.windows import Windowed, up_to_current_row
 from tallywright.plans.shop.cleaning import is_sale
@@ -27,11 +26,8 @@ def purchase_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
     The baseline is the earliest period of any cohort. ``retention`` is therefore no share of
     signups: it can exceed 1, and is null for a cohort that has no buyers in the baseline period.
     """
-    # One row per customer and month leaves no hot customer for the join.
-    buying_months = _sales(orders).withColumn("order_date", month_start("order_date")).distinct()
-    periods = _with_period(buying_months.join(_cohorts(customers), "customer_id"))
     cells = (
-        Windowed.over(aggregate(periods, _CELL, customers=F.count("*")))
+        Windowed.over(aggregate(_buying_months(orders, customers), _CELL, customers=F.count("*")))
         .with_group_values([], baseline_period=F.min("period_number"))
         .with_group_values(
             ["cohort_month"],
@@ -43,6 +39,7 @@ def purchase_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def retention_matrix(retention: DataFrame, cohorts: int = 12, periods: int = 7) -> DataFrame:
     """The earliest cohorts and periods of ``purchase_retention``, with periods as columns."""
+    # The input has a row per pair of months, so the calendar bounds this window.
     position = F.dense_rank().over(Window.orderBy("period_number")) - 1
     names = [f"period_{index}" for index in range(periods)]
     placed = retention.withColumn("position", position)
@@ -77,11 +74,10 @@ def second_purchases(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def estimated_buyers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Sketched distinct buyers per cohort and period, and over all periods up to it."""
-    sales = Lookup(_cohorts(customers), ["customer_id"]).attach_to(_sales(orders), "inner")
     cells = aggregate(
-        _with_period(sales),
+        _buying_months(orders, customers),
         _CELL,
-        row_count=F.count("*"),
+        row_count=F.sum("sales"),
         sketch=F.hll_sketch_agg(F.xxhash64("customer_id"), SKETCH_BITS),
     )
     to_date = F.hll_union_agg("sketch").over(up_to_current_row(["cohort_month"], ["period_number"]))
@@ -101,5 +97,11 @@ def _cohorts(customers: DataFrame) -> DataFrame:
     return customers.select("customer_id", month_start("signup_date").alias("cohort_month"))
 
 
-def _with_period(sales: DataFrame) -> DataFrame:
-    return sales.withColumn("period_number", months_apart("cohort_month", "order_date"))
+def _buying_months(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row per customer and month with ``sales``, which leaves no hot key for the join."""
+    month = month_start("order_date").alias("order_month")
+    return (
+        aggregate(_sales(orders), ["customer_id", month], sales=F.count("*"))
+        .join(_cohorts(customers), "customer_id")
+        .withColumn("period_number", months_apart("cohort_month", "order_month"))
+    )

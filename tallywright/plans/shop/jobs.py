@@ -12,6 +12,7 @@ from tallywright.functions import formatting
 from tallywright.operators.reshape import stack
 from tallywright.operators.sampling import sample_exactly, sample_fraction
 from tallywright.plans.shop import cleaning, cohorts, revenue, rfm
+from tallywright.sources.checkpoints import materialize
 from tallywright.sources.outputs import Outputs
 from tallywright.sources.schemas import CUSTOMERS, ORDERS
 from tallywright.sources.tables import read_table
@@ -47,14 +48,15 @@ def ecommerce_study(spark: SparkSession, data_dir: str, output_dir: str | None =
         cells = out.report("cohort_retention", cells, ["cohort_month", "period_number"])
         return out.report("retention_matrix", cohorts.retention_matrix(cells), ["cohort_month"])
 
-    categories, segments, *_ = concurrently(
+    totals, categories, segments, *_ = concurrently(
         spark,
+        lambda: materialize(revenue.overall(orders)),
         lambda: out.report("category_revenue", revenue.by_category(orders), ["revenue_rank"]),
         write_segments,
         write_cohorts,
         lambda: out.report("monthly_revenue", revenue.by_month(orders), ["order_month"]),
     )
-    headline = out.report("headline", revenue.headline_figures(orders, categories, segments))
+    headline = out.report("headline", revenue.headline_figures(totals, categories, segments))
     out.summary(
         "summary",
         headline,
@@ -101,6 +103,11 @@ def shop_orders_quarantine(
     return out.table("orders_quarantine", set_aside)
 
 
+def return_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the units returned against the units sold, which the revenue reports leave out."""
+    return cleaning.return_rates(read_table(spark, data_dir, ORDERS))
+
+
 def shop_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the prices taken for entry errors, with fence and replacement, for finance to verify."""
     return cleaning.price_outliers(read_table(spark, data_dir, ORDERS))

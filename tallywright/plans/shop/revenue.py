@@ -29,6 +29,11 @@ def sales_by(clean: DataFrame, by: Sequence[Column | str]) -> DataFrame:
     return totals.withColumn("aov", F.try_divide("revenue", "order_count"))
 
 
+def overall(clean: DataFrame) -> DataFrame:
+    """Sales of the whole shop, as one row."""
+    return sales_by(clean, []).toDF("total_revenue", "total_orders", "aov")
+
+
 def by_month(clean: DataFrame) -> DataFrame:
     """Sales per ``order_month``. Months without orders are absent."""
     return sales_by(clean, [_order_month()])
@@ -106,11 +111,11 @@ def monthly_dashboard(clean: DataFrame) -> DataFrame:
     )
 
 
-def headline_figures(clean: DataFrame, categories: DataFrame, segments: DataFrame) -> DataFrame:
-    """One row of key figures, given the results of ``by_category`` and ``rfm.segment_summary``."""
+def headline_figures(totals: DataFrame, categories: DataFrame, segments: DataFrame) -> DataFrame:
+    """One row of key figures from ``overall``, ``by_category`` and ``rfm.segment_summary``."""
     champions = F.sum(F.when(F.col("segment") == CHAMPIONS, F.col("customers")).otherwise(0))
     return side_by_side(
-        sales_by(clean, []).toDF("total_revenue", "total_orders", "aov"),
+        totals,
         categories.where("revenue_rank = 1").selectExpr("product_category AS top_category"),
         aggregate(segments, [], champions_pct=champions / F.sum("customers")),
         segments.where(F.col("segment") == AT_RISK).selectExpr(

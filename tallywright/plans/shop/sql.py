@@ -79,6 +79,13 @@ FROM shop_orders
 WHERE quantity < 0 OR quantity IS NULL OR product_category IS NULL
 GROUP BY ALL"""
 
+RETURN_RATE_BY_CATEGORY = """
+SELECT product_category, sum(greatest(quantity, 0))::BIGINT AS units_sold,
+    sum(greatest(-quantity, 0))::BIGINT AS units_returned,
+    units_returned / nullif(units_sold, 0) AS return_rate
+FROM (SELECT DISTINCT * FROM shop_orders)
+WHERE product_category IS NOT NULL AND quantity IS NOT NULL GROUP BY product_category"""
+
 SHOP_PRICE_OUTLIERS = f"""{WITH_CLEAN_ORDERS}
 SELECT order_id, order_date, product_category, unit_price, upper_fence, replacement_price
 FROM judged WHERE unit_price > upper_fence"""

@@ -21,8 +21,8 @@ OBSERVATION_END = date(2024, 12, 31)
 def merged_accounts(subscriptions: DataFrame) -> DataFrame:
     """One row per profile under its lowest id, with ``copies``.
 
-    Nothing is filled. Little-used accounts skip the satisfaction questionnaire more often, so a
-    missing ``nps_score`` is a signal that a made-up score would hide.
+    Nothing is filled. Little-used accounts give a Net Promoter Score (NPS) less often, so a
+    missing ``nps_score`` is a signal that a filled-in score would hide.
     """
     return merge_profiles(subscriptions, "customer_id")
 

@@ -97,6 +97,13 @@ def subscription_cohort_retention(
     return retention.cohort_retention(_accounts(spark, data_dir), until)
 
 
+def cohort_revenue_retention(
+    spark: SparkSession, data_dir: str, until: date = OBSERVATION_END
+) -> DataFrame:
+    """Give the share of each signup cohort's recurring revenue that is left month by month."""
+    return retention.revenue_retention(_accounts(spark, data_dir), until)
+
+
 def subscription_retention_matrix(
     spark: SparkSession, data_dir: str, until: date = OBSERVATION_END
 ) -> DataFrame:
@@ -172,6 +179,11 @@ def churn_risk_scores(spark: SparkSession, data_dir: str, folds: int = 5) -> Dat
     return risk.learned_scores(_accounts(spark, data_dir), folds)
 
 
+def churn_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Measure how well the churn model predicts for accounts it has not seen."""
+    return risk.cross_validate(_accounts(spark, data_dir), folds)
+
+
 def _accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.merged_accounts(read_table(spark, data_dir, SUBSCRIPTIONS))
 

@@ -8,36 +8,39 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywright.functions.dates import month_start, months_apart
-from tallywright.functions.numbers import count_where
+from tallywright.functions.numbers import count_where, money_total
 from tallywright.operators.reshape import aggregate, to_wide
 from tallywright.operators.windows import up_to_current_row
 from tallywright.plans.subscriptions.accounts import OBSERVATION_END, as_known_on
 
+_CELL = ["cohort_month", "month_offset"]
+
 
 def cohort_retention(
     accounts: DataFrame, until: date = OBSERVATION_END, max_offset: int = 12
 ) -> DataFrame:
     """The share of each signup cohort still subscribed at the end of each observed month."""
-    by_churn_month = aggregate(
-        accounts,
-        [
-            month_start("signup_date").alias("cohort_month"),
-            months_apart("signup_date", "churn_date").alias("churn_offset"),
-        ],
-        accounts=F.count("*"),
-    )
-    offsets = by_churn_month.withColumn(
-        "month_offset", F.explode(F.sequence(F.lit(0), F.lit(max_offset)))
-    ).where(F.col("month_offset") <= months_apart("cohort_month", F.lit(until)))
-    still_there = F.expr("churn_offset IS NULL OR churn_offset > month_offset")
     return aggregate(
-        offsets,
-        ["cohort_month", "month_offset"],
+        _cohort_months(accounts, until, max_offset),
+        _CELL,
         cohort_size=F.sum("accounts"),
-        retained=count_where(still_there, "accounts"),
+        retained=count_where(F.col("still_subscribed"), "accounts"),
     ).selectExpr("*", "retained / cohort_size AS retained_pct")
 
 
+def revenue_retention(
+    accounts: DataFrame, until: date = OBSERVATION_END, max_offset: int = 12
+) -> DataFrame:
+    """Like ``cohort_retention``, but with each account weighted by its recurring revenue."""
+    months = _cohort_months(accounts, until, max_offset)
+    return aggregate(
+        months.selectExpr("*", "IF(still_subscribed, mrr, 0) AS kept_mrr"),
+        _CELL,
+        cohort_mrr=money_total("mrr"),
+        retained_mrr=money_total("kept_mrr"),
+    ).withColumn("retained_share", F.try_divide("retained_mrr", "cohort_mrr"))
+
+
 def retention_matrix(retention: DataFrame, cohorts: int = 12, offsets: int = 7) -> DataFrame:
     """The earliest cohorts and months of ``cohort_retention``, with months as columns."""
     names = [f"offset_{index}" for index in range(offsets)]
@@ -69,3 +72,21 @@ def survival_curve(accounts: DataFrame, by: str = "plan", until: date = OBSERVAT
     )
     survival = F.product(1 - F.col("hazard")).over(up_to_current_row([by], ["tenure_month"]))
     return months.withColumn("survival", survival)
+
+
+def _cohort_months(accounts: DataFrame, until: date, max_offset: int) -> DataFrame:
+    """Accounts counted by cohort and month of churn, repeated for each observed month."""
+    by_churn_month = aggregate(
+        accounts,
+        [
+            month_start("signup_date").alias("cohort_month"),
+            months_apart("signup_date", "churn_date").alias("churn_offset"),
+        ],
+        accounts=F.count("*"),
+        mrr=money_total("mrr"),
+    )
+    return (
+        by_churn_month.withColumn("month_offset", F.explode(F.lit(list(range(max_offset + 1)))))
+        .where(F.col("month_offset") <= months_apart("cohort_month", F.lit(until)))
+        .selectExpr("*", "churn_offset IS NULL OR churn_offset > month_offset AS still_subscribed")
+    )

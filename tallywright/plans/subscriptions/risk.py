@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallywright.functions.hashing import fold_of
 from tallywright.functions.labels import flag
 from tallywright.functions.numbers import clamp
+from tallywright.operators.evaluation import classification_metrics
 from tallywright.operators.logistic import LogisticRegression, probability
 from tallywright.operators.reshape import to_long
 from tallywright.operators.scoring import scorecard
@@ -72,6 +73,13 @@ def learned_scores(accounts: DataFrame, folds: int = 5) -> DataFrame:
     return scored.select("customer_id", "is_churned", risk)
 
 
+def cross_validate(accounts: DataFrame, folds: int = 5) -> DataFrame:
+    """Log-loss and AUC of ``learned_scores`` in each fold of accounts."""
+    scored = out_of_sample_log_odds(accounts, folds)
+    metrics = classification_metrics(scored, "label", "log_odds", ["fold"])
+    return metrics.withColumnsRenamed({"rows": "accounts", "positives": "churned"})
+
+
 def _features(accounts: DataFrame) -> dict[str, Column]:
     """What the model may know. The churn date would give the answer away and is not among it."""
     newest_signup = accounts.agg(F.max("signup_date")).first()[0]

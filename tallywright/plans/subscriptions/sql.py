@@ -54,6 +54,14 @@ SELECT date_trunc('month', signup_date)::DATE AS cohort_month,
 FROM ({_MONTH_ENDS} FROM accounts), accounts
 WHERE month_offset BETWEEN 0 AND 12 GROUP BY cohort_month, month_offset"""
 
+COHORT_REVENUE_RETENTION = f"""{_WITH_ACCOUNTS}
+SELECT date_trunc('month', signup_date)::DATE AS cohort_month,
+    date_diff('month', signup_date, month)::INT AS month_offset,
+    coalesce(fsum(mrr), 0) AS cohort_mrr, coalesce(fsum(mrr) FILTER ({_ACTIVE}), 0) AS retained_mrr,
+    retained_mrr / nullif(cohort_mrr, 0) AS retained_share
+FROM ({_MONTH_ENDS} FROM accounts), accounts
+WHERE month_offset BETWEEN 0 AND 12 GROUP BY cohort_month, month_offset"""
+
 SUBSCRIPTION_RETENTION_MATRIX = f"""
 SELECT cohort_month,
     {", ".join(f"max(retained_pct) FILTER (month_offset = {k}) AS offset_{k}" for k in range(7))}

@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywright.concurrency import concurrently
+from tallywright.plans.ingest.landing import read_feed
+from tallywright.plans.ingest.lines import parse_lines
 from tallywright.plans.workforce import cleaning, factors, model
+from tallywright.sources import filesystem
 from tallywright.sources.outputs import Outputs
 from tallywright.sources.schemas import EMPLOYEES
 from tallywright.sources.tables import read_table
 
+_MODEL = "attrition_model"
+
 
 def attrition_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole attrition study, write every result and return the findings."""
@@ -99,9 +104,23 @@ def attrition_risk_scores(
     """Fit and save the attrition model, and write the risk of every current employee."""
     out = Outputs(spark, output_dir)
     merged = _merged_staff(spark, data_dir)
-    fitted = model.AttritionModel.fit(merged)
-    model.save_model(spark, fitted, out.path("attrition_model"))
-    return out.table("attrition_risk", model.current_staff_risk(merged, fitted))
+    return out.table("attrition_risk", model.current_staff_risk(merged, _fit_and_save(out, merged)))
+
+
+def landed_staff_risk_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Score the current employees in landed staff files with the saved attrition model.
+
+    If the output folder holds no model yet, one is first fitted on the staff table and saved.
+    """
+    out = Outputs(spark, output_dir)
+    if not filesystem.exists(spark, out.path(_MODEL)):
+        _fit_and_save(out, _merged_staff(spark, data_dir))
+    records = parse_lines(read_feed(spark, data_dir, "employees"), EMPLOYEES).records
+    saved = model.load_model(spark, out.path(_MODEL))
+    risks = model.current_staff_risk(records.drop("line_id").distinct(), saved)
+    return out.table("landed_staff_risk", risks)
 
 
 def attrition_drivers_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +146,12 @@ def _clean_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.fill_gaps(_merged_staff(spark, data_dir))
 
 
+def _fit_and_save(out: Outputs, merged: DataFrame) -> model.AttritionModel | None:
+    fitted = model.AttritionModel.fit(merged)
+    model.save_model(out.spark, fitted, out.path(_MODEL))
+    return fitted
+
+
 def _write_categorical_tests(out: Outputs, staff: DataFrame) -> DataFrame:
     return out.report("attrition_chi_square", factors.categorical_tests(staff), ["variable"])
 

@@ -12,7 +12,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Lets Spark drop a checkpoint once no DataFrame uses it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression triples planning time.
+    # A study generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site triples the time it takes to build a column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

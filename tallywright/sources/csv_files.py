@@ -54,7 +54,7 @@ def read_csv_inferred(
     """
     text = _read(spark, path, multi_line)
     columns = {name: F.col(f"`{name.replace('`', '``')}`") for name in text.columns}
-    shapes = [F.bit_or(field_shape(column)) for column in columns.values()]
+    shapes = [F.bit_or(field_shape(column, exponents=True)) for column in columns.values()]
     inferred = text.agg(*map(type_of_shapes, shapes)).first()
     return text.select(
         [
@@ -74,6 +74,8 @@ def _read(
 
 def _finish(field: StructField) -> Column:
     value = F.col(field.name)
+    if field.dataType == StringType() and not field.nullable:
+        return F.coalesce(value, F.lit(""))
     if field.dataType == DoubleType():
         return F.nanvl(value, F.lit(None))
     if field.dataType == LongType():

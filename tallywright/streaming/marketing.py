@@ -11,6 +11,7 @@ from tallywright.operators.proportions import z_test
 from tallywright.operators.reshape import aggregate
 from tallywright.plans.marketing.experiment import arm_counts
 from tallywright.streaming.live_table import LiveTable
+from tallywright.streaming.repeats import first_sightings
 
 
 def weekly_channel_returns(campaign_days: DataFrame, folder: str) -> LiveTable:
@@ -19,7 +20,7 @@ def weekly_channel_returns(campaign_days: DataFrame, folder: str) -> LiveTable:
     A median is not known while rows still arrive, so missing spends are counted and not filled.
     """
     weeks = aggregate(
-        campaign_days.where("channel IS NOT NULL").dropDuplicates(),
+        first_sightings(campaign_days.where("channel IS NOT NULL")),
         [week_start("report_date").alias("week_start"), "channel"],
         missing_spend_rows=F.count_if(F.isnull("spend")),
         total_spend=money_total("spend"),

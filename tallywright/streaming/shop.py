@@ -18,6 +18,7 @@ from tallywright.sources import filesystem
 from tallywright.sources.batches import BatchedTable
 from tallywright.sources.checkpoints import materialize
 from tallywright.streaming.live_table import LiveTable
+from tallywright.streaming.repeats import first_sightings
 
 # The table that each route leads to.
 ROUTE_TABLES = {"sale": "sales", "return": "returns", "unusable": "unusable"}
@@ -29,7 +30,7 @@ def order_intake(orders: DataFrame, customers: DataFrame, folder: str) -> LiveTa
         customers.select("customer_id", standard_country().alias("country")), ["customer_id"]
     )
     route = first_match({"return": is_return(), "sale": is_sale()}, default="unusable")
-    routed = orders.dropDuplicates().withColumn("route", route)
+    routed = first_sightings(orders).withColumn("route", route)
     schema = f"{routed.schema.toDDL()}, country string"
     tables = {
         name: BatchedTable(orders.sparkSession, filesystem.join(folder, table), schema)
@@ -69,7 +70,7 @@ def monthly_revenue(orders: DataFrame, rules: PriceRules, folder: str) -> LiveTa
     def read() -> DataFrame:
         return totals.read().withColumn("revenue", F.col("revenue").cast("double"))
 
-    return LiveTable(folder, orders.where(is_sale()).dropDuplicates(), "append", write_batch, read)
+    return LiveTable(folder, first_sightings(orders.where(is_sale())), "append", write_batch, read)
 
 
 def customer_activity(orders: DataFrame, folder: str) -> LiveTable:
@@ -77,8 +78,8 @@ def customer_activity(orders: DataFrame, folder: str) -> LiveTable:
     sales = orders.where(is_sale() & F.isnotnull("customer_id"))
     # A stream cannot count distinct values, and a set of ids would pile up under a hot customer.
     # Each order is instead counted on its first sighting, with state spread by order.
-    new_rows = sales.dropDuplicates().select("customer_id", "order_date", "quantity")
-    new_orders = sales.select("customer_id", "order_id").dropDuplicates()
+    new_rows = first_sightings(sales).select("customer_id", "order_date", "quantity")
+    new_orders = first_sightings(sales.select("customer_id", "order_id"))
     activity = aggregate(
         new_rows.unionByName(new_orders, allowMissingColumns=True),
         ["customer_id"],

@@ -31,7 +31,7 @@ def mrr_by_plan(updates: DataFrame, subscriptions: DataFrame, folder: str) -> Li
     plans.initialize(_contributions(store.states.read(before=0), sign=1))
 
     def write_batch(changes: DataFrame, batch: int) -> None:
-        latest = store.states.upsert(changes, batch)
+        latest = store.apply(changes, batch)
         old = materialize(store.states.read(before=batch, keys=latest.select("customer_id")))
         new = store.states.latest(old.union(latest))
         plans.add(_contributions(old, sign=-1).union(_contributions(new, sign=1)), batch)

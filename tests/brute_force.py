@@ -32,6 +32,10 @@ def strengths(x, weights):
     return np.abs(weights) / np.sqrt(np.diag(np.linalg.inv(hessian)))
 
 
+def log_loss(p, y):
+    return float(-np.log(np.where(y, p, 1 - p)).mean())
+
+
 def auc(scores, y):
     gaps = np.subtract.outer(scores[y == 1], scores[y == 0])
     return float(((gaps > 0) + (gaps == 0) / 2).mean()) if gaps.size else None

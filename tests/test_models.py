@@ -16,7 +16,7 @@ from tallywright.plans.marketing import budget, channels
 from tallywright.plans.marketing.jobs import channel_budget_reallocation
 from tallywright.plans.subscriptions import risk
 from tallywright.plans.subscriptions.accounts import merged_accounts
-from tallywright.plans.subscriptions.jobs import churn_risk_scores
+from tallywright.plans.subscriptions.jobs import churn_cross_validation, churn_risk_scores
 from tallywright.plans.subscriptions.sql import SUBSCRIPTIONS_CLEAN
 from tallywright.plans.workforce import jobs, model, sql
 from tallywright.sources.schemas import CAMPAIGN_DAYS, EMPLOYEES, SUBSCRIPTIONS
@@ -34,10 +34,18 @@ def data_dir(request):
 
 @pytest.fixture
 def staff(data_dir):
+    return staff_of(data_dir)
+
+
+def staff_of(data_dir):
     rows = run_sql(data_dir, sql.EMPLOYEES_CLEAN).df()
     return rows.assign(overtime_flag=rows.overtime == "Yes", left=rows.attrition == "Yes")
 
 
+def fold_of(key):
+    return int(hashlib.md5(key.encode()).hexdigest()[:8], 16) % 5
+
+
 def matrix(rows, features=FEATURES):
     return rows[features].to_numpy(float)
 
@@ -85,6 +93,17 @@ def test_risk_scores_also_from_the_saved_model(spark, data_dir, staff, tmp_path)
     assert [later[employee] for employee in staff.employee_id] == pytest.approx(risks)
 
 
+def test_landed_staff_are_scored_by_the_model_saved_earlier(spark, medium_dir, awkward_dir, tmp_path):
+    trained = staff_of(medium_dir)
+    filled_distance = run_sql(medium_dir, sql.EMPLOYEES_CLEAN).median("distance_from_home_km")
+    landed = np.array([[2, 3, 3, 1, 1, filled_distance.fetchall()[0][0], 4200, 3, 2, 2]])
+    (expected,) = brute_force.risk(brute_force.design(matrix(trained), landed), weights_of(trained))
+
+    jobs.attrition_risk_scores(spark, medium_dir, str(tmp_path))
+    scores = jobs.landed_staff_risk_scores(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(scores, [("e1", "Sales", float(expected))])
+
+
 def test_models_per_department_in_several_waves(spark, data_dir, staff, monkeypatch):
     monkeypatch.setattr(logistic, "MAX_MODELS_AT_ONCE", 3)
     expected = [
@@ -115,13 +134,13 @@ def test_backward_elimination(spark, data_dir, staff):
 
 
 def test_cross_validation(spark, data_dir, staff):
-    folds = staff.employee_id.map(lambda key: int(hashlib.md5(key.encode()).hexdigest()[:8], 16) % 5)
+    folds = staff.employee_id.map(fold_of)
     expected = []
     for fold, held_out in staff.groupby(folds):
         training, left = staff[folds != fold], held_out.left.to_numpy()
         x = brute_force.design(matrix(training), matrix(held_out))
         p = brute_force.risk(x, weights_of(training))
-        log_loss = float(-np.log(np.where(left, p, 1 - p)).mean())
+        log_loss = brute_force.log_loss(p, left)
         expected.append((fold, len(left), int(left.sum()), log_loss, brute_force.auc(p, left)))
     assert_same_rows(jobs.attrition_cross_validation(spark, data_dir), expected)
 
@@ -151,6 +170,12 @@ def test_churn_risk_is_calibrated_and_beats_plain_rankings(spark, medium_dir):
     best_plain = max(brute_force.auc(ranking.to_numpy(), churned) for ranking in plain)
     assert brute_force.auc(scored.churn_risk.to_numpy(), churned) > best_plain
 
+    expected = []
+    for fold, rows in scored.groupby(scored.customer_id.map(fold_of)):
+        p, y = rows.churn_risk.to_numpy(), rows.is_churned.to_numpy()
+        expected.append((fold, len(y), int(y.sum()), brute_force.log_loss(p, y), brute_force.auc(p, y)))
+    assert_same_rows(churn_cross_validation(spark, medium_dir), expected)
+
 
 def test_churn_risk_ignores_the_own_label_and_all_churn_dates(spark, awkward_dir):
     accounts = merged_accounts(read_table(spark, awkward_dir, SUBSCRIPTIONS))

@@ -8,12 +8,13 @@ from unittest.mock import Mock
 import pytest
 
 from tallywright.plans.ingest import jobs
+from tallywright.plans.ingest.landing import read_lines
 from tallywright.sources import schemas, workspace
 from tallywright.sources.checkpoints import materialize
 from tallywright.sources.csv_files import read_csv_inferred
 from tallywright.sources.schemas import SchemaError
 from tallywright.sources.tables import conform, read_table
-from tests.support import assert_same_rows, land, read_report
+from tests.support import assert_same_rows, land, read_report, settings
 
 
 def test_export_survives_any_text(spark, tmp_path):
@@ -23,13 +24,16 @@ def test_export_survives_any_text(spark, tmp_path):
     texts += ["x" * 100_000, "", None]
     ages = [None, 1e-7, 1e22, 33.0]
     rows = [(f"#{n}", date(2024, 2, 29), text, ages[n % 4], text) for n, text in enumerate(texts)]
+    rows.append(("", date(1, 1, 1), None, None, None))
     land(tmp_path, schemas.CUSTOMERS, rows)
 
     for _ in range(2):
         exported = jobs.customers_csv_export(spark, str(tmp_path), str(tmp_path / "out"))
-    assert_same_rows(exported, [[None if value == "" else value for value in row] for row in rows])
+    assert_same_rows(exported, [(key, *(value or None for value in rest)) for key, *rest in rows])
     by_other_reader = read_report(tmp_path / "out" / "customers_export")
-    assert sorted(row["country"] for row in by_other_reader) == sorted(text or "" for text in texts)
+    assert {row["customer_id"]: row["country"] for row in by_other_reader} == {
+        row[0]: row[2] or "" for row in rows
+    }
 
 
 def test_csv_columns_are_matched_by_header(spark, tmp_path):
@@ -95,6 +99,25 @@ def test_every_line_is_ingested_or_rejected_with_its_reason(spark, awkward_dir,
     )
 
 
+def test_landed_files_are_numbered_across_tasks(spark, tmp_path):
+    header = ",".join(schemas.ORDERS.columns)
+    files = {
+        "orders_week 1+2.csv": [header, "", *(f"o{n},,2025-01-02,,,," for n in range(500))],
+        "staff.csv": ["name"],
+    }
+    (tmp_path / "landing").mkdir()
+    for name, content in files.items():
+        (tmp_path / "landing" / name).write_text("\r\n".join(content))
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        lines = read_lines(spark, str(tmp_path))
+    assert_same_rows(
+        conform(lines, schemas.EXPORT_LINES).select("file_name", "line_no", "line"),
+        [(name, *line) for name, content in files.items() for line in enumerate(content, start=1)],
+    )
+    assert jobs.orders_csv_ingest(spark, str(tmp_path)).count() == 500
+
+
 def test_checkpoints_go_to_the_configured_folder(spark):
     configured = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(configured.glob("*/rdd-*"))
