@@ -37,7 +37,8 @@ def split_fields(line: Column) -> Column:
 
 def field_count(line: Column) -> Column:
     """How many fields a record has."""
-    return F.size(F.when(line.contains('"'), _fields_as_written(line)).otherwise(F.split(line, ",")))
+    fields = F.when(line.contains('"'), _fields_as_written(line)).otherwise(F.split(line, ","))
+    return F.size(fields)
 
 
 def parse_field(text: Column, data_type: DataType) -> Column:

@@ -19,6 +19,8 @@ from tallywright.operators.reshape import aggregate
 from tallywright.operators.windows import Windowed
 
 VALUES_PER_BLOCK = 1000
+# Drawing how often a value comes up costs about as much as drawing this many single rows.
+REPEATS_WORTH_COUNTING = 10
 
 
 def resampled_means(
@@ -52,7 +54,7 @@ def resampled_means(
         ]
     )
     # The rows are few for the work they cause, so adaptive execution must not merge the tasks.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(blocks.count(), 1))
     parts = (
         blocked.join(blocks, [*by, "block"])
         .repartition(tasks, "block", *by)
@@ -85,6 +87,13 @@ def _block_resampler(by: list[str], resamples: int):
                 before, inside, low = before + left, inside - left, middle
         return before + inside if position == high else before
 
+    def sum_draws(values, occurrences, draws, random):
+        """The sum of so many random values per resample, drawn in whichever way is cheaper."""
+        if occurrences.mean() > REPEATS_WORTH_COUNTING:
+            return (random.multinomial(draws, occurrences / occurrences.sum()) * values).sum(axis=1)
+        rows = np.repeat(values, occurrences)
+        return np.array([rows[random.integers(len(rows), size=count)].sum() for count in draws])
+
     def resample_block(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("value")
         size, end, rows, group_seed = (
@@ -93,12 +102,13 @@ def _block_resampler(by: list[str], resamples: int):
         )
         draws = draws_before(end, rows, group_seed) - draws_before(end - size, rows, group_seed)
         random = np.random.default_rng([group_seed, 1, end])
-        times_drawn = random.multinomial(draws, block["occurrences"].to_numpy() / size)
+        values, occurrences = block["value"].to_numpy(), block["occurrences"].to_numpy()
+        totals = sum_draws(values, occurrences, draws, random)
         return pd.DataFrame(
             {
                 **{name: block[name].iloc[0] for name in by},
                 "resample": np.arange(resamples, dtype=np.int32),
-                "part_of_mean": (times_drawn * block["value"].to_numpy()).sum(axis=1) / rows,
+                "part_of_mean": totals / rows,
             }
         )
 

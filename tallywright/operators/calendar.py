@@ -42,4 +42,5 @@ def split_by_time(df: DataFrame, column: str, parts: int) -> list[DataFrame]:
     if first is None:
         return []
     span = (last - first) // parts + 1
-    return [df.where(second.between(start, start + span - 1)) for start in range(first, last + 1, span)]
+    starts = range(first, last + 1, span)
+    return [df.where(second.between(start, start + span - 1)) for start in starts]

@@ -127,8 +127,9 @@ class LogisticRegression:
             df.where(F.col(fold) == held_out).withColumn(name, model.log_odds())
             for held_out, model in models.items()
         ]
-        unscored = df.where(F.col(fold).isin(list(moments.keys() - models.keys())))
-        return reduce(DataFrame.union, scored, unscored.withColumn(name, F.lit(None).cast("double")))
+        without_model = df.where(F.col(fold).isin(list(moments.keys() - models.keys())))
+        unscored = without_model.withColumn(name, F.lit(None).cast("double"))
+        return reduce(DataFrame.union, scored, unscored)
 
     def eliminate(
         self, df: DataFrame, min_strength: float

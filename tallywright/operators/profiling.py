@@ -44,7 +44,7 @@ def value_shares(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def spelling_variants(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each ``label`` that differs from a more ``usual_label`` only in case, spaces or punctuation."""
+    """Labels that differ from a more ``usual_label`` only in case, spaces or punctuation."""
     letters = F.lower(F.regexp_replace("label", r"[\s\p{Z}\p{P}]", ""))
     spellings = Windowed.over(_label_counts(tables).withColumn("letters", letters))
     compared = spellings.with_group_values(

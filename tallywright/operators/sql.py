@@ -34,7 +34,8 @@ SELECT variable,
         AS chi2,
     coalesce(max(dof), 0) AS dof
 FROM (SELECT unnest({{variables}}) AS variable) LEFT JOIN (
-    SELECT *, (count(DISTINCT label) OVER whole - 1) * (count(DISTINCT outcome) OVER whole - 1) AS dof
+    SELECT *,
+        (count(DISTINCT label) OVER whole - 1) * (count(DISTINCT outcome) OVER whole - 1) AS dof
     FROM ({CROSSTAB}) WINDOW whole AS (PARTITION BY variable)) USING (variable)
 GROUP BY variable"""
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallywright.operators.joins import Lookup
@@ -67,7 +67,7 @@ def with_rank(df: DataFrame, name: str, order: Order) -> DataFrame:
     return ranged.join(F.broadcast(shifts), _RANGE).select(*df.columns, rank)
 
 
-def up_to_current_row(by: Sequence[str], order: Order):
+def up_to_current_row(by: Sequence[str], order: Order) -> WindowSpec:
     """The plain running window, for groups that are known to be small."""
     window = Window.partitionBy(*by).orderBy(*order)
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -61,7 +61,7 @@ def parse_lines(lines: DataFrame, table: Table) -> ParsedLines:
 
 
 def infer_types(lines: DataFrame) -> DataFrame:
-    """The narrowest type of each feed's columns, from all lines that are as wide as their header."""
+    """The narrowest type of each feed's columns, from all lines as wide as their header."""
     # Fields are summarized per file before they meet the header, so a huge file skews no join.
     place = ["file_name", "width", "position"]
     per_file = aggregate(

@@ -66,7 +66,8 @@ SELECT date_trunc('month', order_date)::DATE AS order_month, count(*) AS row_cou
 FROM (
     SELECT DISTINCT *, false AS added FROM shop_orders
     UNION ALL
-    SELECT *, true FROM (SELECT * EXCLUDE (line_id) FROM ({ORDERS_CSV_INGEST}) EXCEPT FROM shop_orders))
+    SELECT *, true
+    FROM (SELECT * EXCLUDE (line_id) FROM ({ORDERS_CSV_INGEST}) EXCEPT FROM shop_orders))
 GROUP BY order_month"""
 
 SUBSCRIPTIONS_UPSERT = """
@@ -75,5 +76,6 @@ UNION ALL
 SELECT * EXCLUDE (update_id, changed_at, change_type)
 FROM (
     FROM subscription_updates
-    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY changed_at DESC, update_id DESC) = 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY customer_id ORDER BY changed_at DESC, update_id DESC) = 1)
 WHERE change_type <> 'delete'"""

@@ -1,20 +1,21 @@
 """Proposing how to split the same marketing budget better.
 
 A channel's revenue is modelled as growing with ``spend ^ elasticity``, so each further pound
-earns less than the last. Budget moves from where a pound earns least to where it earns most,
-until all channels earn the same at the margin or reach the limit on their change. The curves
-come from observed spend, not from experiments, so a proposal is a plan to test.
+earns less than the last. Every channel first gives up the most it may lose, and that money is
+handed back in small steps, always to the step that earns most. The curves come from observed
+spend, not from experiments, so a proposal is a plan to test.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywright.functions.labels import first_match
 from tallywright.functions.numbers import clamp
+from tallywright.operators.joins import Lookup
 from tallywright.operators.reshape import aggregate
+from tallywright.operators.windows import Windowed
 from tallywright.plans.marketing.channels import fill_spend, returns_by
 from tallywright.sources.checkpoints import materialize
 
@@ -23,34 +24,36 @@ MIN_ELASTICITY, MAX_ELASTICITY = 0.05, 0.95
 # Assumed for a channel whose spend has not varied enough to learn from.
 DEFAULT_ELASTICITY = 0.5
 
-_BANDS_PER_DOUBLING = 2
-# The common marginal return is searched on a logarithmic grid that narrows in each pass.
-_LOG_RETURN_RANGE = (-30.0, 30.0)
-_GRID_POINTS, _GRID_PASSES = 200, 3
+_BANDS_PER_DOUBLING = 4
+_MIN_BANDS = 3
+_STEPS_EACH_WAY = 30
 _PENNY = 0.01
 
 
 def learn_elasticities(days: DataFrame) -> DataFrame:
     """Per channel, the ``fitted_elasticity`` of a day's revenue to its spend.
 
-    Days are pooled into bands of similar spend before logarithms are taken, so that days without
-    revenue count as well. The slope is then fitted through the bands, weighted by their days.
+    Each day is compared with the usual day of its own campaign, since better campaigns also tend
+    to get more money. Days are pooled into bands of similar relative spend before logarithms are
+    taken, so that days without revenue count too, and a weighted line is fitted to the bands.
     """
-    paid = days.where("channel IS NOT NULL AND spend > 0 AND revenue IS NOT NULL")
+    campaign = ["channel", "campaign_id"]
+    paid = days.where("spend > 0").select(*campaign, "spend", "revenue").dropna()
+    usual = aggregate(paid, campaign, usual_spend=F.avg("spend"), usual_revenue=F.avg("revenue"))
+    compared = Lookup(usual.where("usual_revenue > 0"), campaign).attach_to(paid, "inner")
     bands = aggregate(
-        paid,
-        ["channel", F.floor(F.log2("spend") * _BANDS_PER_DOUBLING)],
-        w=F.count("*").cast("double"),
-        x=F.log(F.avg("spend")),
-        y=F.log(F.avg("revenue")),
-    )
+        compared.selectExpr("*", "spend / usual_spend AS relative_spend"),
+        ["channel", F.rint(F.log2("relative_spend") * _BANDS_PER_DOUBLING)],
+        w=F.sum("usual_revenue"),
+        x=F.expr("ln(sum(relative_spend * usual_revenue) / sum(usual_revenue))"),
+        y=F.expr("ln(sum(revenue) / sum(usual_revenue))"),
+    ).where("y IS NOT NULL")
     slope = F.try_divide(
         F.expr("sum(w) * sum(w * x * y) - sum(w * x) * sum(w * y)"),
         F.expr("sum(w) * sum(w * x * x) - sum(w * x) * sum(w * x)"),
     )
-    return aggregate(
-        bands.where("y IS NOT NULL"), ["channel"], fitted_elasticity=F.when(F.count("*") > 2, slope)
-    )
+    has_varied = F.count("*") >= _MIN_BANDS
+    return aggregate(bands, ["channel"], fitted_elasticity=F.when(has_varied, slope))
 
 
 def propose_budget(distinct: DataFrame, max_change: float = 0.3) -> DataFrame:
@@ -59,54 +62,52 @@ def propose_budget(distinct: DataFrame, max_change: float = 0.3) -> DataFrame:
     The total stays the same, no channel changes by more than the fraction ``max_change``, and a
     channel that does not break even never gains. Channels without spend are left as they are.
     """
+    if not 0 < max_change <= 1:
+        raise ValueError(f"max_change must be above 0 and at most 1, not {max_change}")
     elasticity = clamp(F.col("fitted_elasticity"), MIN_ELASTICITY, MAX_ELASTICITY)
     # Filled spends belong in the budget, but say nothing about the response to spend.
     channels = materialize(
         returns_by(fill_spend(distinct), ["channel"])
         .join(learn_elasticities(distinct), "channel", "left")
         .withColumn("elasticity", F.coalesce(elasticity, F.lit(DEFAULT_ELASTICITY)))
-        .withColumn("marginal_roas", F.expr("elasticity * roas"))
     )
-    proposal = channels.withColumn("factor", _balanced_factor(channels, max_change)).selectExpr(
+    changed = channels.join(_best_changes(channels, max_change), "channel", "left")
+    proposal = changed.fillna(0, "change").selectExpr(
         "channel",
         "total_spend AS current_spend",
         "total_revenue AS current_revenue",
         "roas",
         "fitted_elasticity",
         "elasticity",
-        "marginal_roas",
-        "total_spend * factor AS proposed_spend",
-        "total_spend * (factor - 1) AS spend_change",
-        "total_revenue * pow(factor, elasticity) AS expected_revenue",
+        "elasticity * roas AS marginal_roas",
+        "total_spend * (1 + change) AS proposed_spend",
+        "total_spend * change AS spend_change",
+        "total_revenue * pow(1 + change, elasticity) AS expected_revenue",
     )
-    change = F.col("spend_change")
-    action = first_match({"increase": change >= _PENNY, "decrease": change <= -_PENNY}, "hold")
+    pounds = F.col("spend_change")
+    action = first_match({"increase": pounds >= _PENNY, "decrease": pounds <= -_PENNY}, "hold")
     return proposal.withColumn("action", action)
 
 
-def _spend_factor(log_return: Column, max_change: float) -> Column:
-    """The multiple of its spend at which a channel's next pound earns ``exp(log_return)``."""
-    unlimited = F.exp((F.log("marginal_roas") - log_return) / (1 - F.col("elasticity")))
-    highest = F.when(F.col("roas") >= 1, 1 + max_change).otherwise(1.0)
-    limited = clamp(F.zeroifnull(unlimited), 1 - max_change, highest)
-    return F.when(F.col("total_spend") > 0, limited).otherwise(1.0)
-
-
-def _balanced_factor(channels: DataFrame, max_change: float) -> Column:
-    """The spend factor at the marginal return at which increases and cuts cancel out."""
-    factor = _spend_factor(F.col("log_return"), max_change)
-    low, high = _LOG_RETURN_RANGE
-    for _ in range(_GRID_PASSES):
-        grid = F.lit(low) + F.col("point") * ((high - low) / _GRID_POINTS)
-        points = F.explode(F.sequence(F.lit(0), F.lit(_GRID_POINTS)))
-        tried = channels.withColumn("point", points).withColumn("log_return", grid)
-        net_changes = aggregate(tried, ["log_return"], net=F.sum(F.col("total_spend") * (factor - 1)))
-        curve = np.array(sorted(net_changes.collect())).reshape(-1, 2)
-        overspent = int((curve[:, 1] > 0).sum())
-        if overspent == 0:
-            return _spend_factor(F.lit(low), max_change)
-        (low, excess), (high, shortfall) = curve[overspent - 1], curve[min(overspent, _GRID_POINTS)]
-    # Blending the two closest proposals makes the total come out exactly.
-    blend = float(excess / (excess - shortfall)) if excess > shortfall else 0.0
-    at_low, at_high = (_spend_factor(F.lit(float(bound)), max_change) for bound in (low, high))
-    return at_low + blend * (at_high - at_low)
+def _best_changes(channels: DataFrame, max_change: float) -> DataFrame:
+    """The relative ``change`` in spend of each paid channel that earns most in total."""
+    last_step = F.when(F.col("roas") >= 1, _STEPS_EACH_WAY).otherwise(0)
+    revenue_before, revenue_after = (
+        F.col("total_revenue") * F.pow(1 + step / _STEPS_EACH_WAY * max_change, "elasticity")
+        for step in (F.col("step") - 1, F.col("step"))
+    )
+    steps = (
+        channels.where("total_spend > 0")
+        .withColumn("step", F.explode(F.sequence(F.lit(1 - _STEPS_EACH_WAY), last_step)))
+        .withColumn("cost", F.col("total_spend") * max_change / _STEPS_EACH_WAY)
+        .withColumn("earns", (revenue_after - revenue_before) / F.col("cost"))
+        .select("channel", "step", "cost", "earns")
+    )
+    queue = (
+        Windowed.over(steps)
+        .with_running_totals([], [F.desc("earns"), "step", "channel"], cost_so_far=F.col("cost"))
+        .with_group_values([], freed=F.expr("sum(IF(step <= 0, cost, 0))"))
+    )
+    funded = clamp(F.expr("1 + (freed - cost_so_far) / cost"), 0.0, 1.0)
+    change = (F.sum(funded) / _STEPS_EACH_WAY - 1) * max_change
+    return aggregate(queue.frame, ["channel"], change=change)

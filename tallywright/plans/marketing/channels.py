@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywright.functions.numbers import money_total, total
+from tallywright.functions.numbers import count_where, money_total, total
 from tallywright.operators.duplicates import count_copies
 from tallywright.operators.imputation import fill_with_group_median
 from tallywright.operators.profiling import count_log, dedup_counts
@@ -38,6 +38,17 @@ def campaign_log(distinct: DataFrame) -> DataFrame:
     )
 
 
+def fill_log(distinct: DataFrame) -> DataFrame:
+    """How many of the missing spends get filled, which takes a channel with some known spend."""
+    channels = aggregate(
+        distinct.where("channel IS NOT NULL"),
+        ["channel"],
+        known=F.count("spend"),
+        missing=F.count_if(F.isnull("spend")),
+    )
+    return count_log(channels, spend_filled=count_where(F.col("known") > 0, "missing"))
+
+
 def funnel_ratios() -> dict[str, Column]:
     """Click rate, conversion rate, cost per conversion and return on spend, null if undefined."""
     return {
@@ -60,11 +71,12 @@ def returns_by(days: DataFrame, by: list[str]) -> DataFrame:
         clicks=total("clicks"),
     )
     totals = {name: f"total_{name}" for name in ("spend", "conversions", "revenue")}
-    return sums.withColumns(funnel_ratios()).drop("impressions", "clicks").withColumnsRenamed(totals)
+    rated = sums.withColumns(funnel_ratios())
+    return rated.drop("impressions", "clicks").withColumnsRenamed(totals)
 
 
 def channel_summary(days: DataFrame) -> DataFrame:
-    """Each channel's totals and ratios, whether it breaks even, and its ranks by return and cost."""
+    """Each channel's totals and ratios, whether it breaks even, and its two ranks."""
     channels = returns_by(days, ["channel"]).withColumn("breaks_even", F.col("roas") >= 1)
     return (
         Windowed.over(channels)

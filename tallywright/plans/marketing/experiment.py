@@ -17,7 +17,7 @@ from tallywright.sources.local import local_frame
 
 CONTROL, TREATMENT = "control", "treatment"
 OUTCOMES = ("converted", "session_duration_sec")
-LIFTS_WORTH_DETECTING_PCT = (2, 5, 10)
+SMALL_LIFTS_PCT = (2, 5, 10)
 # Stricter than for effects, because the check runs routinely and on every device.
 IMBALANCE_LEVEL = 0.001
 
@@ -82,7 +82,7 @@ def traffic_balance(users: DataFrame, planned_share: float = 0.5) -> DataFrame:
     )
 
 
-def power_check(users: DataFrame, lifts_pct: Sequence[int] = LIFTS_WORTH_DETECTING_PCT) -> DataFrame:
+def power_check(users: DataFrame, lifts_pct: Sequence[int] = SMALL_LIFTS_PCT) -> DataFrame:
     """Per device and relative lift: the users each arm needs, and whether the smaller has them."""
     needed = proportions.users_needed(F.col("control_rate"), F.col("lift_pct") / 100)
     return (

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallywright.concurrency import concurrently
 from tallywright.functions import formatting
-from tallywright.operators.profiling import count_log
 from tallywright.operators.reshape import stack, to_long
 from tallywright.plans.marketing import budget, channels, experiment
 from tallywright.sources.outputs import Outputs
@@ -24,15 +23,15 @@ def marketing_study(spark: SparkSession, data_dir: str, output_dir: str | None =
     out = Outputs(spark, output_dir)
     users = read_table(spark, data_dir, EXPERIMENT)
     distinct = _distinct_days(spark, data_dir)
-    days = channels.fill_spend(distinct.withColumn("spend_was_missing", F.isnull("spend")))
-    filled = count_log(days, spend_filled=F.expr("count_if(spend_was_missing AND spend IS NOT NULL)"))
+    days = channels.fill_spend(distinct)
+    log = channels.campaign_log(distinct).union(channels.fill_log(distinct))
 
     summary, arms, test, *_ = concurrently(
         spark,
         lambda: _write_channel_summary(out, days),
         lambda: _write_arm_summary(out, users),
         lambda: _write_test(out, users),
-        lambda: out.report("quality_log", channels.campaign_log(distinct).union(filled)),
+        lambda: out.report("quality_log", log),
         lambda: out.report(
             "top_channel_trend", channels.best_channels_daily(days), ["report_date", "channel"]
         ),
@@ -147,4 +146,5 @@ def _write_test(out: Outputs, users: DataFrame) -> DataFrame:
 
 
 def _findings(table: DataFrame, name: Column, metrics: tuple[str, ...]) -> DataFrame:
-    return to_long(table.withColumn("name", name), metrics, ["name"]).toDF("name", "metric", "value")
+    values = to_long(table.withColumn("name", name), metrics, ["name"])
+    return values.withColumnRenamed("variable", "metric")

@@ -51,7 +51,7 @@ def check_inputs(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def count_violations(df: DataFrame, violations: Mapping[str, str]) -> DataFrame:
-    """Per ``rule_name``: the table's ``row_count``, its ``violations`` and whether it ``passed``."""
+    """Per ``rule_name``: ``row_count``, ``violations`` and whether the table ``passed``."""
     counts = {rule: F.count_if(F.expr(condition)) for rule, condition in violations.items()}
     return (
         aggregate(df, [], row_count=F.count("*"), **counts)

@@ -101,7 +101,8 @@ class PriceRules:
 
     def __init__(self, orders: DataFrame, iqrs: float = PRICE_FENCE_IQRS):
         fences = upper_fences(orders.where(is_sale()), "unit_price", _CATEGORY, iqrs)
-        self._rules = Lookup(fences.withColumnRenamed("inlier_median", "replacement_price"), _CATEGORY)
+        rules = fences.withColumnRenamed("inlier_median", "replacement_price")
+        self._rules = Lookup(rules, _CATEGORY)
 
     def beside(self, orders: DataFrame) -> DataFrame:
         """Add ``upper_fence``, ``replacement_price`` and whether the row ``is_outlier``."""
@@ -111,7 +112,7 @@ class PriceRules:
     def clean(self, orders: DataFrame) -> DataFrame:
         """Keep the sales, repair their prices and discounts, and add ``revenue``."""
         repairs = {
-            "unit_price": F.expr("IF(is_outlier OR unit_price IS NULL, replacement_price, unit_price)"),
+            "unit_price": F.expr("coalesce(IF(is_outlier, NULL, unit_price), replacement_price)"),
             "discount_pct": F.zeroifnull("discount_pct"),
         }
         return (

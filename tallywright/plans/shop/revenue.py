@@ -62,7 +62,8 @@ def by_calendar_day(clean: DataFrame) -> DataFrame:
 
 def category_growth(clean: DataFrame) -> DataFrame:
     """Each category's revenue in every month, with its growth and its running total."""
-    months = fill_calendar(_by_month_and_category(clean), "order_month", "month", ["product_category"])
+    totals = _by_month_and_category(clean)
+    months = fill_calendar(totals, "order_month", "month", ["product_category"])
     history = Window.partitionBy("product_category").orderBy("order_month")
     return (
         months.withColumn("previous_revenue", F.lag("revenue").over(history))
@@ -107,7 +108,8 @@ def monthly_dashboard(clean: DataFrame) -> DataFrame:
         .join(leaders, "order_month")
         .withColumns(displays)
         .unpivot("order_month", list(displays), "metric", "display")
-        .select("order_month", "metric", formatting.title(F.col("metric")).alias("label"), "display")
+        .withColumn("label", formatting.title(F.col("metric")))
+        .select("order_month", "metric", "label", "display")
     )
 
 

@@ -127,9 +127,8 @@ def segment_migration(clean: DataFrame, cutoff: date) -> DataFrame:
     moves = now.selectExpr("customer_id", "segment AS to_segment").join(
         then.selectExpr("customer_id", "segment AS from_segment"), "customer_id", "left"
     )
-    return aggregate(
-        moves.fillna({"from_segment": "New"}), ["from_segment", "to_segment"], customers=F.count("*")
-    )
+    labelled = moves.fillna({"from_segment": "New"})
+    return aggregate(labelled, ["from_segment", "to_segment"], customers=F.count("*"))
 
 
 def revenue_pareto(clean: DataFrame) -> DataFrame:

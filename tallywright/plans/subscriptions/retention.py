@@ -48,7 +48,9 @@ def retention_matrix(retention: DataFrame, cohorts: int = 12, offsets: int = 7)
     return wide.orderBy("cohort_month").limit(cohorts)
 
 
-def survival_curve(accounts: DataFrame, by: str = "plan", until: date = OBSERVATION_END) -> DataFrame:
+def survival_curve(
+    accounts: DataFrame, by: str = "plan", until: date = OBSERVATION_END
+) -> DataFrame:
     """The Kaplan-Meier estimate of each group's hazard and survival by month of tenure.
 
     An account that is still open counts as at risk for as long as it has been observed.
@@ -65,7 +67,8 @@ def survival_curve(accounts: DataFrame, by: str = "plan", until: date = OBSERVAT
     )
     # Between two durations that occur, the same accounts are at risk and none is lost.
     months = (
-        durations.withColumns({"at_risk": F.sum("accounts").over(longest_first), "previous": previous})
+        durations.withColumn("at_risk", F.sum("accounts").over(longest_first))
+        .withColumn("previous", previous)
         .withColumn("tenure_month", F.expr("explode(sequence(previous + 1, months_observed))"))
         .withColumn("churned", F.expr("IF(tenure_month = months_observed, lost, 0)"))
         .selectExpr(by, "tenure_month", "at_risk", "churned", "churned / at_risk AS hazard")

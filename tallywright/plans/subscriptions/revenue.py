@@ -60,7 +60,9 @@ def movement_by_plan(accounts: DataFrame, until: date = OBSERVATION_END) -> Data
     )
 
 
-def lifetime_value(accounts: DataFrame, by: str = "plan", until: date = OBSERVATION_END) -> DataFrame:
+def lifetime_value(
+    accounts: DataFrame, by: str = "plan", until: date = OBSERVATION_END
+) -> DataFrame:
     """Each group's expected lifetime and lifetime value, ranked by the latter.
 
     The churn rate is churn per customer-month observed. The share of accounts that have churned

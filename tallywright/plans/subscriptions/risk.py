@@ -103,9 +103,10 @@ def _features(accounts: DataFrame) -> dict[str, Column]:
 
 
 def _common_labels(accounts: DataFrame) -> list[tuple[str, int, str]]:
-    counts = to_long(accounts, CATEGORICAL_FACTORS, value_type="string").dropna()
+    labels = to_long(accounts, CATEGORICAL_FACTORS, value_type="string").dropna()
+    counts = labels.groupBy("variable", "value").count()
     by_count = Window.partitionBy("variable").orderBy(F.desc("count"), "value")
-    ranked = counts.groupBy("variable", "value").count().withColumn("rank", F.row_number().over(by_count))
+    ranked = counts.withColumn("rank", F.row_number().over(by_count))
     common = ranked.where(F.col("rank") <= LABELS_PER_FACTOR)
     return sorted(common.select("variable", "rank", "value").collect())
 

@@ -48,8 +48,8 @@ LOW_PAY_SHARE = 0.7
 def rates_by_group(staff: DataFrame) -> DataFrame:
     """The attrition rate of each group beside that of the company."""
     one_decimal = F.bround("job_satisfaction", 1).cast("decimal(38, 1)")
-    rates = rates_by_label(staff.withColumn("job_satisfaction", one_decimal), RATE_GROUPS, has_left())
-    return rates.withColumnsRenamed(
+    labelled = staff.withColumn("job_satisfaction", one_decimal)
+    return rates_by_label(labelled, RATE_GROUPS, has_left()).withColumnsRenamed(
         {"rows": "employees", "events": "leavers", "rate": "attrition_rate"}
     )
 
@@ -121,9 +121,8 @@ def rule_scores(staff: DataFrame) -> DataFrame:
 def pay_comparison(staff: DataFrame) -> DataFrame:
     """Each employee's pay against their level's base pay and their peers' median."""
     peers = ["department", "job_level"]
-    pay = staff.select(
-        "employee_id", *peers, "monthly_income", look_up("job_level", BASE_INCOME).alias("base_income")
-    )
+    base_income = look_up("job_level", BASE_INCOME).alias("base_income")
+    pay = staff.select("employee_id", *peers, "monthly_income", base_income)
     peer_medians = Lookup(group_medians(staff, "monthly_income", peers, "peer_median"), peers)
     return peer_medians.attach_to(pay).withColumns(
         {

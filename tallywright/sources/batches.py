@@ -42,7 +42,7 @@ class BatchedTable:
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all complete ones."""
-        folders = [self._folder(batch) for batch in (self.batches() if batches is None else batches)]
+        folders = list(map(self._folder, self.batches() if batches is None else batches))
         if not folders:
             return local_frame(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 from os import PathLike, fspath
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -25,6 +26,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def is_below(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether a path lies in a folder, in whichever way the two are spelled."""
+    return _in_full(spark, path).startswith(join(_in_full(spark, folder), ""))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder, none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -33,6 +39,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def _in_full(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

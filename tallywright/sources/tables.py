@@ -19,7 +19,8 @@ _ALSO_ACCEPTED = {
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read ``NAME.parquet`` from the folder, or else ``NAME.csv``. Either may be a folder."""
-    parquet, csv = (filesystem.join(data_dir, f"{table.name}.{kind}") for kind in ("parquet", "csv"))
+    parquet = filesystem.join(data_dir, f"{table.name}.parquet")
+    csv = filesystem.join(data_dir, f"{table.name}.csv")
     if filesystem.exists(spark, parquet):
         return conform(spark.read.parquet(parquet), table)
     if filesystem.exists(spark, csv):

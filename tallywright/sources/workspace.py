@@ -24,11 +24,14 @@ def shared_folder(spark: SparkSession) -> str:
     lasts as long as the process.
     """
     context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_DIR_SETTING, None)
     with _SETUP_LOCK:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get(CHECKPOINT_DIR_SETTING, None)
-            context.setCheckpointDir(configured or _temporary_folder(context.master))
-    return context.getCheckpointDir()
+        current = context.getCheckpointDir()
+        if configured and not (current and filesystem.is_below(spark, current, configured)):
+            context.setCheckpointDir(configured)
+        elif not current:
+            context.setCheckpointDir(_temporary_folder(context.master))
+        return context.getCheckpointDir()
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:

@@ -40,7 +40,10 @@ class LiveTable:
 
     @classmethod
     def of_totals(
-        cls, folder: str, totals: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda df: df
+        cls,
+        folder: str,
+        totals: DataFrame,
+        finish: Callable[[DataFrame], DataFrame] = lambda df: df,
     ) -> LiveTable:
         """Store a small streaming aggregate anew after each batch. Readers get the latest one."""
         spark = totals.sparkSession

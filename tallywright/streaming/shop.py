@@ -99,4 +99,7 @@ def customer_activity(orders: DataFrame, folder: str) -> LiveTable:
     def write_batch(changed: DataFrame, batch: int) -> None:
         table.upsert(changed.withColumn("as_of_batch", F.lit(batch).cast("long")), batch)
 
-    return LiveTable(folder, activity, "update", write_batch, lambda: table.read().drop("as_of_batch"))
+    def read() -> DataFrame:
+        return table.read().drop("as_of_batch")
+
+    return LiveTable(folder, activity, "update", write_batch, read)

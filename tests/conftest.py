@@ -10,14 +10,18 @@ from tests.support import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     session = build_session(
         "tallywright tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            # Tiny inputs never pay back large memory pages or the optimizing compiler.
+            "spark.buffer.pageSize": "1m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
         },
     )
     session.sparkContext.setLogLevel("ERROR")

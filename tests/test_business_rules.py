@@ -93,5 +93,5 @@ def test_lifetime_value_uses_months_observed(three_accounts):
 
 def test_a_plan_that_loses_everyone_closes_at_exactly_zero(frame):
     rows = [account(str(n), day(1), day(2 + n), mrr) for n, mrr in enumerate([0.1, 0.2, 0.7])]
-    may = revenue.movement_by_plan(frame(SUBSCRIPTIONS.schema, rows), day(5, 31)).sort("month").tail(1)
-    assert [tuple(row) for row in may] == [("Solo", day(5, 31), 0.0, 0.0, 0.0, 0.0, None)]
+    months = revenue.movement_by_plan(frame(SUBSCRIPTIONS.schema, rows), until=day(5, 31))
+    assert tuple(max(months.collect())) == ("Solo", day(5, 31), 0.0, 0.0, 0.0, 0.0, None)

@@ -114,6 +114,10 @@ def test_clusters_recover_planted_groups_despite_odd_values(frame):
 def test_bootstrap_interval_against_plain_resampling(spark, data_dir):
     users = run_sql(data_dir, "FROM ab_test").df()
     draw = np.random.default_rng(0)
+
+    def resampled_mean(values):
+        return draw.choice(values, len(values)).mean()
+
     intervals = ab_bootstrap_lift(spark, data_dir).collect()
     assert sorted(row.metric for row in intervals) == ["converted", "session_duration_sec"]
     for row in intervals:
@@ -121,10 +125,7 @@ def test_bootstrap_interval_against_plain_resampling(spark, data_dir):
             users.loc[users.arm == arm, row.metric].dropna().to_numpy(float)
             for arm in ("control", "treatment")
         )
-        lifts = [
-            draw.choice(treatment, len(treatment)).mean() - draw.choice(control, len(control)).mean()
-            for _ in range(10_000)
-        ]
+        lifts = [resampled_mean(treatment) - resampled_mean(control) for _ in range(10_000)]
         assert (row.n_control, row.n_treatment) == (len(control), len(treatment))
         assert row.lift == pytest.approx(treatment.mean() - control.mean())
         assert np.quantile(lifts, 0.01) <= row.ci_low <= np.quantile(lifts, 0.05)
@@ -133,7 +134,7 @@ def test_bootstrap_interval_against_plain_resampling(spark, data_dir):
 
 def test_bootstrap_repeats_exactly_under_another_partitioning(spark, medium_dir):
     def bounds(users):
-        return sorted(experiment.bootstrap_lift(users).select("metric", "ci_low", "ci_high").collect())
+        return sorted(experiment.bootstrap_lift(users).drop("lift").collect())
 
     users = read_table(spark, medium_dir, EXPERIMENT)
     with settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "5"}):
@@ -142,8 +143,8 @@ def test_bootstrap_repeats_exactly_under_another_partitioning(spark, medium_dir)
 
 
 def test_bootstrap_is_null_without_an_arm(frame):
-    users = frame(EXPERIMENT.schema, [("u1", "control", 1, None, None), ("u2", "other", 0, None, 1.0)])
+    users = [("u1", "control", 1, None, None), ("u2", "other", 0, None, 1.0)]
     assert_same_rows(
-        experiment.bootstrap_lift(users),
+        experiment.bootstrap_lift(frame(EXPERIMENT.schema, users)),
         [("converted", 1, 0, None, None, None), ("session_duration_sec", 0, 0, None, None, None)],
     )

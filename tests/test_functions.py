@@ -39,7 +39,8 @@ def test_money_adds_up_exactly_in_any_order(frame):
 
 def test_clamp_keeps_null(frame):
     values = frame("x double", [(-1.0,), (0.5,), (9.0,), (None,)])
-    assert [x for (x,) in values.select(numbers.clamp(values.x, 0, 1)).collect()] == [0, 0.5, 1, None]
+    clamped = values.select(numbers.clamp(values.x, 0, 1))
+    assert [x for (x,) in clamped.collect()] == [0, 0.5, 1, None]
 
 
 def test_aliases_match_whole_values_and_lookups_miss_with_null(frame):

@@ -46,6 +46,10 @@ def fold_of(key):
     return int(hashlib.md5(key.encode()).hexdigest()[:8], 16) % 5
 
 
+def fold_figures(fold, p, y):
+    return fold, len(y), int(y.sum()), brute_force.log_loss(p, y), brute_force.auc(p, y)
+
+
 def matrix(rows, features=FEATURES):
     return rows[features].to_numpy(float)
 
@@ -93,7 +97,7 @@ def test_risk_scores_also_from_the_saved_model(spark, data_dir, staff, tmp_path)
     assert [later[employee] for employee in staff.employee_id] == pytest.approx(risks)
 
 
-def test_landed_staff_are_scored_by_the_model_saved_earlier(spark, medium_dir, awkward_dir, tmp_path):
+def test_landed_staff_are_scored_by_the_saved_model(spark, medium_dir, awkward_dir, tmp_path):
     trained = staff_of(medium_dir)
     filled_distance = run_sql(medium_dir, sql.EMPLOYEES_CLEAN).median("distance_from_home_km")
     landed = np.array([[2, 3, 3, 1, 1, filled_distance.fetchall()[0][0], 4200, 3, 2, 2]])
@@ -140,8 +144,7 @@ def test_cross_validation(spark, data_dir, staff):
         training, left = staff[folds != fold], held_out.left.to_numpy()
         x = brute_force.design(matrix(training), matrix(held_out))
         p = brute_force.risk(x, weights_of(training))
-        log_loss = brute_force.log_loss(p, left)
-        expected.append((fold, len(left), int(left.sum()), log_loss, brute_force.auc(p, left)))
+        expected.append(fold_figures(fold, p, left))
     assert_same_rows(jobs.attrition_cross_validation(spark, data_dir), expected)
 
 
@@ -153,9 +156,10 @@ def test_fit_recovers_from_overshooting_on_a_lone_far_positive(frame):
 
 
 def test_fit_agrees_with_mllib(spark):
-    rows = spark.range(500).selectExpr("sin(id) AS a", "id % 7 AS b", "int(sin(id) > cos(id * id)) AS y")
-    vectors = standardize(rows, ["a", "b"]).withColumn("features", array_to_vector(F.array("a", "b")))
-    mllib = MllibLogisticRegression(labelCol="y", regParam=1 / 500, standardization=False, tol=1e-12)
+    rows = spark.range(500).selectExpr("sin(id) AS a", "id % 7 AS b", "int(a > cos(id * id)) AS y")
+    vector = array_to_vector(F.array("a", "b")).alias("features")
+    vectors = standardize(rows, ["a", "b"]).select(vector, F.col("y").alias("label"))
+    mllib = MllibLogisticRegression(regParam=1 / 500, standardization=False, tol=1e-12)
     fitted = logistic.LogisticRegression("y", ["a", "b"]).fit(rows)
     assert fitted.weights[1:] == pytest.approx(mllib.fit(vectors).coefficients.toArray(), abs=1e-6)
 
@@ -173,15 +177,14 @@ def test_churn_risk_is_calibrated_and_beats_plain_rankings(spark, medium_dir):
     expected = []
     for fold, rows in scored.groupby(scored.customer_id.map(fold_of)):
         p, y = rows.churn_risk.to_numpy(), rows.is_churned.to_numpy()
-        expected.append((fold, len(y), int(y.sum()), brute_force.log_loss(p, y), brute_force.auc(p, y)))
+        expected.append(fold_figures(fold, p, y))
     assert_same_rows(churn_cross_validation(spark, medium_dir), expected)
 
 
 def test_churn_risk_ignores_the_own_label_and_all_churn_dates(spark, awkward_dir):
     accounts = merged_accounts(read_table(spark, awkward_dir, SUBSCRIPTIONS))
-    altered = accounts.withColumns(
-        {"is_churned": F.expr("is_churned <> (customer_id = 'id20')"), "churn_date": F.col("signup_date")}
-    )
+    one_flipped = F.expr("is_churned <> (customer_id = 'id20')")
+    altered = accounts.withColumns({"is_churned": one_flipped, "churn_date": F.col("signup_date")})
     before, after = (
         {row.customer_id: row.churn_risk for row in risk.learned_scores(rows).collect()}
         for rows in (accounts, altered)
@@ -198,19 +201,26 @@ def test_churn_risk_exists_even_if_nobody_churns(spark, awkward_dir):
 def test_budget_proposal_learns_planted_curves_and_earns_more_under_them(frame):
     curves = {"strong": (20, 0.7), "saturated": (60, 0.3), "losing": (3, 0.6), "dead": (0, 0.5)}
     draw = np.random.default_rng(1)
-    spends = draw.lognormal(4.5, 0.8, 2000)
+    # Campaigns of a larger size get more money and also earn more from the same money.
+    sizes = draw.integers(1, 9, 4000)
+    spends = sizes * draw.lognormal(4, 0.5, len(sizes))
+
+    def true_revenue(channel, factor=1.0):
+        scale, power = curves[channel]
+        return scale * sizes * (factor * spends / sizes) ** power
+
     rows = [
-        (n, date(2024, 3, 1), name, spend, 0, 0, 0, 25.0 * draw.poisson(scale * spend**power / 25))
-        for name, (scale, power) in curves.items()
-        for n, spend in enumerate(spends.tolist())
+        (size, date(2024, 3, 1), channel, spend, 0, 0, 0, 25.0 * sales)
+        for channel in curves
+        for size, spend, sales in zip(sizes, spends, draw.poisson(true_revenue(channel) / 25))
     ]
     days = channels.distinct_days(frame(CAMPAIGN_DAYS.schema, rows))
     proposal = budget.propose_budget(days).toPandas().set_index("channel").loc[list(curves)]
     assert proposal.fitted_elasticity[:3].tolist() == pytest.approx([0.7, 0.3, 0.6], abs=0.05)
-    assert proposal.action[["strong", "losing", "dead"]].tolist() == ["increase", "decrease", "decrease"]
+    assert proposal.action.drop("saturated").tolist() == ["increase", "decrease", "decrease"]
 
     factors = proposal.proposed_spend / proposal.current_spend
-    earned = [(scale * (spends * factors[name]) ** power).sum() for name, (scale, power) in curves.items()]
+    earned = [true_revenue(channel, factors[channel]).sum() for channel in curves]
     assert proposal.expected_revenue.tolist() == pytest.approx(earned, rel=0.05)
     assert sum(earned) > 1.1 * proposal.current_revenue.sum()
 

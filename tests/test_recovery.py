@@ -65,7 +65,7 @@ def stopping_after(writes):
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(BatchedTable, "write", write_then_stop)
-        with pytest.raises((InterruptedError, StreamingQueryException), match="stopped for the test"):
+        with pytest.raises((InterruptedError, StreamingQueryException), match="for the test"):
             yield
 
 

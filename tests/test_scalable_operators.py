@@ -87,12 +87,16 @@ def test_quantiles_equal_numpy_in_groups_of_every_size(frame, either_size):
     found = Distribution.of(frame("k int, x double", rows), "x", ["k"]).summarize(
         **{f"q{index}": quantile(p) for index, p in enumerate(probabilities)}
     )
-    expected = [(key, *np.quantile(values, probabilities).tolist()) for key, values in groups.items()]
+    expected = [(key, *np.quantile(groups[key], probabilities).tolist()) for key in groups]
     assert_same_rows(found, expected)
 
 
 def test_replacement_is_the_median_up_to_the_fence(frame, either_size):
-    prices = {"far": [10, 11, 12, 13, 1000], "on fence": [10, 11, 12, 13, 19], "low": [-99, 5, 5, 5, 5]}
+    prices = {
+        "far": [10, 11, 12, 13, 1000],
+        "on fence": [10, 11, 12, 13, 19],
+        "low": [-99, 5, 5, 5, 5],
+    }
     rows = [(key, price) for key, values in prices.items() for price in values]
     assert_same_rows(
         upper_fences(frame("k string, price int", rows), "price", ["k"], iqrs=3),

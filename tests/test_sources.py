@@ -2,14 +2,13 @@
 
 import random
 from datetime import date
-from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
 from tallywright.plans.ingest import jobs
 from tallywright.plans.ingest.landing import read_lines
-from tallywright.sources import schemas, workspace
+from tallywright.sources import filesystem, schemas, workspace
 from tallywright.sources.checkpoints import materialize
 from tallywright.sources.csv_files import read_csv_inferred
 from tallywright.sources.schemas import SchemaError
@@ -67,9 +66,8 @@ def test_csv_types_are_inferred_from_all_values(spark, tmp_path):
     path.write_text("n,gaps,p.05,stray,day,code\n1,2,True,3,2024-01-31,2024-01-31\n-2,,False,x,,\n")
     rows = read_csv_inferred(spark, str(path), dates=("day",))
     assert [kind for _, kind in rows.dtypes] == "bigint double boolean string date string".split()
-    assert_same_rows(
-        rows, [(1, 2.0, True, "3", date(2024, 1, 31), "2024-01-31"), (-2, None, False, "x", None, None)]
-    )
+    first = (1, 2.0, True, "3", date(2024, 1, 31), "2024-01-31")
+    assert_same_rows(rows, [first, (-2, None, False, "x", None, None)])
 
 
 def test_missing_inputs_and_columns_are_named(spark, frame, tmp_path):
@@ -119,10 +117,12 @@ def test_landed_files_are_numbered_across_tasks(spark, tmp_path):
 
 
 def test_checkpoints_go_to_the_configured_folder(spark):
-    configured = Path(spark.conf.get("spark.checkpoint.dir"))
-    before = set(configured.glob("*/rdd-*"))
+    shared = workspace.shared_folder(spark)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    assert configured is None or filesystem.is_below(spark, shared, configured)
+    before = set(filesystem.list_names(spark, shared))
     kept = materialize(spark.range(10))
-    assert len(set(configured.glob("*/rdd-*")) - before) == 1
+    assert len(set(filesystem.list_names(spark, shared)) - before) == 1
     assert kept.count() == 10
 
 

@@ -20,7 +20,7 @@ def about(*values):
 
 
 def pairs_of(table):
-    return [(f"v{i}", j) for i, row in enumerate(table) for j, n in enumerate(row) for _ in range(n)]
+    return [(f"v{i}", j) for (i, j), count in np.ndenumerate(table) for _ in range(count)]
 
 
 def test_z_test_pools_the_arms_and_its_interval_does_not(frame):
@@ -110,12 +110,14 @@ def test_auc_equals_counting_all_pairs(frame):
     )
 
 
-@pytest.mark.parametrize("values_per_block", [1, 1000])
-def test_resampling_follows_the_exact_distribution(frame, monkeypatch, values_per_block):
-    monkeypatch.setattr(bootstrap, "VALUES_PER_BLOCK", values_per_block)
+@pytest.mark.parametrize(("block_size", "repeats"), [(1, 10), (1000, 10), (1000, 0)])
+def test_resampling_follows_the_exact_distribution(frame, monkeypatch, block_size, repeats):
+    monkeypatch.setattr(bootstrap, "VALUES_PER_BLOCK", block_size)
+    monkeypatch.setattr(bootstrap, "REPEATS_WORTH_COUNTING", repeats)
     values, resamples = [0.0, 5.0, 5.0, 50.0, 500.0], 20_000
     exact = Counter(sum(drawn) / 5 for drawn in itertools.product(values, repeat=5))
-    counts = frame("k int, value double, occurrences long", [(1, *c) for c in Counter(values).items()])
+    rows = [(1, value, count) for value, count in Counter(values).items()]
+    counts = frame("k int, value double, occurrences long", rows)
     drawn = bootstrap.resampled_means(counts, ["k"], resamples, seed=1).collect()
     seen = Counter(round(row.mean, 6) for row in drawn)
     assert len(drawn) == resamples and set(seen) <= set(exact)

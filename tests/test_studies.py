@@ -56,7 +56,9 @@ def csv_dir(small_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize("study", REPORTS)
-def test_rerun_from_csv_replaces_every_report(spark, awkward_dir, csv_dir, small_dir, tmp_path, study):
+def test_rerun_from_csv_replaces_every_report(
+    spark, awkward_dir, csv_dir, small_dir, tmp_path, study
+):
     JOBS[study](spark, awkward_dir, str(tmp_path))
     earlier_files = set(tmp_path.rglob("part-*"))
     JOBS[study](spark, csv_dir, str(tmp_path))
@@ -71,7 +73,7 @@ def test_rerun_from_csv_replaces_every_report(spark, awkward_dir, csv_dir, small
 
 
 def test_command_line_writes_sorted_reports_and_text(spark, small_dir, tmp_path, capsys):
-    cli.main(["saas_churn_study", small_dir, "--output-dir", str(tmp_path), "--until", "2024-06-30"])
+    cli.main(["saas_churn_study", small_dir, f"--output-dir={tmp_path}", "--until=2024-06-30"])
     assert "current_mrr" in capsys.readouterr().out
     assert read_report(tmp_path / "monthly_trend")[-1]["month"] == "2024-06-30"
     ranks = [int(row["ltv_rank"]) for row in read_report(tmp_path / "lifetime_value")]
