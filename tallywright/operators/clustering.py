@@ -1,39 +1,83 @@
-"""Grouping similar rows with MLlib's k-means."""
+"""Improving a grouping of rows by k-means, with one aggregation per pass.
+
+No pass increases the summed squared distance to the cluster means, so the result is at least as
+tight as the grouping it starts from. MLlib's estimator only starts from random centres and can
+end up worse.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywright.operators.reshape import aggregate
 from tallywright.operators.scaling import standardize
+from tallywright.sources.checkpoints import materialize
+
+MAX_PASSES = 200
+# The clusters have settled once at most this share of the rows is nearer to another one's mean.
+SETTLED_SHARE = 0.01
 
-MAX_PASSES = 100
+# Squared distances below this are rounding errors.
+_SAME_POINT = 1e-20
 
-# Once centres move less than this, in standard deviations, hardly any row changes its cluster.
-_SETTLED_MOVE = 0.005
+Point = dict[str, float]
 
 
-def with_clusters(df: DataFrame, coordinates: Sequence[Column], k: int, seed: int) -> DataFrame:
-    """Add each row's ``cluster``, from 0. Coordinates are standardized and must not be null.
+def refine_clusters(df: DataFrame, coordinates: Sequence[Column], k: int) -> DataFrame:
+    """Replace the column ``cluster`` by ``k`` settled clusters, as far as there are points.
 
-    The frame is read several times, so it should be stored or materialized.
+    Coordinates are standardized and must not be null. Equal points end up in the same cluster.
     """
-    if df.isEmpty():
-        return df.withColumn("cluster", F.lit(0))
     axes = {f"_axis_{index}": coordinate for index, coordinate in enumerate(coordinates)}
-    points = standardize(df.withColumns(axes), list(axes)).withColumn(
-        "_point", array_to_vector(F.array(*axes))
-    )
-    k_means = KMeans(
-        featuresCol="_point",
-        predictionCol="cluster",
-        k=k,
-        seed=seed,
-        maxIter=MAX_PASSES,
-        tol=_SETTLED_MOVE,
-    )
-    return k_means.fit(points).transform(points).select(*df.columns, "cluster")
+    points = materialize(standardize(df.withColumns(axes), list(axes)))
+    assignment = F.col("cluster")
+    means, _ = _reassign(points, list(axes), assignment, assignment)
+    for passes in range(MAX_PASSES if means else 0):
+        centres = _topped_up(points, means, k)
+        distances = _distances(centres)
+        nearest = F.array_position(distances, F.array_min(distances)) - 1
+        new_means, moved_share = _reassign(points, list(axes), assignment, nearest)
+        if passes and len(centres) == len(means) and moved_share <= SETTLED_SHARE:
+            break
+        assignment, means = nearest, new_means
+    return points.withColumn("cluster", assignment.cast("int")).select(df.columns)
+
+
+def _reassign(
+    points: DataFrame, axes: Sequence[str], old: Column, new: Column
+) -> tuple[list[Point], float]:
+    """The means of the new clusters that have rows, and the share of rows that change cluster."""
+    clusters = aggregate(
+        points.select(*axes, old.alias("old"), new.alias("new")),
+        ["new"],
+        rows=F.count("*"),
+        moved=F.expr("count_if(old <> new)"),
+        **{axis: F.avg(axis) for axis in axes},
+    ).collect()
+    means = [{axis: cluster[axis] for axis in axes} for cluster in sorted(clusters)]
+    rows = sum(cluster.rows for cluster in clusters)
+    return means, sum(cluster.moved for cluster in clusters) / max(rows, 1)
+
+
+def _topped_up(points: DataFrame, centres: list[Point], k: int) -> list[Point]:
+    """Make up for empty clusters with the points that lie furthest from all centres."""
+    while len(centres) < k:
+        distant = points.select(F.array_min(_distances(centres)).alias("distance"), *centres[0])
+        furthest = distant.orderBy(distant.columns, ascending=False).first().asDict()
+        if furthest.pop("distance") < _SAME_POINT:
+            break
+        centres = [*centres, furthest]
+    return centres
+
+
+def _distances(centres: Sequence[Point]) -> Column:
+    """An array of the row's squared distance to each centre."""
+
+    def squared_distance(centre: Point) -> str:
+        gaps = [f"({axis} - ({position!r}D))" for axis, position in centre.items()]
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+    return F.expr(f"array({', '.join(map(squared_distance, centres))})")

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywright.operators.scaling import Moments, moments_by
+from tallywright.sources.checkpoints import materialize
 
 MAX_PASSES = 100
 MAX_MODELS_AT_ONCE = 2000
@@ -111,7 +112,9 @@ class LogisticRegression:
 
         No group is gathered in one task, and a wave bounds what is held outside the executors.
         """
-        rows = df.dropna(subset=group).withColumn(_GROUP, F.col(group))
+        columns = [F.col(group).alias(_GROUP), self.label, *self.features]
+        # Sorting lets a task work on long runs of one group, however many groups there are.
+        rows = materialize(df.dropna(subset=group).select(columns).sortWithinPartitions(_GROUP))
         waves = math.ceil(rows.select(_GROUP).distinct().count() / MAX_MODELS_AT_ONCE)
         for wave in range(waves):
             yield self._fit_each_group(rows.where(F.pmod(F.xxhash64(_GROUP), F.lit(waves)) == wave))
@@ -235,8 +238,8 @@ def _derivatives(
         for number, terms in sums.items():
             yield pd.DataFrame({"slot": number * len(terms) + np.arange(len(terms)), "sum": terms})
 
-    found = rows.mapInPandas(add_up, "slot bigint, sum double").groupBy("slot").sum("sum").collect()
-    totals = np.array([total for _, total in sorted(found)]).reshape(len(models), -1)
+    slots = rows.mapInPandas(add_up, "slot bigint, sum double").groupBy("slot").sum("sum")
+    totals = slots.toArrow().sort_by("slot").column(1).to_numpy().reshape(len(models), -1)
     return {
         key: (terms[0], terms[1 : width + 1], terms[width + 1 :].reshape(width, width))
         for key, terms in zip(models, totals)

@@ -19,11 +19,13 @@ SKETCH_ACCURACY = 10_000
 _FENCE_DECIMALS = 6
 
 
-def upper_fences(df: DataFrame, column: str, by: Sequence[str], iqrs: float) -> DataFrame:
+def upper_fences(
+    df: DataFrame, column: str, by: Sequence[str], iqrs: float, weight: str | None = None
+) -> DataFrame:
     """Per group: the ``upper_fence`` at ``iqrs`` above Q3 and the ``inlier_median`` up to it."""
     fence = _fence("q3", iqrs)
     return (
-        Distribution.of(df, column, by)
+        Distribution.of(df, column, by, weight)
         .annotate(q1=quantile(0.25), q3=quantile(0.75))
         .annotate(inliers=F.max(F.when(F.col("value") <= fence, F.col("through"))))
         .summarize(upper_fence=F.max(fence), inlier_median=quantile(0.5, lowest="inliers"))

@@ -31,10 +31,12 @@ class Distribution:
     by: tuple[str, ...]
 
     @classmethod
-    def of(cls, df: DataFrame, column: str, by: Sequence[str]) -> Distribution:
-        """The distribution of one column in each group."""
-        present = df.select(*by, F.col(column).cast("double").alias("value")).dropna()
-        counts = aggregate(present, [*by, "value"], occurrences=F.count("*"))
+    def of(
+        cls, df: DataFrame, column: str, by: Sequence[str], weight: str | None = None
+    ) -> Distribution:
+        """The distribution of a column in each group. A row may stand for ``weight`` rows."""
+        present = df.withColumn("value", F.col(column).cast("double")).dropna(subset=[*by, "value"])
+        counts = aggregate(present, [*by, "value"], occurrences=F.sum(weight or F.lit(1)))
         values = (
             Windowed.over(counts)
             .with_running_totals(by, ["value"], through=F.col("occurrences"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,37 +43,36 @@ class KeyedTable:
 
     def initialize(self, rows: DataFrame) -> None:
         """Store starting rows with distinct keys, unless the table has been started before."""
-        if not self._snapshots.batches():
+        if self._snapshots.last_batch() is None:
             self._snapshots.write(rows, INITIAL_BATCH)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Store rows with distinct keys as the given or the next batch, and return them."""
         if batch is None:
-            batch = max(self._changes.batches() + self._snapshots.batches() + [INITIAL_BATCH]) + 1
+            batch = max(self._unfolded(), default=self._folded_through()) + 1
         self._changes.write(rows, batch)
-        if len(self._live_batches()[1]) >= self.snapshot_every:
+        if len(self._unfolded()) >= self.snapshot_every:
             self._snapshots.write(self.read(), batch)
         return self._changes.read([batch])
 
-    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+    def read(self, before: float = math.inf, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those before a batch, if wanted only for some distinct keys."""
-        snapshots, changes = self._live_batches(before)
-        versions = self._snapshots.read(snapshots).union(self._changes.read(changes))
+        unfolded = self._unfolded(before)
+        versions = self._snapshots.read_last(before).union(self._changes.read(unfolded))
         if keys is not None:
             versions = versions.join(keys, self.key, "left_semi").select(versions.columns)
-        return self.latest(versions) if len(snapshots + changes) > 1 else versions
+        return self.latest(versions) if unfolded else versions
 
     def latest(self, rows: DataFrame) -> DataFrame:
         """Keep the row with the highest version of each key."""
         return latest_per_key(rows, self.key, self.version)
 
-    def _live_batches(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        def visible(table: BatchedTable) -> list[int]:
-            return [batch for batch in table.batches() if before is None or batch < before]
+    def _folded_through(self, before: float = math.inf) -> int:
+        snapshot = self._snapshots.last_batch(before)
+        return INITIAL_BATCH if snapshot is None else snapshot
 
-        snapshot = visible(self._snapshots)[-1:]
-        folded = max(snapshot, default=INITIAL_BATCH)
-        return snapshot, [batch for batch in visible(self._changes) if batch > folded]
+    def _unfolded(self, before: float = math.inf) -> list[int]:
+        return self._changes.batches(after=self._folded_through(before), before=before)
 
 
 class RunningTotals:
@@ -87,18 +87,16 @@ class RunningTotals:
 
     def initialize(self, amounts: DataFrame) -> None:
         """Store the starting totals, unless the table has been started before."""
-        if not self._versions.batches():
+        if self._versions.last_batch() is None:
             self.add(amounts, INITIAL_BATCH)
 
     def add(self, amounts: DataFrame, batch: int) -> None:
         """Add rows that have the table's columns. A null amount adds nothing."""
         schema = self._versions.schema
-        earlier = [number for number in self._versions.batches() if number < batch]
         typed = amounts.select([F.col(field.name).cast(field.dataType) for field in schema])
+        combined = self._versions.read_last(before=batch).union(typed)
         sums = {name: total(name) for name in schema.names if name not in self.by}
-        self._versions.write(
-            aggregate(self._versions.read(earlier[-1:]).union(typed), self.by, **sums), batch
-        )
+        self._versions.write(aggregate(combined, self.by, **sums), batch)
 
     def read(self) -> DataFrame:
         """The current totals."""

@@ -10,7 +10,7 @@ from tallywright.operators import duplicates, profiling
 from tallywright.operators.reshape import stack
 from tallywright.plans.marketing.channels import campaign_log
 from tallywright.plans.quality.rules import check_inputs
-from tallywright.plans.shop.cleaning import PriceRules, customer_log, distinct_orders, order_log
+from tallywright.plans.shop.cleaning import AuditedOrders, customer_log
 from tallywright.plans.subscriptions.accounts import account_log, merged_accounts
 from tallywright.plans.workforce.cleaning import staff_log
 from tallywright.sources.outputs import Outputs
@@ -57,9 +57,8 @@ def data_quality_log(
 ) -> DataFrame:
     """Write how many rows each cleaning step of the studies removes, flags or finds missing."""
     raw = _read(spark, data_dir, [CUSTOMERS.name, *BUSINESS_KEYS])
-    orders = distinct_orders(raw[ORDERS.name])
     logs = {
-        ORDERS.name: order_log(orders, PriceRules(orders)),
+        ORDERS.name: AuditedOrders(raw[ORDERS.name]).log(),
         CUSTOMERS.name: customer_log(raw[CUSTOMERS.name]),
         CAMPAIGN_DAYS.name: campaign_log(duplicates.count_copies(raw[CAMPAIGN_DAYS.name])),
         EMPLOYEES.name: staff_log(duplicates.merge_profiles(raw[EMPLOYEES.name], "employee_id")),

@@ -6,6 +6,8 @@ taken from what is left, and replacement prices from what lies within the fences
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,69 +65,86 @@ def is_return() -> Column:
     return F.col("quantity") < 0
 
 
-def distinct_orders(orders: DataFrame) -> DataFrame:
-    """Each distinct order row once, with its ``copies``, materialized for the later steps."""
-    return materialize(count_copies(orders))
-
-
 def distinct_sales(orders: DataFrame) -> DataFrame:
     """Each distinct sale once, materialized for the later steps."""
     return materialize(orders.where(is_sale()).distinct())
 
 
-def quarantined(orders: DataFrame) -> DataFrame:
-    """The rows that are kept out of revenue, with the ``reason``."""
-    reason = first_match(
-        {
-            "return": is_return(),
-            "no_quantity": F.isnull("quantity"),
-            "no_category": F.isnull("product_category"),
-        }
-    )
-    return orders.withColumn("reason", reason).where("reason IS NOT NULL")
-
-
-def return_rates(orders: DataFrame) -> DataFrame:
-    """Units sold and returned in each category's distinct rows, and their ratio."""
-    units = aggregate(
-        orders.dropna(subset=[*_CATEGORY, "quantity"]).distinct(),
-        _CATEGORY,
-        units_sold=count_where(is_sale(), "quantity"),
-        units_returned=-count_where(is_return(), "quantity"),
-    )
-    return units.withColumn("return_rate", F.try_divide("units_returned", "units_sold"))
-
-
 class PriceRules:
-    """Each category's price fence and replacement price, learned from distinct order rows."""
+    """Each category's price fence and replacement price, learned from distinct sales.
 
-    def __init__(self, orders: DataFrame, iqrs: float = PRICE_FENCE_IQRS):
-        fences = upper_fences(orders.where(is_sale()), "unit_price", _CATEGORY, iqrs)
+    If the sales have been counted by price already, ``weight`` names the column of counts.
+    """
+
+    def __init__(self, sales: DataFrame, weight: str | None = None):
+        fences = upper_fences(sales, "unit_price", _CATEGORY, PRICE_FENCE_IQRS, weight)
         rules = fences.withColumnRenamed("inlier_median", "replacement_price")
         self._rules = Lookup(rules, _CATEGORY)
 
     def beside(self, orders: DataFrame) -> DataFrame:
-        """Add ``upper_fence``, ``replacement_price`` and whether the row ``is_outlier``."""
-        is_outlier = is_sale() & F.expr("unit_price > upper_fence")
-        return self._rules.attach_to(orders).withColumn("is_outlier", is_outlier)
-
-    def clean(self, orders: DataFrame) -> DataFrame:
-        """Keep the sales, repair their prices and discounts, and add ``revenue``."""
-        repairs = {
-            "unit_price": F.expr("coalesce(IF(is_outlier, NULL, unit_price), replacement_price)"),
-            "discount_pct": F.zeroifnull("discount_pct"),
-        }
-        return (
-            self.beside(orders.where(is_sale()))
-            .withColumns(repairs)
-            .selectExpr(*orders.columns, "unit_price * quantity * (1 - discount_pct) AS revenue")
-        )
+        """Add ``upper_fence``, ``replacement_price`` and whether the price ``is_outlier``."""
+        judged = self._rules.attach_to(orders)
+        return judged.selectExpr("*", "unit_price > upper_fence AS is_outlier")
+
+    def repair(self, sales: DataFrame) -> DataFrame:
+        """Replace the prices that are missing or above the fence."""
+        price = F.expr("coalesce(IF(is_outlier, NULL, unit_price), replacement_price)")
+        return self.beside(sales).withColumn("unit_price", price).select(sales.columns)
+
+
+def with_revenue(sales: DataFrame) -> DataFrame:
+    """Take a missing discount for none, and add ``revenue``, which is null without a price."""
+    return sales.fillna(0, "discount_pct").selectExpr(
+        "*", "unit_price * quantity * (1 - discount_pct) AS revenue"
+    )
 
 
 def clean_orders(orders: DataFrame) -> DataFrame:
     """The distinct sales with repaired prices and ``revenue``."""
     sales = distinct_sales(orders)
-    return PriceRules(sales).clean(sales)
+    return with_revenue(PriceRules(sales).repair(sales))
+
+
+class AuditedOrders:
+    """The same cleaning as ``clean_orders``, with an account of every row it leaves out."""
+
+    def __init__(self, orders: DataFrame):
+        self._distinct = materialize(count_copies(orders))
+
+    def sales(self) -> DataFrame:
+        """The distinct rows that count towards revenue, before any repair."""
+        return self._distinct.where(is_sale()).drop("copies")
+
+    def quarantine(self) -> DataFrame:
+        """The other distinct rows, with the ``reason`` and the number of their ``copies``."""
+        reasons = {"return": is_return(), "no_quantity": F.isnull("quantity"), "sale": is_sale()}
+        return (
+            self._distinct.withColumn("reason", first_match(reasons, default="no_category"))
+            .where("reason <> 'sale'")
+            .select(*self.sales().columns, "reason", "copies")
+        )
+
+    def clean(self) -> DataFrame:
+        """The sales with repaired prices and ``revenue``."""
+        return with_revenue(self._price_rules.repair(self.sales()))
+
+    def log(self) -> DataFrame:
+        """What each cleaning step removes, flags or finds missing."""
+        sales, returns = F.count_if(is_sale()), F.count_if(is_return())
+        return count_log(
+            self._price_rules.beside(self._distinct),
+            **dedup_counts(),
+            returns_removed=returns,
+            unusable_removed=F.count("*") - returns - sales,
+            price_outliers=F.count_if(is_sale() & F.col("is_outlier")),
+            discount_missing=F.count_if(is_sale() & F.isnull("discount_pct")),
+            price_missing=F.count_if(is_sale() & F.isnull("unit_price")),
+            clean_rows=sales,
+        )
+
+    @cached_property
+    def _price_rules(self) -> PriceRules:
+        return PriceRules(self.sales())
 
 
 def price_outliers(orders: DataFrame) -> DataFrame:
@@ -139,22 +158,17 @@ def price_outliers(orders: DataFrame) -> DataFrame:
 
 def estimated_price_fences(orders: DataFrame) -> DataFrame:
     """Each category's sketched price quartiles and fence, and how many prices exceed it."""
-    sales = distinct_sales(orders.where("unit_price IS NOT NULL"))
-    fences = estimated_upper_fences(sales, "unit_price", _CATEGORY, PRICE_FENCE_IQRS)
+    prices = materialize(orders.where(is_sale()).distinct().select(*_CATEGORY, "unit_price"))
+    fences = estimated_upper_fences(prices, "unit_price", _CATEGORY, PRICE_FENCE_IQRS)
     return fences.withColumnRenamed("value_count", "price_count")
 
 
-def order_log(distinct: DataFrame, rules: PriceRules) -> DataFrame:
-    """What each cleaning step removes, flags or finds missing, given ``distinct_orders``."""
-    sales = F.count_if(is_sale())
-    returns = F.count_if(is_return())
-    return count_log(
-        rules.beside(distinct),
-        **dedup_counts(),
-        returns_removed=returns,
-        unusable_removed=F.count("*") - returns - sales,
-        price_outliers=F.count_if("is_outlier"),
-        discount_missing=F.count_if(is_sale() & F.isnull("discount_pct")),
-        price_missing=F.count_if(is_sale() & F.isnull("unit_price")),
-        clean_rows=sales,
+def return_rates(orders: DataFrame) -> DataFrame:
+    """Units sold and returned in each category's distinct rows, and their ratio."""
+    units = aggregate(
+        orders.where("product_category IS NOT NULL AND quantity IS NOT NULL").distinct(),
+        _CATEGORY,
+        units_sold=count_where(is_sale(), "quantity"),
+        units_returned=-count_where(is_return(), "quantity"),
     )
+    return units.withColumn("return_rate", F.try_divide("units_returned", "units_sold"))

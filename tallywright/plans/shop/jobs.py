@@ -25,18 +25,14 @@ def ecommerce_study(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Run the whole shop study, write every result and return the headline figures."""
     out = Outputs(spark, output_dir)
     raw_customers = read_table(spark, data_dir, CUSTOMERS)
-    distinct = cleaning.distinct_orders(read_table(spark, data_dir, ORDERS))
-    rules = cleaning.PriceRules(distinct)
-    logs = {
-        ORDERS.name: cleaning.order_log(distinct, rules),
-        CUSTOMERS.name: cleaning.customer_log(raw_customers),
-    }
+    audited = cleaning.AuditedOrders(read_table(spark, data_dir, ORDERS))
+    logs = {ORDERS.name: audited.log(), CUSTOMERS.name: cleaning.customer_log(raw_customers)}
     orders, customers, *_ = concurrently(
         spark,
-        lambda: out.table("orders_clean", rules.clean(distinct.drop("copies"))),
+        lambda: out.table("orders_clean", audited.clean()),
         lambda: out.table("customers_clean", cleaning.clean_customers(raw_customers)),
-        lambda: out.table("orders_quarantine", cleaning.quarantined(distinct)),
-        lambda: out.report("quality_log", stack("table_name", logs)),
+        lambda: out.table("orders_quarantine", audited.quarantine()),
+        lambda: out.report("quality_log", stack("table_name", logs), ["table_name", "metric"]),
     )
 
     def write_segments() -> DataFrame:
@@ -78,10 +74,9 @@ def shop_orders_clean(
 ) -> DataFrame:
     """Write the clean order table and a log of the rows removed, flagged and filled."""
     out = Outputs(spark, output_dir)
-    distinct = cleaning.distinct_orders(read_table(spark, data_dir, ORDERS))
-    rules = cleaning.PriceRules(distinct)
-    out.report("orders_log", cleaning.order_log(distinct, rules))
-    return out.table("orders_clean", rules.clean(distinct.drop("copies")))
+    audited = cleaning.AuditedOrders(read_table(spark, data_dir, ORDERS))
+    out.report("orders_log", audited.log())
+    return out.table("orders_clean", audited.clean())
 
 
 def shop_customers_clean(
@@ -97,10 +92,9 @@ def shop_orders_quarantine(
 ) -> DataFrame:
     """Write sales and set-aside order rows to separate tables, and return the latter."""
     out = Outputs(spark, output_dir)
-    distinct = cleaning.distinct_orders(read_table(spark, data_dir, ORDERS))
-    out.table("orders_kept", distinct.where(cleaning.is_sale()))
-    set_aside = cleaning.quarantined(distinct).select(*ORDERS.columns, "reason", "copies")
-    return out.table("orders_quarantine", set_aside)
+    audited = cleaning.AuditedOrders(read_table(spark, data_dir, ORDERS))
+    out.table("orders_kept", audited.sales())
+    return out.table("orders_quarantine", audited.quarantine())
 
 
 def return_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallywright.concurrency import concurrently
 from tallywright.functions.labels import first_match
 from tallywright.functions.numbers import MONEY, money_total
-from tallywright.operators.clustering import with_clusters
+from tallywright.operators.clustering import refine_clusters
 from tallywright.operators.quantiles import QUARTILES, column_quantiles
 from tallywright.operators.reshape import aggregate
 from tallywright.operators.scoring import cuts_exceeded, estimated_cuts, rank_bin
@@ -153,10 +153,15 @@ def revenue_pareto(clean: DataFrame) -> DataFrame:
     )
 
 
-def learned_clusters(metrics: DataFrame, clusters: int = 5, seed: int = 42) -> DataFrame:
-    """Group customers by k-means on the logarithms of the measures, which tame big spenders."""
+def learned_clusters(metrics: DataFrame, clusters: int = 5) -> DataFrame:
+    """Group customers by k-means, starting from equally large bands of spending.
+
+    Distances are taken between logarithms, so that a few big spenders do not decide everything.
+    """
+    ranked = with_rank(metrics, "cluster", ["monetary", "customer_id"])
+    band = F.floor((F.col("cluster") - 1) * clusters / max(metrics.count(), 1))
     coordinates = [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES]
-    return with_clusters(metrics, coordinates, clusters, seed)
+    return refine_clusters(ranked.withColumn("cluster", band), coordinates, clusters)
 
 
 def _monetary() -> Column:

@@ -45,6 +45,12 @@ BASE_INCOME = {1: 2800.0, 2: 4200.0, 3: 6000.0, 4: 8500.0, 5: 12000.0}
 LOW_PAY_SHARE = 0.7
 
 
+def overall_rate(staff: DataFrame) -> DataFrame:
+    """The headcount and the share of it that has left, as one row."""
+    rate = F.try_divide(F.count_if(has_left()), F.count("*"))
+    return aggregate(staff, [], employees=F.count("*"), attrition_rate=rate)
+
+
 def rates_by_group(staff: DataFrame) -> DataFrame:
     """The attrition rate of each group beside that of the company."""
     one_decimal = F.bround("job_satisfaction", 1).cast("decimal(38, 1)")
@@ -82,15 +88,9 @@ def correlations(staff: DataFrame) -> DataFrame:
 
 
 def findings(
-    staff: DataFrame, categorical: DataFrame, numeric: DataFrame, drivers: DataFrame, top: int = 3
+    overall: DataFrame, categorical: DataFrame, numeric: DataFrame, drivers: DataFrame, top: int = 3
 ) -> DataFrame:
-    """Headcount and rate, the significant test statistics and the strongest coefficients."""
-    overall = aggregate(
-        staff,
-        [],
-        employees=F.count("*"),
-        attrition_rate=F.try_divide(F.count_if(has_left()), F.count("*")),
-    )
+    """The overall figures, the significant test statistics and the strongest coefficients."""
     sections = {
         "overall": to_long(overall, overall.columns),
         "chi_square": categorical.where("significant").select("variable", "chi2"),

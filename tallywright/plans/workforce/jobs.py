@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywright.concurrency import concurrently
+from tallywright.functions import formatting
+from tallywright.operators.reshape import side_by_side
 from tallywright.plans.ingest.landing import read_feed
 from tallywright.plans.ingest.lines import parse_lines
 from tallywright.plans.workforce import cleaning, factors, model
 from tallywright.sources import filesystem
+from tallywright.sources.checkpoints import materialize
 from tallywright.sources.outputs import Outputs
 from tallywright.sources.schemas import EMPLOYEES
 from tallywright.sources.tables import read_table
@@ -35,7 +38,17 @@ def attrition_study(spark: SparkSession, data_dir: str, output_dir: str | None =
         ),
         lambda: out.report("correlations", factors.correlations(staff), ["var_x", "var_y"]),
     )
-    findings = factors.findings(staff, categorical, numeric, drivers)
+    overall = materialize(factors.overall_rate(staff))
+    out.summary(
+        "summary",
+        side_by_side(overall, drivers.where("driver_rank = 1")),
+        {
+            "Employees": formatting.number(F.col("employees")),
+            "Attrition rate": formatting.percent(F.col("attrition_rate")),
+            "Strongest factor": F.concat("feature", F.lit(" "), "direction"),
+        },
+    )
+    findings = factors.findings(overall, categorical, numeric, drivers)
     return out.report("findings", findings, ["section", "name"])
 
 

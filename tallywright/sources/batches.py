@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,14 +26,14 @@ class BatchedTable:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def batches(self) -> list[int]:
-        """The numbers of the complete batches, ascending."""
-        return sorted(
-            int(name.removeprefix(_BATCH_PREFIX))
-            for name in filesystem.list_names(self.spark, self.path)
-            if name.startswith(_BATCH_PREFIX)
-            and filesystem.exists(self.spark, filesystem.join(self.path, name, "_SUCCESS"))
-        )
+    def batches(self, after: float = -math.inf, before: float = math.inf) -> list[int]:
+        """The numbers of the complete batches between two bounds, ascending."""
+        return [n for n in self._started() if after < n < before and self._is_complete(n)]
+
+    def last_batch(self, before: float = math.inf) -> int | None:
+        """The number of the last complete batch, found without checking the earlier ones."""
+        newest_first = reversed(self._started())
+        return next((n for n in newest_first if n < before and self._is_complete(n)), None)
 
     def write(self, df: DataFrame, batch: int, partition_by: Sequence[str] = ()) -> None:
         """Store the rows of a batch, in place of any earlier attempt at it."""
@@ -48,9 +49,18 @@ class BatchedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(self.schema.names)
 
-    def read_last(self) -> DataFrame:
+    def read_last(self, before: float = math.inf) -> DataFrame:
         """The rows of the last complete batch, for tables whose batches are whole versions."""
-        return self.read(self.batches()[-1:])
+        last = self.last_batch(before)
+        return self.read([] if last is None else [last])
+
+    def _started(self) -> list[int]:
+        names = filesystem.list_names(self.spark, self.path)
+        folders = [name for name in names if name.startswith(_BATCH_PREFIX)]
+        return sorted(int(name.removeprefix(_BATCH_PREFIX)) for name in folders)
+
+    def _is_complete(self, batch: int) -> bool:
+        return filesystem.exists(self.spark, filesystem.join(self._folder(batch), "_SUCCESS"))
 
     def _folder(self, batch: int) -> str:
         return filesystem.join(self.path, f"{_BATCH_PREFIX}{batch}")

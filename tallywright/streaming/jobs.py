@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywright.plans.shop.cleaning import PriceRules, distinct_sales
 from tallywright.sources import schemas
 from tallywright.sources.outputs import Outputs
 from tallywright.sources.tables import read_table, stream_table
@@ -31,7 +30,6 @@ def stream_monthly_revenue(
     """Keep clean revenue by month and category current, late and repeated orders included."""
     return shop.monthly_revenue(
         stream_table(spark, data_dir, schemas.ORDERS),
-        PriceRules(distinct_sales(read_table(spark, data_dir, schemas.ORDERS))),
         Outputs(spark, output_dir).path("live_monthly_revenue"),
     ).catch_up()
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_SETTINGS_LOCK = threading.Lock()
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -66,7 +69,7 @@ class LiveTable:
             .option("checkpointLocation", filesystem.join(self.folder, "checkpoint"))
             .foreachBatch(self.write_batch)
         )
-        with _state_settings(self.stream.sparkSession):
+        with _SETTINGS_LOCK, _state_settings(self.stream.sparkSession):
             return writer.start()
 
     def catch_up(self) -> DataFrame:

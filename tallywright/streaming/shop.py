@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallywright.functions.dates import month_start
 from tallywright.functions.labels import first_match
-from tallywright.functions.numbers import MONEY
+from tallywright.functions.numbers import MONEY, money_total
 from tallywright.operators.joins import Lookup
 from tallywright.operators.reshape import aggregate
 from tallywright.operators.upserts import KeyedTable, RunningTotals
@@ -48,29 +48,44 @@ def order_intake(orders: DataFrame, customers: DataFrame, folder: str) -> LiveTa
     return LiveTable(folder, routed, "append", write_batch, read)
 
 
-def monthly_revenue(orders: DataFrame, rules: PriceRules, folder: str) -> LiveTable:
-    """Keep rows, units and revenue per month and category, repairing prices by given rules."""
-    by = ["order_month", "product_category"]
-    totals = RunningTotals(
-        orders.sparkSession,
-        filesystem.join(folder, "versions"),
-        f"order_month date, product_category string, row_count long, units long, revenue {MONEY}",
-        by,
+def monthly_revenue(orders: DataFrame, folder: str) -> LiveTable:
+    """Keep rows, units and clean revenue per month and category.
+
+    New orders move the price fences, and with them the revenue of earlier months. Sales are
+    therefore totalled by raw price, and each batch repairs the prices in those totals afresh.
+    """
+    spark = orders.sparkSession
+    cell = ["order_month", "product_category"]
+    counts = "order_month date, product_category string, row_count long, units long"
+    by_price = RunningTotals(
+        spark,
+        filesystem.join(folder, "sales_by_price"),
+        f"{counts}, unit_price double, paid_units {MONEY}",
+        by=[*cell, "unit_price"],
     )
+    versions = BatchedTable(spark, filesystem.join(folder, "versions"), f"{counts}, revenue double")
+    amounts = {
+        "order_month": month_start("order_date"),
+        "row_count": F.lit(1),
+        "units": F.col("quantity"),
+        "paid_units": F.expr("quantity * (1 - zeroifnull(discount_pct))"),
+    }
 
     def write_batch(new_sales: DataFrame, batch: int) -> None:
-        clean = rules.clean(materialize(new_sales))
-        amounts = {
-            "order_month": month_start("order_date"),
-            "row_count": F.lit(1),
-            "units": F.col("quantity"),
-        }
-        totals.add(clean.withColumns(amounts), batch)
-
-    def read() -> DataFrame:
-        return totals.read().withColumn("revenue", F.col("revenue").cast("double"))
-
-    return LiveTable(folder, first_sightings(orders.where(is_sale())), "append", write_batch, read)
+        by_price.add(new_sales.withColumns(amounts), batch)
+        so_far = by_price.read()
+        repaired = PriceRules(so_far, weight="row_count").repair(so_far)
+        report = aggregate(
+            repaired.selectExpr("*", "unit_price * paid_units AS revenue"),
+            cell,
+            row_count=F.sum("row_count"),
+            units=F.sum("units"),
+            revenue=money_total("revenue"),
+        )
+        versions.write(report, batch)
+
+    sales = first_sightings(orders.where(is_sale()))
+    return LiveTable(folder, sales, "append", write_batch, versions.read_last)
 
 
 def customer_activity(orders: DataFrame, folder: str) -> LiveTable:

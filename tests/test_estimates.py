@@ -15,6 +15,7 @@ from tallywright.sources.tables import read_table
 from tests.support import AS_IF_LARGE, assert_same_rows, run_sql, settings
 
 QUARTILES = (0.25, 0.5, 0.75)
+METRICS = "customer_id string, recency int, frequency long, monetary double"
 
 
 @pytest.fixture(params=["awkward_dir", "medium_dir"])
@@ -88,9 +89,10 @@ def test_cohort_buyers(spark, data_dir):
         assert row[3:] == pytest.approx(wanted[3:], rel=0.03, abs=1)
 
 
-def test_clusters_are_settled_and_tighter_than_spending_bands(spark, medium_dir):
-    rows = jobs.rfm_learned_clusters(spark, medium_dir).toPandas()
+def assert_settled_and_tighter_than_spending_bands(clusters):
+    rows = clusters.toPandas()
     logs = np.log1p(rows[list(rfm.MEASURES)].clip(lower=0))
+    logs = logs.loc[:, logs.nunique() > 1]
     points = (logs - logs.mean()) / logs.std(ddof=0)
 
     def scatter(groups):
@@ -100,15 +102,26 @@ def test_clusters_are_settled_and_tighter_than_spending_bands(spark, medium_dir)
     nearest = np.linalg.norm(points.to_numpy()[:, None] - centres.to_numpy(), axis=2).argmin(axis=1)
     assert centres.index.tolist() == [0, 1, 2, 3, 4]
     assert (nearest == rows.cluster).mean() > 0.99
-    assert scatter(rows.cluster) < scatter(pd.qcut(rows.monetary.rank(method="first"), 5, False))
+    bands = pd.qcut(rows.monetary.rank(method="first"), 5, labels=False)
+    assert scatter(rows.cluster) < scatter(bands) or (rows.cluster == bands).all()
 
 
-def test_clusters_recover_planted_groups_despite_odd_values(frame):
+def test_clusters(spark, medium_dir):
+    assert_settled_and_tighter_than_spending_bands(jobs.rfm_learned_clusters(spark, medium_dir))
+
+
+def test_clusters_do_not_lose_to_spending_bands_that_are_already_ideal(frame):
+    log_spends = np.repeat([1, 2, 3, 8, 12], 40) + np.linspace(0, 0.2, 200)
+    rows = [(f"c{n}", 3, 1, spend) for n, spend in enumerate(np.expm1(log_spends))]
+    assert_settled_and_tighter_than_spending_bands(rfm.learned_clusters(frame(METRICS, rows)))
+
+
+@pytest.mark.parametrize("sizes", [[20] * 5, [96, 1, 1, 1, 1], [50, 50], [1]])
+def test_few_distinct_points_get_a_cluster_each(frame, sizes):
     planted = [(1, 1, -5.0), (900, 1, 0.0), (1, 1, 9e5), (900, 1, 9e5), (30, 1, 900.0)]
-    rows = [(f"c{n}", *planted[n % 5]) for n in range(100)]
-    metrics = frame("customer_id string, recency int, frequency long, monetary double", rows)
-    found = rfm.learned_clusters(metrics).drop("customer_id").distinct().collect()
-    assert sorted(row.cluster for row in found) == [0, 1, 2, 3, 4]
+    rows = [(f"c{point}{n}", *point) for point, size in zip(planted, sizes) for n in range(size)]
+    found = rfm.learned_clusters(frame(METRICS, rows)).drop("customer_id").distinct().collect()
+    assert sorted(row.cluster for row in found) == list(range(len(sizes)))
 
 
 def test_bootstrap_interval_against_plain_resampling(spark, data_dir):

@@ -10,7 +10,6 @@ from tallywright.operators.upserts import KeyedTable
 from tallywright.plans.ingest import jobs as ingest_jobs
 from tallywright.plans.ingest.order_store import OrderStore
 from tallywright.plans.ingest.subscription_store import SubscriptionStore
-from tallywright.plans.shop.cleaning import PriceRules, distinct_sales
 from tallywright.sources import schemas
 from tallywright.sources.batches import BatchedTable
 from tallywright.sources.tables import read_table, stream_table
@@ -27,9 +26,7 @@ STREAMS = {
     ),
     "stream_monthly_revenue": (
         schemas.ORDERS,
-        lambda rows, static, folder: shop.monthly_revenue(
-            rows, PriceRules(distinct_sales(static(schemas.ORDERS))), folder
-        ),
+        lambda rows, static, folder: shop.monthly_revenue(rows, folder),
     ),
     "stream_customer_activity": (
         schemas.ORDERS,
