@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tallywright.functions.labels import flag
 from tallywright.operators.windows import with_rank
+from tallywright.sources.checkpoints import materialize
 
-# Keeps the standard error of an estimated cut below a thousandth of the rows.
-CUT_SAMPLE_ROWS = 400_000
+# An estimated cut is off by at most this share of the rows.
+CUT_ERROR = 0.004
 
 
 def cuts_exceeded(value: Column, cuts: Sequence[Column | float | None]) -> Column:
@@ -35,13 +36,17 @@ def estimated_cuts(
 ) -> list[Column]:
     """Estimated quantiles, as structs, of a unique order over several columns.
 
-    Spark's sketches take only numbers, so the cuts come from a hash sample of the ``rows`` rows.
+    Spark's sketches take only numbers. Here each partition sorts its part of the ``rows`` rows and
+    marks them at even intervals, and only the marks are shuffled and ranked. The marks misjudge a
+    position, and the total, by less than one interval per partition.
     """
-    one_in = max(rows // CUT_SAMPLE_ROWS, 1)
-    sample = df.select(*order).where(F.xxhash64(*order) % one_in == 0)
-    size = sample.count()
-    positions = [int(p * (size - 1)) + 1 for p in probabilities] if size else []
-    picked = with_rank(sample, "_position", order).where(F.col("_position").isin(positions))
+    interval = max(int(CUT_ERROR / 2 * rows / max(df.rdd.getNumPartitions(), 1)), 1)
+    ordered = df.select(*order).sortWithinPartitions(*order)
+    numbered = ordered.withColumn("_position", F.monotonically_increasing_id())
+    marks = materialize(numbered.where(F.col("_position") % interval == 0).select(*order))
+    count = marks.count()
+    positions = [int(p * (count - 1)) + 1 for p in probabilities] if count else []
+    picked = with_rank(marks, "_position", order).where(F.col("_position").isin(positions))
     found = {row["_position"]: row for row in picked.collect()}
     return [F.struct(*[F.lit(found[at][name]).alias(name) for name in order]) for at in positions]
 

@@ -14,12 +14,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallywright.operators.joins import Lookup
+from tallywright.operators.reshape import aggregate
 from tallywright.sources.checkpoints import materialize
 
 MAX_WINDOW_ROWS_SETTING = "spark.tallywright.maxWindowRows"
 DEFAULT_MAX_WINDOW_ROWS = 500_000
 
 _RANGE = "_range"
+_IS_EXTRA = "_is_extra"
 
 Order = Sequence[Column | str]
 
@@ -29,28 +31,28 @@ def with_running_totals(
 ) -> DataFrame:
     """Add the running sum of each amount within the groups ``by``, however large they are.
 
-    ``order`` must be unique within a group, and neither the keys nor the amounts may be null.
+    ``order`` must be unique within a group.
     """
     # Range bounds come from a sample, so they are frozen before the rows are read twice.
     ranged = materialize(
-        df.repartitionByRange(*by, *order).withColumn(_RANGE, F.spark_partition_id())
+        df.withColumns(amounts)
+        .repartitionByRange(*by, *order)
+        .withColumn(_RANGE, F.spark_partition_id())
     )
-    carried = {name: f"_{name}_carried" for name in amounts}
+    # Each range starts with an extra row that brings forward the total of the earlier ranges.
     earlier = Window.partitionBy(*by).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    carry = (
-        ranged.groupBy(*by, _RANGE)
-        .agg(*[F.sum(amount).alias(carried[name]) for name, amount in amounts.items()])
-        .withColumns({name: F.zeroifnull(F.sum(name).over(earlier)) for name in carried.values()})
+    brought_forward = aggregate(
+        ranged, [*by, _RANGE], **{name: F.sum(F.sum(name)).over(earlier) for name in amounts}
+    ).withColumn(_IS_EXTRA, F.lit(True))
+    so_far = up_to_current_row([*by, _RANGE], [F.asc_nulls_last(_IS_EXTRA), *order])
+    return (
+        ranged.unionByName(brought_forward, allowMissingColumns=True)
+        # Hashing the range numbers would give some tasks several ranges and others none.
+        .repartitionById(max(ranged.rdd.getNumPartitions(), 1), _RANGE)
+        .withColumns({name: F.sum(name).over(so_far) for name in amounts})
+        .where(F.isnull(_IS_EXTRA))
+        .drop(_RANGE, _IS_EXTRA)
     )
-    so_far = up_to_current_row([*by, _RANGE], order)
-    totals = {
-        name: F.col(carried[name]) + F.sum(amount).over(so_far) for name, amount in amounts.items()
-    }
-    # Hashing the range numbers would give some tasks several ranges and others none.
-    ranges = max(ranged.rdd.getNumPartitions(), 1)
-    rows, carry = (side.repartitionById(ranges, _RANGE) for side in (ranged, carry))
-    joined = rows.join(carry.hint("merge"), [*by, _RANGE])
-    return joined.withColumns(totals).select(*df.columns, *amounts)
 
 
 def with_rank(df: DataFrame, name: str, order: Order) -> DataFrame:
@@ -95,9 +97,12 @@ class Windowed:
         if self.is_small:
             group = Window.partitionBy(*by)
             return self._adding({name: value.over(group) for name, value in aggregates.items()})
-        groups = self.frame.groupBy(*by).agg(*[v.alias(name) for name, v in aggregates.items()])
+        groups = aggregate(self.frame, by, **aggregates)
         if by:
-            return replace(self, frame=Lookup(groups, by).attach_to(self.frame))
+            lookup = Lookup(groups, by)
+            joined = lookup.attach_to(self.frame)
+            # Later steps read the frame several times, which must not repeat a shuffle join.
+            return replace(self, frame=joined if lookup.fits_broadcast else materialize(joined))
         overall = materialize(groups)
         return self._adding({name: overall.select(name).scalar() for name in aggregates})
 

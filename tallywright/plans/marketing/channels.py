@@ -15,12 +15,12 @@ from tallywright.operators.imputation import fill_with_group_median
 from tallywright.operators.profiling import count_log, dedup_counts
 from tallywright.operators.reshape import aggregate
 from tallywright.operators.windows import Windowed
-from tallywright.sources.checkpoints import materialize
+from tallywright.sources.checkpoints import stage
 
 
 def distinct_days(campaign_days: DataFrame) -> DataFrame:
-    """Each distinct row once, with its ``copies``, materialized for the later steps."""
-    return materialize(count_copies(campaign_days))
+    """Each distinct row once, with its ``copies``, staged for the later steps."""
+    return stage(count_copies(campaign_days))
 
 
 def fill_spend(distinct: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from tallywright.operators.reshape import stack
 from tallywright.plans.marketing.channels import campaign_log
 from tallywright.plans.quality.rules import check_inputs
 from tallywright.plans.shop.cleaning import AuditedOrders, customer_log
-from tallywright.plans.subscriptions.accounts import account_log, merged_accounts
-from tallywright.plans.workforce.cleaning import staff_log
+from tallywright.plans.subscriptions.accounts import account_log
+from tallywright.plans.workforce.cleaning import merged_staff, staff_log
 from tallywright.sources.outputs import Outputs
 from tallywright.sources.schemas import (
     CAMPAIGN_DAYS,
@@ -61,8 +61,8 @@ def data_quality_log(
         ORDERS.name: AuditedOrders(raw[ORDERS.name]).log(),
         CUSTOMERS.name: customer_log(raw[CUSTOMERS.name]),
         CAMPAIGN_DAYS.name: campaign_log(duplicates.count_copies(raw[CAMPAIGN_DAYS.name])),
-        EMPLOYEES.name: staff_log(duplicates.merge_profiles(raw[EMPLOYEES.name], "employee_id")),
-        SUBSCRIPTIONS.name: account_log(merged_accounts(raw[SUBSCRIPTIONS.name])),
+        EMPLOYEES.name: staff_log(merged_staff(raw[EMPLOYEES.name])),
+        SUBSCRIPTIONS.name: account_log(raw[SUBSCRIPTIONS.name]),
     }
     log = stack("table_name", logs)
     return Outputs(spark, output_dir).report("data_quality_log", log, ["table_name", "metric"])

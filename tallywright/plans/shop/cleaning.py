@@ -19,7 +19,7 @@ from tallywright.operators.joins import Lookup
 from tallywright.operators.outliers import estimated_upper_fences, upper_fences
 from tallywright.operators.profiling import count_log, dedup_counts
 from tallywright.operators.reshape import aggregate
-from tallywright.sources.checkpoints import materialize
+from tallywright.sources.checkpoints import stage
 
 # Spellings of countries that are known to mean the standard name.
 COUNTRY_ALIASES = {
@@ -66,8 +66,8 @@ def is_return() -> Column:
 
 
 def distinct_sales(orders: DataFrame) -> DataFrame:
-    """Each distinct sale once, materialized for the later steps."""
-    return materialize(orders.where(is_sale()).distinct())
+    """Each distinct sale once, staged for the later steps."""
+    return stage(orders.where(is_sale()).distinct())
 
 
 class PriceRules:
@@ -109,7 +109,7 @@ class AuditedOrders:
     """The same cleaning as ``clean_orders``, with an account of every row it leaves out."""
 
     def __init__(self, orders: DataFrame):
-        self._distinct = materialize(count_copies(orders))
+        self._distinct = stage(count_copies(orders))
 
     def sales(self) -> DataFrame:
         """The distinct rows that count towards revenue, before any repair."""
@@ -158,7 +158,7 @@ def price_outliers(orders: DataFrame) -> DataFrame:
 
 def estimated_price_fences(orders: DataFrame) -> DataFrame:
     """Each category's sketched price quartiles and fence, and how many prices exceed it."""
-    prices = materialize(orders.where(is_sale()).distinct().select(*_CATEGORY, "unit_price"))
+    prices = stage(orders.where(is_sale()).distinct().select(*_CATEGORY, "unit_price"))
     fences = estimated_upper_fences(prices, "unit_price", _CATEGORY, PRICE_FENCE_IQRS)
     return fences.withColumnRenamed("value_count", "price_count")
 

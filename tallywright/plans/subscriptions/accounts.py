@@ -12,30 +12,39 @@ from pyspark.sql import functions as F
 
 from tallywright.functions.dates import covers, months_apart
 from tallywright.operators.duplicates import merge_profiles
-from tallywright.operators.profiling import count_log, dedup_counts
-from tallywright.operators.reshape import aggregate
+from tallywright.operators.reshape import aggregate, side_by_side
 
 OBSERVATION_END = date(2024, 12, 31)
 
 
-def merged_accounts(subscriptions: DataFrame) -> DataFrame:
-    """One row per profile under its lowest id, with ``copies``.
+def clean_accounts(subscriptions: DataFrame) -> DataFrame:
+    """One row per profile under its lowest id.
 
     Nothing is filled. Little-used accounts give a Net Promoter Score (NPS) less often, so a
     missing ``nps_score`` is a signal that a filled-in score would hide.
     """
-    return merge_profiles(subscriptions, "customer_id")
+    return merge_profiles(subscriptions, "customer_id").drop("copies")
 
 
-def account_log(merged: DataFrame) -> DataFrame:
-    """What cleaning removes and finds missing, given ``merged_accounts``."""
-    return count_log(merged, **_cleaning_counts())
+def cleaning_figures(subscriptions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """One row of what cleaning removed from the raw table and found missing in the clean one."""
+    counts = side_by_side(
+        aggregate(subscriptions, [], raw_rows=F.count("*")),
+        aggregate(accounts, [], clean_rows=F.count("*"), with_nps=F.count("nps_score")),
+    )
+    return counts.selectExpr(
+        "raw_rows",
+        "raw_rows - clean_rows AS duplicates_removed",
+        "clean_rows - with_nps AS nps_missing",
+        "try_divide(clean_rows - with_nps, clean_rows) AS nps_missing_share",
+        "clean_rows",
+    )
 
 
-def cleaning_figures(merged: DataFrame) -> DataFrame:
-    """The counts of ``account_log`` as one row, with the share of accounts without a score."""
-    counts = aggregate(merged, [], **_cleaning_counts())
-    return counts.withColumn("nps_missing_share", F.try_divide("nps_missing", "clean_rows"))
+def account_log(subscriptions: DataFrame) -> DataFrame:
+    """The counts among the ``cleaning_figures``, as rows of ``metric`` and ``row_count``."""
+    figures = cleaning_figures(subscriptions, clean_accounts(subscriptions))
+    return figures.drop("nps_missing_share").unpivot([], None, "metric", "row_count")
 
 
 def months_observed(until: date) -> Column:
@@ -76,11 +85,3 @@ def month_panel(accounts: DataFrame, until: date = OBSERVATION_END) -> DataFrame
         .withColumn("churns_next_month", next_month_churn)
         .select("customer_id", "month", "plan", "mrr", "month_offset", "churns_next_month")
     )
-
-
-def _cleaning_counts() -> dict[str, Column]:
-    return {
-        **dedup_counts(),
-        "nps_missing": F.count_if(F.isnull("nps_score")),
-        "clean_rows": F.count("*"),
-    }

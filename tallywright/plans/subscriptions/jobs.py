@@ -11,7 +11,6 @@ from tallywright.concurrency import concurrently
 from tallywright.functions import formatting
 from tallywright.plans.subscriptions import accounts, factors, retention, revenue, risk
 from tallywright.plans.subscriptions.accounts import OBSERVATION_END
-from tallywright.sources.checkpoints import materialize
 from tallywright.sources.outputs import Outputs
 from tallywright.sources.schemas import SUBSCRIPTIONS
 from tallywright.sources.tables import read_table
@@ -25,8 +24,8 @@ def saas_churn_study(
 ) -> DataFrame:
     """Run the whole subscription study, write every result and return the headline figures."""
     out = Outputs(spark, output_dir)
-    merged = materialize(_accounts(spark, data_dir))
-    clean = out.table("subscriptions_clean", merged.drop("copies"))
+    raw = read_table(spark, data_dir, SUBSCRIPTIONS)
+    clean = out.table("subscriptions_clean", accounts.clean_accounts(raw))
 
     def write_cohorts() -> DataFrame:
         cells = retention.cohort_retention(clean, until)
@@ -35,7 +34,7 @@ def saas_churn_study(
 
     cleaning, trend, *_ = concurrently(
         spark,
-        lambda: out.report("quality_log", accounts.cleaning_figures(merged)),
+        lambda: out.report("quality_log", accounts.cleaning_figures(raw, clean)),
         lambda: _write_trend(out, clean, until),
         lambda: _write_lifetime_value(out, clean, until),
         lambda: _write_categorical_tests(out, clean),
@@ -64,9 +63,10 @@ def subscriptions_clean(
 ) -> DataFrame:
     """Write the clean subscription table and a log of removed rows and missing NPS scores."""
     out = Outputs(spark, output_dir)
-    merged = materialize(_accounts(spark, data_dir))
-    out.report("subscriptions_log", accounts.cleaning_figures(merged))
-    return out.table("subscriptions_clean", merged.drop("copies"))
+    raw = read_table(spark, data_dir, SUBSCRIPTIONS)
+    clean = out.table("subscriptions_clean", accounts.clean_accounts(raw))
+    out.report("subscriptions_log", accounts.cleaning_figures(raw, clean))
+    return clean
 
 
 def mrr_trend(
@@ -185,7 +185,7 @@ def churn_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5) -
 
 
 def _accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accounts.merged_accounts(read_table(spark, data_dir, SUBSCRIPTIONS))
+    return accounts.clean_accounts(read_table(spark, data_dir, SUBSCRIPTIONS))
 
 
 def _write_trend(out: Outputs, clean: DataFrame, until: date) -> DataFrame:

@@ -30,6 +30,7 @@ def monthly_trend(accounts: DataFrame, until: date = OBSERVATION_END) -> DataFra
     ``churned`` counts every churn date in the month, also of accounts that were not among the
     ``opening`` ones because they signed up in that same month.
     """
+    # This window holds one row per month.
     history = Window.orderBy("month")
     balances = _monthly_movements(accounts, [], until).select(
         "month",

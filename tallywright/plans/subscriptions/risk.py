@@ -13,7 +13,7 @@ from tallywright.operators.logistic import LogisticRegression, probability
 from tallywright.operators.reshape import to_long
 from tallywright.operators.scoring import scorecard
 from tallywright.plans.subscriptions.factors import CATEGORICAL_FACTORS
-from tallywright.sources.checkpoints import materialize
+from tallywright.sources.checkpoints import materialize, stage
 
 # Monthly churn risk before any rule applies, and the range that the rules must stay in.
 BASE_RISK = 0.028
@@ -47,7 +47,7 @@ def outreach_scores(accounts: DataFrame) -> DataFrame:
 
 def out_of_sample_log_odds(accounts: DataFrame, folds: int = 5) -> DataFrame:
     """Each account's ``log_odds`` of having churned, from a model fitted without its fold."""
-    accounts = materialize(accounts)
+    accounts = stage(accounts)
     features = _features(accounts)
     rows = materialize(
         accounts.select(

@@ -9,7 +9,7 @@ from tallywright.operators.duplicates import merge_profiles
 from tallywright.operators.imputation import fill_with
 from tallywright.operators.profiling import count_log, dedup_counts
 from tallywright.operators.quantiles import column_medians
-from tallywright.sources.checkpoints import materialize
+from tallywright.sources.checkpoints import stage
 
 FILLED_COLUMNS = ("job_satisfaction", "distance_from_home_km")
 
@@ -20,8 +20,8 @@ def has_left() -> Column:
 
 
 def merged_staff(employees: DataFrame) -> DataFrame:
-    """One row per profile under its lowest id, with ``copies``, materialized for later steps."""
-    return materialize(merge_profiles(employees, "employee_id"))
+    """One row per profile under its lowest id, with ``copies``."""
+    return merge_profiles(employees, "employee_id")
 
 
 def fill_values(merged: DataFrame) -> dict[str, float | None]:
@@ -29,9 +29,14 @@ def fill_values(merged: DataFrame) -> dict[str, float | None]:
     return column_medians(merged, FILLED_COLUMNS)
 
 
-def fill_gaps(merged: DataFrame, values: dict[str, float | None] | None = None) -> DataFrame:
-    """Turn ``merged_staff`` into clean staff, by its own medians unless others are given."""
-    return fill_with(merged.drop("copies"), values or fill_values(merged))
+def fill_gaps(merged: DataFrame) -> DataFrame:
+    """Turn ``merged_staff``, which is read twice, into clean staff."""
+    return fill_with(merged.drop("copies"), fill_values(merged))
+
+
+def clean_staff(employees: DataFrame) -> DataFrame:
+    """One row per profile, with missing satisfaction and distance filled."""
+    return fill_gaps(stage(merged_staff(employees)))
 
 
 def staff_log(merged: DataFrame) -> DataFrame:

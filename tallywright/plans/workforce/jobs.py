@@ -12,7 +12,7 @@ from tallywright.plans.ingest.landing import read_feed
 from tallywright.plans.ingest.lines import parse_lines
 from tallywright.plans.workforce import cleaning, factors, model
 from tallywright.sources import filesystem
-from tallywright.sources.checkpoints import materialize
+from tallywright.sources.checkpoints import materialize, stage
 from tallywright.sources.outputs import Outputs
 from tallywright.sources.schemas import EMPLOYEES
 from tallywright.sources.tables import read_table
@@ -23,7 +23,7 @@ _MODEL = "attrition_model"
 def attrition_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole attrition study, write every result and return the findings."""
     out = Outputs(spark, output_dir)
-    merged = _merged_staff(spark, data_dir)
+    merged = stage(_merged_staff(spark, data_dir))
     staff = out.table("staff_clean", cleaning.fill_gaps(merged))
     drivers, categorical, numeric, *_ = concurrently(
         spark,
@@ -55,7 +55,7 @@ def attrition_study(spark: SparkSession, data_dir: str, output_dir: str | None =
 def employees_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the clean staff table and a log of the rows removed and values filled."""
     out = Outputs(spark, output_dir)
-    merged = _merged_staff(spark, data_dir)
+    merged = stage(_merged_staff(spark, data_dir))
     out.report("staff_log", cleaning.staff_log(merged))
     return out.table("staff_clean", cleaning.fill_gaps(merged))
 
@@ -116,7 +116,7 @@ def attrition_risk_scores(
 ) -> DataFrame:
     """Fit and save the attrition model, and write the risk of every current employee."""
     out = Outputs(spark, output_dir)
-    merged = _merged_staff(spark, data_dir)
+    merged = stage(_merged_staff(spark, data_dir))
     return out.table("attrition_risk", model.current_staff_risk(merged, _fit_and_save(out, merged)))
 
 
@@ -129,7 +129,7 @@ def landed_staff_risk_scores(
     """
     out = Outputs(spark, output_dir)
     if not filesystem.exists(spark, out.path(_MODEL)):
-        _fit_and_save(out, _merged_staff(spark, data_dir))
+        _fit_and_save(out, stage(_merged_staff(spark, data_dir)))
     records = parse_lines(read_feed(spark, data_dir, "employees"), EMPLOYEES).records
     saved = model.load_model(spark, out.path(_MODEL))
     risks = model.current_staff_risk(records.drop("line_id").distinct(), saved)
@@ -156,7 +156,7 @@ def _merged_staff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clean_staff(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.fill_gaps(_merged_staff(spark, data_dir))
+    return cleaning.clean_staff(read_table(spark, data_dir, EMPLOYEES))
 
 
 def _fit_and_save(out: Outputs, merged: DataFrame) -> model.AttritionModel | None:

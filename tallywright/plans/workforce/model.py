@@ -12,6 +12,7 @@ from tallywright.functions.hashing import fold_of
 from tallywright.functions.labels import flag
 from tallywright.functions.tails import Z_95
 from tallywright.operators.evaluation import classification_metrics
+from tallywright.operators.imputation import fill_with
 from tallywright.operators.logistic import LogisticModel, LogisticRegression, probability
 from tallywright.operators.scaling import standardize
 from tallywright.plans.workforce import cleaning
@@ -119,12 +120,12 @@ class AttritionModel:
     def fit(cls, merged: DataFrame) -> AttritionModel | None:
         """Fit on ``merged_staff``. There is no model unless some have left and some have not."""
         values = cleaning.fill_values(merged)
-        regression = _REGRESSION.fit(with_flags(cleaning.fill_gaps(merged, values)))
+        regression = _REGRESSION.fit(with_flags(fill_with(merged, values)))
         return cls(values, regression) if regression else None
 
     def score(self, employees: DataFrame) -> DataFrame:
         """Add ``attrition_risk`` to staff records, filling their gaps as in training."""
-        prepared = with_flags(cleaning.fill_gaps(employees, self.fill_values))
+        prepared = with_flags(fill_with(employees, self.fill_values))
         return prepared.withColumn("attrition_risk", probability(self.regression.log_odds()))
 
 

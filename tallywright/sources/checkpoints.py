@@ -4,10 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallywright.sources.workspace import shared_folder
+from tallywright.sources.workspace import scratch_folder, shared_folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint a frame in the shared folder, for use by several later steps."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, for frames as large as an input table.
+
+    They are kept as Parquet, which is far smaller than a checkpoint and lets each later step
+    read only the columns that it needs.
+    """
+    path = scratch_folder(df.sparkSession)
+    df.write.parquet(path, mode="append")
+    return df.sparkSession.read.schema(df.schema).parquet(path)

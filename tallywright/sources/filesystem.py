@@ -1,8 +1,9 @@
-"""Looking at paths through Hadoop, so that local, HDFS and object store folders all work."""
+"""Working with paths through Hadoop, so that local, HDFS and object store folders all work."""
 
 from __future__ import annotations
 
 import posixpath
+import uuid
 from os import PathLike, fspath
 
 from py4j.java_gateway import JavaObject
@@ -39,6 +40,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new, empty folder that Hadoop removes again when the application ends."""
+    path = join(parent, f"scratch-{uuid.uuid4().hex}")
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def _in_full(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toString()

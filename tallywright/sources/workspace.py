@@ -34,6 +34,11 @@ def shared_folder(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder in the shared folder that lasts as long as the application."""
+    return filesystem.make_temporary_folder(spark, shared_folder(spark))
+
+
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """The folder the caller chose, or else a new one in the shared folder."""
     return chosen or filesystem.join(shared_folder(spark), f"output-{uuid.uuid4().hex}")

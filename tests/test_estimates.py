@@ -62,14 +62,14 @@ def test_rfm_scores(spark, data_dir):
     assert_cut_near_quartiles(list(zip(rows.frequency, rows.customer_id)), rows.f_score - 1)
 
 
-def test_cuts_from_a_sample_split_ties_evenly(spark):
-    count = 3 * scoring.CUT_SAMPLE_ROWS
+def test_estimated_cuts_split_ties_evenly(spark):
+    count = 1_200_000
     rows = spark.range(count).selectExpr("IF(id % 5 = 0, 2L, 1L) AS frequency", "string(id) AS key")
     cuts = scoring.estimated_cuts(rows, rows.columns, QUARTILES, count)
     scored = rows.selectExpr("struct(*) AS position")
     sizes = scored.groupBy(scoring.cuts_exceeded(scored.position, cuts)).count().collect()
     shares_below = np.cumsum([size for _, size in sorted(sizes)]) / count
-    assert shares_below == pytest.approx([*QUARTILES, 1], abs=0.005)
+    assert shares_below == pytest.approx([*QUARTILES, 1], abs=scoring.CUT_ERROR)
 
 
 def test_cohort_buyers(spark, data_dir):

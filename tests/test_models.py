@@ -15,7 +15,7 @@ from tallywright.operators.scaling import standardize
 from tallywright.plans.marketing import budget, channels
 from tallywright.plans.marketing.jobs import channel_budget_reallocation
 from tallywright.plans.subscriptions import risk
-from tallywright.plans.subscriptions.accounts import merged_accounts
+from tallywright.plans.subscriptions.accounts import clean_accounts
 from tallywright.plans.subscriptions.jobs import churn_cross_validation, churn_risk_scores
 from tallywright.plans.subscriptions.sql import SUBSCRIPTIONS_CLEAN
 from tallywright.plans.workforce import jobs, model, sql
@@ -182,7 +182,7 @@ def test_churn_risk_is_calibrated_and_beats_plain_rankings(spark, medium_dir):
 
 
 def test_churn_risk_ignores_the_own_label_and_all_churn_dates(spark, awkward_dir):
-    accounts = merged_accounts(read_table(spark, awkward_dir, SUBSCRIPTIONS))
+    accounts = clean_accounts(read_table(spark, awkward_dir, SUBSCRIPTIONS))
     one_flipped = F.expr("is_churned <> (customer_id = 'id20')")
     altered = accounts.withColumns({"is_churned": one_flipped, "churn_date": F.col("signup_date")})
     before, after = (

@@ -12,19 +12,22 @@ STUDIES = [name for name in JOBS if name.endswith("_study")]
 
 @pytest.fixture
 def plans_of(spark, small_dir, monkeypatch, capsys):
-    """Runs a job and gives the plans of its result and of everything it checkpoints."""
+    """Runs a job and gives the plans of its result and of everything it checkpoints or writes."""
     frame_class = type(spark.range(1))
-    checkpoint = frame_class.checkpoint
 
-    def explain_and_checkpoint(df):
-        df.explain("formatted")
-        return checkpoint(df)
+    def explaining(method):
+        def explain_and_call(df):
+            df.explain("formatted")
+            return method(df)
+
+        return explain_and_call
 
     def run(job):
         JOBS[job](spark, small_dir).explain("formatted")
         return capsys.readouterr().out
 
-    monkeypatch.setattr(frame_class, "checkpoint", explain_and_checkpoint)
+    monkeypatch.setattr(frame_class, "checkpoint", explaining(frame_class.checkpoint))
+    monkeypatch.setattr(frame_class, "write", property(explaining(frame_class.write.fget)))
     return run
 
 
@@ -35,10 +38,15 @@ def test_studies_avoid_operators_that_do_not_scale(plans_of, study):
 
 
 def test_raw_orders_are_scanned_once_with_the_sale_filter_pushed_down(plans_of):
-    (pushed,) = re.findall(r"PushedFilters: (.*)", plans_of("rfm_segments"))
+    raw_scan = r"shop_orders.parquet]\nPushedFilters: (.*)"
+    (pushed,) = re.findall(raw_scan, plans_of("rfm_segments"))
     assert "GreaterThanOrEqual(quantity,0)" in pushed and "IsNotNull(product_category)" in pushed
 
 
+def test_price_fences_read_two_columns_of_the_staged_sales(plans_of):
+    assert "struct<product_category:string,unit_price:double>" in plans_of("monthly_revenue")
+
+
 def test_the_checkout_test_reads_two_columns(plans_of):
     assert "ReadSchema: struct<arm:string,converted:bigint>" in plans_of("ab_z_test")
 
