@@ -21,13 +21,18 @@ def count_copies(df: DataFrame) -> DataFrame:
     return aggregate(df, df.columns, copies=F.count("*"))
 
 
-def merge_profiles(df: DataFrame, id_column: str) -> DataFrame:
-    """Merge rows that are equal in everything but the id, under the lowest id, with ``copies``."""
-    profile = [name for name in df.columns if name != id_column]
-    # The minimum of a text column needs a sort, which a leading hash settles in one comparison.
+def merge_profiles(df: DataFrame, id_column: str, arrival: str | None = None) -> DataFrame:
+    """Merge rows that are equal in everything but the id, and count their ``copies``.
+
+    The lowest id is kept, or that of the first row by an ``arrival`` column, which is dropped.
+    """
+    columns = [name for name in df.columns if name != arrival]
+    profile = [name for name in columns if name != id_column]
+    kept_id = F.min_by(id_column, F.struct(arrival, id_column)) if arrival else F.min(id_column)
+    # Picking a text value needs a sort, which a leading hash settles in one comparison.
     keys = [F.xxhash64(*profile), *profile]
-    merged = aggregate(df, keys, **{id_column: F.min(id_column), "copies": F.count("*")})
-    return merged.select(*df.columns, "copies")
+    merged = aggregate(df, keys, **{id_column: kept_id, "copies": F.count("*")})
+    return merged.select(*columns, "copies")
 
 
 def merged_ids(df: DataFrame, id_column: str) -> DataFrame:

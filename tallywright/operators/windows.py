@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tallywright.operators.joins import Lookup
 from tallywright.operators.reshape import aggregate
 from tallywright.sources.checkpoints import materialize
+from tallywright.sources.local import local_frame
 
 MAX_WINDOW_ROWS_SETTING = "spark.tallywright.maxWindowRows"
 DEFAULT_MAX_WINDOW_ROWS = 500_000
@@ -62,11 +64,13 @@ def with_rank(df: DataFrame, name: str, order: Order) -> DataFrame:
         .sortWithinPartitions(*order)
         .withColumns({_RANGE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
-    # Ids are consecutive within a range, so each range needs only one number to turn them to ranks.
-    rows_so_far = F.sum(F.count("*")).over(Window.orderBy(_RANGE))
-    shifts = ranged.groupBy(_RANGE).agg((rows_so_far - F.max(name)).alias("_shift"))
+    # Ids are consecutive within a range, so one number per range turns them into ranks.
+    ranges = sorted(ranged.groupBy(_RANGE).agg(F.count("*"), F.max(name)).collect())
+    last_ranks = accumulate(rows for _, rows, _ in ranges)
+    shifts = [(key, rank - last_id) for (key, _, last_id), rank in zip(ranges, last_ranks)]
+    per_range = local_frame(df.sparkSession, shifts, f"{_RANGE} int, _shift bigint")
     rank = (F.col(name) + F.col("_shift")).alias(name)
-    return ranged.join(F.broadcast(shifts), _RANGE).select(*df.columns, rank)
+    return ranged.join(F.broadcast(per_range), _RANGE).select(*df.columns, rank)
 
 
 def up_to_current_row(by: Sequence[str], order: Order) -> WindowSpec:

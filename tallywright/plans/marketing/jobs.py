@@ -31,7 +31,7 @@ def marketing_study(spark: SparkSession, data_dir: str, output_dir: str | None =
         lambda: _write_channel_summary(out, days),
         lambda: _write_arm_summary(out, users),
         lambda: _write_test(out, users),
-        lambda: out.report("quality_log", log),
+        lambda: out.report("quality_log", log, ["metric"]),
         lambda: out.report(
             "top_channel_trend", channels.best_channels_daily(days), ["report_date", "channel"]
         ),
