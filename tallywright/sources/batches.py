@@ -12,6 +12,11 @@ from tallywright.sources import filesystem
 from tallywright.sources.local import local_frame
 
 _BATCH_PREFIX = "batch="
+# Whatever the session says, a write must replace the whole batch and mark it as complete.
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+}
 
 
 class BatchedTable:
@@ -37,9 +42,8 @@ class BatchedTable:
 
     def write(self, df: DataFrame, batch: int, partition_by: Sequence[str] = ()) -> None:
         """Store the rows of a batch, in place of any earlier attempt at it."""
-        writer = df.select(self.schema.names).write.partitionBy(*partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder(batch), mode="overwrite")
+        writer = df.select(self.schema.names).write.options(**_WRITE_OPTIONS)
+        writer.partitionBy(*partition_by).parquet(self._folder(batch), mode="overwrite")
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all complete ones."""

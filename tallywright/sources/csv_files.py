@@ -12,6 +12,8 @@ from tallywright.sources.schemas import SchemaError, Table
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left at its default, this makes the reader drop NUL characters from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -23,14 +25,14 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.csv(path, mode="overwrite", emptyValue="", **_DIALECT)
 
 
-def read_csv(spark: SparkSession, path: str, table: Table, multi_line: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read a CSV file or folder as a declared table, matching columns by their header.
 
     A value that does not fit its type fails the read instead of turning into null. Whole numbers
-    may be written like ``2.0``, and ``NaN`` counts as missing. Files whose fields may hold line
-    breaks cannot be split, so turn ``multi_line`` off for very large files that have none.
+    may be written like ``2.0``, and ``NaN`` counts as missing.
     """
-    header = _read(spark, path, multi_line).columns
+    options = _read_options(spark, path)
+    header = spark.read.csv(path, **options).columns
     names = [table.header_aliases.get(heading, heading) for heading in header]
     absent = [name for name in table.columns if name not in (*names, *table.defaults)]
     if absent:
@@ -40,19 +42,17 @@ def read_csv(spark: SparkSession, path: str, table: Table, multi_line: bool = Tr
     schema = StructType(
         [StructField(head, read_as.get(name, StringType())) for head, name in zip(header, names)]
     )
-    rows = _read(spark, path, multi_line, schema).toDF(*names)
+    rows = spark.read.csv(path, schema, **options).toDF(*names)
     defaults = {name: F.lit(value) for name, value in table.defaults.items() if name not in names}
     return rows.withColumns(defaults).select([_finish(f).alias(f.name) for f in table.schema])
 
 
-def read_csv_inferred(
-    spark: SparkSession, path: str, dates: tuple[str, ...] = (), multi_line: bool = True
-) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, dates: tuple[str, ...] = ()) -> DataFrame:
     """Read a CSV file or folder that has no declared schema, typing columns by all their values.
 
     Only the columns named in ``dates`` become dates, so ids that look like one stay text.
     """
-    text = _read(spark, path, multi_line)
+    text = spark.read.csv(path, **_read_options(spark, path))
     columns = {name: F.col(f"`{name.replace('`', '``')}`") for name in text.columns}
     shapes = [F.bit_or(field_shape(column, exponents=True)) for column in columns.values()]
     inferred = text.agg(*map(type_of_shapes, shapes)).first()
@@ -64,12 +64,11 @@ def read_csv_inferred(
     )
 
 
-def _read(
-    spark: SparkSession, path: str, multi_line: bool, schema: StructType | None = None
-) -> DataFrame:
-    return spark.read.csv(
-        path, schema, multiLine=multi_line, mode="FAILFAST", enforceSchema=False, **_DIALECT
-    )
+def _read_options(spark: SparkSession, path: str) -> dict[str, object]:
+    """Allow records to span lines only if one does, since such a file is read by a single task."""
+    leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
+    spans_lines = not spark.read.text(path).where(leaves_quote_open).isEmpty()
+    return {**_DIALECT, "multiLine": spans_lines, "mode": "FAILFAST", "enforceSchema": False}
 
 
 def _finish(field: StructField) -> Column:

@@ -16,6 +16,9 @@ _ALSO_ACCEPTED = {
     "timestamp": ("timestamp_ntz",),
 }
 
+# By default a stream silently skips a file that is dated a week before the newest one it has seen.
+_ANY_AGE = "36500d"
+
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read ``NAME.parquet`` from the folder, or else ``NAME.csv``. Either may be a folder."""
@@ -37,8 +40,8 @@ def stream_table(
     if not filesystem.is_folder(spark, path):
         # A file stream accepts a single file only in the form of a glob.
         path = filesystem.join(data_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path).select(table.columns)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    return reader.schema(table.schema).parquet(path).select(table.columns)
 
 
 def conform(df: DataFrame, table: Table) -> DataFrame:

@@ -17,11 +17,9 @@ def spark():
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
-            # Tiny inputs never pay back large memory pages or the optimizing compiler.
+            # Thousands of tiny queries need small memory pages and room for their generated code.
             "spark.buffer.pageSize": "1m",
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-            ),
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

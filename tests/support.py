@@ -45,13 +45,14 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-def land(folder: Path, table: Table, rows: Iterable[Sequence]) -> None:
+def land(folder: Path, table: Table, rows: Iterable[Sequence]) -> Path:
     """Add one more Parquet file to an input table."""
     target = folder / f"{table.name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(table.columns, row, strict=True)) for row in rows]
     part = target / f"part-{len(list(target.iterdir())):03}.parquet"
     pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(table.schema)), part)
+    return part
 
 
 def read_report(folder: Path) -> list[dict[str, str]]:

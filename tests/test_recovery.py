@@ -1,5 +1,6 @@
 """Streams and incremental loads give the same result however they are cut up or interrupted."""
 
+import os
 from contextlib import contextmanager
 
 import pytest
@@ -14,6 +15,7 @@ from tallywright.sources import schemas
 from tallywright.sources.batches import BatchedTable
 from tallywright.sources.tables import read_table, stream_table
 from tallywright.streaming import marketing, shop, subscriptions
+from tallywright.streaming.jobs import stream_ab_monitor
 from tallywright.streaming.live_table import STATE_SETTINGS
 from tests.awkward_inputs import awkward_rows
 from tests.support import assert_matches_sql, assert_same_rows, land, sql_of
@@ -103,6 +105,15 @@ def test_running_stream_publishes_after_each_batch(spark, tmp_path):
     assert [spark.conf.get(key, None) for key in STATE_SETTINGS] == [None] * len(STATE_SETTINGS)
 
 
+def test_a_file_with_an_old_date_is_still_taken_in(spark, tmp_path):
+    folders = str(tmp_path), str(tmp_path / "out")
+    land(tmp_path, schemas.EXPERIMENT, [("u1", "control", 1, None, None)])
+    stream_ab_monitor(spark, *folders)
+    restored = land(tmp_path, schemas.EXPERIMENT, [("u2", "control", 0, None, None)])
+    os.utime(restored, (1e9, 1e9))
+    assert stream_ab_monitor(spark, *folders).first().n1 == 2
+
+
 @pytest.mark.parametrize("writes", [1, 2, 4, 5, 6])
 def test_order_load_resumes_after_a_stop_between_any_writes(spark, awkward_dir, tmp_path, writes):
     with stopping_after(writes):

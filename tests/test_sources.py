@@ -16,9 +16,10 @@ from tallywright.sources.tables import conform, read_table
 from tests.support import assert_same_rows, land, read_report, settings
 
 
-def test_export_survives_any_text(spark, tmp_path):
+@pytest.mark.parametrize("line_breaks", [[], ["\r"], ["\n", "\r", "\r\n"]])
+def test_export_survives_any_text(spark, tmp_path, line_breaks):
     draw = random.Random(1)
-    pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "é", "😀", "﻿", "null", "x"]
+    pieces = [*'",\\ \t#é😀\ufeff\u2028\0x', "null", *line_breaks]
     texts = ["".join(draw.choices(pieces, k=draw.randint(1, 4))) for _ in range(1500)]
     texts += ["x" * 100_000, "", None]
     ages = [None, 1e-7, 1e22, 33.0]
@@ -46,6 +47,15 @@ def test_csv_columns_are_matched_by_header(spark, tmp_path):
     )
 
 
+def test_a_csv_file_without_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_path):
+    lines = [",".join(schemas.EXPERIMENT.columns)] + ['u,control,1,"12"" tablet",'] * 500
+    (tmp_path / "ab_test.csv").write_text("\n".join(lines))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        users = read_table(spark, str(tmp_path), schemas.EXPERIMENT)
+        assert users.rdd.getNumPartitions() > 5
+        assert_same_rows(users, [("u", "control", 1, '12" tablet', None)] * 500)
+
+
 @pytest.mark.parametrize(
     ("line", "complaint"),
     [

@@ -1,5 +1,7 @@
 """The four studies from end to end: CSV inputs, written outputs, reruns and the command line."""
 
+from pathlib import Path
+
 import pytest
 
 from tallywright import cli
@@ -88,6 +90,7 @@ def test_command_line_stores_the_result_of_a_job_without_outputs(spark, small_di
     assert spark.read.parquet(str(tmp_path / "customer_exact_sample")).count() == 7
 
 
-def test_help_lists_every_job():
+def test_help_and_documentation_list_every_job():
+    documentation = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text()
     help_text = cli.build_parser().format_help()
-    assert all(job in help_text for job in JOBS)
+    assert all(job in help_text and f"`{job}`" in documentation for job in JOBS)
