@@ -16,7 +16,7 @@ def flag(condition: Column) -> Column:
 def look_up(column: str, mapping: Mapping) -> Column:
     """The mapped value of a column, null where the mapping has none."""
     entries = [F.lit(part) for entry in mapping.items() for part in entry]
-    return F.try_element_at(F.create_map(*entries), F.col(column))
+    return F.try_element_at(F.create_map(*entries), F.col(column)) if entries else F.lit(None)
 
 
 def resolve_aliases(column: str, aliases: Mapping[str, str]) -> Column:

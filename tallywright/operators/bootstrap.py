@@ -33,17 +33,17 @@ def resampled_means(
     """
     spark = value_counts.sparkSession
     blocked = (
-        Windowed.over(value_counts)
-        .with_group_values(by, distinct_values=F.count("*"))
+        Windowed.over(value_counts, by)
+        .with_group_values(distinct_values=F.count("*"))
         .frame.selectExpr(
             *value_counts.columns,
             f"pmod(xxhash64(value), ceil(distinct_values / {VALUES_PER_BLOCK})) AS block",
         )
     )
     blocks = (
-        Windowed.over(aggregate(blocked, [*by, "block"], block_rows=F.sum("occurrences")))
-        .with_running_totals(by, ["block"], block_end=F.col("block_rows"))
-        .with_group_values(by, group_rows=F.sum("block_rows"))
+        Windowed.over(aggregate(blocked, [*by, "block"], block_rows=F.sum("occurrences")), by)
+        .with_running_totals(["block"], block_end=F.col("block_rows"))
+        .with_group_values(group_rows=F.sum("block_rows"))
         .frame.withColumn("group_seed", F.shiftrightunsigned(F.xxhash64(F.lit(seed), *by), 1))
     )
     schema = StructType(

@@ -72,10 +72,10 @@ def _occupied_cells(df: DataFrame, variables: Sequence[str], outcome: str) -> Da
     cells = aggregate(pairs, ["variable", "label", outcome], observed=F.count("*"))
     rows = F.sum("observed")
     return (
-        Windowed.over(cells)
-        .with_group_values(["variable"], table_rows=rows)
-        .with_group_values(["variable", "label"], label_rows=rows)
-        .with_group_values(["variable", outcome], outcome_rows=rows)
+        Windowed.over(cells, ["variable"])
+        .with_group_values(table_rows=rows)
+        .with_group_values("label", label_rows=rows)
+        .with_group_values(outcome, outcome_rows=rows)
         .frame
     )
 

@@ -38,17 +38,17 @@ def missing_profile(df: DataFrame) -> DataFrame:
 
 def value_shares(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For every column of the named tables, each ``label`` with its count and non-null share."""
-    counts = Windowed.over(_label_counts(tables))
-    shares = counts.with_group_values(_COLUMN_KEY, filled=F.sum("row_count")).frame
+    counts = Windowed.over(_label_counts(tables), _COLUMN_KEY)
+    shares = counts.with_group_values(filled=F.sum("row_count")).frame
     return shares.withColumn("share", F.expr("row_count / filled")).drop("filled")
 
 
 def spelling_variants(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Labels that differ from a more ``usual_label`` only in case, spaces or punctuation."""
     letters = F.lower(F.regexp_replace("label", r"[\s\p{Z}\p{P}]", ""))
-    spellings = Windowed.over(_label_counts(tables).withColumn("letters", letters))
-    compared = spellings.with_group_values(
-        [*_COLUMN_KEY, "letters"], usual_label=F.expr("min_by(label, (-row_count, label))")
+    counts = _label_counts(tables).withColumn("letters", letters)
+    compared = Windowed.over(counts, [*_COLUMN_KEY, "letters"]).with_group_values(
+        usual_label=F.expr("min_by(label, (-row_count, label))")
     )
     return compared.frame.where("label <> usual_label").drop("letters")
 
@@ -86,8 +86,8 @@ def rates_by_label(
     )
     # Null labels are dropped last, because they belong in the overall rate.
     return (
-        Windowed.over(groups)
-        .with_group_values(["variable"], all_rows=F.sum("rows"), all_events=F.sum("events"))
+        Windowed.over(groups, ["variable"])
+        .with_group_values(all_rows=F.sum("rows"), all_events=F.sum("events"))
         .frame.selectExpr("*", "events / rows AS rate", "all_events / all_rows AS overall_rate")
         .drop("all_rows", "all_events")
         .where("label IS NOT NULL")

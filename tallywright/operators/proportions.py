@@ -61,7 +61,6 @@ def heterogeneity_test(counts: DataFrame) -> DataFrame:
     """
     lifts = with_lift(counts).where("lift_variance > 0")
     weighted = Windowed.over(lifts).with_group_values(
-        [],
         lift_sum=F.expr("sum(abs_lift / lift_variance)"),
         weight=F.expr("sum(1 / lift_variance)"),
     )

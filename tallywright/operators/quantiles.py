@@ -8,7 +8,7 @@ each value occupies. A quantile is then an ordinary sum over one or two of those
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +28,6 @@ class Distribution:
     """
 
     values: Windowed
-    by: tuple[str, ...]
 
     @classmethod
     def of(
@@ -38,11 +37,11 @@ class Distribution:
         present = df.withColumn("value", F.col(column).cast("double")).dropna(subset=[*by, "value"])
         counts = aggregate(present, [*by, "value"], occurrences=F.sum(weight or F.lit(1)))
         values = (
-            Windowed.over(counts)
-            .with_running_totals(by, ["value"], through=F.col("occurrences"))
-            .with_group_values(by, value_count=F.max("through"))
+            Windowed.over(counts, by)
+            .with_running_totals(["value"], through=F.col("occurrences"))
+            .with_group_values(value_count=F.max("through"))
         )
-        return cls(values, tuple(by))
+        return cls(values)
 
     @classmethod
     def of_each(cls, df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Distribution:
@@ -51,11 +50,11 @@ class Distribution:
 
     def annotate(self, **aggregates: Column) -> Distribution:
         """Put group-wide figures beside each value, for later figures that build on them."""
-        return replace(self, values=self.values.with_group_values(self.by, **aggregates))
+        return Distribution(self.values.with_group_values(**aggregates))
 
     def summarize(self, **measures: Column) -> DataFrame:
         """One row per group."""
-        return aggregate(self.values.frame, self.by, **measures)
+        return aggregate(self.values.frame, self.values.by, **measures)
 
 
 def quantile(p: float, lowest: str = "value_count") -> Column:

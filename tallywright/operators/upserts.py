@@ -57,16 +57,21 @@ class KeyedTable:
 
     def read(self, before: float = math.inf, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those before a batch, if wanted only for some distinct keys."""
-        unfolded = self._unfolded(before)
-        versions = self._snapshots.read_last(before).union(self._changes.read(unfolded))
+        snapshot = self._snapshots.read_last(before)
+        changes = self._changes.read(self._unfolded(before))
         if keys is not None:
-            versions = versions.join(keys, self.key, "left_semi").select(versions.columns)
-        return self.latest(versions) if unfolded else versions
+            snapshot, changes = (self._match(rows, keys, "semi") for rows in (snapshot, changes))
+        # While the changes are few, Spark broadcasts their keys and never shuffles the snapshot.
+        touched = self.latest(self._match(snapshot, changes, "semi").union(changes))
+        return self._match(snapshot, changes, "anti").union(touched)
 
     def latest(self, rows: DataFrame) -> DataFrame:
         """Keep the row with the highest version of each key."""
         return latest_per_key(rows, self.key, self.version)
 
+    def _match(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        return rows.join(keys.select(self.key), self.key, how).select(rows.columns)
+
     def _folded_through(self, before: float = math.inf) -> int:
         snapshot = self._snapshots.last_batch(before)
         return INITIAL_BATCH if snapshot is None else snapshot

@@ -20,7 +20,7 @@ from tallywright.sources.checkpoints import materialize
 from tallywright.sources.local import local_frame
 
 MAX_WINDOW_ROWS_SETTING = "spark.tallywright.maxWindowRows"
-DEFAULT_MAX_WINDOW_ROWS = 500_000
+DEFAULT_MAX_WINDOW_ROWS = 100_000
 
 _RANGE = "_range"
 _IS_EXTRA = "_is_extra"
@@ -81,46 +81,53 @@ def up_to_current_row(by: Sequence[str], order: Order) -> WindowSpec:
 
 @dataclass(frozen=True)
 class Windowed:
-    """Window calculations on an aggregate that is usually small but has no bound.
+    """Window calculations within the groups of an aggregate, or over all of it without keys.
 
-    The frame is computed once and counted. Up to ``spark.tallywright.maxWindowRows`` rows it gets
-    plain windows, and beyond that their distributed equivalents. Group keys must not be null.
+    The frame is computed once and its groups are counted. If none has more rows than
+    ``spark.tallywright.maxWindowRows`` it gets plain windows, and otherwise their distributed
+    equivalents. Group keys must not be null.
     """
 
     frame: DataFrame
-    is_small: bool
+    by: tuple[str, ...]
+    groups_are_small: bool
 
     @classmethod
-    def over(cls, df: DataFrame) -> Windowed:
+    def over(cls, df: DataFrame, by: Sequence[str] = ()) -> Windowed:
+        """Materialize the frame and find out which kind of window it can take."""
         limit = df.sparkSession.conf.get(MAX_WINDOW_ROWS_SETTING, str(DEFAULT_MAX_WINDOW_ROWS))
         frame = materialize(df)
-        return cls(frame, frame.count() <= int(limit))
-
-    def with_group_values(self, by: Sequence[str], **aggregates: Column) -> Windowed:
-        """Add to each row its group's value of some plain aggregate functions."""
-        if self.is_small:
-            group = Window.partitionBy(*by)
+        sizes = aggregate(frame, by, rows=F.count("*"))
+        largest = sizes.selectExpr("zeroifnull(max(rows))").first()[0]
+        return cls(frame, tuple(by), largest <= int(limit))
+
+    def with_group_values(self, *finer_keys: str, **aggregates: Column) -> Windowed:
+        """Add plain aggregate functions of each row's group, or of its subgroup by further keys."""
+        keys = [*self.by, *finer_keys]
+        if self.groups_are_small:
+            group = Window.partitionBy(*keys)
             return self._adding({name: value.over(group) for name, value in aggregates.items()})
-        groups = aggregate(self.frame, by, **aggregates)
-        if by:
-            lookup = Lookup(groups, by)
-            joined = lookup.attach_to(self.frame)
-            # Later steps read the frame several times, which must not repeat a shuffle join.
-            return replace(self, frame=joined if lookup.fits_broadcast else materialize(joined))
-        overall = materialize(groups)
-        return self._adding({name: overall.select(name).scalar() for name in aggregates})
-
-    def with_running_totals(self, by: Sequence[str], order: Order, **amounts: Column) -> Windowed:
+        groups = aggregate(self.frame, keys, **aggregates)
+        if not keys:
+            overall = materialize(groups)
+            return self._adding({name: overall.select(name).scalar() for name in aggregates})
+        lookup = Lookup(groups, keys)
+        joined = lookup.attach_to(self.frame)
+        # Later steps read the frame several times, which must not repeat a shuffle join.
+        return replace(self, frame=joined if lookup.fits_broadcast else materialize(joined))
+
+    def with_running_totals(self, order: Order, **amounts: Column) -> Windowed:
         """Add the running sum of each amount, in an order that is unique within a group."""
-        if self.is_small:
-            so_far = up_to_current_row(by, order)
-            return self._adding({name: F.sum(a).over(so_far) for name, a in amounts.items()})
-        totals = with_running_totals(self.frame, by, order, **amounts)
+        if self.groups_are_small:
+            so_far = up_to_current_row(self.by, order)
+            sums = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
+            return self._adding(sums)
+        totals = with_running_totals(self.frame, self.by, order, **amounts)
         return replace(self, frame=materialize(totals))
 
     def with_rank(self, name: str, order: Order) -> Windowed:
-        """Number all rows from 1, as an ``int``, in an order that is unique."""
-        ranked = self.with_running_totals([], order, **{name: F.lit(1)})
+        """Number each group's rows from 1, as an ``int``, in an order that is unique."""
+        ranked = self.with_running_totals(order, **{name: F.lit(1)})
         return ranked._adding({name: F.col(name).cast("int")})
 
     def _adding(self, columns: dict[str, Column]) -> Windowed:

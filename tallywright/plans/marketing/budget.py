@@ -105,8 +105,8 @@ def _best_changes(channels: DataFrame, max_change: float) -> DataFrame:
     )
     queue = (
         Windowed.over(steps)
-        .with_running_totals([], [F.desc("earns"), "step", "channel"], cost_so_far=F.col("cost"))
-        .with_group_values([], freed=F.expr("sum(IF(step <= 0, cost, 0))"))
+        .with_running_totals([F.desc("earns"), "step", "channel"], cost_so_far=F.col("cost"))
+        .with_group_values(freed=F.expr("sum(IF(step <= 0, cost, 0))"))
     )
     funded = clamp(F.expr("1 + (freed - cost_so_far) / cost"), 0.0, 1.0)
     change = (F.sum(funded) / _STEPS_EACH_WAY - 1) * max_change

@@ -31,8 +31,8 @@ def arm_summary(users: DataFrame) -> DataFrame:
 def conversion_by_segment(users: DataFrame, segment: str = "device") -> DataFrame:
     """Conversion per segment and arm, with the lift over the same segment's control arm."""
     rates = _conversion_by(users.dropna(subset=segment), [segment, "arm"])
-    compared = Windowed.over(rates).with_group_values(
-        [segment], control_rate=F.max(_of_arm(CONTROL, "conversion_rate"))
+    compared = Windowed.over(rates, [segment]).with_group_values(
+        control_rate=F.max(_of_arm(CONTROL, "conversion_rate"))
     )
     return compared.frame.selectExpr(
         *rates.columns, "conversion_rate - control_rate AS lift_over_control"

@@ -28,9 +28,9 @@ def purchase_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """
     cells = (
         Windowed.over(aggregate(_buying_months(orders, customers), _CELL, customers=F.count("*")))
-        .with_group_values([], baseline_period=F.min("period_number"))
+        .with_group_values(baseline_period=F.min("period_number"))
         .with_group_values(
-            ["cohort_month"],
+            "cohort_month",
             baseline=F.expr("max(IF(period_number = baseline_period, customers, NULL))"),
         )
     )

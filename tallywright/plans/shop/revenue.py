@@ -45,7 +45,7 @@ def by_category(clean: DataFrame) -> DataFrame:
     ranked = (
         Windowed.over(totals)
         .with_rank("revenue_rank", [F.desc("revenue"), "product_category"])
-        .with_group_values([], all_revenue=F.sum("revenue"))
+        .with_group_values(all_revenue=F.sum("revenue"))
     )
     share = F.try_divide("revenue", "all_revenue").alias("revenue_share")
     return ranked.frame.select("product_category", "revenue", share, "revenue_rank")

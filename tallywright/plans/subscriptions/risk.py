@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallywright.functions.hashing import fold_of
-from tallywright.functions.labels import flag
+from tallywright.functions.labels import flag, look_up
 from tallywright.functions.numbers import clamp
 from tallywright.operators.evaluation import classification_metrics
 from tallywright.operators.logistic import LogisticRegression, probability
-from tallywright.operators.reshape import to_long
+from tallywright.operators.reshape import aggregate, to_long
 from tallywright.operators.scoring import scorecard
 from tallywright.plans.subscriptions.factors import CATEGORICAL_FACTORS
 from tallywright.sources.checkpoints import materialize, stage
@@ -24,6 +26,7 @@ LABELS_PER_FACTOR = 12
 # Grows with the data, so that a plan without any churn so far is never scored as free of risk.
 PENALTY_PER_ACCOUNT = 0.001
 
+# Scores need less precise coefficients than a report of the coefficients would.
 _TOLERANCE = 0.02
 
 
@@ -58,8 +61,8 @@ def out_of_sample_log_odds(accounts: DataFrame, folds: int = 5) -> DataFrame:
             *[feature.alias(name) for name, feature in features.items()],
         )
     )
-    counts = rows.groupBy("fold", "label").count().collect()
-    penalty = max(1.0, PENALTY_PER_ACCOUNT * sum(count for *_, count in counts))
+    counts = aggregate(rows, ["fold"], accounts=F.count("*"), churned=F.sum("label")).collect()
+    penalty = max(1.0, PENALTY_PER_ACCOUNT * sum(fold.accounts for fold in counts))
     regression = LogisticRegression("label", list(features), penalty, _TOLERANCE)
     log_odds = F.coalesce("log_odds", _base_log_odds(counts)).alias("log_odds")
     scored = regression.score_out_of_fold(rows, "fold", "log_odds")
@@ -113,13 +116,10 @@ def _common_labels(accounts: DataFrame) -> list[tuple[str, int, str]]:
 
 def _base_log_odds(counts: list[Row]) -> Column:
     """The smoothed odds of the other folds, for a fold whose training rows all have one label."""
-
-    def elsewhere(label: int) -> Column:
-        others = [
-            F.when(F.col("fold") != fold, count).otherwise(0)
-            for fold, counted_label, count in counts
-            if counted_label == label
-        ]
-        return sum(others, F.lit(0.5))
-
-    return F.log(elsewhere(1) / elsewhere(0))
+    churned = sum(own.churned for own in counts) + 0.5
+    stayed = sum(own.accounts - own.churned for own in counts) + 0.5
+    log_odds = {
+        own.fold: math.log((churned - own.churned) / (stayed - (own.accounts - own.churned)))
+        for own in counts
+    }
+    return look_up("fold", log_odds)

@@ -30,7 +30,7 @@ def fill_values(merged: DataFrame) -> dict[str, float | None]:
 
 
 def fill_gaps(merged: DataFrame) -> DataFrame:
-    """Turn ``merged_staff``, which is read twice, into clean staff."""
+    """Turn ``merged_staff`` into clean staff. It is read twice, so it should be staged."""
     return fill_with(merged.drop("copies"), fill_values(merged))
 
 

@@ -36,6 +36,7 @@ class Table:
 
     @property
     def columns(self) -> list[str]:
+        """The column names, in order."""
         return self.schema.fieldNames()
 
 

@@ -13,7 +13,7 @@ from tallywright.operators import sampling
 from tallywright.operators.joins import Lookup, broadcast_limit
 from tallywright.operators.outliers import box_summary, upper_fences
 from tallywright.operators.quantiles import Distribution, column_quantiles, quantile
-from tallywright.operators.windows import Windowed, with_rank
+from tallywright.operators.windows import MAX_WINDOW_ROWS_SETTING, Windowed, with_rank
 from tests.support import AS_IF_LARGE, assert_same_rows, settings
 
 
@@ -54,13 +54,21 @@ def test_running_totals_equal_a_loop(frame, either_size):
         group = sorted((row for row in rows if row[0] == key), key=lambda row: (-row[1], row[2]))
         totals = list(accumulate(row[3] for row in group))
         expected += [(*row, so_far, totals[-1], len(rows)) for row, so_far in zip(group, totals)]
-    windowed = (
-        Windowed.over(frame("k string, tie int, n int, x int", rows))
-        .with_running_totals(["k"], [F.desc("tie"), "n"], so_far=F.col("x"))
-        .with_group_values(["k"], total=F.sum("x"))
-        .with_group_values([], rows=F.count("*"))
+    per_group = (
+        Windowed.over(frame("k string, tie int, n int, x int", rows), ["k"])
+        .with_running_totals([F.desc("tie"), "n"], so_far=F.col("x"))
+        .with_group_values(total=F.sum("x"))
     )
-    assert_same_rows(windowed.frame, expected)
+    overall = Windowed.over(per_group.frame).with_group_values(rows=F.count("*"))
+    assert_same_rows(overall.frame, expected)
+
+
+def test_the_largest_group_decides_on_plain_windows(spark):
+    rows = spark.range(90).selectExpr("id % 9 AS even", "least(id, 60) AS skewed")
+    with settings(spark, {MAX_WINDOW_ROWS_SETTING: "10"}):
+        assert Windowed.over(rows, ["even"]).groups_are_small
+        assert not Windowed.over(rows, ["skewed"]).groups_are_small
+        assert not Windowed.over(rows).groups_are_small
 
 
 def test_rank_spreads_rows_that_tie_in_the_leading_column(spark):
