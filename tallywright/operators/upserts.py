@@ -60,7 +60,7 @@ class KeyedTable:
         snapshot = self._snapshots.read_last(before)
         changes = self._changes.read(self._unfolded(before))
         if keys is not None:
-            snapshot, changes = (self._match(rows, keys, "semi") for rows in (snapshot, changes))
+            return self.latest(self._match(snapshot.union(changes), keys, "semi"))
         # While the changes are few, Spark broadcasts their keys and never shuffles the snapshot.
         touched = self.latest(self._match(snapshot, changes, "semi").union(changes))
         return self._match(snapshot, changes, "anti").union(touched)

@@ -7,12 +7,13 @@ import pytest
 from tallywright.catalog import JOBS
 from tests.support import AS_IF_LARGE, assert_matches_sql, settings, sql_of
 
+FEW_PARTITIONS = {"spark.sql.shuffle.partitions": "3"}
 CASES = {
     "ordinary": ("small_dir", {}),
     "awkward": ("awkward_dir", {}),
-    "awkward_as_if_large": ("awkward_dir", AS_IF_LARGE),
-    "bare": ("bare_dir", {}),
-    "empty": ("empty_dir", {}),
+    "awkward_as_if_large": ("awkward_dir", AS_IF_LARGE | FEW_PARTITIONS),
+    "bare": ("bare_dir", FEW_PARTITIONS),
+    "empty": ("empty_dir", FEW_PARTITIONS),
 }
 
 
