@@ -28,6 +28,8 @@ MAX_PASSES = 100
 MAX_MODELS_AT_ONCE = 2000
 
 _GROUP = "_group"
+# A coefficient this small is a rounding error, whose sign must not be reported as an effect.
+_NOISE = 1e-13
 
 # Per model, the groups of rows that it is trained on.
 Training = Mapping[Hashable, Sequence[Hashable]]
@@ -51,7 +53,8 @@ class LogisticModel:
     @property
     def coefficients(self) -> dict[str, float]:
         """Each feature's coefficient on the standardized scale."""
-        return dict(zip(self.features, self.weights[1:].tolist()))
+        slopes = self.weights[1:]
+        return dict(zip(self.features, np.where(abs(slopes) < _NOISE, 0.0, slopes).tolist()))
 
     @property
     def scales(self) -> np.ndarray:
@@ -235,11 +238,13 @@ def _derivatives(
                 values = columns.take(members, axis=1)
                 for number, *parameters in fed_by[group]:
                     sums[number] += terms_of(values[0], values[1:], *parameters)
-        for number, terms in sums.items():
-            yield pd.DataFrame({"slot": number * len(terms) + np.arange(len(terms)), "sum": terms})
+        if sums:
+            terms = np.array(list(sums.values()))
+            slots = np.add.outer(np.array(list(sums)) * terms.shape[1], np.arange(terms.shape[1]))
+            yield pd.DataFrame({"slot": slots.ravel(), "sum": terms.ravel()})
 
-    slots = rows.mapInPandas(add_up, "slot bigint, sum double").groupBy("slot").sum("sum")
-    totals = slots.toArrow().sort_by("slot").column(1).to_numpy().reshape(len(models), -1)
+    summed = rows.mapInPandas(add_up, "slot bigint, sum double").groupBy("slot").sum("sum")
+    totals = summed.toArrow().sort_by("slot").column(1).to_numpy().reshape(len(models), -1)
     return {
         key: (terms[0], terms[1 : width + 1], terms[width + 1 :].reshape(width, width))
         for key, terms in zip(models, totals)

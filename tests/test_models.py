@@ -155,6 +155,12 @@ def test_fit_recovers_from_overshooting_on_a_lone_far_positive(frame):
     assert fitted.weights == pytest.approx(brute_force.fit(brute_force.design(x[:, None]), y))
 
 
+def test_a_feature_without_any_effect_gets_no_sign(frame):
+    rows = [(y, x) for y in (0, 0, 1) for x in (0.1, 0.7, 2.3)]
+    fitted = logistic.LogisticRegression("y", ["x"]).fit(frame("y int, x double", rows))
+    assert fitted.coefficients == {"x": 0.0}
+
+
 def test_fit_agrees_with_mllib(spark):
     rows = spark.range(500).selectExpr("sin(id) AS a", "id % 7 AS b", "int(a > cos(id * id)) AS y")
     vector = array_to_vector(F.array("a", "b")).alias("features")
