@@ -7,7 +7,7 @@ Together that is the same as drawing ``n`` values with replacement from the whol
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -66,7 +66,7 @@ def resampled_means(
     return aggregate(parts, [*by, "resample"], mean=mean)
 
 
-def _block_resampler(by: list[str], resamples: int):
+def _block_resampler(by: list[str], resamples: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Build the task function. It is self-contained, so executors need not import this package."""
 
     def draws_before(position, rows, group_seed):

@@ -28,7 +28,7 @@ COUNTRY_ALIASES = {
     "USA": "United States",
 }
 
-# A price this many interquartile ranges above its category's Q3 is taken for an entry error.
+# A price this many interquartile ranges above its category's Q3 counts as an entry error.
 PRICE_FENCE_IQRS = 3.0
 
 _CATEGORY = ["product_category"]
@@ -93,7 +93,7 @@ class PriceRules:
 
 
 def with_revenue(sales: DataFrame) -> DataFrame:
-    """Take a missing discount for none, and add ``revenue``, which is null without a price."""
+    """Count a missing discount as 0, and add ``revenue``, which is null without a price."""
     return sales.fillna(0, "discount_pct").selectExpr(
         "*", "unit_price * quantity * (1 - discount_pct) AS revenue"
     )

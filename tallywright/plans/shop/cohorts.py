@@ -23,7 +23,7 @@ _CELL = ["cohort_month", "period_number"]
 def purchase_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct buyers per cohort and month since signup, relative to the baseline period.
 
-    The baseline is the earliest period of any cohort. ``retention`` is therefore no share of
+    The baseline is the earliest period of any cohort. ``retention`` is therefore not a share of
     signups: it can exceed 1, and is null for a cohort that has no buyers in the baseline period.
     """
     cells = (
@@ -49,7 +49,8 @@ def retention_matrix(retention: DataFrame, cohorts: int = 12, periods: int = 7)
 
 def second_purchases(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per cohort: how many customers buy, how many buy again on a later day, and how soon."""
-    # Distinct days bound a customer's window, and the distinct gaps of a cohort, by the calendar.
+    # A customer's window holds distinct days and a cohort's median distinct gaps in days, so the
+    # calendar bounds both.
     history = Window.partitionBy("customer_id").orderBy("order_date")
     buyers = (
         _sales(orders)

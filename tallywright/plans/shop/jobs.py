@@ -103,7 +103,7 @@ def return_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shop_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the prices taken for entry errors, with fence and replacement, for finance to verify."""
+    """List the prices flagged as entry errors, with fence and replacement, for finance to check."""
     return cleaning.price_outliers(read_table(spark, data_dir, ORDERS))
 
 

@@ -18,7 +18,7 @@ from tallywright.operators.scoring import cuts_exceeded, estimated_cuts, rank_bi
 from tallywright.operators.windows import with_rank, with_running_totals
 from tallywright.sources.checkpoints import materialize
 
-# The segments, from the most to the least engaged buyers, and then everyone else.
+# The names of the five customer segments.
 CHAMPIONS = "Champions"
 LOYAL = "Loyal Customers"
 AT_RISK = "At Risk"

@@ -44,7 +44,8 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     )
     rows = spark.read.csv(path, schema, **options).toDF(*names)
     defaults = {name: F.lit(value) for name, value in table.defaults.items() if name not in names}
-    return rows.withColumns(defaults).select([_finish(f).alias(f.name) for f in table.schema])
+    declared = [_as_declared(field).alias(field.name) for field in table.schema]
+    return rows.withColumns(defaults).select(declared)
 
 
 def read_csv_inferred(spark: SparkSession, path: str, dates: tuple[str, ...] = ()) -> DataFrame:
@@ -71,7 +72,8 @@ def _read_options(spark: SparkSession, path: str) -> dict[str, object]:
     return {**_DIALECT, "multiLine": spans_lines, "mode": "FAILFAST", "enforceSchema": False}
 
 
-def _finish(field: StructField) -> Column:
+def _as_declared(field: StructField) -> Column:
+    """Make the conversions that Spark's CSV reader has no option for."""
     value = F.col(field.name)
     if field.dataType == StringType() and not field.nullable:
         return F.coalesce(value, F.lit(""))

@@ -1,4 +1,4 @@
-"""The folder that all executors share for checkpoints and for outputs nobody has placed."""
+"""The folder that all executors share, which holds intermediate results and default outputs."""
 
 from __future__ import annotations
 
