@@ -1,5 +1,6 @@
 """Reading, writing and the shared folder. All file contents are made up for the tests."""
 
+import os
 import random
 from datetime import date
 from unittest.mock import Mock
@@ -141,3 +142,9 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(Mock(sparkContext=context, conf={}))
     context.setCheckpointDir.assert_not_called()
+
+
+def test_one_machine_may_do_without_the_setting():
+    context = Mock(master="local[2]", getCheckpointDir=lambda: None)
+    workspace.shared_folder(Mock(sparkContext=context, conf={}))
+    assert os.path.isdir(*context.setCheckpointDir.call_args.args)
