@@ -7,6 +7,7 @@ until they settle. All of it runs on DataFrames, so a dimension may have any num
 
 from __future__ import annotations
 
+import math
 import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from tallywright.operators.reshape import aggregate
 from tallywright.sources.checkpoints import stage
 
 _DRAW_BITS = 53
+# The weight of a cell that is taken whole, which no other margin can pull below 1.
+_WHOLE = 1e12
 
 
 @dataclass(frozen=True, eq=False)
@@ -82,8 +85,9 @@ class Mixture:
 def mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Add ``n_tokens``, the calibrated ``probability`` and the draw ``sampled`` to every row.
 
-    In expectation the sampled rows meet every margin. No document is taken twice: where a value has
-    too few tokens for its target, probabilities stop at 1 and a warning gives the miss.
+    In expectation the sampled rows meet every margin. No document is taken twice: a value with too
+    few tokens for its target is taken whole, and the other values share the rest. If the margins
+    contradict each other, the last one prevails and a warning gives the miss.
 
     A null or empty text has no tokens and is drawn like the rest of its cell. The draw depends on
     the seed, id and whole text, so it is the same on every run and for repeated rows, and a null id
@@ -118,7 +122,8 @@ def _with_outcome(docs: DataFrame, name: str, mixture: Mixture) -> DataFrame:
     cells = stage(aggregate(placed, [*keys, *stated], tokens=F.sum("n_tokens")))
     budget = mixture.keep_share * (cells.agg(F.sum("tokens")).first()[0] or 0)
     rakes = [_Rake.towards(cells, *each, budget) for each in zip(keys, stated, mixture.margins)]
-    calibrated = Lookup(_fit(cells, rakes, mixture).select(*keys, "probability"), keys)
+    raked = _fit(cells, rakes, mixture)
+    calibrated = Lookup(raked.selectExpr(*keys, "least(weight, 1) AS probability"), keys)
 
     outcome = F.struct("n_tokens", "probability", F.expr("draw < probability").alias("sampled"))
     return calibrated.attach_to(placed).select("row.*", outcome.alias(name))
@@ -126,30 +131,45 @@ def _with_outcome(docs: DataFrame, name: str, mixture: Mixture) -> DataFrame:
 
 @dataclass(frozen=True, eq=False)
 class _Rake:
-    """One margin's step. ``target`` aggregates a value's cells into the tokens it should get."""
+    """One margin's step. The columns aggregate the cells of a value."""
 
     key: str
     target: Column
+    is_unwanted: Column
 
     @classmethod
     def towards(
         cls, cells: DataFrame, key: str, stated: str, margin: Margin, budget: float
     ) -> _Rake:
-        """Share the budget out among the values that have tokens."""
-        available = F.sum("tokens")
-        weight = F.when(available > 0, F.coalesce(F.max(stated), available**margin.exponent))
-        total = aggregate(cells, [key], weight=weight).agg(F.sum("weight")).first()[0]
-        return cls(key, F.coalesce(weight, F.max(stated)) * (budget / total if total else 0.0))
+        """Share the budget out, passing on to the other values what a value cannot supply."""
+        supply = F.sum("tokens")
+        share = F.coalesce(F.max(stated), supply**margin.exponent)
+        values = aggregate(cells, [key], supply=supply, share=share).where("supply * share > 0")
+        scale, next_to_run_out = 0.0, -1.0
+        while next_to_run_out is not None and next_to_run_out < scale:
+            has_more = f"supply / share > {scale!r}D"
+            used, open_shares, next_to_run_out = values.selectExpr(
+                f"zeroifnull(sum(supply) FILTER (WHERE NOT {has_more}))",
+                f"sum(share) FILTER (WHERE {has_more})",
+                f"min(supply / share) FILTER (WHERE {has_more})",
+            ).first()
+            scale = (budget - used) / open_shares if open_shares else scale
+        return cls(key, F.least(share * scale, supply), F.max(stated) == 0)
 
     def apply(self, cells: DataFrame) -> DataFrame:
         """Scale each value's cells to its target, and keep the largest ``miss`` before scaling."""
-        expected = F.sum(F.col("tokens") * F.col("probability"))
-        ratio = F.when(self.target == 0, 0.0).otherwise(F.try_divide(self.target, expected))
-        miss = F.when(F.sum("tokens") > 0, F.abs(F.try_divide(expected, self.target) - 1))
+        supply, expected = F.sum("tokens"), F.expr("sum(tokens * least(weight, 1))")
+        ratio = (
+            F.when(self.is_unwanted, 0.0)
+            .when(expected == 0, 1.0)
+            .when(self.target >= supply, _WHOLE)
+            .otherwise(self.target / expected)
+        )
+        miss = F.abs(F.try_divide(expected, self.target) - 1)
         values = SaltedGroups(cells, [self.key], spread_by=cells.columns)
-        scaled = values.attach(values.agg(ratio=F.coalesce(ratio, F.lit(1.0)), value_miss=miss))
+        scaled = values.attach(values.agg(ratio=ratio, value_miss=miss))
         updates = {
-            "probability": F.least(F.col("probability") * F.col("ratio"), F.lit(1.0)),
+            "weight": F.least(F.col("weight") * F.col("ratio"), F.lit(_WHOLE)),
             "miss": F.greatest("miss", "value_miss"),
         }
         return stage(scaled.withColumns(updates).drop("ratio", "value_miss"))
@@ -157,17 +177,16 @@ class _Rake:
 
 def _fit(cells: DataFrame, rakes: list[_Rake], mixture: Mixture) -> DataFrame:
     """Sweep over the margins until they are met, or until sweeps only undo each other."""
-    cells = cells.withColumn("probability", F.lit(float(mixture.keep_share)))
+    cells = cells.withColumn("weight", F.lit(float(mixture.keep_share)))
+    miss = math.inf
     for _ in range(mixture.max_sweeps):
-        cells = cells.withColumns({"before": F.col("probability"), "miss": F.lit(0.0)})
+        cells = cells.withColumn("miss", F.lit(0.0))
         for rake in rakes:
             cells = rake.apply(cells)
-        change, miss = cells.selectExpr(
-            "zeroifnull(max(abs(probability - before)))", "zeroifnull(max(miss))"
-        ).first()
+        miss_before, miss = miss, cells.selectExpr("zeroifnull(max(miss))").first()[0]
         if miss <= mixture.tolerance:
             return cells
-        if change <= mixture.tolerance * miss:
+        if math.isclose(miss, miss_before, rel_tol=mixture.tolerance):
             break
-    warnings.warn(f"The targets cannot all be met; one is missed by {miss:.1%}", stacklevel=3)
+    warnings.warn(f"The targets cannot all be met; one is missed by {miss:.1%}", stacklevel=4)
     return cells
