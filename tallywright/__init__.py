@@ -1,3 +1,10 @@
 """Business analytics on Spark: shop, marketing, workforce and subscription studies."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Task code travels with each job, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -61,6 +61,11 @@ def field_shape(text: Column, exponents: bool = False) -> Column:
     )
 
 
+def overflows(text: Column) -> Column:
+    """Whether a field is a whole number that 64 bits cannot hold."""
+    return text.rlike(_DIGITS) & text.try_cast("bigint").isNull()
+
+
 def type_of_shapes(shapes: Column) -> Column:
     """The narrowest type for a column. Whole numbers with gaps count as ``double``."""
     numeric = _EMPTY | _INTEGER | _DECIMAL

@@ -48,4 +48,7 @@ def _special(class_name: str, method: str, *arguments: Column) -> Column:
         F.lit(method),
         *[argument.cast("double") for argument in arguments],
     )
-    return result.cast("double")
+    # Reflection reports a null argument and a failure alike. Only the first may give a null tail.
+    are_known = F.size(F.array_compact(F.array(*arguments))) == len(arguments)
+    failure = F.raise_error(f"{method} could not compute a tail probability")
+    return F.when(are_known, F.coalesce(F.nanvl(result.cast("double"), F.lit(None)), failure))

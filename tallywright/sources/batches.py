@@ -13,10 +13,7 @@ from tallywright.sources.local import local_frame
 
 _BATCH_PREFIX = "batch="
 # Whatever the session says, a write must replace the whole batch and mark it as complete.
-_WRITE_OPTIONS = {
-    "partitionOverwriteMode": "static",
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
-}
+_WRITE_OPTIONS = {"partitionOverwriteMode": "static", **filesystem.MARK_COMPLETE}
 
 
 class BatchedTable:
@@ -30,6 +27,7 @@ class BatchedTable:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._written: set[int] = set()
 
     def batches(self, after: float = -math.inf, before: float = math.inf) -> list[int]:
         """The numbers of the complete batches between two bounds, ascending."""
@@ -44,6 +42,23 @@ class BatchedTable:
         """Store the rows of a batch, in place of any earlier attempt at it."""
         writer = df.select(self.schema.names).write.options(**_WRITE_OPTIONS)
         writer.partitionBy(*partition_by).parquet(self._folder(batch), mode="overwrite")
+        self._written.add(batch)
+
+    def expire(self, before: int) -> None:
+        """Remove the batches below a number that this object wrote. It leaves all others alone."""
+        for batch in [written for written in self._written if written < before]:
+            filesystem.remove_own(self.spark, self._folder(batch))
+            self._written.remove(batch)
+
+    def write_version(self, df: DataFrame, batch: int) -> None:
+        """Store a whole version. The one before it stays, for readers and for a repeated batch."""
+        self.write(df, batch)
+        if (previous := self.last_batch(before=batch)) is not None:
+            self.expire(before=previous)
+
+    def size_of(self, batches: Sequence[int]) -> int:
+        """The stored bytes of some batches."""
+        return sum(filesystem.size_of(self.spark, self._folder(batch)) for batch in batches)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all complete ones."""
@@ -64,7 +79,7 @@ class BatchedTable:
         return sorted(int(name.removeprefix(_BATCH_PREFIX)) for name in folders)
 
     def _is_complete(self, batch: int) -> bool:
-        return filesystem.exists(self.spark, filesystem.join(self._folder(batch), "_SUCCESS"))
+        return filesystem.is_complete(self.spark, self._folder(batch))
 
     def _folder(self, batch: int) -> str:
         return filesystem.join(self.path, f"{_BATCH_PREFIX}{batch}")

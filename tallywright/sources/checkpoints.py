@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from tallywright.sources import filesystem
 from tallywright.sources.workspace import scratch_folder, shared_folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint a frame in the shared folder, for use by several later steps."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    kept = df.checkpoint()
+    # Spark's cleaner only removes checkpoints that fall out of use while the application runs.
+    folder = kept._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    filesystem.remove_own(df.sparkSession, folder, at_exit=True)
+    return kept
 
 
-def stage(df: DataFrame) -> DataFrame:
+def stage(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like ``materialize``, for frames as large as an input table.
 
     They are kept as Parquet, which is far smaller than a checkpoint and lets each later step
-    read only the columns that it needs.
+    read only the columns and partitions that it needs.
     """
     path = scratch_folder(df.sparkSession)
-    df.write.parquet(path, mode="append")
+    df.write.parquet(path, mode="append", partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from tallywright.functions.csv_fields import field_shape, parse_field, type_of_shapes
+from tallywright.functions.csv_fields import field_shape, overflows, parse_field, type_of_shapes
 from tallywright.sources.schemas import SchemaError, Table
 
 _DIALECT = {
@@ -25,13 +25,15 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.csv(path, mode="overwrite", emptyValue="", **_DIALECT)
 
 
-def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, table: Table, multi_line: bool = False) -> DataFrame:
     """Read a CSV file or folder as a declared table, matching columns by their header.
 
-    A value that does not fit its type fails the read instead of turning into null. Whole numbers
-    may be written like ``2.0``, and ``NaN`` counts as missing.
+    A value that does not fit its type, or an empty one that is required, fails the read instead of
+    turning into null. Whole numbers may be written like ``2.0``, and ``NaN`` counts as missing.
+    Fields may hold line breaks only if the table or the call says so, because such a file is read
+    by a single task.
     """
-    options = _read_options(spark, path)
+    options = _read_options(multi_line or table.multi_line)
     header = spark.read.csv(path, **options).columns
     names = [table.header_aliases.get(heading, heading) for heading in header]
     absent = [name for name in table.columns if name not in (*names, *table.defaults)]
@@ -44,19 +46,21 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     )
     rows = spark.read.csv(path, schema, **options).toDF(*names)
     defaults = {name: F.lit(value) for name, value in table.defaults.items() if name not in names}
-    declared = [_as_declared(field).alias(field.name) for field in table.schema]
+    declared = [_required(field, _as_declared(field)).alias(field.name) for field in table.schema]
     return rows.withColumns(defaults).select(declared)
 
 
-def read_csv_inferred(spark: SparkSession, path: str, dates: tuple[str, ...] = ()) -> DataFrame:
+def read_csv_inferred(
+    spark: SparkSession, path: str, dates: tuple[str, ...] = (), multi_line: bool = False
+) -> DataFrame:
     """Read a CSV file or folder that has no declared schema, typing columns by all their values.
 
-    Only the columns named in ``dates`` become dates, so ids that look like one stay text.
+    Only the columns named in ``dates`` become dates, so ids that look like one stay text. So does
+    a column with a whole number beyond 64 bits, whose digits no numeric type would keep.
     """
-    text = spark.read.csv(path, **_read_options(spark, path))
+    text = spark.read.csv(path, **_read_options(multi_line))
     columns = {name: F.col(f"`{name.replace('`', '``')}`") for name in text.columns}
-    shapes = [F.bit_or(field_shape(column, exponents=True)) for column in columns.values()]
-    inferred = text.agg(*map(type_of_shapes, shapes)).first()
+    inferred = text.agg(*map(_lossless_type, columns.values())).first()
     return text.select(
         [
             column.cast("date" if name in dates else type_name).alias(name)
@@ -65,11 +69,17 @@ def read_csv_inferred(spark: SparkSession, path: str, dates: tuple[str, ...] = (
     )
 
 
-def _read_options(spark: SparkSession, path: str) -> dict[str, object]:
-    """Allow records to span lines only if one does, since such a file is read by a single task."""
-    leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
-    spans_lines = not spark.read.text(path).where(leaves_quote_open).isEmpty()
-    return {**_DIALECT, "multiLine": spans_lines, "mode": "FAILFAST", "enforceSchema": False}
+def _read_options(multi_line: bool) -> dict[str, object]:
+    return {**_DIALECT, "multiLine": multi_line, "mode": "FAILFAST", "enforceSchema": False}
+
+
+def _lossless_type(column: Column) -> Column:
+    narrowest = type_of_shapes(F.bit_or(field_shape(column, exponents=True)))
+    return F.when(F.bool_or(overflows(column)), "string").otherwise(narrowest)
+
+
+def _required(field: StructField, value: Column) -> Column:
+    return value if field.nullable else F.coalesce(value, F.raise_error(f"{field.name} is empty"))
 
 
 def _as_declared(field: StructField) -> Column:

@@ -9,6 +9,9 @@ from os import PathLike, fspath
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Writer options under which ``is_complete`` works, whatever the session says.
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
 
 def join(folder: str | PathLike, *names: str) -> str:
     """A path below a folder or URI."""
@@ -21,6 +24,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark has finished writing a folder."""
+    return exists(spark, join(folder, "_SUCCESS"))
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether there is a folder at the path."""
     file_system, location = _locate(spark, path)
@@ -40,6 +48,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def is_on_one_machine(spark: SparkSession, path: str) -> bool:
+    """Whether a path names the local disk, which other machines cannot be assumed to see."""
+    return _in_full(spark, path).startswith("file:")
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new, empty folder that Hadoop removes again when the application ends."""
     path = join(parent, f"scratch-{uuid.uuid4().hex}")
@@ -49,6 +68,15 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+def remove_own(spark: SparkSession, folder: str, at_exit: bool = False) -> None:
+    """Remove a folder that the library has made in this run, now or when the application ends."""
+    file_system, location = _locate(spark, folder)
+    if at_exit:
+        file_system.deleteOnExit(location)
+    else:
+        file_system.delete(location, True)
+
+
 def _in_full(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toString()

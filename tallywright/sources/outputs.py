@@ -29,10 +29,14 @@ class Outputs:
         df.write.parquet(self.path(name), mode="overwrite")
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
+    def export(self, name: str, df: DataFrame, order: Sequence[Column | str] = ()) -> None:
+        """Write headed CSV."""
+        write_csv(df.orderBy(*order) if order else df, self.path(name))
+
     def report(self, name: str, df: DataFrame, order: Sequence[Column | str] = ()) -> DataFrame:
-        """Write headed CSV and return the same rows, computed once."""
+        """Like ``export``, for an aggregate that is used again. Returns its rows, computed once."""
         rows = materialize(df.orderBy(*order) if order else df)
-        write_csv(rows, self.path(name))
+        self.export(name, rows)
         return rows
 
     def summary(self, name: str, figures: DataFrame, lines: Mapping[str, Column]) -> None:

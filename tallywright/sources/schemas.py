@@ -26,13 +26,14 @@ class Table:
     """An input table. Every record must have the columns that are declared not nullable.
 
     A CSV file may head a column with one of ``header_aliases``, and may leave out the columns
-    that have ``defaults``.
+    that have ``defaults``. Its fields may hold line breaks if the table is ``multi_line``.
     """
 
     name: str
     schema: StructType
     header_aliases: Mapping[str, str] = field(default_factory=dict)
     defaults: Mapping[str, object] = field(default_factory=dict)
+    multi_line: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -48,6 +49,7 @@ CUSTOMERS = Table(
     .add("country", StringType())
     .add("age", DoubleType())
     .add("acquisition_channel", StringType()),
+    multi_line=True,
 )
 
 ORDERS = Table(
@@ -88,6 +90,17 @@ EXPERIMENT = Table(
     header_aliases={"group": "arm"},
 )
 
+EVENTS = Table(
+    "events",
+    StructType()
+    .add("event_id", LongType(), nullable=False)
+    .add("ts", TimestampType())
+    .add("user_id", LongType())
+    .add("event_type", StringType())
+    .add("value", DoubleType())
+    .add("props", StringType()),
+)
+
 EMPLOYEES = Table(
     "hr_employees",
     StructType()

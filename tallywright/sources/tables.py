@@ -9,6 +9,9 @@ from tallywright.sources import filesystem
 from tallywright.sources.csv_files import read_csv
 from tallywright.sources.schemas import SchemaError, Table
 
+# Further tables whose CSV files have line breaks inside fields, separated by commas.
+MULTI_LINE_SETTING = "spark.tallywright.multiLineTables"
+
 # Narrower types that other writers may have chosen for a declared type.
 _ALSO_ACCEPTED = {
     "bigint": ("tinyint", "smallint", "int"),
@@ -27,21 +30,27 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     if filesystem.exists(spark, parquet):
         return conform(spark.read.parquet(parquet), table)
     if filesystem.exists(spark, csv):
-        return read_csv(spark, csv, table)
+        named = spark.conf.get(MULTI_LINE_SETTING, "").split(",")
+        return read_csv(spark, csv, table, multi_line=table.name in map(str.strip, named))
     raise FileNotFoundError(f"Neither {parquet} nor {csv} exists")
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int = 1000
 ) -> DataFrame:
-    """Read the files of ``NAME.parquet`` as a stream, in the order in which they land."""
+    """Read the files of ``NAME.parquet`` as a stream, in the order in which they land.
+
+    NaN becomes null and -0.0 becomes 0.0, so that a stream finds the same copies as a batch job.
+    """
     name = f"{table.name}.parquet"
     path = filesystem.join(data_dir, name)
     if not filesystem.is_folder(spark, path):
         # A file stream accepts a single file only in the form of a glob.
         path = filesystem.join(data_dir, f"{{{name}}}")
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
-    return reader.schema(table.schema).parquet(path).select(table.columns)
+    rows = reader.schema(table.schema).parquet(path).select(table.columns)
+    numbers = [name for name, kind in rows.dtypes if kind == "double"]
+    return rows.withColumns({name: F.expr(f"nanvl({name}, NULL) + 0D") for name in numbers})
 
 
 def conform(df: DataFrame, table: Table) -> DataFrame:

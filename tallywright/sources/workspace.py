@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import atexit
-import shutil
-import tempfile
 import threading
 import uuid
 
@@ -20,8 +17,7 @@ _SETUP_LOCK = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, set up on first use.
 
-    Only a session on one machine may do without the setting. It gets a temporary folder that
-    lasts as long as the process.
+    Without the setting, a folder in the session's warehouse serves, if all executors can reach it.
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR_SETTING, None)
@@ -30,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
         if configured and not (current and filesystem.is_below(spark, current, configured)):
             context.setCheckpointDir(configured)
         elif not current:
-            context.setCheckpointDir(_temporary_folder(context.master))
+            context.setCheckpointDir(_in_warehouse(spark))
         return context.getCheckpointDir()
 
 
@@ -44,9 +40,9 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return chosen or filesystem.join(shared_folder(spark), f"output-{uuid.uuid4().hex}")
 
 
-def _temporary_folder(master: str) -> str:
-    if not master.startswith("local"):
+def _in_warehouse(spark: SparkSession) -> str:
+    folder = filesystem.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
+    is_cluster = not spark.sparkContext.master.startswith("local")
+    if is_cluster and filesystem.is_on_one_machine(spark, folder):
         raise RuntimeError(f"Set {CHECKPOINT_DIR_SETTING} to a folder that all executors can reach")
-    folder = tempfile.mkdtemp(prefix="tallywright-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
     return folder

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import importlib
 import math
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -45,6 +46,19 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def tasks_run(spark: SparkSession) -> Iterator[list[int]]:
+    """Gives a list that afterwards holds the number of tasks of each stage that ran meanwhile."""
+    group, tasks, tracker = uuid.uuid4().hex, [], spark.sparkContext.statusTracker()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield tasks
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    for job in map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)):
+        tasks += [stage.numTasks for stage in map(tracker.getStageInfo, job.stageIds) if stage]
+
+
 def land(folder: Path, table: Table, rows: Iterable[Sequence]) -> Path:
     """Add one more Parquet file to an input table."""
     target = folder / f"{table.name}.parquet"

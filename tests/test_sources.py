@@ -1,6 +1,5 @@
 """Reading, writing and the shared folder. All file contents are made up for the tests."""
 
-import os
 import random
 from datetime import date
 from unittest.mock import Mock
@@ -8,13 +7,13 @@ from unittest.mock import Mock
 import pytest
 
 from tallywright.plans.ingest import jobs
-from tallywright.plans.ingest.landing import read_lines
+from tallywright.plans.ingest.landing import open_feed, read_lines
 from tallywright.sources import filesystem, schemas, workspace
 from tallywright.sources.checkpoints import materialize
 from tallywright.sources.csv_files import read_csv_inferred
 from tallywright.sources.schemas import SchemaError
-from tallywright.sources.tables import conform, read_table
-from tests.support import assert_same_rows, land, read_report, settings
+from tallywright.sources.tables import MULTI_LINE_SETTING, conform, read_table
+from tests.support import assert_same_rows, land, read_report, settings, tasks_run
 
 
 @pytest.mark.parametrize("line_breaks", [[], ["\r"], ["\n", "\r", "\r\n"]])
@@ -49,7 +48,8 @@ def test_csv_columns_are_matched_by_header(spark, tmp_path):
 
 
 def test_a_csv_file_without_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_path):
-    lines = [",".join(schemas.EXPERIMENT.columns)] + ['u,control,1,"12"" tablet",'] * 500
+    lines = [",".join(schemas.EXPERIMENT.columns)] + ['u,control,1,"12"" tablet",'] * 499
+    lines.append('u,control,1,12" tablet,')
     (tmp_path / "ab_test.csv").write_text("\n".join(lines))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         users = read_table(spark, str(tmp_path), schemas.EXPERIMENT)
@@ -61,6 +61,7 @@ def test_a_csv_file_without_line_breaks_in_fields_is_read_by_many_tasks(spark, t
     ("line", "complaint"),
     [
         ("u1,control,0.5,tv,1", "not a whole number"),
+        ("u1,control,,tv,1", "converted is empty"),
         ("u1,control,1,tv,long", "FAILED_READ_FILE"),
         ("u1,control,1", "FAILED_READ_FILE"),
     ],
@@ -81,6 +82,28 @@ def test_csv_types_are_inferred_from_all_values(spark, tmp_path):
     assert_same_rows(rows, [first, (-2, None, False, "x", None, None)])
 
 
+def test_ids_beyond_64_bits_read_back_unchanged(spark, tmp_path):
+    path = tmp_path / "ids.csv"
+    path.write_text("id,gaps,n\n123456789012345678901,,1\n7,123456789012345678902,2\n")
+    expected = [("123456789012345678901", None, 1), ("7", "123456789012345678902", 2)]
+    assert_same_rows(read_csv_inferred(spark, str(path)), expected)
+
+
+def test_an_empty_required_date_fails_by_name(spark, tmp_path):
+    (tmp_path / "shop_orders.csv").write_text(",".join(schemas.ORDERS.columns) + "\no1,,,,,,\n")
+    with pytest.raises(Exception, match="order_date is empty"):
+        read_table(spark, str(tmp_path), schemas.ORDERS).collect()
+
+
+def test_line_breaks_in_fields_must_be_declared(spark, tmp_path):
+    header = ",".join(schemas.EXPERIMENT.columns)
+    (tmp_path / "ab_test.csv").write_text(f'{header}\nu,control,1,"two\nlines",\n')
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_table(spark, str(tmp_path), schemas.EXPERIMENT).collect()
+    with settings(spark, {MULTI_LINE_SETTING: "shop_orders, ab_test"}):
+        assert read_table(spark, str(tmp_path), schemas.EXPERIMENT).first().device == "two\nlines"
+
+
 def test_missing_inputs_and_columns_are_named(spark, frame, tmp_path):
     with pytest.raises(FileNotFoundError, match="ab_test.parquet"):
         read_table(spark, str(tmp_path), schemas.EXPERIMENT)
@@ -127,6 +150,18 @@ def test_landed_files_are_numbered_across_tasks(spark, tmp_path):
     assert jobs.orders_csv_ingest(spark, str(tmp_path)).count() == 500
 
 
+def test_only_the_wanted_files_of_a_feed_are_read(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for name, lines in {"orders_old.csv": 5000, "staff.csv": 5000, "orders_new.csv": 3}.items():
+        (tmp_path / "landing" / name).write_text("a line\n" * lines)
+    feed = open_feed(spark, str(tmp_path), "orders")
+    new = feed.files().where("file_name = 'orders_new.csv'")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}), tasks_run(spark) as tasks:
+        assert feed.lines(new).count() == 3
+    # Each of the other files would take 35 tasks.
+    assert max(tasks) < 10
+
+
 def test_checkpoints_go_to_the_configured_folder(spark):
     shared = workspace.shared_folder(spark)
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -137,14 +172,20 @@ def test_checkpoints_go_to_the_configured_folder(spark):
     assert kept.count() == 10
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = Mock(master="yarn", getCheckpointDir=lambda: None)
+def session_without_the_setting(spark, master, warehouse):
+    context = Mock(master=master, getCheckpointDir=lambda: None)
+    conf = {"spark.sql.warehouse.dir": warehouse}
+    return Mock(sparkContext=context, conf=conf, _jvm=spark._jvm, _jsc=spark._jsc)
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder(spark):
+    session = session_without_the_setting(spark, "yarn", "file:/warehouse")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(Mock(sparkContext=context, conf={}))
-    context.setCheckpointDir.assert_not_called()
+        workspace.shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_not_called()
 
 
-def test_one_machine_may_do_without_the_setting():
-    context = Mock(master="local[2]", getCheckpointDir=lambda: None)
-    workspace.shared_folder(Mock(sparkContext=context, conf={}))
-    assert os.path.isdir(*context.setCheckpointDir.call_args.args)
+def test_one_machine_may_use_its_warehouse(spark):
+    session = session_without_the_setting(spark, "local[2]", "file:/warehouse")
+    workspace.shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once_with("file:/warehouse/_checkpoints")
