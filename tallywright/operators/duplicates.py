@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallywright.functions.numbers import total, varies
 from tallywright.operators.joins import Lookup
 from tallywright.operators.reshape import aggregate, side_by_side
-from tallywright.sources.checkpoints import materialize
+from tallywright.sources.checkpoints import materialize, stage
 
 
 def count_copies(df: DataFrame) -> DataFrame:
@@ -55,11 +55,15 @@ def merged_ids(df: DataFrame, id_column: str) -> DataFrame:
 
 def surplus_counts(df: DataFrame, column_sets: Mapping[str, Sequence[str]]) -> DataFrame:
     """One row: ``row_count``, and per named set of columns the rows that repeat another in it."""
-    surpluses = [
-        aggregate(count_copies(df.select(*columns)), [], **{name: total("copies") - F.count("*")})
-        for name, columns in column_sets.items()
-    ]
-    return side_by_side(aggregate(df, [], row_count=F.count("*")), *surpluses)
+    distinct = stage(count_copies(df))
+
+    def surplus(name: str, columns: Sequence[str]) -> DataFrame:
+        is_whole_row = set(columns) == set(df.columns)
+        counted = distinct if is_whole_row else aggregate(distinct, columns, copies=F.sum("copies"))
+        return aggregate(counted, [], **{name: total("copies") - F.count("*")})
+
+    surpluses = [surplus(name, columns) for name, columns in column_sets.items()]
+    return side_by_side(aggregate(distinct, [], row_count=total("copies")), *surpluses)
 
 
 def conflicting_keys(df: DataFrame, key: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tallywright.sources.checkpoints import materialize
+from tallywright.sources.checkpoints import materialize, stage
 
 # A key that is not among this many most frequent ones holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
@@ -33,16 +33,25 @@ class Lookup:
     def attach_to(self, facts: DataFrame, how: str = "left", read_once: bool = False) -> DataFrame:
         """Add the table's columns to the facts, by a ``left`` or an ``inner`` join.
 
-        A shuffle join reads the facts twice. With ``read_once`` they are materialized for it.
+        A shuffle join reads the facts twice. With ``read_once`` they are staged for it.
         """
         if self.fits_broadcast:
             joined = facts.join(F.broadcast(self.table), self.keys, how)
         else:
-            rereadable = materialize(facts) if read_once else facts
+            rereadable = stage(facts) if read_once else facts
             joined = salted_join(rereadable, self.table, self.keys, how)
         added = [name for name in self.table.columns if name not in self.keys]
         return joined.selectExpr([f"`{name}`" for name in facts.columns + added])
 
+    def narrowed_to(self, facts: DataFrame) -> Lookup:
+        """The part that a small batch of facts needs. A large table is scanned, not shuffled."""
+        if self.fits_broadcast:
+            return self
+        wanted = Lookup(facts.select(self.keys).distinct(), self.keys)
+        if not wanted.fits_broadcast:
+            return self
+        return Lookup(wanted.attach_to(self.table, "inner"), self.keys)
+
 
 def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Shuffle join that splits the facts of hot keys and repeats the table's rows to meet them.

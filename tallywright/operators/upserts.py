@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,7 @@ from tallywright.operators.duplicates import latest_per_key
 from tallywright.operators.reshape import aggregate
 from tallywright.sources import filesystem
 from tallywright.sources.batches import BatchedTable
+from tallywright.sources.checkpoints import stage
 
 INITIAL_BATCH = -1
 
@@ -22,8 +22,9 @@ class KeyedTable:
     """A stored table in which the row with the highest version of each key counts.
 
     An upsert writes only the changed rows, so its cost does not grow with the table. Readers
-    combine the latest snapshot with the changes since, and every ``snapshot_every`` batches these
-    are folded into a new snapshot. Folders older than that snapshot are no longer read.
+    combine the latest snapshot with the changes since. Once those take up ``fold_at`` times the
+    snapshot's bytes they are folded into a new one, so rewriting stays in proportion to what has
+    changed. The snapshot before stays for readers, and what this object wrote earlier is removed.
     """
 
     def __init__(
@@ -33,11 +34,11 @@ class KeyedTable:
         schema: StructType | str,
         key: str,
         version: Sequence[str],
-        snapshot_every: int = 20,
+        fold_at: float = 1.0,
     ):
         self.key = key
         self.version = list(version)
-        self.snapshot_every = snapshot_every
+        self.fold_at = fold_at
         self._snapshots = BatchedTable(spark, filesystem.join(path, "snapshots"), schema)
         self._changes = BatchedTable(spark, filesystem.join(path, "changes"), schema)
 
@@ -46,38 +47,48 @@ class KeyedTable:
         if self._snapshots.last_batch() is None:
             self._snapshots.write(rows, INITIAL_BATCH)
 
-    def upsert(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
-        """Store rows with distinct keys as the given or the next batch, and return them."""
+    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Store rows with distinct keys as the given or the next batch."""
         if batch is None:
             batch = max(self._unfolded(), default=self._folded_through()) + 1
         self._changes.write(rows, batch)
-        if len(self._unfolded()) >= self.snapshot_every:
-            self._snapshots.write(self.read(), batch)
-        return self._changes.read([batch])
-
-    def read(self, before: float = math.inf, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those before a batch, if wanted only for some distinct keys."""
-        snapshot = self._snapshots.read_last(before)
-        changes = self._changes.read(self._unfolded(before))
+        snapshot = self._snapshots.last_batch()
+        stored = self._snapshots.size_of([] if snapshot is None else [snapshot])
+        unfolded = self._unfolded()
+        if len(unfolded) > 1 and self._changes.size_of(unfolded) >= self.fold_at * stored:
+            self._snapshots.write_version(self.read(), batch)
+            self._changes.expire(before=unfolded[0])
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, if wanted only those whose key is in a stored frame."""
+        snapshot = self._snapshots.read_last()
+        changes = self._changes.read(self._unfolded())
         if keys is not None:
-            return self.latest(self._match(snapshot.union(changes), keys, "semi"))
+            return self._latest(self._match(snapshot.union(changes), keys, "semi"))
         # While the changes are few, Spark broadcasts their keys and never shuffles the snapshot.
-        touched = self.latest(self._match(snapshot, changes, "semi").union(changes))
+        touched = self._latest(self._match(snapshot, changes, "semi").union(changes))
         return self._match(snapshot, changes, "anti").union(touched)
 
-    def latest(self, rows: DataFrame) -> DataFrame:
-        """Keep the row with the highest version of each key."""
+    def news_among(self, rows: DataFrame) -> DataFrame:
+        """Each key's latest row, unless the table holds that version or a higher one already."""
+        offered = stage(self._latest(rows))
+        version = F.struct(*self.version)
+        stored = self.read(keys=offered).select(self.key, version.alias("_stored"))
+        is_newer = F.isnull("_stored") | (version > F.col("_stored"))
+        return stage(offered.join(stored, self.key, "left").where(is_newer).select(rows.columns))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.key, self.version)
 
     def _match(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         return rows.join(keys.select(self.key), self.key, how).select(rows.columns)
 
-    def _folded_through(self, before: float = math.inf) -> int:
-        snapshot = self._snapshots.last_batch(before)
+    def _folded_through(self) -> int:
+        snapshot = self._snapshots.last_batch()
         return INITIAL_BATCH if snapshot is None else snapshot
 
-    def _unfolded(self, before: float = math.inf) -> list[int]:
-        return self._changes.batches(after=self._folded_through(before), before=before)
+    def _unfolded(self) -> list[int]:
+        return self._changes.batches(after=self._folded_through())
 
 
 class RunningTotals:
@@ -90,18 +101,13 @@ class RunningTotals:
         self.by = list(by)
         self._versions = BatchedTable(spark, path, schema)
 
-    def initialize(self, amounts: DataFrame) -> None:
-        """Store the starting totals, unless the table has been started before."""
-        if self._versions.last_batch() is None:
-            self.add(amounts, INITIAL_BATCH)
-
     def add(self, amounts: DataFrame, batch: int) -> None:
         """Add rows that have the table's columns. A null amount adds nothing."""
         schema = self._versions.schema
         typed = amounts.select([F.col(field.name).cast(field.dataType) for field in schema])
         combined = self._versions.read_last(before=batch).union(typed)
         sums = {name: total(name) for name in schema.names if name not in self.by}
-        self._versions.write(aggregate(combined, self.by, **sums), batch)
+        self._versions.write_version(aggregate(combined, self.by, **sums), batch)
 
     def read(self) -> DataFrame:
         """The current totals."""

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywright.operators.calendar import split_by_time
 from tallywright.plans.ingest import lines
-from tallywright.plans.ingest.landing import read_feed, read_lines
+from tallywright.plans.ingest.landing import open_feed, read_lines
 from tallywright.plans.ingest.order_store import OrderStore
+from tallywright.plans.ingest.subscription_history import SubscriptionHistory
 from tallywright.plans.ingest.subscription_store import SubscriptionStore
 from tallywright.sources import schemas
 from tallywright.sources.csv_files import read_csv, write_csv
@@ -67,7 +68,7 @@ def orders_incremental_load(
     """Merge landed order files into the stored order table, and count its rows by month."""
     store = OrderStore(spark, Outputs(spark, output_dir).path("order_store"))
     store.initialize(read_table(spark, data_dir, schemas.ORDERS))
-    store.load(read_feed(spark, data_dir, "orders"), runs)
+    store.load(open_feed(spark, data_dir, "orders"), runs)
     return store.monthly_counts()
 
 
@@ -76,15 +77,30 @@ def subscriptions_upsert(
 ) -> DataFrame:
     """Apply the change feed to the stored subscriptions in batches, and return the accounts."""
     store = SubscriptionStore(spark, Outputs(spark, output_dir).path("subscription_store"))
+    _apply_changes(spark, data_dir, store, batches)
+    return store.accounts()
+
+
+def subscription_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
+) -> DataFrame:
+    """Keep a dated history of each account's plan, price and cancellation, and return it."""
+    history = SubscriptionHistory(spark, Outputs(spark, output_dir).path("subscription_history"))
+    _apply_changes(spark, data_dir, history, batches)
+    return history.periods()
+
+
+def _apply_changes(
+    spark: SparkSession, data_dir: str, store: SubscriptionStore | SubscriptionHistory, batches: int
+) -> None:
     store.initialize(read_table(spark, data_dir, schemas.SUBSCRIPTIONS))
     updates = read_table(spark, data_dir, schemas.SUBSCRIPTION_UPDATES)
     for batch in split_by_time(updates, "changed_at", batches):
         store.apply(batch)
-    return store.accounts()
 
 
 def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, feed: str) -> DataFrame:
     out = Outputs(spark, output_dir)
-    parsed = lines.parse_lines(read_feed(spark, data_dir, feed), FEEDS[feed])
+    parsed = lines.parse_lines(open_feed(spark, data_dir, feed).lines(), FEEDS[feed])
     out.table(f"{feed}_rejected_lines", parsed.rejected)
     return out.table(f"{feed}_ingested", parsed.records)

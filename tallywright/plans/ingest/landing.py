@@ -1,58 +1,125 @@
-"""Reading a folder of landed CSV files as numbered lines."""
+"""Reading landed CSV files as numbered lines, from their folder or from a table of lines."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywright.operators.joins import Lookup
 from tallywright.operators.reshape import aggregate
-from tallywright.operators.windows import with_rank
+from tallywright.operators.windows import Windowed
 from tallywright.sources import filesystem
+from tallywright.sources.checkpoints import stage
 from tallywright.sources.schemas import EXPORT_LINES
 from tallywright.sources.tables import read_table
 
 LANDING_FOLDER = "landing"
 
+# Spark reports the name as part of a URI, in which a plus sign stands for itself.
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+_FEED = f"regexp_extract({_FILE_NAME}, '^[^_.]*', 0)"
 
-def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the files in the folder ``landing``, or else the table ``export_lines``."""
+
+@dataclass(frozen=True)
+class TableFeed:
+    """A feed's files, given as rows in the shape of ``export_lines``."""
+
+    rows: DataFrame
+
+    def files(self) -> DataFrame:
+        """Each ``file_name``, its ``export_date`` and a ``fingerprint`` of its content."""
+        fingerprint = F.bit_xor(F.xxhash64("line_no", "line"))
+        latest = F.max("export_date")
+        return aggregate(self.rows, ["file_name"], export_date=latest, fingerprint=fingerprint)
+
+    def lines(self, files: DataFrame | None = None) -> DataFrame:
+        """The lines of some of the ``files``, by default of all."""
+        if files is None:
+            return self.rows
+        return Lookup(files.select("file_name"), ["file_name"]).attach_to(self.rows, "inner")
+
+
+@dataclass(frozen=True)
+class FolderFeed:
+    """A feed's files in a folder. Only the files that are asked for are opened."""
+
+    spark: SparkSession
+    folder: str
+    name: str
+
+    def files(self) -> DataFrame:
+        """Each ``file_name``, its ``export_date`` and a ``fingerprint`` of its size and time."""
+        listing = self.spark.read.load(self.folder, "binaryFile", pathGlobFilter="*.csv")
+        return listing.where(F.expr(_FEED) == self.name).selectExpr(
+            f"{_FILE_NAME} AS file_name",
+            "date(modificationTime) AS export_date",
+            "xxhash64(length, modificationTime) AS fingerprint",
+        )
+
+    def lines(self, files: DataFrame | None = None) -> DataFrame:
+        """The lines of some of the ``files``, by default of all."""
+        wanted = F.expr(_FEED) == self.name
+        if files is not None:
+            # Spark holds the folder's listing in memory anyway, and these names are part of it.
+            wanted &= F.expr(_FILE_NAME).isin([file.file_name for file in files.collect()])
+        return _number_lines(self.spark, self.folder, wanted)
+
+
+Feed = TableFeed | FolderFeed
+
+
+def open_feed(spark: SparkSession, data_dir: str, feed: str) -> Feed:
+    """The files ``FEED_anything.csv`` in the folder ``landing``, or else in ``export_lines``."""
     landing = filesystem.join(data_dir, LANDING_FOLDER)
     if filesystem.is_folder(spark, landing):
-        return number_lines(spark, landing)
-    return read_table(spark, data_dir, EXPORT_LINES)
+        return FolderFeed(spark, landing, feed)
+    return TableFeed(read_table(spark, data_dir, EXPORT_LINES).where(F.col("feed") == feed))
 
 
-def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """The lines of one feed's files."""
-    return read_lines(spark, data_dir).where(F.col("feed") == feed)
+def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of all feeds."""
+    landing = filesystem.join(data_dir, LANDING_FOLDER)
+    if filesystem.is_folder(spark, landing):
+        return _number_lines(spark, landing, F.lit(True))
+    return read_table(spark, data_dir, EXPORT_LINES)
 
 
-def number_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read files named like ``FEED_anything.csv`` in the shape of ``export_lines``.
+def _number_lines(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
+    """Read the wanted files in the shape of ``export_lines``, without shuffling their text.
 
-    Lines are numbered by their place in the file, so a large file is still read by many tasks.
+    Many tasks read a large file, so lines are counted per block and the counts carried forward.
+    ``line_id`` orders the lines of this read. Only ``file_name`` and ``line_no`` last beyond it.
     """
-    # Spark reports the name as part of a URI, in which a plus sign stands for itself.
-    file_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
-    text = spark.read.text(folder, pathGlobFilter="*.csv").select(
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        file_name.alias("file_name"),
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("place_in_block"),
-        F.col("value").alias("line"),
+    text = stage(
+        spark.read.text(folder, pathGlobFilter="*.csv")
+        .where(wanted)
+        .selectExpr(
+            "_metadata.file_modification_time AS landed_at",
+            f"{_FILE_NAME} AS file_name",
+            "_metadata.file_block_start AS block",
+            f"{_FEED} AS feed",
+            "monotonically_increasing_id() AS place",
+            "value AS line",
+        )
+    )
+    block = ["landed_at", "file_name", "block"]
+    shifts = (
+        Windowed.over(aggregate(text, block, lines=F.count("*"), last_place=F.max("place")))
+        .with_running_totals(block, last_id=F.col("lines"))
+        .with_group_values("file_name", before_file=F.expr("min(last_id - lines)"))
+        .frame.selectExpr(*block, "last_id - last_place AS shift", "before_file")
     )
-    lines = with_rank(text, "line_id", text.columns[:-1])
-    first_lines = aggregate(lines, ["file_name"], first_line_id=F.min("line_id"))
     return (
-        Lookup(first_lines, ["file_name"])
-        .attach_to(lines)
+        Lookup(shifts, block)
+        .attach_to(text)
         .selectExpr(
-            "line_id",
-            "regexp_extract(file_name, '^[^_.]*', 0) AS feed",
+            "place + shift AS line_id",
+            "feed",
             "file_name",
             "date(landed_at) AS export_date",
-            "line_id - first_line_id + 1 AS line_no",
+            "place + shift - before_file AS line_no",
             "line",
         )
     )

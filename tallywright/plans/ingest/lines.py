@@ -17,7 +17,7 @@ from tallywright.functions.csv_fields import (
 from tallywright.functions.labels import first_match
 from tallywright.functions.numbers import count_where
 from tallywright.operators.reshape import aggregate
-from tallywright.sources.checkpoints import materialize
+from tallywright.sources.checkpoints import stage
 from tallywright.sources.schemas import Table
 
 _IS_HEADER = "line_no = 1"
@@ -47,7 +47,7 @@ def parse_lines(lines: DataFrame, table: Table) -> ParsedLines:
         faults[f"invalid_{field.name}"] = F.expr(f"{text} <> '' AND {field.name} IS NULL")
 
     position = ["line_id", "file_name", "line_no"]
-    checked = materialize(
+    checked = stage(
         lines.where(_IS_DATA)
         .withColumn("fields", split_fields(F.col("line")))
         .withColumns(values)

@@ -9,8 +9,10 @@ from pyspark.sql.types import DateType, StructField, StructType
 from tallywright.functions.dates import month_start
 from tallywright.functions.numbers import total
 from tallywright.operators.calendar import split_by_time
+from tallywright.operators.duplicates import latest_per_key
 from tallywright.operators.joins import Lookup
 from tallywright.operators.reshape import aggregate
+from tallywright.plans.ingest.landing import Feed
 from tallywright.plans.ingest.lines import parse_lines
 from tallywright.sources import filesystem
 from tallywright.sources.batches import BatchedTable
@@ -19,8 +21,8 @@ from tallywright.sources.schemas import ORDERS
 
 _INITIAL_LOAD = 0
 _ORDER_SCHEMA = StructType([*ORDERS.schema, StructField("order_month", DateType())])
-_QUARANTINE_SCHEMA = "line_id bigint, file_name string, line_no bigint, reason string, line string"
-_LEDGER_SCHEMA = "file_name string, export_date date, line_count bigint"
+_QUARANTINE_SCHEMA = "file_name string, line_no bigint, reason string, line string, load int"
+_LEDGER_SCHEMA = "file_name string, export_date date, fingerprint bigint, load int"
 
 
 class OrderStore:
@@ -43,35 +45,34 @@ class OrderStore:
             self._write_orders(orders.distinct(), _INITIAL_LOAD)
             self._ledger.write(self.loaded_files(), _INITIAL_LOAD)
 
-    def load(self, lines: DataFrame, runs: int = 1) -> None:
-        """Merge the files among these lines that the ledger does not list yet.
+    def load(self, feed: Feed, runs: int = 1) -> None:
+        """Merge the files that are new, or that have changed since they were loaded.
 
-        A backlog can be worked off in several runs, oldest files first, so that a stop loses only
-        the current run.
+        Rows that a changed file has delivered before are not added again. A backlog can be worked
+        off in several runs, oldest files first, so that a stop loses only the current run.
         """
-        landed = aggregate(
-            lines, ["file_name"], export_date=F.max("export_date"), line_count=F.count("*")
-        )
-        pending = materialize(landed.join(self.loaded_files(), "file_name", "left_anti"))
+        known = ["file_name", "fingerprint"]
+        pending = materialize(feed.files().join(self.loaded_files(), known, "left_anti"))
         for files in split_by_time(pending, "export_date", runs):
-            their_lines = Lookup(files.select("file_name"), ["file_name"]).attach_to(lines, "inner")
-            parsed = parse_lines(their_lines, ORDERS)
+            parsed = parse_lines(feed.lines(files), ORDERS)
             batch = max(self._ledger.batches(), default=_INITIAL_LOAD) + 1
             self._write_orders(self._not_yet_stored(parsed.records.drop("line_id")), batch)
-            self._quarantine.write(parsed.rejected, batch)
-            self._ledger.write(files, batch)
+            self._quarantine.write(parsed.rejected.withColumn("load", F.lit(batch)), batch)
+            self._ledger.write(files.withColumn("load", F.lit(batch)), batch)
 
     def orders(self) -> DataFrame:
         """The stored rows, with their ``order_month``."""
         return self._orders.read(self._ledger.batches())
 
     def quarantine(self) -> DataFrame:
-        """The malformed lines of all loaded files."""
-        return self._quarantine.read(self._file_loads())
+        """The malformed lines of all loaded files, as each was last delivered."""
+        delivery = ["file_name", "load"]
+        latest = Lookup(self.loaded_files().select(delivery), delivery)
+        return latest.attach_to(self._quarantine.read(self._file_loads()), "inner").drop("load")
 
     def loaded_files(self) -> DataFrame:
-        """One row per loaded file."""
-        return self._ledger.read()
+        """One row per loaded file, with the number of the ``load`` that last took it in."""
+        return latest_per_key(self._ledger.read(), "file_name", ["load"])
 
     def monthly_counts(self) -> DataFrame:
         """Rows, rows added from files, orders and units in each month of the table."""

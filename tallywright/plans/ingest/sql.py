@@ -79,3 +79,21 @@ FROM (
     QUALIFY row_number() OVER (
         PARTITION BY customer_id ORDER BY changed_at DESC, update_id DESC) = 1)
 WHERE change_type <> 'delete'"""
+
+SUBSCRIPTION_HISTORY = """
+WITH changes AS (
+    SELECT DISTINCT customer_id, NULL::TIMESTAMP AS since,
+        struct_pack(plan, mrr, churn_date) AS state
+    FROM saas_subscriptions
+    UNION ALL
+    SELECT customer_id, make_timestamp(epoch_us(changed_at)),
+        if(change_type = 'delete', NULL, struct_pack(plan, mrr, churn_date))
+    FROM subscription_updates
+    QUALIFY row_number() OVER (PARTITION BY customer_id, changed_at ORDER BY update_id DESC) = 1),
+turns AS (
+    FROM changes QUALIFY state IS DISTINCT FROM
+        lag(state) OVER (PARTITION BY customer_id ORDER BY since NULLS FIRST))
+SELECT customer_id, (count(state) OVER in_time)::INTEGER AS version, since AS valid_from,
+    lead(since) OVER in_time AS valid_to, state.plan, state.mrr, state.churn_date
+FROM turns WINDOW in_time AS (PARTITION BY customer_id ORDER BY since NULLS FIRST)
+QUALIFY state IS NOT NULL"""

@@ -34,15 +34,13 @@ class SubscriptionStore:
         }
         self.states.initialize(subscriptions.distinct().withColumns(no_change))
 
-    def apply(self, updates: DataFrame, batch: int | None = None) -> DataFrame:
-        """Merge inserts, updates and deletes, and return the latest of them for each account."""
-        return self.states.upsert(self.states.latest(updates), batch)
+    def apply(self, updates: DataFrame) -> None:
+        """Merge inserts, updates and deletes. If all are known or outdated, nothing is written."""
+        news = self.states.news_among(updates)
+        if not news.isEmpty():
+            self.states.upsert(news)
 
     def accounts(self) -> DataFrame:
         """The accounts that exist now."""
-        return existing_accounts(self.states.read())
-
-
-def existing_accounts(states: DataFrame) -> DataFrame:
-    """The accounts among some latest states, without the deleted ones."""
-    return states.where("change_type IS DISTINCT FROM 'delete'").select(SUBSCRIPTIONS.columns)
+        existing = self.states.read().where("change_type IS DISTINCT FROM 'delete'")
+        return existing.select(SUBSCRIPTIONS.columns)
