@@ -27,12 +27,11 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=20, help="result rows to print")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name not in _COMMON_PARAMETERS:
-                default = parameter.default
                 command.add_argument(
                     f"--{parameter.name.replace('_', '-')}",
-                    type=date.fromisoformat if isinstance(default, date) else type(default),
-                    default=default,
+                    default=parameter.default,
                     help="default: %(default)s",
+                    **_parsed_like(parameter.default),
                 )
     return parser
 
@@ -53,3 +52,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     else:
         result = job(spark, **options)
     result.show(shown_rows)
+
+
+def _parsed_like(default: object) -> dict[str, object]:
+    if isinstance(default, bool):
+        return {"action": argparse.BooleanOptionalAction}
+    return {"type": date.fromisoformat if isinstance(default, date) else type(default)}

@@ -30,12 +30,10 @@ class Distribution:
     values: Windowed
 
     @classmethod
-    def of(
-        cls, df: DataFrame, column: str, by: Sequence[str], weight: str | None = None
-    ) -> Distribution:
-        """The distribution of a column in each group. A row may stand for ``weight`` rows."""
+    def of(cls, df: DataFrame, column: str, by: Sequence[str]) -> Distribution:
+        """The distribution of a column in each group."""
         present = df.withColumn("value", F.col(column).cast("double")).dropna(subset=[*by, "value"])
-        counts = aggregate(present, [*by, "value"], occurrences=F.sum(weight or F.lit(1)))
+        counts = aggregate(present, [*by, "value"], occurrences=F.count("*"))
         values = (
             Windowed.over(counts, by)
             .with_running_totals(["value"], through=F.col("occurrences"))

@@ -70,16 +70,19 @@ def distinct_sales(orders: DataFrame) -> DataFrame:
     return stage(orders.where(is_sale()).distinct())
 
 
+def learn_price_rules(sales: DataFrame) -> DataFrame:
+    """The table behind ``PriceRules``, from distinct sales."""
+    fences = upper_fences(sales, "unit_price", _CATEGORY, PRICE_FENCE_IQRS)
+    return fences.withColumnRenamed("inlier_median", "replacement_price")
+
+
 class PriceRules:
-    """Each category's price fence and replacement price, learned from distinct sales.
+    """Each category's price fence and replacement price, given as a table of ``SCHEMA``."""
 
-    If the sales have been counted by price already, ``weight`` names the column of counts.
-    """
+    SCHEMA = "product_category string, upper_fence double, replacement_price double"
 
-    def __init__(self, sales: DataFrame, weight: str | None = None):
-        fences = upper_fences(sales, "unit_price", _CATEGORY, PRICE_FENCE_IQRS, weight)
-        rules = fences.withColumnRenamed("inlier_median", "replacement_price")
-        self._rules = Lookup(rules, _CATEGORY)
+    def __init__(self, table: DataFrame):
+        self._rules = Lookup(table, _CATEGORY)
 
     def beside(self, orders: DataFrame) -> DataFrame:
         """Add ``upper_fence``, ``replacement_price`` and whether the price ``is_outlier``."""
@@ -102,7 +105,7 @@ def with_revenue(sales: DataFrame) -> DataFrame:
 def clean_orders(orders: DataFrame) -> DataFrame:
     """The distinct sales with repaired prices and ``revenue``."""
     sales = distinct_sales(orders)
-    return with_revenue(PriceRules(sales).repair(sales))
+    return with_revenue(PriceRules(learn_price_rules(sales)).repair(sales))
 
 
 class AuditedOrders:
@@ -144,13 +147,13 @@ class AuditedOrders:
 
     @cached_property
     def _price_rules(self) -> PriceRules:
-        return PriceRules(self.sales())
+        return PriceRules(learn_price_rules(self.sales()))
 
 
 def price_outliers(orders: DataFrame) -> DataFrame:
     """The distinct sales whose price cleaning replaces as too high, with fence and replacement."""
     sales = distinct_sales(orders)
-    flagged = PriceRules(sales).beside(sales).where("is_outlier")
+    flagged = PriceRules(learn_price_rules(sales)).beside(sales).where("is_outlier")
     return flagged.select(
         "order_id", "order_date", *_CATEGORY, "unit_price", "upper_fence", "replacement_price"
     )

@@ -25,13 +25,15 @@ def stream_order_intake(
 
 
 def stream_monthly_revenue(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, refresh_fences: bool = False
 ) -> DataFrame:
-    """Keep clean revenue by month and category current, late and repeated orders included."""
-    return shop.monthly_revenue(
-        stream_table(spark, data_dir, schemas.ORDERS),
-        Outputs(spark, output_dir).path("live_monthly_revenue"),
-    ).catch_up()
+    """Keep clean revenue by month and category current, late and repeated orders included.
+
+    Price fences are learned on the first run. Refreshing them rebuilds the table from all orders.
+    """
+    folder = Outputs(spark, output_dir).path("live_monthly_revenue")
+    shop.prepare_price_rules(read_table(spark, data_dir, schemas.ORDERS), folder, refresh_fences)
+    return shop.monthly_revenue(stream_table(spark, data_dir, schemas.ORDERS), folder).catch_up()
 
 
 def stream_customer_activity(

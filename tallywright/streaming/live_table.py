@@ -56,7 +56,7 @@ class LiveTable:
             folder,
             totals,
             "complete",
-            write_batch=lambda df, batch: versions.write(finish(df), batch),
+            write_batch=lambda df, batch: versions.write_version(finish(df), batch),
             read=versions.read_last,
         )
 

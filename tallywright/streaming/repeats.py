@@ -15,7 +15,6 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     task. Copies that lie close together are therefore dropped before the shuffle.
     """
 
-    # Nested, so that executors need not import this package.
     def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = pa.Table.from_batches([batch])

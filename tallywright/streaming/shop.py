@@ -4,16 +4,24 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywright.functions.dates import month_start
 from tallywright.functions.labels import first_match
-from tallywright.functions.numbers import MONEY, money_total
+from tallywright.functions.numbers import MONEY
 from tallywright.operators.joins import Lookup
 from tallywright.operators.reshape import aggregate
 from tallywright.operators.upserts import KeyedTable, RunningTotals
-from tallywright.plans.shop.cleaning import PriceRules, is_return, is_sale, standard_country
+from tallywright.plans.shop.cleaning import (
+    PriceRules,
+    distinct_sales,
+    is_return,
+    is_sale,
+    learn_price_rules,
+    standard_country,
+    with_revenue,
+)
 from tallywright.sources import filesystem
 from tallywright.sources.batches import BatchedTable
 from tallywright.sources.checkpoints import materialize
@@ -38,7 +46,8 @@ def order_intake(orders: DataFrame, customers: DataFrame, folder: str) -> LiveTa
     }
 
     def write_batch(new_rows: DataFrame, batch: int) -> None:
-        enriched = materialize(countries.attach_to(new_rows, read_once=True))
+        rows = materialize(new_rows)
+        enriched = materialize(countries.narrowed_to(rows).attach_to(rows))
         for name, table in tables.items():
             table.write(enriched.where(F.col("route") == name), batch)
 
@@ -48,44 +57,44 @@ def order_intake(orders: DataFrame, customers: DataFrame, folder: str) -> LiveTa
     return LiveTable(folder, routed, "append", write_batch, read)
 
 
-def monthly_revenue(orders: DataFrame, folder: str) -> LiveTable:
-    """Keep rows, units and clean revenue per month and category.
+def prepare_price_rules(history: DataFrame, folder: str, refresh: bool = False) -> None:
+    """Learn the price fences of ``monthly_revenue`` from the orders so far, unless it has some.
 
-    New orders move the price fences, and with them the revenue of earlier months. Sales are
-    therefore totalled by raw price, and each batch repairs the prices in those totals afresh.
+    New fences also change the revenue of earlier months. After a ``refresh`` the stream therefore
+    starts over from the first order, beside the totals that the old fences gave.
     """
-    spark = orders.sparkSession
-    cell = ["order_month", "product_category"]
-    counts = "order_month date, product_category string, row_count long, units long"
-    by_price = RunningTotals(
-        spark,
-        filesystem.join(folder, "sales_by_price"),
-        f"{counts}, unit_price double, paid_units {MONEY}",
-        by=[*cell, "unit_price"],
+    rules = _price_rules(history.sparkSession, folder)
+    if refresh or not rules.batches():
+        rules.write(learn_price_rules(distinct_sales(history)), max(rules.batches(), default=0) + 1)
+
+
+def monthly_revenue(orders: DataFrame, folder: str) -> LiveTable:
+    """Keep rows, units and clean revenue per month and category, under the prepared price rules."""
+    stored_rules = _price_rules(orders.sparkSession, folder)
+    if not stored_rules.batches():
+        raise FileNotFoundError(f"Prepare price rules in {folder} before starting the stream")
+    under_rules = filesystem.join(folder, f"under_rules_{stored_rules.last_batch()}")
+    rules = PriceRules(stored_rules.read_last())
+    totals = RunningTotals(
+        orders.sparkSession,
+        filesystem.join(under_rules, "versions"),
+        f"order_month date, product_category string, row_count long, units long, revenue {MONEY}",
+        by=["order_month", "product_category"],
     )
-    versions = BatchedTable(spark, filesystem.join(folder, "versions"), f"{counts}, revenue double")
     amounts = {
         "order_month": month_start("order_date"),
         "row_count": F.lit(1),
         "units": F.col("quantity"),
-        "paid_units": F.expr("quantity * (1 - zeroifnull(discount_pct))"),
     }
 
     def write_batch(new_sales: DataFrame, batch: int) -> None:
-        by_price.add(new_sales.withColumns(amounts), batch)
-        so_far = by_price.read()
-        repaired = PriceRules(so_far, weight="row_count").repair(so_far)
-        report = aggregate(
-            repaired.selectExpr("*", "unit_price * paid_units AS revenue"),
-            cell,
-            row_count=F.sum("row_count"),
-            units=F.sum("units"),
-            revenue=money_total("revenue"),
-        )
-        versions.write(report, batch)
+        totals.add(with_revenue(rules.repair(materialize(new_sales))).withColumns(amounts), batch)
+
+    def read() -> DataFrame:
+        return totals.read().withColumn("revenue", F.col("revenue").cast("double"))
 
     sales = first_sightings(orders.where(is_sale()))
-    return LiveTable(folder, sales, "append", write_batch, versions.read_last)
+    return LiveTable(under_rules, sales, "append", write_batch, read)
 
 
 def customer_activity(orders: DataFrame, folder: str) -> LiveTable:
@@ -118,3 +127,7 @@ def customer_activity(orders: DataFrame, folder: str) -> LiveTable:
         return table.read().drop("as_of_batch")
 
     return LiveTable(folder, activity, "update", write_batch, read)
+
+
+def _price_rules(spark: SparkSession, folder: str) -> BatchedTable:
+    return BatchedTable(spark, filesystem.join(folder, "price_rules"), PriceRules.SCHEMA)

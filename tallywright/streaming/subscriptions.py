@@ -7,50 +7,58 @@ from pyspark.sql import functions as F
 
 from tallywright.functions.numbers import MONEY
 from tallywright.operators.upserts import RunningTotals
-from tallywright.plans.ingest.subscription_store import SubscriptionStore, existing_accounts
 from tallywright.sources import filesystem
-from tallywright.sources.checkpoints import materialize
 from tallywright.streaming.live_table import LiveTable
+from tallywright.streaming.replacements import replacements
+
+# What an account contributes, as one text that is never null. A deleted account has no plan.
+_STANDING = "to_json(struct(plan, churn_date IS NULL AS is_open, mrr))"
+_STANDING_TYPE = "plan string, is_open boolean, mrr double"
+_BEFORE_ANY_CHANGE = -(2**63)
 
 
 def mrr_by_plan(updates: DataFrame, subscriptions: DataFrame, folder: str) -> LiveTable:
     """Keep open accounts, cancelled accounts and recurring revenue per plan.
 
-    A batch takes the old state of the accounts it touches out of the totals and puts their new
-    state in, so untouched accounts are never shuffled or summed again.
+    The starting accounts enter the stream's state once. After that a batch takes the old standing
+    of the accounts it touches out of the totals and puts the new one in, and reads no others.
     """
-    spark = updates.sparkSession
-    store = SubscriptionStore(spark, filesystem.join(folder, "accounts"))
     plans = RunningTotals(
-        spark,
+        updates.sparkSession,
         filesystem.join(folder, "versions"),
         f"plan string, open_accounts long, cancelled_accounts long, mrr {MONEY}",
         by=["plan"],
     )
-    store.initialize(subscriptions)
-    plans.initialize(_contributions(store.states.read(before=0), sign=1))
-
-    def write_batch(changes: DataFrame, batch: int) -> None:
-        latest = store.apply(changes, batch)
-        old = materialize(store.states.read(before=batch, keys=latest.select("customer_id")))
-        new = store.states.latest(old.union(latest))
-        plans.add(_contributions(old, sign=-1).union(_contributions(new, sign=1)), batch)
+    changes = updates.selectExpr(
+        "customer_id",
+        "unix_micros(changed_at) AS moment",
+        "update_id",
+        f"IF(change_type = 'delete', '{{}}', {_STANDING}) AS standing",
+    )
+    starting = subscriptions.selectExpr("customer_id", f"{_BEFORE_ANY_CHANGE}L", "0L", _STANDING)
+    history = changes.union(_as_stream(starting.toDF(*changes.columns), folder))
+    amounts = (
+        replacements(history, "customer_id", ["moment", "update_id"], "standing")
+        .select("sign", F.from_json("standing", _STANDING_TYPE).alias("account"))
+        .where("account.plan IS NOT NULL")
+        .selectExpr(
+            "account.plan",
+            "IF(account.is_open, sign, 0) AS open_accounts",
+            "IF(account.is_open, 0, sign) AS cancelled_accounts",
+            "IF(account.is_open, sign * account.mrr, 0) AS mrr",
+        )
+    )
 
     def read() -> DataFrame:
         in_use = plans.read().where("open_accounts + cancelled_accounts > 0")
         return in_use.withColumn("mrr", F.col("mrr").cast("double"))
 
-    return LiveTable(folder, updates, "append", write_batch, read)
+    return LiveTable(folder, amounts, "append", plans.add, read)
 
 
-def _contributions(states: DataFrame, sign: int) -> DataFrame:
-    return (
-        existing_accounts(states)
-        .where("plan IS NOT NULL")
-        .selectExpr(
-            "plan",
-            f"IF(churn_date IS NULL, {sign}, 0) AS open_accounts",
-            f"IF(churn_date IS NULL, 0, {sign}) AS cancelled_accounts",
-            f"IF(churn_date IS NULL, {sign} * mrr, 0) AS mrr",
-        )
-    )
+def _as_stream(rows: DataFrame, folder: str) -> DataFrame:
+    """Store rows on the first start, and read them as a stream that delivers them once."""
+    path = filesystem.join(folder, "starting_accounts")
+    if not filesystem.is_complete(rows.sparkSession, path):
+        rows.write.options(**filesystem.MARK_COMPLETE).parquet(path, mode="overwrite")
+    return rows.sparkSession.readStream.schema(rows.schema).parquet(path)

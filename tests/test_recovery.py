@@ -2,14 +2,18 @@
 
 import os
 from contextlib import contextmanager
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tallywright.catalog import JOBS
 from tallywright.operators.upserts import KeyedTable
 from tallywright.plans.ingest import jobs as ingest_jobs
+from tallywright.plans.ingest.landing import TableFeed
 from tallywright.plans.ingest.order_store import OrderStore
+from tallywright.plans.ingest.subscription_history import SubscriptionHistory
 from tallywright.plans.ingest.subscription_store import SubscriptionStore
 from tallywright.sources import schemas
 from tallywright.sources.batches import BatchedTable
@@ -20,16 +24,19 @@ from tallywright.streaming.live_table import STATE_SETTINGS
 from tests.awkward_inputs import awkward_rows
 from tests.support import assert_matches_sql, assert_same_rows, land, sql_of
 
+
+def monthly_revenue(rows, static, folder):
+    shop.prepare_price_rules(static(schemas.ORDERS), folder)
+    return shop.monthly_revenue(rows, folder)
+
+
 # Per job: the table that streams in, and its live table given a reader for the static inputs.
 STREAMS = {
     "stream_order_intake": (
         schemas.ORDERS,
         lambda rows, static, folder: shop.order_intake(rows, static(schemas.CUSTOMERS), folder),
     ),
-    "stream_monthly_revenue": (
-        schemas.ORDERS,
-        lambda rows, static, folder: shop.monthly_revenue(rows, folder),
-    ),
+    "stream_monthly_revenue": (schemas.ORDERS, monthly_revenue),
     "stream_customer_activity": (
         schemas.ORDERS,
         lambda rows, static, folder: shop.customer_activity(rows, folder),
@@ -83,7 +90,7 @@ def test_stream_resumes_after_a_stop_in_mid_batch(spark, awkward_dir, tmp_path,
     land(tmp_path, table, rows[1::3])
     land(tmp_path, table, rows[2::3])
     interrupted = restart()
-    with stopping_after(2 if job in ("stream_order_intake", "stream_mrr_by_plan") else 1):
+    with stopping_after(2 if job == "stream_order_intake" else 1):
         interrupted.catch_up()
     assert_matches_sql(restart().catch_up(), awkward_dir, sql_of(job))
     assert_matches_sql(restart().catch_up(), awkward_dir, sql_of(job))
@@ -127,14 +134,88 @@ def test_order_files_load_once_in_any_order(spark, awkward_dir, tmp_path):
     store = OrderStore(spark, str(tmp_path))
     store.initialize(read_table(spark, awkward_dir, schemas.ORDERS))
     for landed in (lines.where("file_name = 'no_header.csv'"), lines, lines):
-        store.load(landed)
+        store.load(TableFeed(landed))
 
     assert_matches_sql(store.monthly_counts(), awkward_dir, sql_of("orders_incremental_load"))
-    files = lines.groupBy("file_name", "export_date").count()
-    assert_same_rows(store.loaded_files(), files.collect())
+    files = ["file_name", "export_date"]
+    assert_same_rows(store.loaded_files().select(files), lines.select(files).distinct().collect())
     valid = ingest_jobs.orders_csv_ingest(spark, awkward_dir)
     malformed = lines.where("line_no > 1 AND line <> ''").join(valid, "line_id", "anti")
-    assert_same_rows(store.quarantine().select("line_id"), malformed.select("line_id").collect())
+    columns = ["file_name", "line_no", "line"]
+    assert_same_rows(store.quarantine().select(columns), malformed.select(columns).collect())
+
+
+@pytest.mark.parametrize("source", ["folder", "table"])
+def test_a_cut_short_file_and_then_the_full_one_equal_a_fresh_load(spark, tmp_path, source):
+    # The broken lines are made up for the test.
+    full = ["header", "o1,,2025-01-02,Pets,1,1,0", "broken", "o2,,2025-02-03,Pets,1,2,0", "too"]
+    for delivery, lines in enumerate([[*full[:3], "o2,,2025-0"], full]):
+        inputs = tmp_path / str(delivery)
+        land(inputs, schemas.ORDERS, [])
+        if source == "folder":
+            (inputs / "landing").mkdir()
+            (inputs / "landing" / "orders.csv").write_text("\n".join(lines))
+        else:
+            file = "orders", "orders.csv", date(2025, 3, 1)
+            land(inputs, schemas.EXPORT_LINES, [(n, *file, n, x) for n, x in enumerate(lines, 1)])
+        counts = ingest_jobs.orders_incremental_load(spark, str(inputs), str(tmp_path))
+    assert_same_rows(counts, [(date(2025, 1, 1), 1, 1, 1, 1), (date(2025, 2, 1), 1, 1, 1, 2)])
+    quarantine = OrderStore(spark, str(tmp_path / "order_store")).quarantine()
+    assert_same_rows(quarantine.select("line_no", "line"), [(3, "broken"), (5, "too")])
+
+
+@pytest.mark.parametrize("job", ["subscriptions_upsert", "subscription_history"])
+def test_a_second_run_over_the_same_changes_writes_nothing(spark, awkward_dir, tmp_path, job):
+    JOBS[job](spark, awkward_dir, str(tmp_path))
+    files = set(tmp_path.rglob("*"))
+    assert_matches_sql(JOBS[job](spark, awkward_dir, str(tmp_path)), awkward_dir, sql_of(job))
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_history_takes_late_changes_and_survives_a_stop(spark, awkward_dir, tmp_path):
+    updates = read_table(spark, awkward_dir, schemas.SUBSCRIPTION_UPDATES)
+    late = updates.where("month(changed_at) = 1 OR update_id % 2 = 1")
+    history = SubscriptionHistory(spark, str(tmp_path))
+    history.initialize(read_table(spark, awkward_dir, schemas.SUBSCRIPTIONS))
+    history.apply(updates.subtract(late))
+    with stopping_after(1):
+        history.apply(late)
+    history.apply(late)
+    assert_matches_sql(history.periods(), awkward_dir, sql_of("subscription_history"))
+
+
+@pytest.mark.parametrize(
+    "job, measure",
+    [
+        ("stream_order_intake", "quantity"),
+        ("stream_monthly_revenue", "units"),
+        ("stream_customer_activity", "units"),
+        ("stream_channel_roi", "total_conversions"),
+    ],
+)
+def test_zeros_of_either_sign_are_one_row_across_batches(spark, tmp_path, job, measure):
+    land(tmp_path, schemas.CUSTOMERS, [])
+    for zeros in ([0.0], [-0.0, 0.0]):
+        day = date(2024, 1, 1)
+        land(tmp_path, schemas.ORDERS, [("o", "c", day, "Pets", 5.0, 1, zero) for zero in zeros])
+        land(tmp_path, schemas.CAMPAIGN_DAYS, [(1, day, "Mail", z, 1, 1, 1, 5.0) for z in zeros])
+        result = JOBS[job](spark, str(tmp_path), str(tmp_path / "out"))
+    assert_same_rows(result.select(measure), [(1,)])
+
+
+def test_price_fences_change_only_when_refreshed(spark, tmp_path):
+    def revenue(**options):
+        job = JOBS["stream_monthly_revenue"]
+        return job(spark, str(tmp_path), str(tmp_path / "out"), **options).first().revenue
+
+    def sales(price, count):
+        return [(f"o{n}", None, date(2024, 1, 1), "Pets", price, 1, None) for n in range(count)]
+
+    land(tmp_path, schemas.ORDERS, sales(10.0, 2))
+    assert revenue() == 20
+    land(tmp_path, schemas.ORDERS, sales(50.0, 3))
+    assert revenue() == 50
+    assert revenue(refresh_fences=True) == 170
 
 
 def test_changes_apply_in_any_order_and_any_number_of_times(spark, awkward_dir, tmp_path):
@@ -146,18 +227,32 @@ def test_changes_apply_in_any_order_and_any_number_of_times(spark, awkward_dir,
     assert_matches_sql(store.accounts(), awkward_dir, sql_of("subscriptions_upsert"))
 
 
-def test_keyed_table_reads_the_same_across_snapshots_and_replays(spark, frame, tmp_path):
-    schema = "k string, version int"
-    table = KeyedTable(spark, str(tmp_path), schema, "k", ["version"], snapshot_every=2)
-    table.initialize(frame(schema, [("untouched", 0), ("busy", 0)]))
+def test_keyed_table_folds_by_volume_and_expires_what_it_superseded(spark, tmp_path):
+    def rows(count, version):
+        return spark.range(0, count, 1, 1).selectExpr("md5(string(id)) AS k", f"{version} AS v")
+
+    def stored(part):
+        return sorted(int(folder.name.split("=")[1]) for folder in (tmp_path / part).iterdir())
+
+    table = KeyedTable(spark, str(tmp_path), "k string, v int", "k", ["v"])
+    table.initialize(rows(5000, -1))
     for batch in (0, 1, 1, 2):
-        table.upsert(frame(schema, [("busy", batch + 1), (f"new {batch}", 1)]), batch)
+        table.upsert(rows(1, batch), batch)
+    assert (stored("snapshots"), stored("changes")) == ([-1], [0, 1, 2])
+    for batch in (3, 4, 4, 5, 6):
+        table.upsert(rows(3000, batch), batch)
+    assert (stored("snapshots"), stored("changes")) == ([4, 6], [5, 6])
+    table.upsert(rows(1, 7))
+    assert_same_rows(table.read().groupBy("v").count(), [(-1, 2000), (6, 2999), (7, 1)])
+    assert_same_rows(table.read(keys=rows(2, 0)).select("v"), [(6,), (7,)])
+
 
-    assert (tmp_path / "snapshots" / "batch=1").exists()
-    assert_same_rows(
-        table.read(), [("untouched", 0), ("busy", 3), ("new 0", 1), ("new 1", 1), ("new 2", 1)]
-    )
-    assert_same_rows(table.read(before=1, keys=frame("k string", [("busy",)])), [("busy", 1)])
+def test_only_versions_of_the_same_run_are_expired(spark, frame, tmp_path):
+    BatchedTable(spark, str(tmp_path), "x int").write_version(frame("x int", []), 0)
+    restarted = BatchedTable(spark, str(tmp_path), "x int")
+    for batch in (1, 2, 3):
+        restarted.write_version(frame("x int", []), batch)
+    assert restarted.batches() == [0, 2, 3]
 
 
 def test_a_half_written_batch_is_invisible(spark, frame, tmp_path):
