@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallywright.operators.reshape import aggregate
 from tallywright.operators.scaling import standardize
-from tallywright.sources.checkpoints import materialize
+from tallywright.sources.checkpoints import stage
 
 MAX_PASSES = 200
 # The clusters have settled once at most this share of the rows is nearer to another one's mean.
@@ -30,20 +30,23 @@ def refine_clusters(df: DataFrame, coordinates: Sequence[Column], k: int) -> Dat
     """Replace the column ``cluster`` by ``k`` settled clusters, as far as there are points.
 
     Coordinates are standardized and must not be null. Equal points end up in the same cluster.
+    Clusters that have not settled after ``MAX_PASSES`` raise an ``ArithmeticError``.
     """
     axes = {f"_axis_{index}": coordinate for index, coordinate in enumerate(coordinates)}
-    points = materialize(standardize(df.withColumns(axes), list(axes)))
+    points = stage(standardize(df.withColumns(axes), list(axes)))
     assignment = F.col("cluster")
     means, _ = _reassign(points, list(axes), assignment, assignment)
-    for passes in range(MAX_PASSES if means else 0):
+    if not means:
+        return points.withColumn("cluster", assignment.cast("int")).select(df.columns)
+    for passes in range(MAX_PASSES):
         centres = _topped_up(points, means, k)
         distances = _distances(centres)
         nearest = F.array_position(distances, F.array_min(distances)) - 1
         new_means, moved_share = _reassign(points, list(axes), assignment, nearest)
         if passes and len(centres) == len(means) and moved_share <= SETTLED_SHARE:
-            break
+            return points.withColumn("cluster", assignment.cast("int")).select(df.columns)
         assignment, means = nearest, new_means
-    return points.withColumn("cluster", assignment.cast("int")).select(df.columns)
+    raise ArithmeticError(f"The clusters did not settle in {MAX_PASSES} passes")
 
 
 def _reassign(

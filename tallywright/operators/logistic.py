@@ -4,7 +4,8 @@ A model standardizes its features and minimizes summed log-loss plus ``penalty /
 of squared coefficients, with the intercept unpenalized. It is fitted by Newton's method: in each
 pass Spark adds up the loss, gradient and Hessian of every model, and only those sums are
 collected. That takes about five passes, gives standard errors, and serves all groups or folds at
-once, none of which MLlib's quasi-Newton estimator offers.
+once, none of which MLlib's quasi-Newton estimator offers. The models of small groups are each
+solved within a task.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import math
 import operator
 from collections import defaultdict
-from collections.abc import Hashable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -21,10 +22,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywright.operators import newton
+from tallywright.operators.joins import Lookup
 from tallywright.operators.scaling import Moments, moments_by
-from tallywright.sources.checkpoints import materialize
+from tallywright.sources.checkpoints import materialize, stage
+from tallywright.sources.local import local_frame
 
-MAX_PASSES = 100
+MAX_ROWS_IN_ONE_TASK = 100_000
 MAX_MODELS_AT_ONCE = 2000
 
 _GROUP = "_group"
@@ -108,19 +112,20 @@ class LogisticRegression:
         rows = df.withColumn(_GROUP, F.lit(0))
         if start:
             return self._minimize(rows, {0: start}, {0: [0]})[0]
-        return self._fit_each_group(rows).get(0)
+        return self.fit_each(rows, _GROUP).get(0)
 
-    def fit_per_group(self, df: DataFrame, group: str) -> Iterator[dict[Hashable, LogisticModel]]:
-        """Fit a model in each non-null group, in waves of about ``MAX_MODELS_AT_ONCE`` models.
+    def fit_each(self, df: DataFrame, group: str) -> dict[Hashable, LogisticModel]:
+        """Fit a model in each of a bounded number of groups, in the same passes."""
+        rows = df.withColumn(_GROUP, F.col(group))
+        moments = self._moments(rows)
+        own = {key: [key] for key in moments}
+        return self._minimize(rows, self._first_guesses(moments, own), own)
 
-        No group is gathered in one task, and a wave bounds what is held outside the executors.
-        """
-        columns = [F.col(group).alias(_GROUP), self.label, *self.features]
-        # Sorting lets a task work on long runs of one group, however many groups there are.
-        rows = materialize(df.dropna(subset=group).select(columns).sortWithinPartitions(_GROUP))
-        waves = math.ceil(rows.select(_GROUP).distinct().count() / MAX_MODELS_AT_ONCE)
-        for wave in range(waves):
-            yield self._fit_each_group(rows.where(F.pmod(F.xxhash64(_GROUP), F.lit(waves)) == wave))
+    def fit_in_memory(self, key: Hashable, rows: pd.DataFrame) -> dict[Hashable, LogisticModel]:
+        """Like ``fit_each``, for the rows of one group that a task holds."""
+        columns = rows[[self.label, *self.features]].to_numpy(float).T
+        guesses = self._first_guesses({key: Moments.of(columns)}, {key: [key]})
+        return self._solve(guesses, lambda models: {key: _unpack(_terms(models[key], columns))})
 
     def score_out_of_fold(self, df: DataFrame, fold: str, name: str) -> DataFrame:
         """Add each row's log-odds under the model of the other folds, null if they give none."""
@@ -155,11 +160,6 @@ class LogisticRegression:
             model = self.fit(df, start=model.without(weakest))
         return model, dropped
 
-    def _fit_each_group(self, rows: DataFrame) -> dict[Hashable, LogisticModel]:
-        moments = self._moments(rows)
-        own = {group: [group] for group in moments}
-        return self._minimize(rows, self._first_guesses(moments, own), own)
-
     def _moments(self, rows: DataFrame) -> dict[Hashable, Moments]:
         return moments_by(rows, _GROUP, [self.label, *self.features])
 
@@ -185,50 +185,73 @@ class LogisticRegression:
     def _minimize(
         self, rows: DataFrame, guesses: Mapping[Hashable, LogisticModel], training: Training
     ) -> dict[Hashable, LogisticModel]:
-        """Take Newton steps until every model has settled, halving any step that went uphill."""
         rows = rows.select(_GROUP, self.label, *self.features)
-        ridge = np.array([0.0] + [self.penalty] * len(self.features))
-        moving, settled = dict(guesses), {}
-        best = {key: (math.inf, model.weights) for key, model in guesses.items()}
-        for _ in range(MAX_PASSES):
-            if not moving:
-                return settled
-            for key, (loss, gradient, hessian) in _derivatives(rows, moving, training).items():
-                model = moving.pop(key)
-                objective = loss + ridge @ model.weights**2 / 2
-                best_objective, best_weights = best[key]
-                if objective > best_objective and not math.isclose(objective, best_objective):
-                    moving[key] = replace(model, weights=(best_weights + model.weights) / 2)
-                    continue
-                best[key] = (objective, model.weights)
-                covariance = np.linalg.inv(hessian + np.diag(ridge))
-                step = covariance @ (gradient + ridge * model.weights)
-                stage = settled if np.abs(step).max() < self.tolerance else moving
-                stage[key] = replace(model, weights=model.weights - step, covariance=covariance)
-        raise ArithmeticError(f"Logistic regression did not converge in {MAX_PASSES} passes")
+        return self._solve(guesses, lambda models: _derivatives(rows, models, training))
+
+    def _solve(
+        self,
+        guesses: Mapping[Hashable, LogisticModel],
+        derivatives: Callable[[dict[Hashable, LogisticModel]], dict[Hashable, newton.Derivatives]],
+    ) -> dict[Hashable, LogisticModel]:
+        solved = newton.minimize(
+            {key: model.weights for key, model in guesses.items()},
+            lambda at: derivatives({key: replace(guesses[key], weights=at[key]) for key in at}),
+            ridge=np.array([0.0] + [self.penalty] * len(self.features)),
+            tolerance=self.tolerance,
+        )
+        return {
+            key: replace(guesses[key], weights=weights, covariance=covariance)
+            for key, (weights, covariance) in solved.items()
+        }
+
+
+def coefficients_by(regression: LogisticRegression, df: DataFrame, group: str) -> DataFrame:
+    """``feature``, ``rows``, ``positives`` and ``coefficient`` of a model per non-null group.
+
+    There may be any number of groups. One of up to ``MAX_ROWS_IN_ONE_TASK`` rows is solved in
+    a task, in one pass. Larger ones are never gathered: they are fitted in waves of about
+    ``MAX_MODELS_AT_ONCE``, and each wave reads only its own rows.
+    """
+    rows = df.dropna(subset=group).select(group, regression.label, *regression.features)
+    key_type = rows.select(group).schema.toDDL()
+    schema = f"{key_type}, feature string, rows long, positives long, coefficient double"
+    sizes = rows.groupBy(group).count()
+    large = Lookup(sizes.where(F.col("count") > MAX_ROWS_IN_ONE_TASK), [group])
+    waves = math.ceil(large.table.count() / MAX_MODELS_AT_ONCE)
+    sized = large.attach_to(rows)
+
+    def solve(members: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(_as_rows(regression.fit_in_memory(members[group].iloc[0], members)))
+
+    found = sized.where("count IS NULL").groupBy(group).applyInPandas(solve, schema)
+    if waves:
+        wave = F.pmod(F.xxhash64(group), F.lit(waves))
+        in_waves = sized.where("count IS NOT NULL").withColumn("_wave", wave)
+        # Sorting lets a task work on long runs of one group.
+        staged = stage(in_waves.sortWithinPartitions("_wave", group), partition_by=["_wave"])
+        for number in range(waves):
+            models = regression.fit_each(staged.where(F.col("_wave") == number), group)
+            solved = local_frame(df.sparkSession, _as_rows(models), schema)
+            found = found.union(materialize(solved))
+    return found
+
+
+def _as_rows(models: Mapping[Hashable, LogisticModel]) -> list[tuple]:
+    return [
+        (key, feature, model.rows, model.positives, coefficient)
+        for key, model in models.items()
+        for feature, coefficient in model.coefficients.items()
+    ]
 
 
 def _derivatives(
     rows: DataFrame, models: Mapping[Hashable, LogisticModel], training: Training
-) -> dict[Hashable, tuple[float, np.ndarray, np.ndarray]]:
+) -> dict[Hashable, newton.Derivatives]:
     """One pass over rows of group, label and features: each model's loss, gradient and Hessian."""
     fed_by = defaultdict(list)
     for number, (key, model) in enumerate(models.items()):
         for group in training[key]:
-            fed_by[group].append((number, model.means, model.scales, model.weights))
-    width = len(rows.columns) - 1
-
-    # The task functions use only plain values, so executors need not import this package.
-    def terms_of(label, features, means, scales, weights) -> np.ndarray:
-        x = np.ones((width, len(label)))
-        x[1:] = (features - means[:, None]) * scales[:, None]
-        x[np.isnan(x)] = 0
-        log_odds = weights @ x
-        loss_if_negative = np.logaddexp(0, log_odds)
-        risk = np.exp(log_odds - loss_if_negative)
-        loss = loss_if_negative.sum() - label @ log_odds
-        hessian = (x * (risk * (1 - risk))) @ x.T
-        return np.concatenate([[loss], x @ (risk - label), hessian.ravel()])
+            fed_by[group].append((number, model))
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = defaultdict(float)
@@ -236,8 +259,8 @@ def _derivatives(
             columns = batch.iloc[:, 1:].to_numpy(float).T
             for group, members in batch.groupby(_GROUP, sort=False).indices.items():
                 values = columns.take(members, axis=1)
-                for number, *parameters in fed_by[group]:
-                    sums[number] += terms_of(values[0], values[1:], *parameters)
+                for number, model in fed_by[group]:
+                    sums[number] += _terms(model, values)
         if sums:
             terms = np.array(list(sums.values()))
             slots = np.add.outer(np.array(list(sums)) * terms.shape[1], np.arange(terms.shape[1]))
@@ -245,7 +268,22 @@ def _derivatives(
 
     summed = rows.mapInPandas(add_up, "slot bigint, sum double").groupBy("slot").sum("sum")
     totals = summed.toArrow().sort_by("slot").column(1).to_numpy().reshape(len(models), -1)
-    return {
-        key: (terms[0], terms[1 : width + 1], terms[width + 1 :].reshape(width, width))
-        for key, terms in zip(models, totals)
-    }
+    return dict(zip(models, map(_unpack, totals)))
+
+
+def _terms(model: LogisticModel, columns: np.ndarray) -> np.ndarray:
+    """The loss, gradient and Hessian in one vector, given the label and then each feature."""
+    label, x = columns[0], np.ones(columns.shape)
+    x[1:] = (columns[1:] - model.means[:, None]) * model.scales[:, None]
+    x[np.isnan(x)] = 0
+    log_odds = model.weights @ x
+    loss_if_negative = np.logaddexp(0, log_odds)
+    risk = np.exp(log_odds - loss_if_negative)
+    loss = loss_if_negative.sum() - label @ log_odds
+    hessian = (x * (risk * (1 - risk))) @ x.T
+    return np.concatenate([[loss], x @ (risk - label), hessian.ravel()])
+
+
+def _unpack(terms: np.ndarray) -> newton.Derivatives:
+    width = math.isqrt(len(terms))
+    return terms[0], terms[1 : width + 1], terms[width + 1 :].reshape(width, width)

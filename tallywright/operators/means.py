@@ -55,9 +55,9 @@ def correlation_matrix(df: DataFrame, variables: Sequence[str]) -> DataFrame:
     """
     pairs = (
         df.select(F.array(*variables).cast("array<double>").alias("values"))
-        .select("values", F.posexplode("values").alias("i", "x"))
-        .select("i", "x", F.posexplode("values").alias("j", "y"))
-        .where("i <= j AND x IS NOT NULL AND y IS NOT NULL")
+        .select("values", F.posexplode("values").alias("j", "y"))
+        .select("j", "y", F.posexplode(F.slice("values", 1, F.col("j") + 1)).alias("i", "x"))
+        .dropna()
     )
     pearson = F.expr("IF(i = j, 1, try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y))))")
     upper_half = aggregate(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
 
@@ -23,6 +22,18 @@ class Moments:
     minima: np.ndarray
     maxima: np.ndarray
 
+    @classmethod
+    def of(cls, columns: np.ndarray) -> Moments:
+        """The moments of columns in memory, in which NaN stands for a missing value."""
+        known = np.ma.masked_invalid(columns)
+        return cls(
+            known.count(axis=1),
+            known.mean(axis=1).filled(0),
+            known.var(axis=1).filled(0),
+            known.min(axis=1).filled(np.inf),
+            known.max(axis=1).filled(-np.inf),
+        )
+
     @property
     def deviations(self) -> np.ndarray:
         """Population standard deviations, exactly 0 for a column that is constant or all null."""
@@ -45,20 +56,13 @@ class Moments:
 
 def moments_by(df: DataFrame, group: str, columns: Sequence[str]) -> dict[Hashable, Moments]:
     """Collect the moments of each group. The caller sees to it that there are few groups."""
-    row = F.array(*columns).cast("array<double>")
-    found = aggregate(
-        df.select(group, F.posexplode(row).alias("position", "value")),
-        [group, "position"],
-        count=F.count("value"),
-        mean=F.zeroifnull(F.avg("value")),
-        variance=F.zeroifnull(F.var_pop("value")),
-        minimum=F.coalesce(F.min("value"), F.lit(np.inf)),
-        maximum=F.coalesce(F.max("value"), F.lit(-np.inf)),
+    figures = ", ".join(
+        f"array(count({x}), zeroifnull(avg({x})), zeroifnull(var_pop({x})), "
+        f"coalesce(min({x}), double('inf')), coalesce(max({x}), double('-inf')))"
+        for x in (f"double(`{name}`)" for name in columns)
     )
-    groups = defaultdict(list)
-    for key, _, *figures in sorted(found.collect(), key=lambda row: row.position):
-        groups[key].append(figures)
-    return {key: Moments(*np.array(figures).T) for key, figures in groups.items()}
+    found = aggregate(df, [group], figures=F.expr(f"array({figures})")).collect()
+    return {key: Moments(*np.array(by_column).T) for key, by_column in found}
 
 
 def standardize(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -2,32 +2,42 @@
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywright.concurrency import concurrently
 from tallywright.functions.hashing import fold_of
-from tallywright.functions.labels import flag, look_up
+from tallywright.functions.labels import flag
 from tallywright.functions.numbers import clamp
+from tallywright.operators.encoding import CrossFittedRates, log_odds, rank_shares
 from tallywright.operators.evaluation import classification_metrics
 from tallywright.operators.logistic import LogisticRegression, probability
-from tallywright.operators.reshape import aggregate, to_long
 from tallywright.operators.scoring import scorecard
-from tallywright.plans.subscriptions.factors import CATEGORICAL_FACTORS
-from tallywright.sources.checkpoints import materialize, stage
+from tallywright.sources.checkpoints import stage
 
 # Monthly churn risk before any rule applies, and the range that the rules must stay in.
 BASE_RISK = 0.028
 MIN_RISK, MAX_RISK = 0.005, 0.2
 
-# The most common plans and channels get a coefficient of their own, and the rest share one.
-LABELS_PER_FACTOR = 12
-# Grows with the data, so that a plan without any churn so far is never scored as free of risk.
-PENALTY_PER_ACCOUNT = 0.001
-
-# Scores need less precise coefficients than a report of the coefficients would.
-_TOLERANCE = 0.02
+# A plan's or channel's churn rate is smoothed as if it also had this many average accounts.
+PRIOR_ACCOUNTS = 20
+
+# What the model may know. The churn date would give the answer away and is not among it.
+_FEATURES = (
+    "tenure_rank",
+    "log_tenure_rank",
+    "logins_rank",
+    "log_logins_rank",
+    "logins_unknown",
+    "log_mrr",
+    "log_tickets",
+    "nps",
+    "nps_unanswered",
+    "plan_effect",
+    "channel_effect",
+)
 
 
 def outreach_scores(accounts: DataFrame) -> DataFrame:
@@ -49,24 +59,29 @@ def outreach_scores(accounts: DataFrame) -> DataFrame:
 
 
 def out_of_sample_log_odds(accounts: DataFrame, folds: int = 5) -> DataFrame:
-    """Each account's ``log_odds`` of having churned, from a model fitted without its fold."""
-    accounts = stage(accounts)
-    features = _features(accounts)
-    rows = materialize(
-        accounts.select(
-            "customer_id",
-            "is_churned",
-            F.col("is_churned").cast("int").alias("label"),
-            fold_of("customer_id", folds).alias("fold"),
-            *[feature.alias(name) for name, feature in features.items()],
-        )
-    )
-    counts = aggregate(rows, ["fold"], accounts=F.count("*"), churned=F.sum("label")).collect()
-    penalty = max(1.0, PENALTY_PER_ACCOUNT * sum(fold.accounts for fold in counts))
-    regression = LogisticRegression("label", list(features), penalty, _TOLERANCE)
-    log_odds = F.coalesce("log_odds", _base_log_odds(counts)).alias("log_odds")
-    scored = regression.score_out_of_fold(rows, "fold", "log_odds")
-    return scored.select("customer_id", "is_churned", "label", "fold", log_odds)
+    """Each account's ``log_odds`` of having churned, from a model fitted without its fold.
+
+    Every plan and channel has an effect of its own, however many there are. Tenure and logins enter
+    as ranks, so that one absurd date or count cannot flatten all the others.
+    """
+    measures = stage(_measures(accounts, folds))
+    rates = CrossFittedRates(measures, folds)
+    rows = stage(_with_encodings(measures, rates))
+
+    def seen_by(model: int) -> DataFrame:
+        effects = {f"{name}_effect": F.col(f"{name}_{model}") for name in ("plan", "channel")}
+        return rows.withColumns({"model": F.lit(model), **effects})
+
+    training = reduce(DataFrame.union, map(seen_by, range(folds))).where("fold <> model")
+    models = LogisticRegression("label", _FEATURES).fit_each(training, "model")
+
+    def scored(fold: int) -> DataFrame:
+        # Training rows that all have one label give no model, only a rate.
+        score = models[fold].log_odds() if fold in models else log_odds(rates.overall(fold))
+        own = seen_by(fold).where("fold = model")
+        return own.select("customer_id", "is_churned", "label", "fold", score.alias("log_odds"))
+
+    return reduce(DataFrame.union, map(scored, range(folds)))
 
 
 def learned_scores(accounts: DataFrame, folds: int = 5) -> DataFrame:
@@ -83,43 +98,33 @@ def cross_validate(accounts: DataFrame, folds: int = 5) -> DataFrame:
     return metrics.withColumnsRenamed({"rows": "accounts", "positives": "churned"})
 
 
-def _features(accounts: DataFrame) -> dict[str, Column]:
-    """What the model may know. The churn date would give the answer away and is not among it."""
-    newest_signup = accounts.agg(F.max("signup_date")).first()[0]
-    months_since_signup = F.datediff(F.lit(newest_signup), "signup_date") / 30
-    measures = {
-        "months_since_signup": months_since_signup,
-        "log_months_since_signup": F.log1p(months_since_signup),
-        "log_mrr": F.log1p("mrr"),
-        "logins": F.col("avg_logins_per_month"),
-        "log_logins": F.log1p("avg_logins_per_month"),
-        "logins_unknown": flag(F.isnull("avg_logins_per_month")),
-        "tickets": F.col("support_tickets_opened"),
-        "nps": F.col("nps_score"),
-        "nps_unanswered": flag(F.isnull("nps_score")),
-    }
-    labels = {
-        f"{variable}_{rank}": flag(F.col(variable) == value)
-        for variable, rank, value in _common_labels(accounts)
-    }
-    return measures | labels
-
-
-def _common_labels(accounts: DataFrame) -> list[tuple[str, int, str]]:
-    labels = to_long(accounts, CATEGORICAL_FACTORS, value_type="string").dropna()
-    counts = labels.groupBy("variable", "value").count()
-    by_count = Window.partitionBy("variable").orderBy(F.desc("count"), "value")
-    ranked = counts.withColumn("rank", F.row_number().over(by_count))
-    common = ranked.where(F.col("rank") <= LABELS_PER_FACTOR)
-    return sorted(common.select("variable", "rank", "value").collect())
-
-
-def _base_log_odds(counts: list[Row]) -> Column:
-    """The smoothed odds of the other folds, for a fold whose training rows all have one label."""
-    churned = sum(own.churned for own in counts) + 0.5
-    stayed = sum(own.accounts - own.churned for own in counts) + 0.5
-    log_odds = {
-        own.fold: math.log((churned - own.churned) / (stayed - (own.accounts - own.churned)))
-        for own in counts
-    }
-    return look_up("fold", log_odds)
+def _measures(accounts: DataFrame, folds: int) -> DataFrame:
+    return accounts.select(
+        "customer_id",
+        "is_churned",
+        F.col("is_churned").cast("int").alias("label"),
+        fold_of("customer_id", folds).alias("fold"),
+        (-F.unix_date("signup_date")).cast("double").alias("seniority"),
+        F.col("avg_logins_per_month").alias("logins"),
+        flag(F.isnull("avg_logins_per_month")).alias("logins_unknown"),
+        F.log1p("mrr").alias("log_mrr"),
+        F.log1p("support_tickets_opened").alias("log_tickets"),
+        F.col("nps_score").alias("nps"),
+        flag(F.isnull("nps_score")).alias("nps_unanswered"),
+        # As hashes, missing labels can be joined like any other.
+        F.xxhash64("plan").alias("plan"),
+        F.xxhash64("acquisition_channel").alias("channel"),
+    )
+
+
+def _with_encodings(measures: DataFrame, rates: CrossFittedRates) -> DataFrame:
+    """Add the ranks, and the effects ``plan_N`` and ``channel_N`` for the model of each fold."""
+    lookups = concurrently(
+        measures.sparkSession,
+        lambda: rank_shares(measures, "seniority", "tenure_rank"),
+        lambda: rank_shares(measures, "logins", "logins_rank"),
+        lambda: rates.effects("plan", PRIOR_ACCOUNTS),
+        lambda: rates.effects("channel", PRIOR_ACCOUNTS),
+    )
+    rows = reduce(lambda df, lookup: lookup.attach_to(df, read_once=True), lookups, measures)
+    return rows.withColumns({f"log_{name}": F.log(name) for name in ("tenure_rank", "logins_rank")})

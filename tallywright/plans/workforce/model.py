@@ -13,10 +13,16 @@ from tallywright.functions.labels import flag
 from tallywright.functions.tails import Z_95
 from tallywright.operators.evaluation import classification_metrics
 from tallywright.operators.imputation import fill_with
-from tallywright.operators.logistic import LogisticModel, LogisticRegression, probability
+from tallywright.operators.logistic import (
+    LogisticModel,
+    LogisticRegression,
+    coefficients_by,
+    probability,
+)
 from tallywright.operators.scaling import standardize
 from tallywright.plans.workforce import cleaning
-from tallywright.sources.checkpoints import materialize
+from tallywright.sources import filesystem
+from tallywright.sources.checkpoints import stage
 from tallywright.sources.local import local_frame
 
 LABEL = "attrition_flag"
@@ -69,17 +75,8 @@ def ranked_drivers(staff: DataFrame) -> DataFrame:
 
 def drivers_by_department(staff: DataFrame) -> DataFrame:
     """The coefficients of a separate model for each department that has leavers and stayers."""
-    spark = staff.sparkSession
-    schema = "department string, feature string, employees long, leavers long, coefficient double"
-    drivers = local_frame(spark, [], schema)
-    for models in _REGRESSION.fit_per_group(with_flags(staff), "department"):
-        rows = [
-            (department, feature, model.rows, model.positives, coefficient)
-            for department, model in models.items()
-            for feature, coefficient in model.coefficients.items()
-        ]
-        drivers = drivers.union(materialize(local_frame(spark, rows, schema)))
-    return drivers
+    drivers = coefficients_by(_REGRESSION, with_flags(staff), "department")
+    return drivers.withColumnsRenamed({"rows": "employees", "positives": "leavers"})
 
 
 def select_drivers(staff: DataFrame) -> DataFrame:
@@ -96,7 +93,7 @@ def select_drivers(staff: DataFrame) -> DataFrame:
 
 def cross_validate(staff: DataFrame, folds: int = 5) -> DataFrame:
     """Log-loss and AUC in each fold of employees, under a model fitted on the other folds."""
-    rows = materialize(
+    rows = stage(
         with_flags(staff).select(fold_of("employee_id", folds).alias("fold"), LABEL, *FEATURES)
     )
     scored = _REGRESSION.score_out_of_fold(rows, "fold", "log_odds")
@@ -136,7 +133,8 @@ def save_model(spark: SparkSession, model: AttritionModel | None, path: str) ->
         fit = model.regression
         scaling_and_weights = (fit.means.tolist(), fit.deviations.tolist(), fit.weights.tolist())
         rows = [(model.fill_values, fit.features, *scaling_and_weights, fit.rows, fit.positives)]
-    local_frame(spark, rows, AttritionModel.SCHEMA).write.parquet(path, mode="overwrite")
+    stored = local_frame(spark, rows, AttritionModel.SCHEMA)
+    stored.write.options(**filesystem.MARK_COMPLETE).parquet(path, mode="overwrite")
 
 
 def load_model(spark: SparkSession, path: str) -> AttritionModel | None:
