@@ -56,20 +56,29 @@ def learn_elasticities(days: DataFrame) -> DataFrame:
     return aggregate(bands, ["channel"], fitted_elasticity=F.when(has_varied, slope))
 
 
-def propose_budget(distinct: DataFrame, max_change: float = 0.3) -> DataFrame:
+def propose_budget(
+    distinct: DataFrame,
+    max_change: float = 0.3,
+    min_elasticity: float = MIN_ELASTICITY,
+    max_elasticity: float = MAX_ELASTICITY,
+    default_elasticity: float = DEFAULT_ELASTICITY,
+) -> DataFrame:
     """Each channel's proposed spend and expected revenue, given ``channels.distinct_days``.
 
     The total stays the same, no channel changes by more than the fraction ``max_change``, and a
     channel that does not break even never gains. Channels without spend are left as they are.
+    Fitted elasticities are held within the bounds, and the default stands in for missing ones.
     """
     if not 0 < max_change <= 1:
         raise ValueError(f"max_change must be above 0 and at most 1, not {max_change}")
-    elasticity = clamp(F.col("fitted_elasticity"), MIN_ELASTICITY, MAX_ELASTICITY)
+    if not 0 <= min_elasticity <= default_elasticity <= max_elasticity <= 1:
+        raise ValueError("The lowest, default and highest elasticity must rise from 0 to 1")
+    elasticity = clamp(F.col("fitted_elasticity"), min_elasticity, max_elasticity)
     # Filled spends belong in the budget, but say nothing about the response to spend.
     channels = materialize(
         returns_by(fill_spend(distinct), ["channel"])
         .join(learn_elasticities(distinct), "channel", "left")
-        .withColumn("elasticity", F.coalesce(elasticity, F.lit(DEFAULT_ELASTICITY)))
+        .withColumn("elasticity", F.coalesce(elasticity, F.lit(default_elasticity)))
     )
     changed = channels.join(_best_changes(channels, max_change), "channel", "left")
     proposal = changed.fillna(0, "change").selectExpr(

@@ -38,15 +38,19 @@ def campaign_log(distinct: DataFrame) -> DataFrame:
     )
 
 
-def fill_log(distinct: DataFrame) -> DataFrame:
-    """How many of the missing spends get filled, which takes a channel with some known spend."""
+def full_log(distinct: DataFrame) -> DataFrame:
+    """``campaign_log`` and how many spends get filled, which takes a channel with a known spend."""
     channels = aggregate(
-        distinct.where("channel IS NOT NULL"),
-        ["channel"],
-        known=F.count("spend"),
-        missing=F.count_if(F.isnull("spend")),
+        distinct, ["channel"], copies=F.sum("copies"), days=F.count("*"), known=F.count("spend")
+    ).selectExpr("*", "days - known AS missing")
+    return count_log(
+        channels,
+        raw_rows=total("copies"),
+        duplicates_removed=total("copies") - total("days"),
+        spend_missing=total("missing"),
+        spend_filled=count_where(F.expr("channel IS NOT NULL AND known > 0"), "missing"),
+        clean_rows=total("days"),
     )
-    return count_log(channels, spend_filled=count_where(F.col("known") > 0, "missing"))
 
 
 def funnel_ratios() -> dict[str, Column]:
@@ -86,9 +90,11 @@ def channel_summary(days: DataFrame) -> DataFrame:
     )
 
 
-def best_channels_daily(days: DataFrame, channels: int = 3) -> DataFrame:
-    """Daily revenue of the channels with the best return on spend."""
-    best = returns_by(days, ["channel"]).orderBy(*_best_return_first()).limit(channels)
+def best_channels_daily(
+    days: DataFrame, channels: int = 3, summary: DataFrame | None = None
+) -> DataFrame:
+    """Daily revenue of the channels with the best return, by their ``summary`` if it is given."""
+    best = (summary or returns_by(days, ["channel"])).orderBy(*_best_return_first()).limit(channels)
     chosen = days.join(F.broadcast(best.select("channel")), "channel", "left_semi")
     return aggregate(chosen, ["report_date", "channel"], revenue=money_total("revenue"))
 

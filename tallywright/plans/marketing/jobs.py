@@ -1,4 +1,4 @@
-"""Marketing jobs. They read ``channel_performance`` and ``ab_test`` from a folder of inputs."""
+"""Marketing jobs. They read ``channel_performance``, ``ab_test`` and ``events`` from a folder."""
 
 from __future__ import annotations
 
@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tallywright.concurrency import concurrently
 from tallywright.functions import formatting
 from tallywright.operators.reshape import stack, to_long
-from tallywright.plans.marketing import budget, channels, experiment
+from tallywright.plans.marketing import attribution, budget, channels, experiment
 from tallywright.sources.outputs import Outputs
-from tallywright.sources.schemas import CAMPAIGN_DAYS, EXPERIMENT
+from tallywright.sources.schemas import CAMPAIGN_DAYS, EVENTS, EXPERIMENT
 from tallywright.sources.tables import read_table
 
 _CHANNEL_FINDINGS = ("total_spend", "total_conversions", "total_revenue", "cac", "roas")
@@ -24,18 +24,20 @@ def marketing_study(spark: SparkSession, data_dir: str, output_dir: str | None =
     users = read_table(spark, data_dir, EXPERIMENT)
     distinct = _distinct_days(spark, data_dir)
     days = channels.fill_spend(distinct)
-    log = channels.campaign_log(distinct).union(channels.fill_log(distinct))
+
+    def write_channels() -> DataFrame:
+        rated = _write_channel_summary(out, days)
+        trend = channels.best_channels_daily(days, summary=rated)
+        out.export("top_channel_trend", trend, ["report_date", "channel"])
+        return rated
 
     summary, arms, test, *_ = concurrently(
         spark,
-        lambda: _write_channel_summary(out, days),
+        write_channels,
         lambda: _write_arm_summary(out, users),
         lambda: _write_test(out, users),
-        lambda: out.report("quality_log", log, ["metric"]),
-        lambda: out.report(
-            "top_channel_trend", channels.best_channels_daily(days), ["report_date", "channel"]
-        ),
-        lambda: out.report(
+        lambda: out.export("quality_log", channels.full_log(distinct), ["metric"]),
+        lambda: out.export(
             "conversion_by_device", experiment.conversion_by_segment(users), ["device", "arm"]
         ),
     )
@@ -68,10 +70,21 @@ def top_campaigns_per_channel(spark: SparkSession, data_dir: str, top: int = 10)
 
 
 def channel_budget_reallocation(
-    spark: SparkSession, data_dir: str, max_change: float = 0.3
+    spark: SparkSession,
+    data_dir: str,
+    max_change: float = 0.3,
+    min_elasticity: float = budget.MIN_ELASTICITY,
+    max_elasticity: float = budget.MAX_ELASTICITY,
+    default_elasticity: float = budget.DEFAULT_ELASTICITY,
 ) -> DataFrame:
     """Learn how revenue responds to spend, and propose moving budget to where it earns more."""
-    return budget.propose_budget(_distinct_days(spark, data_dir), max_change)
+    elasticities = min_elasticity, max_elasticity, default_elasticity
+    return budget.propose_budget(_distinct_days(spark, data_dir), max_change, *elasticities)
+
+
+def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit purchases to the last, the first or all touches that led to them, by channel."""
+    return attribution.attribute(read_table(spark, data_dir, EVENTS))
 
 
 def ab_arm_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -132,8 +145,8 @@ def _write_test(out: Outputs, users: DataFrame) -> DataFrame:
         "checkout_verdict",
         test,
         {
-            "Control converts": formatting.percent(F.col("p1"), 2),
-            "Treatment converts": formatting.percent(F.col("p2"), 2),
+            "Control converts": _conversion_text(arm=1),
+            "Treatment converts": _conversion_text(arm=2),
             "Lift in points": formatting.percent(F.col("abs_lift"), 2),
             "Its 95% interval": F.concat(interval[0], F.lit(" to "), interval[1]),
             "Lift relative to control": formatting.percent(F.col("relative_lift")),
@@ -148,3 +161,8 @@ def _write_test(out: Outputs, users: DataFrame) -> DataFrame:
 def _findings(table: DataFrame, name: Column, metrics: tuple[str, ...]) -> DataFrame:
     values = to_long(table.withColumn("name", name), metrics, ["name"])
     return values.withColumnRenamed("variable", "metric")
+
+
+def _conversion_text(arm: int) -> Column:
+    counts = [formatting.number(F.col(f"{count}{arm}")) for count in "xn"]
+    return F.format_string("%s (%s of %s users)", formatting.percent(F.col(f"p{arm}"), 2), *counts)

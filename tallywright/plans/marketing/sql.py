@@ -127,3 +127,26 @@ UNION ALL
 SELECT 'test', 'checkout', metric, value
 FROM ({AB_Z_TEST}) UNPIVOT INCLUDE NULLS (
     value FOR metric IN (abs_lift, relative_lift, ci_low, ci_high, z_stat, p_value))"""
+
+MULTI_TOUCH_ATTRIBUTION = """
+WITH usable AS (
+    SELECT DISTINCT * FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+purchases AS MATERIALIZED (
+    SELECT row_number() OVER () AS purchase, user_id, ts, coalesce(value, 0) AS amount, (
+        SELECT max(earlier.ts) FROM usable AS earlier
+        WHERE earlier.user_id = own.user_id AND earlier.event_type = 'purchase'
+            AND earlier.ts < own.ts) AS since
+    FROM usable AS own WHERE event_type = 'purchase'),
+paths AS (
+    SELECT amount, coalesce(event_type, '(direct)') AS channel,
+        row_number() OVER (PARTITION BY purchase ORDER BY touch.ts, event_id, event_type) AS place,
+        count(*) OVER (PARTITION BY purchase) AS touches
+    FROM purchases LEFT JOIN (FROM usable WHERE event_type NOT IN ('purchase', 'error')) AS touch
+        ON touch.user_id = purchases.user_id AND touch.ts < purchases.ts
+            AND coalesce(touch.ts >= since, true)),
+shares AS (
+    SELECT *, unnest(['last_touch', 'first_touch', 'linear']) AS model,
+        unnest([(place = touches)::DOUBLE, (place = 1)::DOUBLE, 1 / touches]) AS share
+    FROM paths)
+SELECT model, channel, sum(share) AS conversions, sum(share * amount) AS revenue
+FROM shares WHERE share > 0 GROUP BY ALL"""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywright.functions.dates import month_start, months_apart
+from tallywright.operators.joins import Lookup
 from tallywright.operators.reshape import aggregate, to_wide
 from tallywright.operators.windows import Windowed, up_to_current_row
 from tallywright.plans.shop.cleaning import is_sale
@@ -74,11 +75,16 @@ def second_purchases(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def estimated_buyers(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Sketched distinct buyers per cohort and period, and over all periods up to it."""
+    """Sketched distinct buyers per cohort and period, and over all periods up to it.
+
+    Sales go straight into the sketches. Unless the customers are too many to broadcast, nothing
+    but sketches is shuffled.
+    """
+    sales = Lookup(_cohorts(customers), ["customer_id"]).attach_to(_sales(orders), "inner")
     cells = aggregate(
-        _buying_months(orders, customers),
+        sales.withColumn("period_number", months_apart("cohort_month", "order_date")),
         _CELL,
-        row_count=F.sum("sales"),
+        row_count=F.count("*"),
         sketch=F.hll_sketch_agg(F.xxhash64("customer_id"), SKETCH_BITS),
     )
     to_date = F.hll_union_agg("sketch").over(up_to_current_row(["cohort_month"], ["period_number"]))
@@ -99,10 +105,12 @@ def _cohorts(customers: DataFrame) -> DataFrame:
 
 
 def _buying_months(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row per customer and month with ``sales``, which leaves no hot key for the join."""
+    """One row per customer and month with a sale, which leaves no hot key for the join."""
     month = month_start("order_date").alias("order_month")
     return (
-        aggregate(_sales(orders), ["customer_id", month], sales=F.count("*"))
+        _sales(orders)
+        .select("customer_id", month)
+        .distinct()
         .join(_cohorts(customers), "customer_id")
         .withColumn("period_number", months_apart("cohort_month", "order_month"))
     )

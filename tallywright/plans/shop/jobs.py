@@ -11,14 +11,14 @@ from tallywright.concurrency import concurrently
 from tallywright.functions import formatting
 from tallywright.operators.reshape import stack
 from tallywright.operators.sampling import sample_exactly, sample_fraction
-from tallywright.plans.shop import cleaning, cohorts, revenue, rfm
+from tallywright.plans.shop import cleaning, cohorts, repeat_purchases, revenue, rfm
 from tallywright.sources.checkpoints import materialize
 from tallywright.sources.outputs import Outputs
 from tallywright.sources.schemas import CUSTOMERS, ORDERS
 from tallywright.sources.tables import read_table
 
 SAMPLE_SEED = 42
-MIGRATION_CUTOFF = date(2024, 6, 30)
+MID_YEAR_CUTOFF = date(2024, 6, 30)
 
 
 def ecommerce_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -32,17 +32,22 @@ def ecommerce_study(spark: SparkSession, data_dir: str, output_dir: str | None =
         lambda: out.table("orders_clean", audited.clean()),
         lambda: out.table("customers_clean", cleaning.clean_customers(raw_customers)),
         lambda: out.table("orders_quarantine", audited.quarantine()),
-        lambda: out.report("quality_log", stack("table_name", logs), ["table_name", "metric"]),
+        lambda: out.export("quality_log", stack("table_name", logs), ["table_name", "metric"]),
     )
 
     def write_segments() -> DataFrame:
-        segments = out.report("customer_segments", rfm.segment_customers(orders))
-        return out.report("segment_summary", rfm.segment_summary(segments), ["value_rank"])
-
-    def write_cohorts() -> DataFrame:
+        segments = rfm.segment_customers(orders)
+        summary, _ = concurrently(
+            spark,
+            lambda: out.report("segment_summary", rfm.segment_summary(segments), ["value_rank"]),
+            lambda: out.export("customer_segments", segments),
+        )
+        return summary
+
+    def write_cohorts() -> None:
         cells = cohorts.purchase_retention(orders, customers)
         cells = out.report("cohort_retention", cells, ["cohort_month", "period_number"])
-        return out.report("retention_matrix", cohorts.retention_matrix(cells), ["cohort_month"])
+        out.export("retention_matrix", cohorts.retention_matrix(cells), ["cohort_month"])
 
     totals, categories, segments, *_ = concurrently(
         spark,
@@ -50,7 +55,7 @@ def ecommerce_study(spark: SparkSession, data_dir: str, output_dir: str | None =
         lambda: out.report("category_revenue", revenue.by_category(orders), ["revenue_rank"]),
         write_segments,
         write_cohorts,
-        lambda: out.report("monthly_revenue", revenue.by_month(orders), ["order_month"]),
+        lambda: out.export("monthly_revenue", revenue.by_month(orders), ["order_month"]),
     )
     headline = out.report("headline", revenue.headline_figures(totals, categories, segments))
     out.summary(
@@ -75,8 +80,11 @@ def shop_orders_clean(
     """Write the clean order table and a log of the rows removed, flagged and filled."""
     out = Outputs(spark, output_dir)
     audited = cleaning.AuditedOrders(read_table(spark, data_dir, ORDERS))
-    out.report("orders_log", audited.log())
-    return out.table("orders_clean", audited.clean())
+    log, clean = audited.log(), audited.clean()
+    stored, _ = concurrently(
+        spark, lambda: out.table("orders_clean", clean), lambda: out.export("orders_log", log)
+    )
+    return stored
 
 
 def shop_customers_clean(
@@ -185,7 +193,8 @@ def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score and segment every buyer, and write the result as CSV."""
     segments = rfm.segment_customers(_clean_orders(spark, data_dir))
-    return Outputs(spark, output_dir).report("customer_segments", segments)
+    Outputs(spark, output_dir).export("customer_segments", segments)
+    return segments
 
 
 def rfm_segment_summary(
@@ -208,7 +217,7 @@ def at_risk_winback_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_segment_migration(
-    spark: SparkSession, data_dir: str, cutoff: date = MIGRATION_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: date = MID_YEAR_CUTOFF
 ) -> DataFrame:
     """Count how customers moved between segments since a cutoff date."""
     return rfm.segment_migration(_clean_orders(spark, data_dir), cutoff)
@@ -224,6 +233,20 @@ def rfm_learned_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.learned_clusters(rfm_metrics(spark, data_dir))
 
 
+def repeat_purchase_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = MID_YEAR_CUTOFF,
+    horizon_days: int = 180,
+) -> DataFrame:
+    """Write each customer's chance of buying again, and how well it foretold what followed."""
+    out = Outputs(spark, output_dir)
+    forecasts = repeat_purchases.forecast(read_table(spark, data_dir, ORDERS), cutoff, horizon_days)
+    out.export("repeat_purchase_accuracy", repeat_purchases.accuracy(forecasts))
+    return out.table("repeat_purchase_scores", repeat_purchases.scores(forecasts))
+
+
 def _clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_orders(read_table(spark, data_dir, ORDERS))
 

@@ -12,7 +12,7 @@ from tallywright.concurrency import concurrently
 from tallywright.functions.labels import first_match
 from tallywright.functions.numbers import MONEY, money_total
 from tallywright.operators.clustering import refine_clusters
-from tallywright.operators.quantiles import QUARTILES, column_quantiles
+from tallywright.operators.quantiles import QUARTILES, Distribution, quantile
 from tallywright.operators.reshape import aggregate
 from tallywright.operators.scoring import cuts_exceeded, estimated_cuts, rank_bin
 from tallywright.operators.windows import with_rank, with_running_totals
@@ -29,6 +29,7 @@ MEASURES = ("recency", "frequency", "monetary")
 TOP_SCORE = 4
 
 _CUT_POINTS = list(QUARTILES.values())
+_CUT_MEASURES = ("recency", "monetary")
 _MONETARY_DECIMALS = 6
 # Most customers share a frequency, so the id decides which of them fall on either side of a cut.
 _FREQUENCY_ORDER = ["frequency", "customer_id"]
@@ -59,19 +60,21 @@ def customer_metrics(clean: DataFrame, snapshot: date | None = None) -> DataFram
 
 def with_scores(metrics: DataFrame) -> DataFrame:
     """Score each measure from 1 to 4 by its exact quartiles, with 4 for the best customers."""
-    cuts, ranked, customers = concurrently(
+    figures = {"cuts": F.array(*map(quantile, _CUT_POINTS)), "customers": F.max("value_count")}
+    found, ranked = concurrently(
         metrics.sparkSession,
-        lambda: column_quantiles(metrics, ["recency", "monetary"], _CUT_POINTS),
+        lambda: Distribution.of_each(metrics, _CUT_MEASURES).summarize(**figures).collect(),
         lambda: with_rank(metrics, "frequency_rank", _FREQUENCY_ORDER),
-        metrics.count,
     )
+    cuts = dict.fromkeys(_CUT_MEASURES, ()) | {row.variable: row.cuts for row in found}
+    customers = max((row.customers for row in found), default=0)
     f_score = rank_bin(F.col("frequency_rank"), F.lit(customers), TOP_SCORE)
     return ranked.withColumns(_scores(cuts, f_score)).drop("frequency_rank")
 
 
 def with_estimated_scores(metrics: DataFrame) -> DataFrame:
     """Like ``with_scores``, but from estimated quartiles, so that customers are never shuffled."""
-    sketches = {name: F.percentile_approx(name, _CUT_POINTS) for name in ("recency", "monetary")}
+    sketches = {name: F.percentile_approx(name, _CUT_POINTS) for name in _CUT_MEASURES}
     found = aggregate(metrics, [], customers=F.count("*"), **sketches).first()
     frequency_cuts = estimated_cuts(metrics, _FREQUENCY_ORDER, _CUT_POINTS, found.customers)
     f_score = 1 + cuts_exceeded(F.struct(*_FREQUENCY_ORDER), frequency_cuts)

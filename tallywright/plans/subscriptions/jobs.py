@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallywright.concurrency import concurrently
 from tallywright.functions import formatting
-from tallywright.plans.subscriptions import accounts, factors, retention, revenue, risk
+from tallywright.operators.reshape import side_by_side
+from tallywright.plans.subscriptions import accounts, factors, hazard, retention, revenue, risk
 from tallywright.plans.subscriptions.accounts import OBSERVATION_END
 from tallywright.sources.outputs import Outputs
 from tallywright.sources.schemas import SUBSCRIPTIONS
@@ -27,32 +28,41 @@ def saas_churn_study(
     raw = read_table(spark, data_dir, SUBSCRIPTIONS)
     clean = out.table("subscriptions_clean", accounts.clean_accounts(raw))
 
-    def write_cohorts() -> DataFrame:
+    def write_cohorts() -> None:
         cells = retention.cohort_retention(clean, until)
         cells = out.report("cohort_retention", cells, ["cohort_month", "month_offset"])
-        return out.report("retention_matrix", retention.retention_matrix(cells), ["cohort_month"])
+        out.export("retention_matrix", retention.retention_matrix(cells), ["cohort_month"])
 
-    cleaning, trend, *_ = concurrently(
+    cleaning, trend, values, categorical, engagement, *_ = concurrently(
         spark,
         lambda: out.report("quality_log", accounts.cleaning_figures(raw, clean)),
         lambda: _write_trend(out, clean, until),
         lambda: _write_lifetime_value(out, clean, until),
         lambda: _write_categorical_tests(out, clean),
         lambda: _write_engagement_tests(out, clean),
-        lambda: out.report(
+        lambda: out.export(
             "engagement_boxes", factors.engagement_boxes(clean), ["variable", "is_churned"]
         ),
         write_cohorts,
     )
     headline = out.report("headline", revenue.headline_figures(clean, cleaning, trend))
+    worth = F.concat("plan", F.lit(" "), formatting.pounds(F.col("estimated_ltv")))
     out.summary(
         "summary",
-        headline,
+        side_by_side(
+            headline,
+            categorical.agg(formatting.significant_tests().alias("categorical")),
+            engagement.agg(formatting.significant_tests().alias("engagement")),
+            values.where("ltv_rank <= 10").agg(formatting.listing(worth, "ltv_rank").alias("top")),
+        ),
         {
             "Accounts": formatting.number(F.col("accounts")),
             "Recurring revenue in the latest month": formatting.pounds(F.col("current_mrr")),
             "Customers lost in an average month": formatting.percent(F.col("avg_logo_churn"), 2),
             "Accounts that have ever churned": formatting.percent(F.col("overall_churn_rate")),
+            "Churn differs by": F.col("categorical"),
+            "Churned accounts differ in": F.col("engagement"),
+            "Highest lifetime values": F.col("top"),
         },
     )
     return headline
@@ -65,7 +75,7 @@ def subscriptions_clean(
     out = Outputs(spark, output_dir)
     raw = read_table(spark, data_dir, SUBSCRIPTIONS)
     clean = out.table("subscriptions_clean", accounts.clean_accounts(raw))
-    out.report("subscriptions_log", accounts.cleaning_figures(raw, clean))
+    out.export("subscriptions_log", accounts.cleaning_figures(raw, clean))
     return clean
 
 
@@ -118,6 +128,20 @@ def subscription_survival_curve(
     return retention.survival_curve(_accounts(spark, data_dir), until=until)
 
 
+def churn_hazard_drivers(
+    spark: SparkSession, data_dir: str, until: date = OBSERVATION_END
+) -> DataFrame:
+    """Estimate how much each engagement signal multiplies the monthly churn rate within a plan."""
+    return hazard.hazard_ratios(_accounts(spark, data_dir), until)
+
+
+def mrr_forecast_backtest(
+    spark: SparkSession, data_dir: str, until: date = OBSERVATION_END
+) -> DataFrame:
+    """Forecast a year of recurring revenue from every month-end, beside what then happened."""
+    return hazard.forecast_backtest(_accounts(spark, data_dir), until)
+
+
 def active_subscriptions_as_of(
     spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DAY
 ) -> DataFrame:

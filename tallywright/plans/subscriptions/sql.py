@@ -160,3 +160,20 @@ SELECT (SELECT count(*) FROM saas_subscriptions) AS raw_rows, count(*) AS accoun
     (SELECT avg(logo_churn_rate) FROM ({MRR_TREND})) AS avg_logo_churn,
     avg(is_churned::INT) AS overall_churn_rate
 FROM accounts, (SELECT {_END} AS month)"""
+
+MRR_FORECAST_BACKTEST = f"""{_WITH_ACCOUNTS},
+cutoffs AS ({_MONTH_ENDS}, plan FROM accounts WHERE plan IS NOT NULL GROUP BY plan),
+known AS (
+    SELECT *, coalesce(churn_date <= month, false) AS lost,
+        last_day(month + to_months(ahead::INTEGER)) AS target
+    FROM cutoffs JOIN accounts USING (plan), range(1, 13) AS horizon (ahead)
+    WHERE signup_date <= month)
+SELECT plan, month AS cutoff, ahead::INTEGER AS months_ahead,
+    count(*) FILTER (lost)
+        / sum(greatest(1, date_diff('month', signup_date, if(lost, churn_date, month))))
+        AS monthly_churn_rate,
+    coalesce(sum(mrr) FILTER (NOT lost), 0) * (1 - monthly_churn_rate) ^ ahead AS forecast_mrr,
+    if(target > {_END}, NULL,
+        coalesce(sum(mrr) FILTER (churn_date IS NULL OR churn_date > target), 0)) AS actual_mrr,
+    forecast_mrr / nullif(actual_mrr, 0) AS forecast_ratio
+FROM known GROUP BY plan, month, ahead, target"""

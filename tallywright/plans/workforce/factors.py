@@ -15,7 +15,7 @@ from tallywright.operators.reshape import aggregate, stack, to_long
 from tallywright.operators.scaling import rescale
 from tallywright.operators.scoring import scorecard
 from tallywright.plans.workforce.cleaning import has_left
-from tallywright.sources.checkpoints import materialize
+from tallywright.sources.checkpoints import stage
 
 # The columns that each analysis looks at.
 RATE_GROUPS = ("overtime", "job_satisfaction", "department")
@@ -123,7 +123,7 @@ def pay_comparison(staff: DataFrame) -> DataFrame:
     """Each employee's pay against their level's base pay and their peers' median."""
     peers = ["department", "job_level"]
     base_income = look_up("job_level", BASE_INCOME).alias("base_income")
-    pay = materialize(staff.select("employee_id", *peers, "monthly_income", base_income))
+    pay = stage(staff.select("employee_id", *peers, "monthly_income", base_income))
     peer_medians = Lookup(group_medians(pay, "monthly_income", peers, "peer_median"), peers)
     return peer_medians.attach_to(pay).withColumns(
         {

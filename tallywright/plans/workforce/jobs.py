@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tallywright.concurrency import concurrently
 from tallywright.functions import formatting
 from tallywright.operators.reshape import side_by_side
-from tallywright.plans.ingest.landing import read_feed
+from tallywright.plans.ingest.landing import open_feed
 from tallywright.plans.ingest.lines import parse_lines
-from tallywright.plans.workforce import cleaning, factors, model
+from tallywright.plans.workforce import cleaning, factors, matching, model
 from tallywright.sources import filesystem
 from tallywright.sources.checkpoints import materialize, stage
 from tallywright.sources.outputs import Outputs
@@ -25,38 +25,34 @@ def attrition_study(spark: SparkSession, data_dir: str, output_dir: str | None =
     out = Outputs(spark, output_dir)
     merged = stage(_merged_staff(spark, data_dir))
     staff = out.table("staff_clean", cleaning.fill_gaps(merged))
-    drivers, categorical, numeric, *_ = concurrently(
+    drivers, categorical, numeric, overall, *_ = concurrently(
         spark,
         lambda: _write_drivers(out, staff),
         lambda: _write_categorical_tests(out, staff),
         lambda: _write_numeric_tests(out, staff),
-        lambda: out.report("quality_log", cleaning.staff_log(merged)),
-        lambda: out.report(
+        lambda: materialize(factors.overall_rate(staff)),
+        lambda: out.export("quality_log", cleaning.staff_log(merged)),
+        lambda: out.export(
             "attrition_rates",
             factors.rates_by_group(staff),
             ["variable", F.desc("attrition_rate"), "label"],
         ),
-        lambda: out.report("correlations", factors.correlations(staff), ["var_x", "var_y"]),
+        lambda: out.export("correlations", factors.correlations(staff), ["var_x", "var_y"]),
     )
-    overall = materialize(factors.overall_rate(staff))
-    out.summary(
-        "summary",
-        side_by_side(overall, drivers.where("driver_rank = 1")),
-        {
-            "Employees": formatting.number(F.col("employees")),
-            "Attrition rate": formatting.percent(F.col("attrition_rate")),
-            "Strongest factor": F.concat("feature", F.lit(" "), "direction"),
-        },
+    results = overall, categorical, numeric, drivers
+    findings, _ = concurrently(
+        spark,
+        lambda: out.report("findings", factors.findings(*results), ["section", "name"]),
+        lambda: _write_summary(out, *results),
     )
-    findings = factors.findings(overall, categorical, numeric, drivers)
-    return out.report("findings", findings, ["section", "name"])
+    return findings
 
 
 def employees_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the clean staff table and a log of the rows removed and values filled."""
     out = Outputs(spark, output_dir)
     merged = stage(_merged_staff(spark, data_dir))
-    out.report("staff_log", cleaning.staff_log(merged))
+    out.export("staff_log", cleaning.staff_log(merged))
     return out.table("staff_clean", cleaning.fill_gaps(merged))
 
 
@@ -99,6 +95,17 @@ def pay_versus_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return factors.pay_comparison(_merged_staff(spark, data_dir))
 
 
+def promotion_gap_matching(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stalled_years: int = 4
+) -> DataFrame:
+    """Pair each long-unpromoted employee with the most similar peer, and compare attrition."""
+    out = Outputs(spark, output_dir)
+    matched = matching.match_stalled(_merged_staff(spark, data_dir), stalled_years)
+    pairs = out.table("promotion_pairs", matched)
+    out.export("promotion_comparison", matching.compare_pairs(pairs))
+    return pairs
+
+
 def hr_standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each employee's record into the z-scores and label that the attrition model uses."""
     return model.standardized_features(_clean_staff(spark, data_dir))
@@ -125,14 +132,16 @@ def landed_staff_risk_scores(
 ) -> DataFrame:
     """Score the current employees in landed staff files with the saved attrition model.
 
-    If the output folder holds no model yet, one is first fitted on the staff table and saved.
+    If the output folder holds no complete model, one is first fitted on the staff table and saved.
+    Malformed lines are quarantined.
     """
     out = Outputs(spark, output_dir)
-    if not filesystem.exists(spark, out.path(_MODEL)):
+    if not filesystem.is_complete(spark, out.path(_MODEL)):
         _fit_and_save(out, stage(_merged_staff(spark, data_dir)))
-    records = parse_lines(read_feed(spark, data_dir, "employees"), EMPLOYEES).records
+    parsed = parse_lines(open_feed(spark, data_dir, "employees").lines(), EMPLOYEES)
+    out.table("employees_rejected_lines", parsed.rejected)
     saved = model.load_model(spark, out.path(_MODEL))
-    risks = model.current_staff_risk(records.drop("line_id").distinct(), saved)
+    risks = model.current_staff_risk(parsed.records.drop("line_id").distinct(), saved)
     return out.table("landed_staff_risk", risks)
 
 
@@ -176,3 +185,25 @@ def _write_numeric_tests(out: Outputs, staff: DataFrame) -> DataFrame:
 
 def _write_drivers(out: Outputs, staff: DataFrame) -> DataFrame:
     return out.report("attrition_drivers", model.ranked_drivers(staff), ["driver_rank"])
+
+
+def _write_summary(
+    out: Outputs, overall: DataFrame, categorical: DataFrame, numeric: DataFrame, drivers: DataFrame
+) -> None:
+    strongest = drivers.where("driver_rank <= 3")
+    size = formatting.number(F.col("coefficient"), 3)
+    effect = F.format_string("%s %s (%s)", "feature", "direction", size)
+    figures = side_by_side(
+        overall,
+        categorical.agg(formatting.significant_tests().alias("categorical")),
+        numeric.agg(formatting.significant_tests().alias("numeric")),
+        strongest.agg(formatting.listing(effect, "driver_rank").alias("top")),
+    )
+    lines = {
+        "Employees": formatting.number(F.col("employees")),
+        "Attrition rate": formatting.percent(F.col("attrition_rate")),
+        "Attrition differs by": F.col("categorical"),
+        "Leavers differ in": F.col("numeric"),
+        "Strongest factors": F.col("top"),
+    }
+    out.summary("summary", figures, lines)

@@ -103,3 +103,12 @@ SELECT employee_id, department, job_level, monthly_income, base_income::DOUBLE A
     peer_median, monthly_income / base_income AS base_ratio,
     monthly_income / nullif(peer_median, 0) AS peer_ratio
 FROM staff LEFT JOIN base USING (job_level) LEFT JOIN peers USING (department, job_level)"""
+
+PROMOTION_GAP_MATCHING = f"""{_WITH_STAFF}
+SELECT own.employee_id, department, coalesce(own.attrition = 'Yes', false) AS has_left,
+    peer.employee_id AS peer_id, own.monthly_income - peer.monthly_income AS income_gap,
+    if(peer_id IS NULL, NULL, coalesce(peer.attrition = 'Yes', false)) AS peer_has_left
+FROM (FROM staff WHERE years_since_last_promotion >= 4) AS own
+LEFT JOIN (FROM staff WHERE years_since_last_promotion < 4) AS peer
+    USING (department, job_level, overtime, years_at_company)
+QUALIFY row_number() OVER (PARTITION BY own.employee_id ORDER BY abs(income_gap), peer_id) = 1"""

@@ -80,6 +80,17 @@ _CHOICES = {
             "session_duration_sec": [0.0, 12.5, 30.0, 41.0, 9000.0, None],
         },
     ),
+    schemas.EVENTS.name: (
+        120,
+        {
+            "event_id": list(range(8)),
+            "ts": [datetime(2024, 1, day, tzinfo=UTC) for day in range(1, 9)] + [None],
+            "user_id": [1, 1, 1, 1, 2, 3, 4, 5, 6, None],
+            "event_type": ["purchase"] * 3 + ["view", "ad", "Purchase", "(direct)", "error", None],
+            "value": [0.0, 10.0, 25.5, -3.0, None],
+            "props": ["{}", None],
+        },
+    ),
     schemas.EMPLOYEES.name: (
         120,
         {
@@ -155,6 +166,7 @@ TABLES = [
     schemas.ORDERS,
     schemas.CAMPAIGN_DAYS,
     schemas.EXPERIMENT,
+    schemas.EVENTS,
     schemas.EMPLOYEES,
     schemas.SUBSCRIPTIONS,
     schemas.SUBSCRIPTION_UPDATES,

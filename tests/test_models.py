@@ -10,19 +10,21 @@ from pyspark.ml.classification import LogisticRegression as MllibLogisticRegress
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from tallywright.operators import logistic
+from tallywright.catalog import JOBS
+from tallywright.operators import clustering, logistic
 from tallywright.operators.scaling import standardize
 from tallywright.plans.marketing import budget, channels
 from tallywright.plans.marketing.jobs import channel_budget_reallocation
-from tallywright.plans.subscriptions import risk
+from tallywright.plans.shop import repeat_purchases
+from tallywright.plans.subscriptions import hazard, risk
 from tallywright.plans.subscriptions.accounts import clean_accounts
 from tallywright.plans.subscriptions.jobs import churn_cross_validation, churn_risk_scores
 from tallywright.plans.subscriptions.sql import SUBSCRIPTIONS_CLEAN
 from tallywright.plans.workforce import jobs, model, sql
-from tallywright.sources.schemas import CAMPAIGN_DAYS, EMPLOYEES, SUBSCRIPTIONS
+from tallywright.sources.schemas import CAMPAIGN_DAYS, EMPLOYEES, ORDERS, SUBSCRIPTIONS
 from tallywright.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, read_report, run_sql
 
 FEATURES = list(model.FEATURES)
 
@@ -108,8 +110,17 @@ def test_landed_staff_are_scored_by_the_saved_model(spark, medium_dir, awkward_d
     assert_same_rows(scores, [("e1", "Sales", float(expected))])
 
 
-def test_models_per_department_in_several_waves(spark, data_dir, staff, monkeypatch):
+def test_a_half_written_model_is_refitted_and_bad_lines_are_kept(spark, awkward_dir, tmp_path):
+    (tmp_path / "attrition_model" / "_temporary").mkdir(parents=True)
+    assert jobs.landed_staff_risk_scores(spark, awkward_dir, str(tmp_path)).count() == 1
+    rejected = spark.read.parquet(str(tmp_path / "employees_rejected_lines"))
+    assert_same_rows(rejected.select("reason"), [("missing_job_level",), ("wrong_field_count",)])
+
+
+@pytest.mark.parametrize("in_one_task", [20, 100_000])
+def test_models_per_department_in_tasks_and_waves(spark, data_dir, staff, monkeypatch, in_one_task):
     monkeypatch.setattr(logistic, "MAX_MODELS_AT_ONCE", 3)
+    monkeypatch.setattr(logistic, "MAX_ROWS_IN_ONE_TASK", in_one_task)
     expected = [
         (department, feature, len(rows), int(rows.left.sum()), weight)
         for department, rows in staff.groupby("department")
@@ -199,6 +210,85 @@ def test_churn_risk_ignores_the_own_label_and_all_churn_dates(spark, awkward_dir
     assert after != pytest.approx(before)
 
 
+def test_churn_risk_sees_rare_plans_and_withstands_absurd_values(spark, medium_dir, frame):
+    usual = date(2023, 1, 1)
+    rows = [
+        (f"rare {plan} {n}", usual, f"plan {plan}", "Web", 20.0, 5.0, 1, 10.0, None, n < plan)
+        for plan in range(50)
+        for n in range(49)
+    ]
+    rows += [
+        ("far", date(9999, 12, 31), "Basic", None, 20.0, 5.0, 1, None, None, False),
+        ("busy", usual, "Basic", None, 20.0, 1e15, 1, None, None, False),
+    ]
+    known = clean_accounts(read_table(spark, medium_dir, SUBSCRIPTIONS))
+    scores = risk.learned_scores(known.union(frame(SUBSCRIPTIONS.schema, rows))).toPandas()
+    of = scores.set_index("customer_id").churn_risk
+    assert of["rare 49 0"] > of["rare 0 0"] + 0.5
+
+    scored = run_sql(medium_dir, SUBSCRIPTIONS_CLEAN).df().merge(scores)
+    plain = [-scored.signup_date.rank(), -scored.avg_logins_per_month.rank(na_option="bottom")]
+    learned, *others = (
+        brute_force.auc(ranking.to_numpy(), scored.is_churned.to_numpy())
+        for ranking in (scored.churn_risk, *plain)
+    )
+    assert learned > max(others)
+
+
+def test_hazard_ratios_equal_a_joint_fit_with_all_base_rates(spark, data_dir):
+    flags = ", ".join(f"coalesce({rule}, false) AS {name}" for name, rule in hazard.SIGNALS.items())
+    used = run_sql(
+        data_dir,
+        f"""SELECT plan, is_churned, {flags}, greatest(1,
+            date_diff('month', signup_date, coalesce(churn_date, DATE '2024-12-31'))) AS exposure
+        FROM ({SUBSCRIPTIONS_CLEAN}) WHERE plan IS NOT NULL
+        QUALIFY bool_or(is_churned) OVER (PARTITION BY plan)""",
+    ).df()
+    x = np.column_stack([used[list(hazard.SIGNALS)], pd.get_dummies(used.plan)]).astype(float)
+    y, exposure = used.is_churned.to_numpy(float), used.exposure.to_numpy(float)
+    penalty, weights = np.diag(np.arange(x.shape[1]) < 5), np.zeros(x.shape[1])
+    for _ in range(50):
+        m = exposure * np.exp(x @ weights)
+        weights -= np.linalg.solve((x.T * m) @ x + penalty, x.T @ (m - y) + penalty @ weights)
+    expected = [
+        (name, int(has.sum()), int(has @ y), float(np.exp(weight)))
+        for name, has, weight in zip(hazard.SIGNALS, x.T, weights)
+    ]
+    assert_same_rows(JOBS["churn_hazard_drivers"](spark, data_dir), expected)
+
+
+def test_repeat_purchase_scores_are_good_and_blind_to_the_future(spark, medium_dir, tmp_path):
+    scores = JOBS["repeat_purchase_forecast"](spark, medium_dir, str(tmp_path))
+    truth = run_sql(
+        medium_dir,
+        """SELECT customer_id, bool_or(later BETWEEN 1 AND 180) AS bought,
+            max(later) FILTER (later <= 0) AS latest,
+            count(DISTINCT order_id) FILTER (later <= 0) AS orders
+        FROM (SELECT *, order_date - DATE '2024-06-30' AS later FROM shop_orders)
+        WHERE customer_id IS NOT NULL AND product_category IS NOT NULL AND quantity >= 0
+        GROUP BY customer_id HAVING orders > 0""",
+    ).df()
+    both = truth.merge(scores.toPandas(), validate="1:1")
+    assert len(both) == len(truth) == scores.count()
+    assert both.buy_probability.mean() == pytest.approx(both.bought.mean(), abs=0.05)
+    learned, *plain = (
+        brute_force.auc(both[name].to_numpy(), both.bought.to_numpy())
+        for name in ("buy_probability", "latest", "orders")
+    )
+    (report,) = read_report(tmp_path / "repeat_purchase_accuracy")
+    assert float(report["auc"]) == pytest.approx(learned) and learned > max(plain)
+
+    past = read_table(spark, medium_dir, ORDERS).where("order_date <= '2024-06-30'")
+    blind = repeat_purchases.scores(repeat_purchases.forecast(past, date(2024, 6, 30)))
+    assert_same_rows(blind.drop("bought"), scores.drop("bought").collect())
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        JOBS["rfm_learned_clusters"](spark, small_dir)
+
+
 def test_churn_risk_exists_even_if_nobody_churns(spark, awkward_dir):
     loyal = read_table(spark, awkward_dir, SUBSCRIPTIONS).withColumn("is_churned", F.lit(False))
     assert all(0 < row.churn_risk < 0.02 for row in risk.learned_scores(loyal.distinct()).collect())
@@ -232,7 +322,8 @@ def test_budget_proposal_learns_planted_curves_and_earns_more_under_them(frame):
 
 
 def test_budget_proposal_keeps_the_total_and_its_limits(spark, data_dir):
-    proposal = channel_budget_reallocation(spark, data_dir, max_change=0.2).toPandas()
+    proposal = channel_budget_reallocation(spark, data_dir, 0.2, max_elasticity=0.8).toPandas()
+    assert proposal.elasticity.max() <= 0.8
     assert proposal.proposed_spend.sum() == pytest.approx(proposal.current_spend.sum(), rel=1e-12)
     assert (proposal.spend_change.abs() <= 0.2 * proposal.current_spend + 1e-6).all()
     assert (proposal.spend_change[~(proposal.roas >= 1)] <= 0).all()

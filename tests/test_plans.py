@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tallywright.catalog import JOBS
+from tallywright.operators import logistic
 from tests.support import AS_IF_LARGE, settings
 
 STUDIES = [name for name in JOBS if name.endswith("_study")]
@@ -58,3 +59,25 @@ def test_campaigns_are_cut_to_the_best_before_the_shuffle(plans_of):
 def test_nothing_is_broadcast_beyond_the_threshold(spark, plans_of):
     with settings(spark, AS_IF_LARGE):
         assert "BroadcastExchange" not in plans_of("revenue_by_country_channel")
+
+
+def test_sales_are_sketched_without_counting_them_exactly_first(plans_of):
+    shuffles = re.findall(r"hashpartitioning\((\w+)", plans_of("approx_cohort_buyers"))
+    assert set(shuffles) == {"cohort_month"}
+
+
+def test_the_duplicate_audit_scans_each_raw_table_once(plans_of):
+    scanned = re.findall(r"(\w+)\.parquet]", plans_of("duplicate_audit"))
+    assert len(scanned) == len(set(scanned)) == 4
+
+
+def test_a_wave_of_models_reads_only_its_own_partition(plans_of, monkeypatch):
+    def explain_only(regression, rows, group):
+        rows.explain("formatted")
+        return {}
+
+    monkeypatch.setattr(logistic, "MAX_ROWS_IN_ONE_TASK", 0)
+    monkeypatch.setattr(logistic, "MAX_MODELS_AT_ONCE", 3)
+    monkeypatch.setattr(logistic.LogisticRegression, "fit_each", explain_only)
+    plans = plans_of("attrition_drivers_by_department")
+    assert re.findall(r"PartitionFilters: .*\(_wave#\d+L = (\d)\)", plans)[:2] == ["0", "1"]
