@@ -3,10 +3,3 @@
 Operators take a frame of documents with the columns ``doc_id`` and ``text``. Other columns pass
 through, except that a result column replaces an input column of the same name.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with each job, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -12,7 +12,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples
     """Up to ``max_examples`` rows of ``text``, ``target`` and a pseudo-random sort key ``draw``.
 
     The sample depends on the ids alone, not on partitioning or order. Rows without an id or a label
-    are left out. An id gives one example, with the mean of its labels and the smallest of its texts.
+    are left out. An id gives one example, with its mean label and its smallest text.
     """
     known = labels.dropna(subset=["doc_id", label])
     targets = aggregate(known, ["doc_id"], target=F.avg(F.col(label).cast("double")))
