@@ -29,13 +29,6 @@ def title(name: Column) -> Column:
     return F.initcap(F.translate(name, "_", " "))
 
 
-def listing(text: Column, order: Column | str) -> Column:
-    """Aggregate the texts of a short report into ``a, b, c``. Nulls are left out."""
-    entries = F.sort_array(F.collect_list(F.struct(order, text.alias("summary_entry"))))
-    return F.nullif(F.array_join(entries["summary_entry"], ", "), F.lit(""))
-
-
-def significant_tests() -> Column:
-    """Aggregate test results into a text like ``plan (p = 0.00312)``, strongest first."""
-    text = F.format_string("%s (p = %s)", "variable", number(F.col("p_value"), 5))
-    return F.coalesce(listing(F.when(F.col("significant"), text), "p_value"), F.lit("none"))
+def with_p_value(name: Column | str, p_value: Column) -> Column:
+    """Like ``plan (p = 0.00312)``."""
+    return F.format_string("%s (p = %s)", name, number(p_value, 5))

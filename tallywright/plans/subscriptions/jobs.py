@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from tallywright.concurrency import concurrently
 from tallywright.functions import formatting
-from tallywright.operators.reshape import side_by_side
 from tallywright.plans.subscriptions import accounts, factors, hazard, retention, revenue, risk
 from tallywright.plans.subscriptions.accounts import OBSERVATION_END
-from tallywright.sources.outputs import Outputs
+from tallywright.sources.outputs import Outputs, significant_tests
 from tallywright.sources.schemas import SUBSCRIPTIONS
 from tallywright.sources.tables import read_table
 
@@ -46,23 +45,20 @@ def saas_churn_study(
         write_cohorts,
     )
     headline = out.report("headline", revenue.headline_figures(clean, cleaning, trend))
-    worth = F.concat("plan", F.lit(" "), formatting.pounds(F.col("estimated_ltv")))
+    worth = F.concat_ws(" ", "plan", formatting.pounds(F.col("estimated_ltv")))
     out.summary(
         "summary",
-        side_by_side(
-            headline,
-            categorical.agg(formatting.significant_tests().alias("categorical")),
-            engagement.agg(formatting.significant_tests().alias("engagement")),
-            values.where("ltv_rank <= 10").agg(formatting.listing(worth, "ltv_rank").alias("top")),
-        ),
+        headline,
         {
             "Accounts": formatting.number(F.col("accounts")),
             "Recurring revenue in the latest month": formatting.pounds(F.col("current_mrr")),
             "Customers lost in an average month": formatting.percent(F.col("avg_logo_churn"), 2),
             "Accounts that have ever churned": formatting.percent(F.col("overall_churn_rate")),
-            "Churn differs by": F.col("categorical"),
-            "Churned accounts differ in": F.col("engagement"),
-            "Highest lifetime values": F.col("top"),
+        },
+        {
+            "Churn differs by": significant_tests(categorical),
+            "Churned accounts differ in": significant_tests(engagement),
+            "Top ten lifetime values": values.where("ltv_rank <= 10").select("ltv_rank", worth),
         },
     )
     return headline

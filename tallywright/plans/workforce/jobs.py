@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from tallywright.concurrency import concurrently
 from tallywright.functions import formatting
-from tallywright.operators.reshape import side_by_side
 from tallywright.plans.ingest.landing import open_feed
 from tallywright.plans.ingest.lines import parse_lines
 from tallywright.plans.workforce import cleaning, factors, matching, model
 from tallywright.sources import filesystem
 from tallywright.sources.checkpoints import materialize, stage
-from tallywright.sources.outputs import Outputs
+from tallywright.sources.outputs import Outputs, significant_tests
 from tallywright.sources.schemas import EMPLOYEES
 from tallywright.sources.tables import read_table
 
@@ -190,20 +189,15 @@ def _write_drivers(out: Outputs, staff: DataFrame) -> DataFrame:
 def _write_summary(
     out: Outputs, overall: DataFrame, categorical: DataFrame, numeric: DataFrame, drivers: DataFrame
 ) -> None:
-    strongest = drivers.where("driver_rank <= 3")
     size = formatting.number(F.col("coefficient"), 3)
     effect = F.format_string("%s %s (%s)", "feature", "direction", size)
-    figures = side_by_side(
-        overall,
-        categorical.agg(formatting.significant_tests().alias("categorical")),
-        numeric.agg(formatting.significant_tests().alias("numeric")),
-        strongest.agg(formatting.listing(effect, "driver_rank").alias("top")),
-    )
     lines = {
         "Employees": formatting.number(F.col("employees")),
         "Attrition rate": formatting.percent(F.col("attrition_rate")),
-        "Attrition differs by": F.col("categorical"),
-        "Leavers differ in": F.col("numeric"),
-        "Strongest factors": F.col("top"),
     }
-    out.summary("summary", figures, lines)
+    lists = {
+        "Attrition differs by": significant_tests(categorical),
+        "Leavers differ in": significant_tests(numeric),
+        "Strong factor": drivers.where("driver_rank <= 3").select("driver_rank", effect),
+    }
+    out.summary("summary", overall, lines, lists)

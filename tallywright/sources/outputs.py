@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywright.functions.formatting import with_p_value
 from tallywright.sources import filesystem
 from tallywright.sources.checkpoints import materialize
 from tallywright.sources.csv_files import write_csv
@@ -39,10 +40,29 @@ class Outputs:
         self.export(name, rows)
         return rows
 
-    def summary(self, name: str, figures: DataFrame, lines: Mapping[str, Column]) -> None:
-        """Write a one-row frame as text, with one ``label: display text`` line per entry."""
-        texts = [
-            F.concat(F.lit(f"{label}: "), F.coalesce(display, F.lit("n/a")))
-            for label, display in lines.items()
-        ]
-        figures.select(F.explode(F.array(*texts))).write.mode("overwrite").text(self.path(name))
+    def summary(
+        self,
+        name: str,
+        figures: DataFrame,
+        lines: Mapping[str, Column],
+        lists: Mapping[str, DataFrame] | None = None,
+    ) -> None:
+        """Write a one-row frame as text, with one ``label: display text`` line per entry.
+
+        Each of the ``lists`` is a few rows of a numeric sort key and a text, and adds a line each.
+        """
+
+        def line(label: str, display: Column) -> Column:
+            return F.concat(F.lit(f"{label}: "), F.coalesce(display, F.lit("n/a")))
+
+        texts = F.array(*(line(label, display) for label, display in lines.items()))
+        page = figures.select(F.posexplode(texts).alias("part", "text"), F.lit(0.0).alias("place"))
+        for part, (label, rows) in enumerate((lists or {}).items(), start=len(lines)):
+            page = page.union(rows.select(F.lit(part), line(label, rows[1]), rows[0]))
+        in_order = page.coalesce(1).sortWithinPartitions("part", "place", "text")
+        in_order.select("text").write.mode("overwrite").text(self.path(name))
+
+
+def significant_tests(tests: DataFrame) -> DataFrame:
+    """The significant variables among some test results, as a list for a summary."""
+    return tests.where("significant").select("p_value", with_p_value("variable", F.col("p_value")))

@@ -83,6 +83,11 @@ def test_command_line_writes_sorted_reports_and_text(spark, small_dir, tmp_path,
     (headline,) = read_report(tmp_path / "headline")
     summary = "".join(part.read_text() for part in (tmp_path / "summary").glob("*.txt"))
     assert f"latest month: £{float(headline['current_mrr']):,.0f}\n" in summary
+    best = read_report(tmp_path / "lifetime_value")[0]
+    assert f"values: {best['plan']} £{float(best['estimated_ltv']):,.0f}\n" in summary
+    for test in read_report(tmp_path / "churn_welch_tests"):
+        is_listed = f"differ in: {test['variable']} (p = " in summary
+        assert is_listed == (test["significant"] == "true")
 
 
 def test_command_line_stores_the_result_of_a_job_without_outputs(spark, small_dir, tmp_path):
