@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from os import PathLike
 from pathlib import Path
 
@@ -15,6 +16,7 @@ import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.udf import UserDefinedFunction
 
 from tallywright.llm.words import slices
 
@@ -26,6 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SAFE_BOUNDARY = regex.compile(
     r"(?<=\P{White_Space})(?=[ \t\r\n])|(?<=[0-9A-Za-zぁ-ゖ一-龥])(?=\p{P})"
 )
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @dataclass(frozen=True)
@@ -40,7 +43,13 @@ class BytePairCodec:
 
     @classmethod
     def from_rank_file(cls, spark: SparkSession, path: str | PathLike, **options) -> BytePairCodec:
-        """Read lines of a base64 token and its rank. Executors do not need the file."""
+        """Read lines of a base64 token and its rank. Executors do not need the file.
+
+        Ids take up more memory than their text. Unless the session limits the bytes of an Arrow
+        batch itself, this gives it a limit of a few megabytes.
+        """
+        if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+            spark.conf.set(_BATCH_BYTES_SETTING, "4m")
         entries = map(bytes.split, Path(path).read_bytes().splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in filter(None, entries)}
         return cls(spark.sparkContext.broadcast(ranks), **options)
@@ -51,53 +60,69 @@ class BytePairCodec:
         A long text is encoded in chunks, cut only where that cannot change the ids. Bytes that are
         not valid UTF-8 are encoded as the replacement character.
         """
-
-        @F.arrow_udf("array<int>")
-        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = ChunkedEncoder(self.ranks.value, self.chunk_chars)
-            for texts in batches:
-                decoded = (raw.decode(errors="replace") for part in slices(texts) for raw in part)
-                yield pa.array(map(encoder.encode, decoded), pa.list_(pa.int32()))
-
         # Otherwise Spark would encode the text again for every use of its ids.
-        return encode.asNondeterministic()(text)
+        return self._in_tasks(Tokenizer.encode_all, "array<int>").asNondeterministic()(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The raw bytes that ids stand for, so a cut inside a character loses nothing.
 
         Null ids give no bytes. An id that the vocabulary lacks fails the job.
         """
+        return self._in_tasks(Tokenizer.decode_all, "binary")(ids)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and their ``decoded`` bytes, from a single Python worker."""
 
-        @F.arrow_udf("binary")
-        def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoding = _encoding(self.ranks.value, SPLIT_PATTERN)
-            for lists in batches:
-                rows = (row.values.drop_null().to_numpy() for row in lists.fill_null([]))
-                yield pa.array((encoding.decode_bytes(row.tolist()) for row in rows), pa.binary())
+        def both(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+            ids = tokenizer.encode_all(texts)
+            return pa.StructArray.from_arrays([ids, tokenizer.decode_all(ids)], ["ids", "decoded"])
 
-        return decode(ids)
+        return self._in_tasks(both, "struct<ids: array<int>, decoded: binary>")(text)
 
+    def _in_tasks(
+        self, convert: Callable[[Tokenizer, pa.Array], pa.Array], returns: str
+    ) -> UserDefinedFunction:
+        def convert_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            tokenizer = Tokenizer(self.ranks.value, self.chunk_chars)
+            for batch in batches:
+                yield convert(tokenizer, batch)
 
-class ChunkedEncoder:
-    """Gives tiktoken's ids for a text of any length."""
+        return F.arrow_udf(convert_batches, returns)
+
+
+class Tokenizer:
+    """Within a task, gives tiktoken's ids for texts of any length, and the bytes of ids."""
 
     def __init__(self, ranks: dict[bytes, int], chunk_chars: int):
         self._ranks = ranks
         self._chunk_chars = chunk_chars
-        self._encoding = _encoding(ranks, SPLIT_PATTERN)
+        self._splitting = _encoding(ranks, SPLIT_PATTERN)
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of the text."""
         chunks = safe_chunks(text, self._chunk_chars)
         return np.concatenate([np.array(self._ids(chunk), np.int32) for chunk in chunks])
 
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """The list of ids of each text."""
+        strings = (raw.decode(errors="replace") for part in slices(texts) for raw in part)
+        return pa.array(map(self.encode, strings), pa.list_(pa.int32()))
+
+    def decode_all(self, lists: pa.Array) -> pa.Array:
+        """The bytes of each list of ids."""
+        rows = (row.values.drop_null().to_numpy().tolist() for row in lists.fill_null([]))
+        return pa.array(map(self._splitting.decode_bytes, rows), pa.binary())
+
     def _ids(self, chunk: str) -> list[int]:
         if len(chunk) <= 2 * self._chunk_chars:
-            return self._encoding.encode_ordinary(chunk)
+            return self._splitting.encode_ordinary(chunk)
         # A huge match overflows the stack of tiktoken's regex engine, so this splits for it.
-        whole = _encoding(self._ranks, r"(?s).+")
         pieces = regex.findall(SPLIT_PATTERN, chunk)
-        return [token for piece in pieces for token in whole.encode_ordinary(piece)]
+        return [token for piece in pieces for token in self._not_splitting.encode_ordinary(piece)]
+
+    @cached_property
+    def _not_splitting(self) -> tiktoken.Encoding:
+        return _encoding(self._ranks, r"(?s).+")
 
 
 def safe_chunks(text: str, chunk_chars: int) -> Iterator[str]:

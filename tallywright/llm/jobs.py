@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallywright.llm.binary_codes import BinaryCodes
 from tallywright.llm.byte_pairs import BytePairCodec
+from tallywright.llm.columns import with_fields
 from tallywright.llm.language_model import SuffixTreeModel
 from tallywright.llm.line_dedup import remove_repeated_runs
 from tallywright.llm.line_rules import clean_lines
@@ -97,20 +98,22 @@ def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Encode and decode every text, and give digests by which both results can be audited."""
 
-    @F.arrow_udf("string")
-    def sha256_of_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-            yield pa.array([hashlib.sha256(each).hexdigest() for each in packed], pa.string())
-
-    codec = load_codec(spark, rank_file)
-    encoded = _texts(spark, data_dir).select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        sha256_of_ids("ids").alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
-    )
+    def digest(row: pa.StructScalar) -> dict[str, object]:
+        ids = row["ids"].values.to_numpy().astype("<u4")
+        return {
+            "n_tokens": len(ids),
+            "ids_sha256": hashlib.sha256(ids).hexdigest(),
+            "decoded_sha256": hashlib.sha256(row["decoded"].as_buffer()).hexdigest(),
+        }
+
+    # Spark runs this in the worker of the round trip, since both take iterators of batches.
+    @F.arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>")
+    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array([digest(row) for row in batch])
+
+    audited = digests(load_codec(spark, rank_file).round_trip("text"))
+    return with_fields(_texts(spark, data_dir), audited).drop("text")
 
 
 def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
