@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tallywright.sources.checkpoints import materialize, stage
+from tallywright.sources.checkpoints import materialize_and_sum, stage
 
 # A key that is not among this many most frequent ones holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
@@ -26,9 +26,10 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
-        self.table = materialize(table)
+        row_bytes = F.expr(" + ".join(_field_sizes(table.schema)))
+        self.table, size = materialize_and_sum(table, row_bytes)
         self.keys = list(keys)
-        self.fits_broadcast = size_in_bytes(self.table) <= broadcast_limit(table.sparkSession)
+        self.fits_broadcast = size <= broadcast_limit(table.sparkSession)
 
     def attach_to(self, facts: DataFrame, how: str = "left", read_once: bool = False) -> DataFrame:
         """Add the table's columns to the facts, by a ``left`` or an ``inner`` join.
@@ -71,12 +72,6 @@ def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     return split.join(repeated.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
-def size_in_bytes(df: DataFrame) -> int:
-    """Roughly the memory that a frame of numbers, dates, text and structs of them takes."""
-    row_size = " + ".join(_field_sizes(df.schema))
-    return df.selectExpr(f"zeroifnull(sum({row_size}))").first()[0]
-
-
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes, negative if broadcasting is off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
@@ -85,6 +80,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def _field_sizes(schema: StructType, prefix: str = "") -> Iterator[str]:
+    """Roughly the memory that numbers, dates, text and structs of them take, as SQL terms."""
     yield f"{_BYTES_PER_FIELD * (len(schema) + 1)}L"
     for field in schema:
         name = f"{prefix}`{field.name}`"

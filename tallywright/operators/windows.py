@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallywright.operators.joins import Lookup
 from tallywright.operators.reshape import aggregate
-from tallywright.sources.checkpoints import materialize
+from tallywright.sources.checkpoints import materialize, materialize_and_sum
 from tallywright.sources.local import local_frame
 
 MAX_WINDOW_ROWS_SETTING = "spark.tallywright.maxWindowRows"
@@ -96,9 +96,10 @@ class Windowed:
     def over(cls, df: DataFrame, by: Sequence[str] = ()) -> Windowed:
         """Materialize the frame and find out which kind of window it can take."""
         limit = df.sparkSession.conf.get(MAX_WINDOW_ROWS_SETTING, str(DEFAULT_MAX_WINDOW_ROWS))
-        frame = materialize(df)
-        sizes = aggregate(frame, by, rows=F.count("*"))
-        largest = sizes.selectExpr("zeroifnull(max(rows))").first()[0]
+        frame, largest = materialize_and_sum(df, F.lit(1))
+        if by and largest > int(limit):
+            sizes = aggregate(frame, by, rows=F.count("*"))
+            largest = sizes.selectExpr("zeroifnull(max(rows))").first()[0]
         return cls(frame, tuple(by), largest <= int(limit))
 
     def with_group_values(self, *finer_keys: str, **aggregates: Column) -> Windowed:

@@ -9,7 +9,7 @@ from tallywright.concurrency import concurrently
 from tallywright.functions import formatting
 from tallywright.operators.reshape import stack, to_long
 from tallywright.plans.marketing import attribution, budget, channels, experiment
-from tallywright.sources.outputs import Outputs
+from tallywright.sources.outputs import Outputs, short
 from tallywright.sources.schemas import CAMPAIGN_DAYS, EVENTS, EXPERIMENT
 from tallywright.sources.tables import read_table
 
@@ -28,7 +28,7 @@ def marketing_study(spark: SparkSession, data_dir: str, output_dir: str | None =
     def write_channels() -> DataFrame:
         rated = _write_channel_summary(out, days)
         trend = channels.best_channels_daily(days, summary=rated)
-        out.export("top_channel_trend", trend, ["report_date", "channel"])
+        out.export("top_channel_trend", short(trend), ["report_date", "channel"])
         return rated
 
     summary, arms, test, *_ = concurrently(

@@ -13,7 +13,7 @@ from tallywright.operators.reshape import stack
 from tallywright.operators.sampling import sample_exactly, sample_fraction
 from tallywright.plans.shop import cleaning, cohorts, repeat_purchases, revenue, rfm
 from tallywright.sources.checkpoints import materialize
-from tallywright.sources.outputs import Outputs
+from tallywright.sources.outputs import Outputs, short
 from tallywright.sources.schemas import CUSTOMERS, ORDERS
 from tallywright.sources.tables import read_table
 
@@ -27,12 +27,13 @@ def ecommerce_study(spark: SparkSession, data_dir: str, output_dir: str | None =
     raw_customers = read_table(spark, data_dir, CUSTOMERS)
     audited = cleaning.AuditedOrders(read_table(spark, data_dir, ORDERS))
     logs = {ORDERS.name: audited.log(), CUSTOMERS.name: cleaning.customer_log(raw_customers)}
+    log = short(stack("table_name", logs))
     orders, customers, *_ = concurrently(
         spark,
         lambda: out.table("orders_clean", audited.clean()),
         lambda: out.table("customers_clean", cleaning.clean_customers(raw_customers)),
         lambda: out.table("orders_quarantine", audited.quarantine()),
-        lambda: out.export("quality_log", stack("table_name", logs), ["table_name", "metric"]),
+        lambda: out.export("quality_log", log, ["table_name", "metric"]),
     )
 
     def write_segments() -> DataFrame:
@@ -45,7 +46,7 @@ def ecommerce_study(spark: SparkSession, data_dir: str, output_dir: str | None =
         return summary
 
     def write_cohorts() -> None:
-        cells = cohorts.purchase_retention(orders, customers)
+        cells = short(cohorts.purchase_retention(orders, customers))
         cells = out.report("cohort_retention", cells, ["cohort_month", "period_number"])
         out.export("retention_matrix", cohorts.retention_matrix(cells), ["cohort_month"])
 
@@ -55,7 +56,7 @@ def ecommerce_study(spark: SparkSession, data_dir: str, output_dir: str | None =
         lambda: out.report("category_revenue", revenue.by_category(orders), ["revenue_rank"]),
         write_segments,
         write_cohorts,
-        lambda: out.export("monthly_revenue", revenue.by_month(orders), ["order_month"]),
+        lambda: out.export("monthly_revenue", short(revenue.by_month(orders)), ["order_month"]),
     )
     headline = out.report("headline", revenue.headline_figures(totals, categories, segments))
     out.summary(

@@ -11,7 +11,7 @@ from tallywright.concurrency import concurrently
 from tallywright.functions import formatting
 from tallywright.plans.subscriptions import accounts, factors, hazard, retention, revenue, risk
 from tallywright.plans.subscriptions.accounts import OBSERVATION_END
-from tallywright.sources.outputs import Outputs, significant_tests
+from tallywright.sources.outputs import Outputs, short, significant_tests
 from tallywright.sources.schemas import SUBSCRIPTIONS
 from tallywright.sources.tables import read_table
 
@@ -28,7 +28,7 @@ def saas_churn_study(
     clean = out.table("subscriptions_clean", accounts.clean_accounts(raw))
 
     def write_cohorts() -> None:
-        cells = retention.cohort_retention(clean, until)
+        cells = short(retention.cohort_retention(clean, until))
         cells = out.report("cohort_retention", cells, ["cohort_month", "month_offset"])
         out.export("retention_matrix", retention.retention_matrix(cells), ["cohort_month"])
 
@@ -217,8 +217,8 @@ def _write_lifetime_value(out: Outputs, clean: DataFrame, until: date) -> DataFr
 
 
 def _write_categorical_tests(out: Outputs, clean: DataFrame) -> DataFrame:
-    return out.report("churn_chi_square", factors.categorical_tests(clean), ["variable"])
+    return out.report("churn_chi_square", short(factors.categorical_tests(clean)), ["variable"])
 
 
 def _write_engagement_tests(out: Outputs, clean: DataFrame) -> DataFrame:
-    return out.report("churn_welch_tests", factors.engagement_tests(clean), ["variable"])
+    return out.report("churn_welch_tests", short(factors.engagement_tests(clean)), ["variable"])

@@ -12,7 +12,7 @@ from tallywright.plans.ingest.lines import parse_lines
 from tallywright.plans.workforce import cleaning, factors, matching, model
 from tallywright.sources import filesystem
 from tallywright.sources.checkpoints import materialize, stage
-from tallywright.sources.outputs import Outputs, significant_tests
+from tallywright.sources.outputs import Outputs, short, significant_tests
 from tallywright.sources.schemas import EMPLOYEES
 from tallywright.sources.tables import read_table
 
@@ -36,12 +36,12 @@ def attrition_study(spark: SparkSession, data_dir: str, output_dir: str | None =
             factors.rates_by_group(staff),
             ["variable", F.desc("attrition_rate"), "label"],
         ),
-        lambda: out.export("correlations", factors.correlations(staff), ["var_x", "var_y"]),
+        lambda: out.export("correlations", short(factors.correlations(staff)), ["var_x", "var_y"]),
     )
     results = overall, categorical, numeric, drivers
     findings, _ = concurrently(
         spark,
-        lambda: out.report("findings", factors.findings(*results), ["section", "name"]),
+        lambda: out.report("findings", short(factors.findings(*results)), ["section", "name"]),
         lambda: _write_summary(out, *results),
     )
     return findings
@@ -174,16 +174,16 @@ def _fit_and_save(out: Outputs, merged: DataFrame) -> model.AttritionModel | Non
 
 
 def _write_categorical_tests(out: Outputs, staff: DataFrame) -> DataFrame:
-    return out.report("attrition_chi_square", factors.categorical_tests(staff), ["variable"])
+    return out.report("attrition_chi_square", short(factors.categorical_tests(staff)), ["variable"])
 
 
 def _write_numeric_tests(out: Outputs, staff: DataFrame) -> DataFrame:
     strongest_first = [F.asc_nulls_last("p_value"), "variable"]
-    return out.report("attrition_welch_tests", factors.numeric_tests(staff), strongest_first)
+    return out.report("attrition_welch_tests", short(factors.numeric_tests(staff)), strongest_first)
 
 
 def _write_drivers(out: Outputs, staff: DataFrame) -> DataFrame:
-    return out.report("attrition_drivers", model.ranked_drivers(staff), ["driver_rank"])
+    return out.report("attrition_drivers", short(model.ranked_drivers(staff)), ["driver_rank"])
 
 
 def _write_summary(

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallywright.sources import filesystem
 from tallywright.sources.workspace import scratch_folder, shared_folder
@@ -20,6 +21,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return kept
 
 
+def materialize_and_sum(df: DataFrame, amount: Column) -> tuple[DataFrame, int]:
+    """Like ``materialize``, and add up a whole number over the rows while they are written.
+
+    The sum is meant as a bound, since a task that runs twice may count twice.
+    """
+    observed = df.observe("measure", F.sum(amount).alias("total"))
+    kept = materialize(observed)
+    # An ``Observation`` would wait for a listener event, which a busy application may drop.
+    measured = observed._jdf.queryExecution().observedMetrics().apply("measure")
+    return kept, measured.get(0) or 0
+
+
 def stage(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like ``materialize``, for frames as large as an input table.
 

@@ -59,10 +59,15 @@ class Outputs:
         page = figures.select(F.posexplode(texts).alias("part", "text"), F.lit(0.0).alias("place"))
         for part, (label, rows) in enumerate((lists or {}).items(), start=len(lines)):
             page = page.union(rows.select(F.lit(part), line(label, rows[1]), rows[0]))
-        in_order = page.coalesce(1).sortWithinPartitions("part", "place", "text")
+        in_order = short(page).orderBy("part", "place", "text")
         in_order.select("text").write.mode("overwrite").text(self.path(name))
 
 
+def short(report: DataFrame) -> DataFrame:
+    """Mark an aggregate whose length does not grow with the data, so that one task sorts it."""
+    return report.coalesce(1)
+
+
 def significant_tests(tests: DataFrame) -> DataFrame:
     """The significant variables among some test results, as a list for a summary."""
     return tests.where("significant").select("p_value", with_p_value("variable", F.col("p_value")))
