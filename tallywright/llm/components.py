@@ -6,9 +6,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywright.llm.groups import SaltedGroups
+from tallywright.llm.groups import SaltedGroups, without_tiny_tasks
 from tallywright.sources.checkpoints import stage
 
+_EDGES_PER_TASK = 1_000_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root`` for every linked id that is not the smallest of its component.
@@ -17,8 +19,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     of passes grows with the logarithm of a component's size, and no task holds a component.
     """
     edges = stage(links.toDF("node", "root"))
+    tasks = edges.count() // _EDGES_PER_TASK
     while True:
-        moved = stage(_move_towards_roots(edges))
+        moved = stage(without_tiny_tasks(_move_towards_roots(edges), tasks))
         edges = moved.select("node", "root")
         if moved.where("has_moved").isEmpty():
             return edges

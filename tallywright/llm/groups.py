@@ -53,6 +53,15 @@ def filter_by_ids(df: DataFrame, column: str, ids: DataFrame, how: str = "semi")
     return df.join(listed, df[column] == listed[0], how)
 
 
+def without_tiny_tasks(df: DataFrame, needed: int) -> DataFrame:
+    """Merge partitions down to the number that the data needs, or to one per core if that is more.
+
+    The session's shuffle partitions are sized for texts. Far smaller working tables would be
+    written as that many tiny files wherever adaptive execution does not merge them.
+    """
+    return df.coalesce(max(needed, df.sparkSession.sparkContext.defaultParallelism))
+
+
 def block_of(member: str, blocks: Column) -> Column:
     """Deal the members of a group out to its blocks, which are numbered from 0."""
     return F.pmod(F.xxhash64(member), blocks)

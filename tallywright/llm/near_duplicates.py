@@ -27,6 +27,7 @@ from tallywright.llm.groups import (
     filter_by_ids,
     whole_groups,
     with_tiles,
+    without_tiny_tasks,
 )
 from tallywright.llm.minhash import HASH_BYTES, SKETCH_TYPE, MinHash
 from tallywright.llm.words import per_text, slices
@@ -58,23 +59,27 @@ def near_duplicate_groups(
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     sketch = per_text(minhash.sketch, SKETCH_TYPE)("text")
     sketches = stage(texts.withColumn("sketch", sketch).select("doc_id", "sketch.*"))
+    # No later step needs more tasks than reading all the texts did.
+    compact = partial(without_tiny_tasks, needed=len(sketches.inputFiles()))
 
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     copies = SaltedGroups(linkable, ["fingerprint"], spread_by=["doc_id"])
-    sets = stage(
-        copies.agg(node=F.min("doc_id"), size=F.min("n_shingles"), hashes=F.first("signature"))
-    )
+    merged = copies.agg(node=F.min("doc_id"), size=F.min("n_shingles"), hashes=F.first("signature"))
+    sets = stage(compact(merged))
     copy_links = copies.attach(sets).select("doc_id", "node").where("doc_id <> node")
 
-    members = stage(_shared_buckets(sets, minhash))
-    suspects = stage(members.select("node").distinct())
+    members = stage(compact(_shared_buckets(sets, minhash)))
+    suspects = stage(compact(members.select("node").distinct()))
     signatures = stage(filter_by_ids(sets.select("node", "size", "hashes"), "node", suspects))
-    suspect_texts = stage(filter_by_ids(texts, "doc_id", suspects).distinct())
+    suspect_texts = stage(compact(filter_by_ids(texts, "doc_id", suspects).distinct()))
+
+    def verified(survivors: DataFrame) -> DataFrame:
+        return compact(_verify(compact(survivors), suspect_texts, minhash))
 
-    with_pivots = _screen_against_pivots(members, signatures, minhash)
-    roots = connected_components(copy_links.union(_verify(with_pivots, suspect_texts, minhash)))
+    pivot_links = verified(_screen_against_pivots(members, signatures, minhash))
+    roots = connected_components(compact(copy_links).union(pivot_links))
     across_groups = _screen_across_groups(members, signatures, roots, minhash, block_size)
-    further_links = stage(_verify(across_groups, suspect_texts, minhash))
+    further_links = stage(verified(across_groups))
     if not further_links.isEmpty():
         roots = connected_components(roots.union(further_links))
     return with_components(sketches.select("doc_id", "n_shingles"), "doc_id", roots)
