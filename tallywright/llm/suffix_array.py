@@ -9,10 +9,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywright.llm.groups import SaltedGroups
+from tallywright.llm.groups import SaltedGroups, without_tiny_tasks
 from tallywright.operators.reshape import aggregate
 from tallywright.sources.checkpoints import stage
 
+_SUFFIXES_PER_TASK = 500_000
+
 
 def ranked(distinct: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add a number that rises with a unique order. It has gaps, which spares a second pass."""
@@ -30,17 +32,23 @@ class SuffixArray:
 
     levels: tuple[DataFrame, ...]
     longest: int
+    tasks: int
 
     @classmethod
     def build(cls, symbols: DataFrame) -> SuffixArray:
-        """Rank the suffixes of a frame with one row per symbol.
+        """Rank the suffixes of a stored frame with one row per symbol.
 
         Its columns are ``position`` (unique, and consecutive within a sequence), ``remaining``
         (symbols to the end of the sequence, this one included), ``rank`` (the symbol) and
         ``weight`` (any amount that matches should add up).
         """
-        levels = [stage(_with_following(symbols, 1))]
-        longest = levels[0].agg(F.max("remaining")).first()[0] or 0
+        longest, suffixes = symbols.selectExpr("zeroifnull(max(remaining))", "count(*)").first()
+        tasks = suffixes // _SUFFIXES_PER_TASK
+
+        def stored(level: DataFrame, span: int) -> DataFrame:
+            return stage(without_tiny_tasks(_with_following(level, span), tasks))
+
+        levels = [stored(symbols, 1)]
         while (span := 1 << (len(levels) - 1)) < longest:
             unfinished = levels[-1].where(F.col("length") > span)
             pairs = SaltedGroups(unfinished, ["rank", "next_rank"], spread_by=["position"])
@@ -49,8 +57,8 @@ class SuffixArray:
                 "position", "remaining", "pair_rank AS rank", "weight + next_weight AS weight"
             )
             # No later level is built from the last one.
-            levels.append(stage(_with_following(level, 2 * span)) if 2 * span <= longest else level)
-        return cls(tuple(levels), longest)
+            levels.append(stored(level, 2 * span) if 2 * span <= longest else level)
+        return cls(tuple(levels), longest, tasks)
 
     def sort_keys(self) -> DataFrame:
         """``position`` and ``ranks``. Sorting by ``ranks`` puts the suffixes in lexical order."""
@@ -74,7 +82,8 @@ class SuffixArray:
             entering = level.where(F.col("remaining").between(span, 2 * span - 1)).selectExpr(
                 "position", "remaining", "0 AS matched", "0L AS weight", "-1L AS earliest"
             )
-            state = stage(_descend(state.union(entering) if state else entering, level, span))
+            descended = _descend(state.union(entering) if state else entering, level, span)
+            state = stage(without_tiny_tasks(descended, self.tasks))
         later = state.where("matched > 0 AND earliest <> position")
         return later.select("position", "matched", "weight")
 
