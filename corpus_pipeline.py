@@ -15,7 +15,7 @@ from tallywright.llm.line_dedup import drop_repeated_runs
 from tallywright.llm.mixing import sample_mixture
 from tallywright.llm.near_duplicates import drop_near_duplicates
 from tallywright.llm.quality import fit_quality_model, quality_score
-from tallywright.sources.checkpoints import stage
+from tallywright.llm.steps import stage
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

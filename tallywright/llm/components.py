@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywright.llm.groups import SaltedGroups, without_tiny_tasks
-from tallywright.sources.checkpoints import stage
+from tallywright.llm.steps import stage
 
 _EDGES_PER_TASK = 1_000_000
 

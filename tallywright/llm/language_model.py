@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywright.llm.columns import unused_name
+from tallywright.llm.steps import stage
 from tallywright.llm.suffix_tree import RARE, Depth, GramIndex, grow, lifts, tokenize
 from tallywright.llm.words import slices
 from tallywright.operators.reshape import aggregate
-from tallywright.sources.checkpoints import stage
 
 # The root adds this to the count of every word, and of one more that stands for all unknown words.
 _PSEUDO_COUNT = 0.5

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tallywright.llm.columns import WORD, let, unused_name
 from tallywright.llm.groups import SaltedGroups
+from tallywright.llm.steps import stage
 from tallywright.llm.suffix_array import SuffixArray, ranked
 from tallywright.operators.reshape import aggregate
-from tallywright.sources.checkpoints import stage
 
 _DOCUMENT = ["document", "version"]
 _LAST_ID = 2**63 - 1

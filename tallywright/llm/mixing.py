@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from tallywright.llm.columns import WORD, count_matches, let, matches, unused_name, with_fields
 from tallywright.llm.groups import SaltedGroups
+from tallywright.llm.steps import stage
 from tallywright.operators.joins import Lookup
 from tallywright.operators.reshape import aggregate
-from tallywright.sources.checkpoints import stage
 
 _DRAW_BITS = 53
 # The weight of a cell that is taken whole, which no other margin can pull below 1.

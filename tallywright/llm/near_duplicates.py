@@ -30,9 +30,9 @@ from tallywright.llm.groups import (
     without_tiny_tasks,
 )
 from tallywright.llm.minhash import HASH_BYTES, SKETCH_TYPE, MinHash
+from tallywright.llm.steps import stage
 from tallywright.llm.words import per_text, slices
 from tallywright.operators.reshape import aggregate
-from tallywright.sources.checkpoints import stage
 
 # Surviving pairs travel in bundles, so that a text is fetched once for all its pairs in a bundle.
 _BUNDLE_SCHEMA = "ones array<bigint>, others array<bigint>"

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywright.llm.columns import unused_name
+from tallywright.llm.steps import stage
 from tallywright.operators.windows import up_to_current_row
-from tallywright.sources.checkpoints import stage
 from tallywright.sources.local import local_frame
 
 

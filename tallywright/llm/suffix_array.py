@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywright.llm.groups import SaltedGroups, without_tiny_tasks
+from tallywright.llm.steps import stage
 from tallywright.operators.reshape import aggregate
-from tallywright.sources.checkpoints import stage
 
 _SUFFIXES_PER_TASK = 500_000
 

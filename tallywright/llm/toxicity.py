@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from tallywright.llm.additive_model import logistic
 from tallywright.llm.examples import labelled_sample
+from tallywright.llm.steps import stage
 from tallywright.llm.words import WHITE_SPACE, Sequences, Words, per_text, slices
-from tallywright.sources.checkpoints import stage
 
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 # Words also count by their stem, so that one form of an insult teaches the others.

@@ -19,9 +19,9 @@ from tallywright.llm.binary_codes import BinaryCodes
 from tallywright.llm.columns import with_fields
 from tallywright.llm.components import connected_components, merge_locally, with_components
 from tallywright.llm.groups import SALTS, SaltedGroups, block_of, with_tiles
+from tallywright.llm.steps import stage
 from tallywright.operators.joins import Lookup
 from tallywright.operators.reshape import aggregate
-from tallywright.sources.checkpoints import stage
 
 _SPACE = ["label", "dimensions"]
 _BUCKET = [*_SPACE, "table", "bucket"]
