@@ -39,6 +39,11 @@ def hashed_features(texts: Sequence[bytes]) -> Iterator[Sequences]:
         yield Sequences(numbers + (kind << _BITS_PER_KIND), hashes.offsets)
 
 
+def feature_values(counts: np.ndarray) -> np.ndarray:
+    """What features count for: 1 if found once, and less for each further occurrence."""
+    return 1 + np.log(counts)
+
+
 @dataclass(frozen=True)
 class SparseModel:
     """The weights that are not zero. There can be no more than ``FEATURE_COUNT``."""
@@ -50,35 +55,42 @@ class SparseModel:
 
 @dataclass(frozen=True)
 class FtrlProximal:
-    """Online logistic regression on features that are present or absent.
+    """Online logistic regression on counted features.
 
-    A feature's learning rate is ``alpha / (beta + sqrt(sum of its squared gradients))``, and its
-    weight stays exactly zero until its summed gradients exceed ``l1``.
+    With ``norm`` the root of a feature's summed squared gradients, its learning rate is
+    ``alpha / (beta + norm)``, and its weight stays exactly zero until its summed gradients exceed
+    ``l1 + l1_per_norm * norm``. The gradients of a meaningless feature add up to about ``norm`` by
+    chance, so a fixed penalty alone would let the most common words in.
     """
 
     alpha: float = 1.0
     beta: float = 1.0
     l1: float = 4.0
+    l1_per_norm: float = 1.0
     l2: float = 0.0
 
-    def fit(self, examples: Iterable[tuple[np.ndarray, float]]) -> SparseModel:
-        """Learn from pairs of distinct feature numbers and a target, in constant memory."""
+    def fit(self, examples: Iterable[tuple[np.ndarray, np.ndarray, float]]) -> SparseModel:
+        """Learn from distinct feature numbers, their counts and a target, in constant memory."""
         # The last coordinate is the intercept, which every example has.
         pulls, gradient_norms = np.zeros((2, FEATURE_COUNT + 1))
-        for features, target in examples:
+        for features, counts, target in examples:
             active = np.append(features, FEATURE_COUNT)
+            values = np.append(feature_values(counts), 1)
             pull, norm = pulls[active], gradient_norms[active]
             weights = self._weights(pull, norm)
-            gradient = logistic(weights.sum()) - target
+            gradient = (logistic((weights * values).sum()) - target) * values
             grown = np.sqrt(norm**2 + gradient**2)
             pulls[active] = pull + gradient - (grown - norm) / self.alpha * weights
             gradient_norms[active] = grown
-        kept = np.flatnonzero(np.abs(pulls[:-1]) > self.l1)
-        intercept = float(self._weights(pulls[-1], gradient_norms[-1]))
-        return SparseModel(intercept, kept, self._weights(pulls[kept], gradient_norms[kept]))
+        possible = np.append(np.flatnonzero(np.abs(pulls[:-1]) > self.l1), FEATURE_COUNT)
+        weights = self._weights(pulls[possible], gradient_norms[possible])
+        kept = np.flatnonzero(weights[:-1])
+        return SparseModel(float(weights[-1]), possible[kept], weights[kept])
 
     def _weights(self, pull: np.ndarray, norm: np.ndarray) -> np.ndarray:
-        beyond_penalty = pull - np.clip(pull, -self.l1, self.l1)
+        """The weights of some features and, last, of the intercept, which has no L1 penalty."""
+        penalty = np.append(self.l1 + self.l1_per_norm * norm[:-1], 0)
+        beyond_penalty = pull - np.clip(pull, -penalty, penalty)
         return -beyond_penalty / ((self.beta + norm) / self.alpha + self.l2)
 
 
@@ -95,15 +107,19 @@ def fit_toxicity_model(
     and labels are left out, and a repeated id counts once. Without any example, every score is 0.5.
     """
 
+    def with_counts(kind: Sequences) -> Sequences:
+        found, counts = kind.counted()
+        return Sequences(np.column_stack([found.values, counts.astype("<i4")]), found.offsets)
+
     def packed(texts: list[bytes]) -> pa.Array:
-        kinds = [kind.distinct() for kind in hashed_features(texts)]
+        kinds = map(with_counts, hashed_features(texts))
         return pa.array(map(b"".join, zip(*kinds)), pa.binary())
 
     sample = labelled_sample(docs, labels, "toxic", max_examples)
     examples = stage(sample.select("draw", "target", per_text(packed, "binary")("text").alias("x")))
     ordered = examples.orderBy("draw")
     return learner.fit(
-        (np.frombuffer(row.x, "<i4"), row.target)
+        (*np.frombuffer(row.x, "<i4").reshape(-1, 2).T, row.target)
         for _ in range(epochs)
         for row in ordered.toLocalIterator(prefetchPartitions=True)
     )
@@ -112,8 +128,9 @@ def fit_toxicity_model(
 def toxicity_score(spark: SparkSession, model: SparseModel, text: Column | str = "text") -> Column:
     """The probability, from 0 to 1, that a text is toxic.
 
-    A feature counts once however often it occurs, so a long text cannot dilute an insult. The score
-    depends on the whole text and nothing else, and a null text scores like an empty one.
+    Counts are not divided by the length, so a long text cannot dilute an insult, and a repeated
+    insult weighs more than a stray one. The score depends on the whole text and nothing else, so
+    repeated rows tie and other columns may hold anything. A null text scores like an empty one.
     """
     shared = spark.sparkContext.broadcast((model.intercept, model.features, model.weights))
 
@@ -123,9 +140,12 @@ def toxicity_score(spark: SparkSession, model: SparseModel, text: Column | str =
         has_weight = np.zeros(FEATURE_COUNT, np.bool_)
         has_weight[features] = True
 
+        def evidence(kind: Sequences) -> np.ndarray:
+            found, counts = kind.where(has_weight[kind.values]).counted()
+            return found.sums(weights[features.searchsorted(found.values)] * feature_values(counts))
+
         def log_odds(texts: list[bytes]) -> np.ndarray:
-            kinds = (k.where(has_weight[k.values]).distinct() for k in hashed_features(texts))
-            return intercept + sum(k.sums(weights[features.searchsorted(k.values)]) for k in kinds)
+            return intercept + sum(map(evidence, hashed_features(texts)))
 
         for texts in batches:
             yield pa.array(logistic(np.concatenate([log_odds(part) for part in slices(texts)])))

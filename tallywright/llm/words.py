@@ -89,13 +89,14 @@ class Sequences:
 
     def distinct(self) -> Sequences:
         """Each sequence as a sorted set."""
-        ordered = Sequences(self.values.copy(), self.offsets)
-        for sequence in ordered:
-            sequence.sort()
-        is_new = ordered.values != np.roll(ordered.values, 1)
-        is_new[self.starts] = True
+        ordered, is_new = self._sorted()
         return ordered.where(is_new)
 
+    def counted(self) -> tuple[Sequences, np.ndarray]:
+        """Like ``distinct``, and how often each of the values occurred in its sequence."""
+        ordered, is_new = self._sorted()
+        return ordered.where(is_new), np.diff(np.flatnonzero(is_new), append=len(is_new))
+
     def grams(self, steps: Sequence[int], keep_short: bool = False) -> Sequences:
         """Hash the values at the given distances from each place.
 
@@ -116,6 +117,15 @@ class Sequences:
         """64-bit hashes as an ``array<bigint>`` column."""
         return pa.ListArray.from_arrays(self.offsets.astype(np.int32), self.values.view(np.int64))
 
+    def _sorted(self) -> tuple[Sequences, np.ndarray]:
+        """Each sequence in order, and a mark on the first of equal values."""
+        ordered = Sequences(self.values.copy(), self.offsets)
+        for sequence in ordered:
+            sequence.sort()
+        is_new = ordered.values != np.roll(ordered.values, 1)
+        is_new[self.starts] = True
+        return ordered, is_new
+
 
 class Words:
     """The words of several texts, with A to Z in lower case."""

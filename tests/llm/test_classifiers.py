@@ -108,10 +108,33 @@ def test_the_penalty_keeps_the_signal_and_zeroes_the_noise():
         (np.unique([*random.integers(10, 20_000, 30), *[7] * (n % 5 == 0)]), float(n % 5 == 0))
         for n in range(3000)
     ]
-    model = FtrlProximal().fit(examples)
+    model = FtrlProximal().fit((found, np.ones(len(found)), target) for found, target in examples)
     assert model.features.tolist() == [7] and model.weights[0] > -model.intercept > 2
 
 
+def test_the_growing_penalty_keeps_out_most_common_features_that_mean_nothing():
+    random = np.random.default_rng(0)
+    examples = [
+        (random.choice(500, 10, replace=False), np.ones(10), float(random.random() < 0.2))
+        for _ in range(10_000)
+    ]
+    fixed, growing = (FtrlProximal(alpha=0.1, l1_per_norm=each).fit(examples) for each in (0, 2))
+    assert len(growing.features) < 25 < 200 < len(fixed.features)
+    assert growing.intercept == pytest.approx(np.log(0.2 / 0.8), abs=0.1)
+
+
+def test_a_repeated_insult_is_told_from_a_stray_word(frame):
+    # "zorp" is made up for this test: harmless once, and an insult when it is repeated.
+    def text(seed, is_toxic):
+        return prose(seed, 20) + " zorp" * (4 if is_toxic else 1)
+
+    docs = frame(DOCS, [(n, text(n, n % 4 == 0)) for n in range(400)])
+    labels = frame(LABELS, [(n, 1, int(n % 4 == 0)) for n in range(400)])
+    unseen = frame(DOCS, [(1, text(901, True)), (2, text(902, False))])
+    toxic, clean = (row[0] for row in unseen.select(SCORERS["toxic"](docs, labels)).collect())
+    assert toxic > 0.8 and clean < 0.1
+
+
 def test_skip_grams_find_a_phrase_deep_in_a_long_text(frame):
     # "zorp ... blat" is an insult made up for this test. Neither word is one on its own.
     def text(seed, is_toxic, words=20):
