@@ -76,7 +76,7 @@ def _is_comparable() -> Column:
 
 
 def _encode(vectors: DataFrame, codes: BinaryCodes, block_size: int) -> DataFrame:
-    """Add each vector's code, correction factor and buckets."""
+    """Add each vector's code, correction factor and buckets, and the ``bits`` of a bucket."""
 
     @F.arrow_udf(_CODE_TYPE)
     def encode(batch: pa.Array, bucket_bits: pa.Array) -> pa.Array:
@@ -94,11 +94,12 @@ def _encode(vectors: DataFrame, codes: BinaryCodes, block_size: int) -> DataFram
 
     bits = F.greatest(F.floor(F.log2(F.count("*") / block_size)), F.lit(0))
     sized = Lookup(aggregate(vectors, _SPACE, bits=bits), _SPACE).attach_to(vectors)
-    return with_fields(sized, encode("vector", "bits")).drop("bits")
+    return with_fields(sized, encode("vector", "bits"))
 
 
 def _tiles(coded: DataFrame, block_size: int) -> DataFrame:
-    entries = coded.select("*", F.posexplode("buckets").alias("table", "bucket"))
+    """A row per vector, table and tile. It leaves the vector's other buckets behind."""
+    entries = coded.select("*", F.posexplode("buckets").alias("table", "bucket")).drop("buckets")
     sizes = aggregate(entries, _BUCKET, blocks=F.ceil(F.count("*") / block_size))
     sized = Lookup(sizes.where("blocks > 1"), _BUCKET).attach_to(entries)
     blocks = F.coalesce("blocks", F.lit(1))
@@ -120,21 +121,27 @@ def _link_tile(tile: pa.Table, codes: BinaryCodes) -> pa.Table:
 
 def _links(tile: pa.Table, codes: BinaryCodes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The row numbers of linked pairs, without those that an earlier table has counted."""
-    low, high, table = (tile[name][0].as_py() for name in ("low", "high", "table"))
+    low, high, table, bits = (tile[name][0].as_py() for name in ("low", "high", "table", "bits"))
     coded, probing = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
     vectors, norms = _with_norms(tile["vector"])
+    units = vectors / norms[:, None]
     packed = np.frombuffer(b"".join(tile["code"].to_pylist()), np.uint8).reshape(len(tile), -1)
     stored = packed[coded], tile["factor"].to_numpy()[coded]
 
-    estimates = codes.estimate(*stored, vectors[probing] / norms[probing, None])
+    estimates = codes.estimate(*stored, units[probing])
     may_link = estimates >= (codes.threshold - codes.margin(*stored))[:, None]
-    doubtful = np.flatnonzero(np.triu(may_link, 1) if low == high else may_link)
+    rows, columns = np.nonzero(np.triu(may_link, 1) if low == high else may_link)
+    ones, others = coded[rows], probing[columns]
+
+    # Shuffling all buckets with every entry would cost the square of the number of tables.
+    earlier = np.zeros((len(tile), table), np.int64)
+    if table and len(ones):
+        involved = np.union1d(ones, others)
+        earlier[involved] = codes.bucket_keys(units[involved], bits)[:, :table]
 
-    earlier = _matrix(tile["buckets"])[:, :table]
     at_once = max(_COMPONENTS_AT_ONCE // (vectors.shape[1] + table), 1)
-    for start in range(0, len(doubtful), at_once):
-        row, column = np.divmod(doubtful[start : start + at_once], len(probing))
-        one, other = coded[row], probing[column]
+    for start in range(0, len(ones), at_once):
+        one, other = ones[start : start + at_once], others[start : start + at_once]
         cosines = np.einsum("ij,ij->i", vectors[one], vectors[other]) / (norms[one] * norms[other])
         is_link = (cosines >= codes.threshold) & (earlier[one] != earlier[other]).all(axis=1)
         yield one[is_link], other[is_link]
