@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of inputs.
-All but the last return the columns that they were given. Nulls, repeated rows and empty tables
-are handled as the operator behind each stage documents.
+All but the last return the columns that they were given. Every stage uses texts of any length
+whole, passes further columns on whatever their names and values, and gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -21,14 +21,20 @@ from tallywright.llm.steps import stage
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects. It learns from the table ``labels``.
 
-    With no labelled document it has no grounds to accept any, and nothing is left.
+    Only the text decides, so repeated rows share their fate, and a null text is judged like an
+    empty one. A score that equals the limit passes. With no labelled document the classifier has
+    no grounds to accept any, and nothing is left.
     """
     model = fit_quality_model(docs, read_corpus_table(spark, sf_dir, "labels"))
     return docs.where(quality_score(model) >= MIN_QUALITY)
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and the documents of which no word remains."""
+    """Delete later copies of runs of lines, and the documents of which no word remains.
+
+    Null and empty texts stay as they are. Rows without an id count as the latest, and rows equal in
+    id and text are one document, of which every row stays or goes. ``n_chars`` is counted anew.
+    """
     shortened = drop_repeated_runs(docs)
     if "n_chars" not in docs.columns:
         return shortened
@@ -36,17 +42,29 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares 80% of its five-word shingles."""
+    """Keep the first document of each group that shares 80% of its five-word shingles.
+
+    Exactly 80% is enough. Rows without an id and texts without a word belong to no group and stay.
+    Of rows that share an id, one with the smallest text stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample half of the tokens, so that no source, language or topic dominates."""
+    """Sample half of the tokens, so that no source, language or topic dominates.
+
+    A null source or language is a value like any other. Null and empty texts add no tokens and are
+    drawn like the rest. The draw follows from id and text, so repeated rows share it.
+    """
     return sample_mixture(docs, tempered_mixture())
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, from which it can be decoded, and ``n_tokens``."""
+    """Replace each text by its ``token_ids``, from which it can be decoded, and ``n_tokens``.
+
+    Every row stays, repeated or not, and a null or empty text has no tokens. Columns that already
+    have these two names are replaced.
+    """
     encoded = docs.withColumn("token_ids", load_codec(spark).encode("text")).drop("text")
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 

@@ -1,10 +1,48 @@
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
 from tallywright.llm import jobs
-from tests.llm.corpora import edited, read_rows, write_rows
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_clashing_columns_kept,
+    edited,
+    prose,
+    read_rows,
+    with_clashing_columns,
+    write_rows,
+)
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars", "probability"]
+DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+
+PASSAGE, NAMELESS, TWICE = (prose(seed, 60) for seed in range(3))
+ODD_ROWS = [
+    *enumerate(ODD_TEXTS),
+    (10, PASSAGE),
+    (11, PASSAGE),
+    (12, prose(3, 150_000)),
+    *[(13, TWICE), (None, NAMELESS)] * 2,
+    (None, None),
+]
+
+
+@pytest.fixture
+def apply_to_odd_rows(spark, frame):
+    """Runs one stage on ``ODD_ROWS``, with nulls in the other columns and with clashing columns."""
+
+    def apply(stage, folder=None):
+        rows = [(*row, None, None, None) for row in ODD_ROWS]
+        found = stage(spark, with_clashing_columns(frame, DOCUMENTS, rows), folder).collect()
+        assert_clashing_columns_kept(found)
+        return found
+
+    return apply
+
+
+def texts_of(rows):
+    return Counter((row.doc_id, row.text) for row in rows)
 
 
 @pytest.mark.filterwarnings("ignore:The targets cannot all be met")
@@ -45,6 +83,37 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, small_dir, tmp_path
     }
 
 
+def test_the_quality_stage_judges_odd_rows_by_their_text(apply_to_odd_rows, tmp_path):
+    marks = [{"doc_id": n, "quality": int(n >= 10)} for n in range(14)]
+    write_rows(tmp_path, "labels", [*marks, {"doc_id": None, "quality": None}])
+    found = apply_to_odd_rows(corpus_pipeline.keep_good_quality, str(tmp_path))
+    assert texts_of(found) == Counter(ODD_ROWS[len(ODD_TEXTS) : -1])
+
+
+def test_the_line_stage_drops_only_the_copy_among_odd_rows(apply_to_odd_rows):
+    found = apply_to_odd_rows(corpus_pipeline.delete_repeated_lines)
+    assert texts_of(found) == Counter(ODD_ROWS) - Counter([(11, PASSAGE)])
+    assert all(row.n_chars == (None if row.text is None else len(row.text)) for row in found)
+
+
+def test_the_near_duplicate_stage_keeps_odd_rows_once_per_id(apply_to_odd_rows):
+    found = apply_to_odd_rows(corpus_pipeline.keep_one_of_each)
+    assert texts_of(found) == Counter(ODD_ROWS) - Counter([(11, PASSAGE), (13, TWICE)])
+
+
+@pytest.mark.filterwarnings("ignore:The targets cannot all be met")
+def test_the_mixing_stage_draws_repeated_odd_rows_together(apply_to_odd_rows):
+    found = texts_of(apply_to_odd_rows(corpus_pipeline.mix_sources))
+    assert found.items() < Counter(ODD_ROWS).items()
+
+
+def test_the_encoding_stage_gives_tokens_to_every_odd_row_with_text(apply_to_odd_rows):
+    found = apply_to_odd_rows(corpus_pipeline.encode_texts)
+    assert all(row.n_tokens == len(row.token_ids) for row in found)
+    has_tokens = Counter((row.doc_id, row.n_tokens > 0) for row in found)
+    assert has_tokens == Counter((doc_id, bool(text)) for doc_id, text in ODD_ROWS)
+
+
 def test_no_documents(spark, small_dir, tmp_path):
     for table in ("documents", "labels"):
         no_rows = jobs.read_corpus_table(spark, small_dir, table).limit(0)
