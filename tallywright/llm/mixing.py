@@ -10,16 +10,16 @@ from __future__ import annotations
 import math
 import warnings
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywright.llm.columns import WORD, count_matches, let, matches, unused_name, with_fields
-from tallywright.llm.groups import SaltedGroups
 from tallywright.llm.steps import stage
 from tallywright.operators.joins import Lookup
 from tallywright.operators.reshape import aggregate
+from tallywright.operators.windows import Windowed
 
 _DRAW_BITS = 53
 # The weight of a cell that is taken whole, which no other margin can pull below 1.
@@ -131,7 +131,7 @@ def _with_outcome(docs: DataFrame, name: str, mixture: Mixture) -> DataFrame:
 
 @dataclass(frozen=True, eq=False)
 class _Rake:
-    """One margin's step. The columns aggregate the cells of a value."""
+    """One margin's step. The columns refer to a cell and to the ``supply`` of its value."""
 
     key: str
     target: Column
@@ -142,9 +142,10 @@ class _Rake:
         cls, cells: DataFrame, key: str, stated: str, margin: Margin, budget: float
     ) -> _Rake:
         """Share the budget out, passing on to the other values what a value cannot supply."""
-        supply = F.sum("tokens")
-        share = F.coalesce(F.max(stated), supply**margin.exponent)
-        values = aggregate(cells, [key], supply=supply, share=share).where("supply * share > 0")
+        supply = F.col("supply")
+        share = F.coalesce(stated, supply**margin.exponent)
+        supplies = aggregate(cells, [key, stated], supply=F.sum("tokens"))
+        values = supplies.withColumn("share", share).where("supply * share > 0")
         scale, next_to_run_out = 0.0, -1.0
         while next_to_run_out is not None and next_to_run_out < scale:
             has_more = f"supply / share > {scale!r}D"
@@ -154,39 +155,45 @@ class _Rake:
                 f"min(supply / share) FILTER (WHERE {has_more})",
             ).first()
             scale = (budget - used) / open_shares if open_shares else scale
-        return cls(key, F.least(share * scale, supply), F.max(stated) == 0)
+        return cls(key, F.least(share * scale, supply), F.col(stated) == 0)
 
-    def apply(self, cells: DataFrame) -> DataFrame:
+    def apply(self, cells: Windowed) -> Windowed:
         """Scale each value's cells to its target, and keep the largest ``miss`` before scaling."""
-        supply, expected = F.sum("tokens"), F.expr("sum(tokens * least(weight, 1))")
+        totals = {"supply": F.sum("tokens"), "expected": F.expr("sum(tokens * least(weight, 1))")}
+        supply, expected = map(F.col, totals)
         ratio = (
             F.when(self.is_unwanted, 0.0)
             .when(expected == 0, 1.0)
             .when(self.target >= supply, _WHOLE)
             .otherwise(self.target / expected)
         )
-        miss = F.abs(F.try_divide(expected, self.target) - 1)
-        values = SaltedGroups(cells, [self.key], spread_by=cells.columns)
-        scaled = values.attach(values.agg(ratio=ratio, value_miss=miss))
         updates = {
-            "weight": F.least(F.col("weight") * F.col("ratio"), F.lit(_WHOLE)),
-            "miss": F.greatest("miss", "value_miss"),
+            "weight": F.least(F.col("weight") * ratio, F.lit(_WHOLE)),
+            "miss": F.greatest("miss", F.abs(F.try_divide(expected, self.target) - 1)),
         }
-        return stage(scaled.withColumns(updates).drop("ratio", "value_miss"))
+        summed = cells.with_group_values(self.key, **totals).frame
+        return replace(cells, frame=summed.withColumns(updates).drop(*totals))
 
 
 def _fit(cells: DataFrame, rakes: list[_Rake], mixture: Mixture) -> DataFrame:
     """Sweep over the margins until they are met, or until sweeps only undo each other."""
-    cells = cells.withColumn("weight", F.lit(float(mixture.keep_share)))
+    raked = Windowed.over(cells.withColumn("weight", F.lit(float(mixture.keep_share))))
     miss = math.inf
     for _ in range(mixture.max_sweeps):
-        cells = cells.withColumn("miss", F.lit(0.0))
-        for rake in rakes:
-            cells = rake.apply(cells)
-        miss_before, miss = miss, cells.selectExpr("zeroifnull(max(miss))").first()[0]
+        raked = _sweep(raked, rakes)
+        miss_before, miss = miss, raked.frame.selectExpr("zeroifnull(max(miss))").first()[0]
         if miss <= mixture.tolerance:
-            return cells
+            return raked.frame
         if math.isclose(miss, miss_before, rel_tol=mixture.tolerance):
             break
     warnings.warn(f"The targets cannot all be met; one is missed by {miss:.1%}", stacklevel=4)
-    return cells
+    return raked.frame
+
+
+def _sweep(cells: Windowed, rakes: list[_Rake]) -> Windowed:
+    """Rake to each margin in turn. Cells that were counted and are few need no shuffle for it."""
+    start = cells.frame.coalesce(1) if cells.groups_are_small else cells.frame
+    cells = replace(cells, frame=start.withColumn("miss", F.lit(0.0)))
+    for rake in rakes:
+        cells = rake.apply(cells)
+    return replace(cells, frame=stage(cells.frame))

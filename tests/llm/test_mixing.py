@@ -11,7 +11,7 @@ from tests.llm.corpora import DOCS, assert_clashing_columns_kept, with_clashing_
 SOURCED = f"{DOCS}, source string"
 
 
-def test_probabilities_equal_plain_raking_and_the_sample_meets_the_targets(frame):
+def test_probabilities_equal_plain_raking_and_the_sample_meets_the_targets(frame, either_size):
     draw = random.Random(0)
     rows = []
     for doc_id in range(20_000):
