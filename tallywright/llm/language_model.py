@@ -1,8 +1,8 @@
 """Training a probabilistic suffix tree on a whole corpus, and scoring texts with it.
 
-Spark counts all words, and then longer and longer grams whose parts were frequent. The complete
-vocabulary stays a table, to which the rare words of each text are joined. Only the tree itself is
-broadcast: no more than ``1 / min_frequency`` grams of a length can reach that frequency.
+Spark counts all words, and then longer and longer grams whose parts were frequent. Vocabulary and
+tree stay one table of any size. Its commonest grams are broadcast and all others are looked up by a
+join, so the size of the broadcast has no bearing on a score.
 """
 
 from __future__ import annotations
@@ -12,112 +12,129 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywright.llm.columns import unused_name
-from tallywright.llm.steps import stage
-from tallywright.llm.suffix_tree import RARE, Depth, GramIndex, grow, lifts, tokenize
-from tallywright.llm.words import slices
+from tallywright.llm.grams import GramWalk, count_longer_grams, count_words, key_filter, tokenize
+from tallywright.llm.steps import release_finished_steps, stage
+from tallywright.llm.suffix_tree import grow
+from tallywright.llm.words import Sequences, slices
 from tallywright.operators.reshape import aggregate
 
 # The root adds this to the count of every word, and of one more that stands for all unknown words.
 _PSEUDO_COUNT = 0.5
-_PARTIAL_SCORE = "struct<n_tokens: bigint, frequent: double, lift: double, rare: array<bigint>>"
+# What an occurrence of a gram adds to the figures of its text.
+_AMOUNTS = ["known", "over_unknown", "lift"]
+_PARTIAL_SCORE = (
+    "struct<n_tokens: bigint, known: double, over_unknown: double, lift: double,"
+    " rare: array<bigint>>"
+)
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A trained model: the vocabulary table, and the tree over its frequent words."""
+    """A trained model: the table of all words and of the longer grams in the tree."""
 
-    vocabulary: DataFrame
+    grams: DataFrame
     train_tokens: int
     smoothed_tokens: float
-    keys: list[np.ndarray]
-    root: np.ndarray
-    depths: list[Depth]
+    max_context: int
 
     @classmethod
     def fit(
         cls,
         docs: DataFrame,
         max_context: int = 3,
-        min_frequency: float = 1e-6,
         min_count: int = 8,
         discount: float = 0.75,
         min_divergence: float = 2.0,
     ) -> SuffixTreeModel:
         """Learn from all whole texts. Tokens are the words, with A to Z lowered, and one end.
 
-        A context of up to ``max_context`` words, and a next word in it, must make up
-        ``min_frequency`` of the tokens and occur ``min_count`` times to be estimated on its own.
+        A context of up to ``max_context`` words, and a next word in it, must occur ``min_count``
+        times to be estimated on its own, whatever the size of the corpus.
         A null text counts as empty, a repeated row counts again, and other columns are ignored.
         Without rows, the model knows no word and gives every text a log probability of 0.
         """
-        if not 0 < discount < min_count or min_frequency <= 0:
-            raise ValueError("The discount must lie below min_count, and min_frequency above 0")
+        if not 0 < discount < min_count:
+            raise ValueError("The discount must lie between 0 and min_count")
         texts = docs.select("text")
-        vocabulary = stage(_count_grams(texts, []))
+        vocabulary = _stage_and_release(count_words(texts))
         tokens, words = vocabulary.selectExpr("zeroifnull(sum(n))", "count(*)").first()
-        is_frequent = F.col("n") >= max(min_count, math.ceil(min_frequency * tokens))
 
-        keys, counts = [], []
-        while len(keys) <= max_context and all(map(len, keys)):
-            grams = _count_grams(texts, keys) if keys else vocabulary
-            frequent = grams.where(is_frequent).toArrow().sort_by("key")
-            keys.append(frequent["key"].to_numpy())
-            counts.append(frequent["n"].to_numpy())
+        levels, filters = [vocabulary.where(F.col("n") >= min_count)], []
+        for _ in range(max_context):
+            filters.append(key_filter(levels[-1]))
+            levels.append(_stage_and_release(count_longer_grams(texts, filters, tokens, min_count)))
 
         smoothed_tokens = tokens + _PSEUDO_COUNT * (words + 1)
-        root = (counts[0] + _PSEUDO_COUNT) / smoothed_tokens
-        depths = grow(GramIndex(keys), counts, root, discount, min_divergence)
-        return cls(vocabulary, tokens, smoothed_tokens, keys, root, depths)
+        root = vocabulary.withColumn("probability", (F.col("n") + _PSEUDO_COUNT) / smoothed_tokens)
+        grams = grow(root, levels[1:], discount, min_divergence)
+        return cls(grams, tokens, smoothed_tokens, max_context)
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, max_broadcast_grams: int = 1_000_000) -> DataFrame:
         """Replace ``text`` by ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
         ``score`` is the log10 probability of the whole text under the tree, and ``base_score``
         under its root alone. ``n_known`` counts the tokens seen in training. A null or empty text
         is one end token. Every row is scored alone, whatever its id, and no rows give no rows.
+        ``max_broadcast_grams`` trades memory against the size of a join, and changes no result.
         """
         row, partial, looked_up = (unused_name(docs, n) for n in ("row", "partial", "looked_up"))
-        parts = docs.withColumn(partial, self._partial_score(F.col("text"))).drop("text")
-        staged = stage(parts.withColumn(row, F.monotonically_increasing_id()))
+        parts = docs.withColumn(partial, self._partial_score(F.col("text"), max_broadcast_grams))
+        numbered = parts.drop("text").withColumn(row, F.monotonically_increasing_id())
+        staged = _stage_and_release(numbered)
 
         rare = staged.select(row, F.explode(F.col(partial)["rare"]).alias("key"))
-        over_unknown = F.sum(F.log10(F.col("n") / _PSEUDO_COUNT + 1))
-        found = F.struct(F.count("*").alias("known"), over_unknown.alias("over_unknown"))
-        per_row = aggregate(rare.join(self.vocabulary, "key"), [row], **{looked_up: found})
+        found = F.struct(*[F.sum(name).alias(name) for name in _AMOUNTS])
+        per_row = aggregate(rare.join(_amounts(self.grams), "key"), [row], **{looked_up: found})
 
         part, extra = F.col(partial), F.col(looked_up)
-        n_rare = F.size(part["rare"])
-        as_unknown = n_rare * math.log10(_PSEUDO_COUNT / self.smoothed_tokens)
-        base_score = part["frequent"] + as_unknown + F.zeroifnull(extra["over_unknown"])
+        known, over_unknown, lift = (part[name] + F.zeroifnull(extra[name]) for name in _AMOUNTS)
+        as_unknown = part["n_tokens"] * math.log10(_PSEUDO_COUNT / self.smoothed_tokens)
         scores = {
             "n_tokens": part["n_tokens"],
-            "n_known": part["n_tokens"] - n_rare + F.zeroifnull(extra["known"]),
-            "base_score": base_score,
-            "score": base_score + part["lift"],
+            "n_known": known.cast("bigint"),
+            "base_score": as_unknown + over_unknown,
+            "score": as_unknown + over_unknown + lift,
         }
         return staged.join(per_row, row, "left").withColumns(scores).drop(row, partial, looked_up)
 
-    def _partial_score(self, text: Column) -> Column:
-        """All that the tree can say about a text, and the rare words that it cannot score."""
-        tables = self.keys, np.append(np.log10(self.root), 0), [vars(d) for d in self.depths]
-        shared = self.vocabulary.sparkSession.sparkContext.broadcast(tables)
+    def _partial_score(self, text: Column, max_broadcast_grams: int) -> Column:
+        """What the commonest grams add to a text, and the keys of its others that may be known."""
+        head = _amounts(_commonest(self.grams, max_broadcast_grams)).toArrow()
+        # Each column ends with a neutral entry, which the number -1 of a missing key selects.
+        columns = [np.append(head[name].to_numpy(), 0) for name in _AMOUNTS]
+        tables = head["key"].to_numpy(), np.column_stack(columns), key_filter(self.grams)
+        shared = self.grams.sparkSession.sparkContext.broadcast(tables)
+        lengths = self.max_context + 1
 
         @F.arrow_udf(_PARTIAL_SCORE)
         def walk_tree(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            keys, log_root, fields = shared.value
-            index, depths = GramIndex(keys), [Depth(**each) for each in fields]
+            head_keys, amounts, slots = shared.value
+            index = pd.Index(head_keys)
 
             def scored(texts: list[bytes]) -> pa.Array:
                 tokens = tokenize(texts)
-                words, lift = lifts(index, depths, tokens)
-                sums = tokens.sizes, tokens.sums(log_root[words]), tokens.sums(lift)
-                columns = [*map(pa.array, sums), tokens.where(words == RARE).to_arrow()]
-                return pa.StructArray.from_arrays(columns, ["n_tokens", "frequent", "lift", "rare"])
+                walk, size = GramWalk(tokens), len(tokens.values)
+                totals = np.zeros((size, len(_AMOUNTS)))
+                keys, is_rare = np.zeros((size, lengths), np.int64), np.zeros((size, lengths), bool)
+                for length in range(lengths):
+                    if length:
+                        # Pruning keeps a gram's suffix, but not always its context.
+                        walk.extend(any_context=True)
+                    walk.narrow(slots)
+                    places, found = walk.places, walk.keys[walk.places]
+                    numbers = index.get_indexer(found)
+                    totals[places] += amounts[numbers]
+                    keys[places, length], is_rare[places, length] = found, numbers < 0
+                rare = Sequences(keys.ravel(), tokens.offsets * lengths).where(is_rare.ravel())
+                sums = map(pa.array, [tokens.sizes, *map(tokens.sums, totals.T)])
+                names = ["n_tokens", *_AMOUNTS, "rare"]
+                return pa.StructArray.from_arrays([*sums, rare.to_arrow()], names)
 
             for texts in batches:
                 yield pa.concat_arrays([scored(part) for part in slices(texts)])
@@ -125,15 +142,24 @@ class SuffixTreeModel:
         return walk_tree(text)
 
 
-def _count_grams(texts: DataFrame, frequent_keys: list[np.ndarray]) -> DataFrame:
-    """``key`` and count ``n`` of the candidates one token longer than the given frequent grams."""
-    shared = texts.sparkSession.sparkContext.broadcast(frequent_keys)
+def _stage_and_release(step: DataFrame) -> DataFrame:
+    """Store a step and free finished shuffles at once, because they can outweigh the corpus."""
+    stored = stage(step)
+    release_finished_steps(step.sparkSession)
+    return stored
 
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = GramIndex(shared.value)
-        for batch in batches:
-            found = [index.candidates(tokenize(part)) for part in slices(batch["text"])]
-            keys, counts = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.record_batch({"key": keys, "n": counts})
 
-    return aggregate(texts.mapInArrow(count_batches, "key bigint, n bigint"), ["key"], n=F.sum("n"))
+def _amounts(grams: DataFrame) -> DataFrame:
+    """``key`` and the ``_AMOUNTS`` of each gram."""
+    known = F.col("is_word").cast("double")
+    over_unknown = known * F.log10(F.col("n") / _PSEUDO_COUNT + 1)
+    return grams.select("key", known.alias("known"), over_unknown.alias("over_unknown"), "lift")
+
+
+def _commonest(grams: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` grams, all of which occur more often than any other."""
+    for n, equally_common in sorted(grams.groupBy("n").count().collect(), reverse=True):
+        limit -= equally_common
+        if limit < 0:
+            return grams.where(F.col("n") > n)
+    return grams

@@ -1,136 +1,96 @@
-"""A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), as flat arrays.
+"""A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), as a table of grams.
 
 The root is the smoothed distribution of all words. A deeper node is a context: it states
 discounted probabilities for its frequent next words, and shares the rest of its mass out like its
-parent, the context that is one word shorter. Everything is stored as a *lift*: the log10 of a
-probability over the root's. The tree therefore holds no rare words, however many there are.
+parent, the context that is one word shorter.
+
+Everything is stored as a *lift*: what one occurrence of a gram adds to the log10 probability of a
+text over the root's. As a context, a gram adds its back-off factor. As a stated next word, it takes
+that factor back and replaces the parent's probability by its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-
-import numpy as np
-import pandas as pd
-
-from tallywright.llm.words import Sequences, Words
+from collections.abc import Sequence
+from functools import reduce
 
-# The token after a text's last word. It is also the context of the first one.
-END = 0
-# The number of a gram that is not frequent. Tables end with a neutral entry for it.
-RARE = -1
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallywright.llm.groups import without_tiny_tasks
+from tallywright.llm.steps import stage
+from tallywright.operators.reshape import aggregate
 
-def tokenize(texts: Sequence[bytes]) -> Sequences:
-    """The hashed words of each text, followed by ``END``."""
-    words = Words(texts).hashes()
-    tokens = np.insert(words.values.view(np.int64), words.offsets[1:], END)
-    return Sequences(tokens, words.offsets + np.arange(len(words.offsets)))
-
-
-class GramIndex:
-    """Finds the frequent grams in texts. ``keys[n]`` lists those of ``n + 1`` tokens.
-
-    A word's key is its hash. A longer gram's key is made of the numbers of its context and its last
-    word, where a gram's number is its place in its list.
-    """
-
-    def __init__(self, keys: Sequence[np.ndarray]):
-        self._levels = [pd.Index(level) for level in keys]
-        self._words = max(len(keys[0]), 1) if keys else 1
-
-    def walk(self, tokens: Sequences) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length, the numbers of the grams that end at and just before each token."""
-        places, keys = slice(None), tokens.values
-        for length, level in enumerate(self._levels, 1):
-            ending = np.full(len(tokens.values), RARE)
-            ending[places] = level.get_indexer(keys)
-            before = np.roll(ending, 1)
-            before[tokens.starts] = level.get_indexer([END]) if length == 1 else RARE
-            yield ending, before
-            if length == 1:
-                words = ending
-            places, keys = self._extend(words, ending, before)
-
-    def candidates(self, tokens: Sequences) -> np.ndarray:
-        """The keys of the next longer grams that can be frequent, because both their parts are."""
-        steps = list(self.walk(tokens))
-        return self._extend(steps[0][0], *steps[-1])[1] if steps else tokens.values
-
-    def parts(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each length from 2, every gram's context, last word, and suffix of one word less."""
-        suffixes = None
-        for shorter, level in zip(self._levels, self._levels[1:]):
-            contexts, words = np.divmod(level.to_numpy(), self._words)
-            if suffixes is None:
-                suffixes = words
-            else:
-                suffixes = shorter.get_indexer(suffixes[contexts] * self._words + words)
-            yield contexts, words, suffixes
-
-    def _extend(
-        self, words: np.ndarray, ending: np.ndarray, before: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        places = np.flatnonzero((ending != RARE) & (before != RARE))
-        return places, before[places] * self._words + words[places]
-
-
-@dataclass(frozen=True)
-class Depth:
-    """The nodes whose contexts have the same length, and the next words that they state."""
-
-    is_retained: np.ndarray
-    backoff_lift: np.ndarray
-    stated_lift: np.ndarray
+_GRAMS_PER_TASK = 500_000
 
 
 def grow(
-    index: GramIndex,
-    counts: Sequence[np.ndarray],
-    root: np.ndarray,
-    discount: float,
-    min_divergence: float,
-) -> list[Depth]:
+    root: DataFrame, levels: Sequence[DataFrame], discount: float, min_divergence: float
+) -> DataFrame:
     """Smooth the distribution of every frequent context, and retain those that tell something new.
 
     A context is retained if its count times its Kullback-Leibler divergence from its parent exceeds
     ``min_divergence`` nats for each word that it states, or if a longer one below it is retained.
+
+    ``root`` has each word's ``key``, ``n`` and ``probability``, and ``levels`` the frequent grams
+    of each further length. The stored result has ``key``, ``n``, ``is_word``, ``is_retained`` and
+    ``lift`` of all words, the retained contexts and the grams that those state.
     """
-    depths, parents, shorter = [], [], root
-    for number, (contexts, words, suffixes) in enumerate(index.parts()):
-        seen = counts[number]
-        stated, inherited = (counts[number + 1] - discount) / seen[contexts], shorter[suffixes]
-        n_stated, mass, parent_mass, divergence = (
-            np.bincount(contexts, amounts, len(seen))
-            for amounts in (None, stated, inherited, stated * np.log(stated / inherited))
-        )
-        backoff = (1 - mass) / (1 - parent_mass)
-        evidence = seen * (divergence + (1 - mass) * np.log(backoff))
-        depths.append(
-            Depth(
-                np.append(evidence > min_divergence * n_stated, False),
-                np.append(np.log10(backoff), 0),
-                np.append(np.log10(stated / root[words]), 0),
-            )
-        )
-        parents.append(suffixes)
-        shorter = stated
-    for number in reversed(range(1, len(depths))):
-        depths[number - 1].is_retained[parents[number - 1][depths[number].is_retained[:-1]]] = True
-    return depths
-
-
-def lifts(
-    index: GramIndex, depths: Sequence[Depth], tokens: Sequences
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's word number, and its lift in the state of its longest retained context."""
-    steps = index.walk(tokens)
-    words, contexts = next(steps)
-    lift = np.zeros(len(words))
-    for depth, (ending, before) in zip(depths, steps):
-        inside = np.flatnonzero(depth.is_retained[contexts])
-        grams, backed_off = ending[inside], lift[inside] + depth.backoff_lift[contexts[inside]]
-        lift[inside] = np.where(grams != RARE, depth.stated_lift[grams], backed_off)
-        contexts = before
-    return words, lift
+    no_parts = dict.fromkeys(["context", "suffix"], F.lit(None).cast("bigint"))
+    grams = _stacked([root.withColumns(no_parts), *levels])
+    tasks = grams.count() // _GRAMS_PER_TASK
+
+    def stored(table: DataFrame) -> DataFrame:
+        return stage(without_tiny_tasks(table, tasks))
+
+    counted = grams.join(grams.selectExpr("key AS context", "n AS seen"), "context")
+    stated = stored(counted.withColumn("probability", (F.col("n") - discount) / F.col("seen")))
+    shorter = _stacked([root, stated]).selectExpr(
+        "key AS suffix", "context AS parent", "probability AS inherited"
+    )
+    edges = stored(stated.join(shorter, "suffix").drop("suffix"))
+    nodes = stored(_nodes(edges, min_divergence))
+
+    needed = [nodes.where("is_telling")]
+    for _ in levels[2:]:
+        needed.append(nodes.join(needed[-1].selectExpr("parent AS context"), "context", "semi"))
+    names = _stacked(needed).selectExpr("explode(array(context, parent)) AS context").distinct()
+    retained = stored(nodes.join(names, "context", "semi").select("context", "backoff"))
+
+    roles = [
+        grams.selectExpr("key", "n", "context IS NULL AS is_word"),
+        retained.selectExpr("context AS key", "true AS is_retained", "log10(backoff) AS lift"),
+        edges.join(retained, "context").selectExpr(
+            "key", "log10(probability / inherited / backoff) AS lift"
+        ),
+    ]
+    figures = {
+        "n": F.max("n"),
+        "is_word": F.max("is_word"),
+        "is_retained": F.count("is_retained") > 0,
+        "lift": F.sum("lift"),
+    }
+    tree = aggregate(_stacked(roles), ["key"], **figures).where("is_word OR lift IS NOT NULL")
+    return stored(tree.fillna({"lift": 0.0}))
+
+
+def _nodes(edges: DataFrame, min_divergence: float) -> DataFrame:
+    """Each context's parent and back-off factor, and whether it passes the divergence test."""
+    sums = aggregate(
+        edges,
+        ["context", "parent", "seen"],
+        n_stated=F.count("*"),
+        rest=1 - F.sum("probability"),
+        parent_rest=1 - F.sum("inherited"),
+        divergence=F.expr("sum(probability * ln(probability / inherited))"),
+    )
+    backoff = F.col("rest") / F.col("parent_rest")
+    evidence = F.col("seen") * (F.col("divergence") + F.col("rest") * F.ln(backoff))
+    is_telling = evidence > min_divergence * F.col("n_stated")
+    return sums.select(
+        "context", "parent", backoff.alias("backoff"), is_telling.alias("is_telling")
+    )
+
+
+def _stacked(tables: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tallywright.llm import jobs
+from tallywright.llm import grams, jobs
 from tallywright.llm.language_model import SuffixTreeModel
 from tests.llm.corpora import (
     DOCS,
@@ -83,6 +83,27 @@ def test_scores_equal_a_tree_with_full_distributions(frame):
     assert_clashing_columns_kept(found)
 
 
+def test_a_phrase_seen_eight_times_is_learned_among_nine_million_tokens(spark, frame):
+    filler = spark.range(90).selectExpr("id AS doc_id", "repeat('a ', 100000) AS text")
+    phrases = [(1, "p q r s"), (2, "w x y z")]
+    model = SuffixTreeModel.fit(filler.union(frame(DOCS, phrases * 7 + phrases[:1])))
+    learned, too_rare = sorted(model.score(frame(DOCS, phrases)).collect())
+    assert learned.score == pytest.approx(math.log10(7.25 / 105 * (7.25 / 8) ** 4))
+    assert too_rare.score < -20
+
+
+@pytest.mark.parametrize("filter_slots", [1, 1 << 22])
+def test_scores_do_not_depend_on_what_is_broadcast(frame, monkeypatch, filter_slots):
+    monkeypatch.setattr(grams, "_MAX_FILTER_SLOTS", filter_slots)
+    texts = [prose(seed % 40, 30, vocabulary=12) for seed in range(300)] + [prose(0, 900)]
+    texts += ODD_TEXTS * 8
+    tree, model = PlainTree(texts), SuffixTreeModel.fit(frame(DOCS, [*enumerate(texts)]))
+    rows = [*enumerate([*texts, prose(99, 500, vocabulary=14)])]
+    expected = [(doc_id, *tree.scores(text)) for doc_id, text in rows]
+    for limit in (0, 100):
+        assert_same_rows(model.score(frame(DOCS, rows), max_broadcast_grams=limit), expected)
+
+
 def test_job_learns_from_the_training_part_and_beats_its_root_on_the_rest(spark, medium_dir):
     texts = {row["doc_id"]: row["text"] for row in read_rows(medium_dir, "documents")}
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 5 == 1}
