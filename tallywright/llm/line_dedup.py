@@ -17,15 +17,18 @@ from tallywright.operators.reshape import aggregate
 
 _DOCUMENT = ["document", "version"]
 _LAST_ID = 2**63 - 1
+_LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
+_MIN_WORDLESS_CHARS = 40
 
 
-def remove_repeated_runs(docs: DataFrame, min_chars: int = 40) -> DataFrame:
+def remove_repeated_runs(docs: DataFrame, min_chars: int | None = None) -> DataFrame:
     """Delete from ``text`` each run of lines that also starts at an earlier place in the corpus.
 
     Places are ordered by ``doc_id`` and then by line, so the first copy always stays, and a text
     that repeats itself loses its own later copies. Runs are as long as possible and end with their
-    document. One goes if its lines have ``min_chars`` characters in all: a closing brace or a blank
-    line goes only as part of a longer repeat. Lines end at ``\\n`` and compare exactly.
+    document. One goes if it holds a letter or digit, however short it is, or has 40 characters: a
+    closing brace or a blank line goes only as part of a longer repeat. If ``min_chars`` is given,
+    length alone decides, and a run needs that many. Lines end at ``\\n`` and compare exactly.
 
     Adds ``n_lines``, ``n_removed_lines`` and ``removed_runs``, which lists each run's ``start``
     line and the ``stop`` line after it, counted from 0. Every row stays, even if emptied.
@@ -44,14 +47,14 @@ def remove_repeated_runs(docs: DataFrame, min_chars: int = 40) -> DataFrame:
     return _with_runs(docs, runs, min_chars).withColumns(results).drop(runs)
 
 
-def drop_repeated_runs(docs: DataFrame, min_chars: int = 40) -> DataFrame:
+def drop_repeated_runs(docs: DataFrame, min_chars: int | None = None) -> DataFrame:
     """Like ``remove_repeated_runs``, but adds no columns and drops texts that lose every word."""
     runs = unused_name(docs, "runs")
     shortened = _with_runs(docs, runs, min_chars).withColumn("text", _text_without(F.col(runs)))
     return shortened.where((F.size(runs) == 0) | F.col("text").rlike(WORD)).drop(runs)
 
 
-def _with_runs(docs: DataFrame, name: str, min_chars: int) -> DataFrame:
+def _with_runs(docs: DataFrame, name: str, min_chars: int | None) -> DataFrame:
     """Add the sorted list of the runs to delete."""
     spans = F.sort_array(F.collect_list(F.struct("start", "stop")))
     found = stage(aggregate(_later_copies(docs, min_chars), _DOCUMENT, spans=spans))
@@ -66,9 +69,10 @@ def _identity() -> dict[str, Column]:
     return {"document": document, "version": F.xxhash64("text")}
 
 
-def _later_copies(docs: DataFrame, min_chars: int) -> DataFrame:
+def _later_copies(docs: DataFrame, min_chars: int | None) -> DataFrame:
     """The maximal runs to delete, as lines ``start`` to ``stop`` of a document."""
-    stretches = stage(_repeated_stretches(docs))
+    needed = _MIN_WORDLESS_CHARS if min_chars is None else min_chars
+    stretches = stage(_repeated_stretches(docs, worded_chars=needed if min_chars is None else 0))
     equal = SaltedGroups(stretches, ["lines"], spread_by=["place"])
     firsts = stage(equal.agg(first_place=F.min("place")))
     whole_copies = (
@@ -100,21 +104,24 @@ def _later_copies(docs: DataFrame, min_chars: int) -> DataFrame:
         .selectExpr(*_DOCUMENT, "start", "start + matched AS stop", "weight")
     )
     # A match that ends where a longer one ends is only the tail of that one.
-    copies = whole_copies.unionByName(partial_copies).where(F.col("weight") >= min_chars)
+    copies = whole_copies.unionByName(partial_copies).where(F.col("weight") >= needed)
     return aggregate(copies, [*_DOCUMENT, "stop"], start=F.min("start"))
 
 
-def _repeated_stretches(docs: DataFrame) -> DataFrame:
+def _repeated_stretches(docs: DataFrame, worded_chars: int) -> DataFrame:
     """The ``place`` and the ``lines`` of each unbroken stretch of lines that occur more than once.
 
-    Lines are told apart by 128 bits of hash, so their text is never shuffled.
+    Lines are told apart by 128 bits of hash, so their text is never shuffled. One with a letter or
+    digit counts as at least ``worded_chars`` characters.
     """
     identified = docs.select("doc_id", "text").withColumns(_identity())
     split = identified.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")))
-    occurrences = split.selectExpr(
+    is_short_text = (F.length("col") < worded_chars) & F.col("col").rlike(_LETTER_OR_DIGIT)
+    chars = F.when(is_short_text, worded_chars).otherwise(F.length("col"))
+    occurrences = split.withColumn("chars", chars).selectExpr(
         *_DOCUMENT,
         "pos AS line",
-        "length(col) AS chars",
+        "chars",
         "xxhash64(1, col) AS high",
         "xxhash64(2, col) AS low",
     )

@@ -50,6 +50,26 @@ def test_deletions_equal_brute_force(frame):
     assert_clashing_columns_kept(found)
 
 
+def test_short_repeats_go_unless_they_are_only_layout(frame):
+    # These texts and their notice are made up for the test.
+    notice, rule = "All rights reserved.", "-" * 40
+    first = f"one\n{notice}\n\n}}\n完\n7\n{rule}"
+    before_and_after = [
+        (first, first),
+        (f"two\n{notice}", "two"),
+        (f"{notice}\nthree", "three"),
+        (f"four\n{notice}\n\n}}", "four"),
+        ("five\n\n}\nsix\n}", "five\n\n}\nsix\n}"),
+        (f"完\nseven\n7\neight\n{rule}", "seven\neight"),
+        ("again\nnine\nagain", "again\nnine"),
+        (notice, ""),
+    ]
+    before, after = zip(*before_and_after)
+    docs = frame(DOCS, [*enumerate(before)])
+    assert_same_rows(remove_repeated_runs(docs).select("doc_id", "text"), [*enumerate(after)])
+    assert_same_rows(drop_repeated_runs(docs), [*enumerate(after[:-1])])
+
+
 def test_suffixes_are_in_lexical_order_and_know_their_longest_earlier_match(frame):
     draw, suffixes = random.Random(1), []
     for _ in range(30):
