@@ -25,6 +25,7 @@ _MAX_FILTER_SLOTS = 1 << 22
 _SLICES_AT_ONCE = 32
 _TOKENS_PER_BUCKET = 500_000
 _MIN_BUCKETS = 512
+_BUCKETS_PER_TASK = 16
 
 
 def tokenize(texts: Sequence[bytes]) -> Sequences:
@@ -93,29 +94,40 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def count_longer_grams(
-    texts: DataFrame, filters: Sequence[np.ndarray], tokens: int, min_count: int
+    texts: DataFrame,
+    filters: Sequence[np.ndarray],
+    tokens: int,
+    min_count: int,
+    share: int = 0,
+    shares: int = 1,
 ) -> DataFrame:
     """``key``, ``context``, ``suffix`` and ``n`` of the next longer grams seen ``min_count`` times.
 
     ``filters`` hold the frequent grams of each shorter length, and spare counting a gram with a
     rare part. Most candidates occur once, so they are shuffled in arrays, one per range of keys.
+    The ranges are dealt into ``shares``, and a call counts the grams of one of them in all texts.
     """
     shared = texts.sparkSession.sparkContext.broadcast(list(filters))
     buckets = max(tokens // _TOKENS_PER_BUCKET, _MIN_BUCKETS)
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+
+    def bucket_of(keys: np.ndarray) -> np.ndarray:
+        return (((keys >> 33) + (1 << 30)) * buckets) >> 31
 
     def candidates(part: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         walk = GramWalk(tokenize(part))
         for slots in shared.value:
             walk.narrow(slots)
             walk.extend()
-        return walk.keys[walk.places], walk.contexts[walk.places]
+        places = walk.places[bucket_of(walk.keys[walk.places]) % shares == share]
+        return walk.keys[places], walk.contexts[places]
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in slices(batch["text"]))
         for some in batched(parts, _SLICES_AT_ONCE):
             keys, contexts = map(np.concatenate, zip(*map(candidates, some)))
             counted = _summed(keys, contexts, np.ones(len(keys), np.int32))
-            bucket = (((counted["key"] >> 33) + (1 << 30)) * buckets) >> 31
+            bucket = bucket_of(counted["key"])
             starts = np.flatnonzero(np.diff(bucket, prepend=-1))
             offsets = np.append(starts, len(bucket)).astype(np.int32)
             lists = {name: pa.ListArray.from_arrays(offsets, v) for name, v in counted.items()}
@@ -131,6 +143,7 @@ def count_longer_grams(
     packed = "bucket bigint, key array<bigint>, context array<bigint>, n array<int>"
     return (
         texts.mapInArrow(count_batches, packed)
+        .repartition(max(buckets // shares // _BUCKETS_PER_TASK, cores), "bucket")
         .groupBy("bucket")
         .applyInArrow(keep_frequent, "key bigint, context bigint, n bigint, suffix bigint")
     )

@@ -1,8 +1,8 @@
 """Training a probabilistic suffix tree on a whole corpus, and scoring texts with it.
 
 Spark counts all words, and then longer and longer grams whose parts were frequent. Vocabulary and
-tree stay one table of any size. Its commonest grams are broadcast and all others are looked up by a
-join, so the size of the broadcast has no bearing on a score.
+tree stay one table of any size. Its commonest grams are broadcast and all others are looked up
+through a shuffle, so the size of the broadcast has no bearing on a score.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -19,10 +20,10 @@ from pyspark.sql import functions as F
 
 from tallywright.llm.columns import unused_name
 from tallywright.llm.grams import GramWalk, count_longer_grams, count_words, key_filter, tokenize
-from tallywright.llm.steps import release_finished_steps, stage
+from tallywright.llm.lookups import sum_matches
+from tallywright.llm.steps import interim_steps, release_finished_steps, stage
 from tallywright.llm.suffix_tree import grow
 from tallywright.llm.words import Sequences, slices
-from tallywright.operators.reshape import aggregate
 
 # The root adds this to the count of every word, and of one more that stands for all unknown words.
 _PSEUDO_COUNT = 0.5
@@ -32,6 +33,12 @@ _PARTIAL_SCORE = (
     "struct<n_tokens: bigint, known: double, over_unknown: double, lift: double,"
     " rare: array<bigint>>"
 )
+# A gram takes several times the room of a stored token, and a larger corpus has more frequent ones
+# per token. So the work is done in passes, each of which moves about this many per corpus token.
+_COUNTED_PER_TOKEN = 0.5
+_LOOKED_UP_PER_TOKEN = 0.25
+_MIN_TOKENS_PER_PASS = 1 << 23
+_MIN_BYTES_PER_PASS = 1 << 26
 
 
 @dataclass(frozen=True)
@@ -62,17 +69,24 @@ class SuffixTreeModel:
         if not 0 < discount < min_count:
             raise ValueError("The discount must lie between 0 and min_count")
         texts = docs.select("text")
-        vocabulary = _stage_and_release(count_words(texts))
-        tokens, words = vocabulary.selectExpr("zeroifnull(sum(n))", "count(*)").first()
-
-        levels, filters = [vocabulary.where(F.col("n") >= min_count)], []
-        for _ in range(max_context):
-            filters.append(key_filter(levels[-1]))
-            levels.append(_stage_and_release(count_longer_grams(texts, filters, tokens, min_count)))
-
-        smoothed_tokens = tokens + _PSEUDO_COUNT * (words + 1)
-        root = vocabulary.withColumn("probability", (F.col("n") + _PSEUDO_COUNT) / smoothed_tokens)
-        grams = grow(root, levels[1:], discount, min_divergence)
+        with interim_steps(docs.sparkSession) as interim:
+            vocabulary = interim(count_words(texts))
+            tokens, words = vocabulary.selectExpr("zeroifnull(sum(n))", "count(*)").first()
+
+            levels, filters = [vocabulary.where(F.col("n") >= min_count)], []
+            for _ in range(max_context):
+                filters.append(key_filter(levels[-1]))
+                passes = _counting_passes(levels[-1], tokens)
+                counted = [
+                    interim(count_longer_grams(texts, filters, tokens, min_count, share, passes))
+                    for share in range(passes)
+                ]
+                levels.append(reduce(DataFrame.union, counted))
+
+            smoothed_tokens = tokens + _PSEUDO_COUNT * (words + 1)
+            probability = (F.col("n") + _PSEUDO_COUNT) / smoothed_tokens
+            root = vocabulary.withColumn("probability", probability)
+            grams = grow(root, levels[1:], discount, min_divergence)
         return cls(grams, tokens, smoothed_tokens, max_context)
 
     def score(self, docs: DataFrame, max_broadcast_grams: int = 1_000_000) -> DataFrame:
@@ -81,17 +95,30 @@ class SuffixTreeModel:
         ``score`` is the log10 probability of the whole text under the tree, and ``base_score``
         under its root alone. ``n_known`` counts the tokens seen in training. A null or empty text
         is one end token. Every row is scored alone, whatever its id, and no rows give no rows.
-        ``max_broadcast_grams`` trades memory against the size of a join, and changes no result.
+        ``max_broadcast_grams`` trades memory against the size of a shuffle, and changes no result.
+        A large corpus is read several times, so it must give the same rows each time.
         """
+        head = _commonest(self.grams, max_broadcast_grams)
+        slots = key_filter(self.grams.where("NOT is_word"))
+        partial_score = self._partial_score(F.col("text"), head, slots)
+        passes = self._scoring_passes(docs, head, slots)
+        share = F.pmod(F.xxhash64("text"), F.lit(passes))
+        parts = [docs.where(share == n) for n in range(passes)] if passes > 1 else [docs]
+        return reduce(DataFrame.union, [self._scored(part, partial_score) for part in parts])
+
+    def _scoring_passes(self, docs: DataFrame, head: DataFrame, slots: np.ndarray) -> int:
+        """In how many parts to score texts, if they need as many lookups as the training texts."""
+        rare = _per_token(self.grams, self.train_tokens) - _per_token(head, self.train_tokens)
+        let_through = np.unpackbits(slots[:4096].view(np.uint8)).mean() ** 2
+        lookups = min(rare + self.max_context * let_through, self.max_context + 1)
+        if lookups <= _LOOKED_UP_PER_TOKEN:
+            return 1
+        size = docs.selectExpr("zeroifnull(sum(octet_length(text)))").first()[0]
+        return min(math.ceil(lookups / _LOOKED_UP_PER_TOKEN), size // _MIN_BYTES_PER_PASS + 1)
+
+    def _scored(self, docs: DataFrame, partial_score: Column) -> DataFrame:
+        """Complete the partial scores with the grams that were not broadcast, and store them."""
         row, partial, looked_up = (unused_name(docs, n) for n in ("row", "partial", "looked_up"))
-        parts = docs.withColumn(partial, self._partial_score(F.col("text"), max_broadcast_grams))
-        numbered = parts.drop("text").withColumn(row, F.monotonically_increasing_id())
-        staged = _stage_and_release(numbered)
-
-        rare = staged.select(row, F.explode(F.col(partial)["rare"]).alias("key"))
-        found = F.struct(*[F.sum(name).alias(name) for name in _AMOUNTS])
-        per_row = aggregate(rare.join(_amounts(self.grams), "key"), [row], **{looked_up: found})
-
         part, extra = F.col(partial), F.col(looked_up)
         known, over_unknown, lift = (part[name] + F.zeroifnull(extra[name]) for name in _AMOUNTS)
         as_unknown = part["n_tokens"] * math.log10(_PSEUDO_COUNT / self.smoothed_tokens)
@@ -101,38 +128,53 @@ class SuffixTreeModel:
             "base_score": as_unknown + over_unknown,
             "score": as_unknown + over_unknown + lift,
         }
-        return staged.join(per_row, row, "left").withColumns(scores).drop(row, partial, looked_up)
 
-    def _partial_score(self, text: Column, max_broadcast_grams: int) -> Column:
+        release_finished_steps(docs.sparkSession)
+        with interim_steps(docs.sparkSession) as interim:
+            parts = docs.withColumn(partial, partial_score).drop("text")
+            staged = interim(parts.withColumn(row, F.monotonically_increasing_id()))
+            rare = staged.select(F.col(row).alias("row"), part["rare"].alias("keys"))
+            per_row = sum_matches(rare, _amounts(self.grams)).select(
+                F.col("row").alias(row), F.struct(*_AMOUNTS).alias(looked_up)
+            )
+            whole = staged.join(per_row, row, "left").withColumns(scores)
+            return stage(whole.drop(row, partial, looked_up))
+
+    def _partial_score(self, text: Column, head: DataFrame, slots: np.ndarray) -> Column:
         """What the commonest grams add to a text, and the keys of its others that may be known."""
-        head = _amounts(_commonest(self.grams, max_broadcast_grams)).toArrow()
+        common = _amounts(head).toArrow()
         # Each column ends with a neutral entry, which the number -1 of a missing key selects.
-        columns = [np.append(head[name].to_numpy(), 0) for name in _AMOUNTS]
-        tables = head["key"].to_numpy(), np.column_stack(columns), key_filter(self.grams)
+        columns = {name: np.append(common[name].to_numpy(), 0) for name in _AMOUNTS}
+        tables = common["key"].to_numpy(), columns, slots
         shared = self.grams.sparkSession.sparkContext.broadcast(tables)
         lengths = self.max_context + 1
 
         @F.arrow_udf(_PARTIAL_SCORE)
         def walk_tree(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            head_keys, amounts, slots = shared.value
-            index = pd.Index(head_keys)
+            head_keys, amounts, longer_grams = shared.value
+            index = pd.Index(head_keys, copy=False)
 
             def scored(texts: list[bytes]) -> pa.Array:
                 tokens = tokenize(texts)
-                walk, size = GramWalk(tokens), len(tokens.values)
-                totals = np.zeros((size, len(_AMOUNTS)))
-                keys, is_rare = np.zeros((size, lengths), np.int64), np.zeros((size, lengths), bool)
+                walk, rare_places, rare_keys = GramWalk(tokens), [], []
+                totals = {name: np.zeros(len(texts)) for name in _AMOUNTS}
                 for length in range(lengths):
                     if length:
                         # Pruning keeps a gram's suffix, but not always its context.
                         walk.extend(any_context=True)
-                    walk.narrow(slots)
-                    places, found = walk.places, walk.keys[walk.places]
-                    numbers = index.get_indexer(found)
-                    totals[places] += amounts[numbers]
-                    keys[places, length], is_rare[places, length] = found, numbers < 0
-                rare = Sequences(keys.ravel(), tokens.offsets * lengths).where(is_rare.ravel())
-                sums = map(pa.array, [tokens.sizes, *map(tokens.sums, totals.T)])
+                        walk.narrow(longer_grams)
+                    places = walk.places
+                    found = Sequences(walk.keys[places], np.searchsorted(places, tokens.offsets))
+                    numbers = index.get_indexer(found.values)
+                    for name in ["lift"] if length else _AMOUNTS:
+                        totals[name] += found.sums(amounts[name][numbers])
+                    missing = np.flatnonzero(numbers < 0)
+                    rare_places.append(places[missing])
+                    rare_keys.append(found.values[missing])
+                places, keys = np.concatenate(rare_places), np.concatenate(rare_keys)
+                order = np.argsort(places, kind="stable")
+                rare = Sequences(keys[order], np.searchsorted(places[order], tokens.offsets))
+                sums = map(pa.array, [tokens.sizes, *totals.values()])
                 names = ["n_tokens", *_AMOUNTS, "rare"]
                 return pa.StructArray.from_arrays([*sums, rare.to_arrow()], names)
 
@@ -142,11 +184,16 @@ class SuffixTreeModel:
         return walk_tree(text)
 
 
-def _stage_and_release(step: DataFrame) -> DataFrame:
-    """Store a step and free finished shuffles at once, because they can outweigh the corpus."""
-    stored = stage(step)
-    release_finished_steps(step.sparkSession)
-    return stored
+def _counting_passes(shorter: DataFrame, tokens: int) -> int:
+    """In how many shares to count the grams that extend the frequent shorter ones."""
+    if tokens < _MIN_TOKENS_PER_PASS:
+        return 1
+    return max(math.ceil(_per_token(shorter, tokens) / _COUNTED_PER_TOKEN), 1)
+
+
+def _per_token(grams: DataFrame, tokens: int) -> float:
+    """How many occurrences the grams have for each training token."""
+    return grams.selectExpr("zeroifnull(sum(n))").first()[0] / max(tokens, 1)
 
 
 def _amounts(grams: DataFrame) -> DataFrame:

@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import gc
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywright.sources import checkpoints
+from tallywright.sources import checkpoints, filesystem
+from tallywright.sources.workspace import scratch_folder
 
 
 @dataclass
@@ -44,6 +46,27 @@ def stage(df: DataFrame) -> DataFrame:
     return stored
 
 
+@contextmanager
+def interim_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a ``stage`` for large steps whose results are read only within the block.
+
+    Their shuffles are freed as soon as they are stored, and their files when the block ends.
+    """
+    folders = []
+
+    def store(df: DataFrame) -> DataFrame:
+        folders.append(scratch_folder(spark))
+        df.write.parquet(folders[-1], mode="append")
+        release_finished_steps(spark)
+        return spark.read.schema(df.schema).parquet(folders[-1])
+
+    try:
+        yield store
+    finally:
+        for folder in folders:
+            filesystem.remove_own(spark, folder)
+
+
 def release_finished_steps(spark: SparkSession) -> None:
     """Let Spark's cleaner find the plans that are out of use, and give their memory back."""
     # Python's handles on JVM objects form cycles, which would keep the plans alive.

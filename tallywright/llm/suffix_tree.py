@@ -11,14 +11,14 @@ that factor back and replaces the parent's probability by its own.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywright.llm.groups import without_tiny_tasks
-from tallywright.llm.steps import stage
+from tallywright.llm.steps import interim_steps, stage
 from tallywright.operators.reshape import aggregate
 
 _GRAMS_PER_TASK = 500_000
@@ -40,19 +40,35 @@ def grow(
     grams = _stacked([root.withColumns(no_parts), *levels])
     tasks = grams.count() // _GRAMS_PER_TASK
 
-    def stored(table: DataFrame) -> DataFrame:
-        return stage(without_tiny_tasks(table, tasks))
-
-    counted = grams.join(grams.selectExpr("key AS context", "n AS seen"), "context")
-    stated = stored(counted.withColumn("probability", (F.col("n") - discount) / F.col("seen")))
-    shorter = _stacked([root, stated]).selectExpr(
-        "key AS suffix", "context AS parent", "probability AS inherited"
-    )
-    edges = stored(stated.join(shorter, "suffix").drop("suffix"))
+    with interim_steps(root.sparkSession) as interim:
+
+        def stored(table: DataFrame) -> DataFrame:
+            return interim(without_tiny_tasks(table, tasks))
+
+        with interim_steps(root.sparkSession) as briefly:
+            counted = grams.join(grams.selectExpr("key AS context", "n AS seen"), "context")
+            stated = counted.withColumn("probability", (F.col("n") - discount) / F.col("seen"))
+            stated = briefly(without_tiny_tasks(stated.drop("n"), tasks))
+            shorter = _stacked([root, stated]).selectExpr(
+                "key AS suffix", "context AS parent", "probability AS inherited"
+            )
+            edges = stored(stated.join(shorter, "suffix").drop("suffix"))
+        tree = _pruned(grams, edges, len(levels), min_divergence, stored)
+        return stage(without_tiny_tasks(tree, tasks))
+
+
+def _pruned(
+    grams: DataFrame,
+    edges: DataFrame,
+    depth: int,
+    min_divergence: float,
+    stored: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """All words, the retained contexts and the grams that those state, with their lifts."""
     nodes = stored(_nodes(edges, min_divergence))
 
     needed = [nodes.where("is_telling")]
-    for _ in levels[2:]:
+    for _ in range(depth - 2):
         needed.append(nodes.join(needed[-1].selectExpr("parent AS context"), "context", "semi"))
     names = _stacked(needed).selectExpr("explode(array(context, parent)) AS context").distinct()
     retained = stored(nodes.join(names, "context", "semi").select("context", "backoff"))
@@ -71,7 +87,7 @@ def grow(
         "lift": F.sum("lift"),
     }
     tree = aggregate(_stacked(roles), ["key"], **figures).where("is_word OR lift IS NOT NULL")
-    return stored(tree.fillna({"lift": 0.0}))
+    return tree.fillna({"lift": 0.0})
 
 
 def _nodes(edges: DataFrame, min_divergence: float) -> DataFrame:

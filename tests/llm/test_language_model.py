@@ -2,11 +2,14 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
-from tallywright.llm import grams, jobs
+from tallywright.llm import grams, jobs, language_model
 from tallywright.llm.language_model import SuffixTreeModel
+from tallywright.sources.workspace import shared_folder
 from tests.llm.corpora import (
     DOCS,
     ODD_TEXTS,
@@ -104,6 +107,36 @@ def test_scores_do_not_depend_on_what_is_broadcast(frame, monkeypatch, filter_sl
         assert_same_rows(model.score(frame(DOCS, rows), max_broadcast_grams=limit), expected)
 
 
+def test_rare_grams_are_looked_up_in_passes_that_leave_only_scores(spark, frame, monkeypatch):
+    texts = [prose(seed % 40, 30, vocabulary=12) for seed in range(320)] + ODD_TEXTS
+    rows, looked_up, sum_matches = [*enumerate(texts)], [], language_model.sum_matches
+
+    def counting(lists, table):
+        looked_up.append(lists.selectExpr("sum(size(keys))").first()[0])
+        return sum_matches(lists, table)
+
+    monkeypatch.setattr(language_model, "sum_matches", counting)
+    size = sum(len((text or "").encode()) for text in texts)
+    monkeypatch.setattr(language_model, "_MIN_BYTES_PER_PASS", size // 2)
+    folder = Path(urlparse(shared_folder(spark)).path)
+    before = set(folder.glob("scratch-*"))
+    scores = SuffixTreeModel.fit(frame(DOCS, rows)).score(frame(DOCS, rows), max_broadcast_grams=0)
+
+    tree = PlainTree(texts)
+    assert_same_rows(scores, [(doc_id, *tree.scores(text)) for doc_id, text in rows])
+    assert len(looked_up) == 3 and max(looked_up) < 0.6 * sum(looked_up)
+    assert len(set(folder.glob("scratch-*")) - before) == 1 + len(looked_up)
+
+
+def test_shares_of_the_grams_are_counted_apart_and_make_up_the_whole(frame):
+    texts = frame(DOCS, [(seed, prose(seed, 200, vocabulary=20)) for seed in range(40)])
+    filters = [grams.key_filter(grams.count_words(texts))]
+    whole = grams.count_longer_grams(texts, filters, 8040, 8).collect()
+    one, other = (grams.count_longer_grams(texts, filters, 8040, 8, n, 2).collect() for n in (0, 1))
+    assert sorted(one + other) == sorted(whole)
+    assert max(len(one), len(other)) < 0.6 * len(whole)
+
+
 def test_job_learns_from_the_training_part_and_beats_its_root_on_the_rest(spark, medium_dir):
     texts = {row["doc_id"]: row["text"] for row in read_rows(medium_dir, "documents")}
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 5 == 1}
