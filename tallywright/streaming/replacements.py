@@ -6,17 +6,27 @@ from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+_KEYS_PER_BUCKET = 256
+_MIN_BUCKETS = 2048
 
-def replacements(stream: DataFrame, key: str, version: Sequence[str], value: str) -> DataFrame:
+
+def replacements(
+    stream: DataFrame, key: str, version: Sequence[str], value: str, expected_keys: int = 0
+) -> DataFrame:
     """Whenever a key gets a higher version: its old value with ``sign`` -1, and its new one with 1.
 
-    Each key's latest version is kept as stream state, so a batch touches only its own keys, and a
-    late or repeated row changes nothing. None of the columns may be null.
+    Each key's latest version is kept as stream state, so a late or repeated row changes nothing.
+    A call into Python costs as much as hundreds of rows, so keys share their entry of state in hash
+    buckets, and a batch touches only the buckets of its own keys. ``expected_keys`` sets the number
+    of buckets. It limits nothing, but must stay the same when the stream resumes. Versions and
+    values may not be null.
     """
-    kept = [*version, value]
-    rows = stream.select(key, *kept)
+    columns = [key, *version, value]
+    rows = stream.select(columns)
+    buckets = max(expected_keys // _KEYS_PER_BUCKET, _MIN_BUCKETS)
 
     def drop_superseded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Thin out a key that changes very often before it is shuffled."""
@@ -24,20 +34,27 @@ def replacements(stream: DataFrame, key: str, version: Sequence[str], value: str
             yield batch.sort_values(list(version)).drop_duplicates(key, keep="last")
 
     def replace(_, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        newest = max(row for batch in batches for row in zip(*(batch[n].tolist() for n in kept)))
-        stored = [tuple(state.get)] if state.exists else []
-        if all(newest[:-1] > old[:-1] for old in stored):
-            state.update(newest)
-            signed = [(newest[-1], 1), *((old[-1], -1) for old in stored)]
+        stored = {row[0]: row for row in zip(*state.get)} if state.exists else {}
+        newer = {}
+        for batch in batches:
+            for row in zip(*(batch[name].tolist() for name in columns)):
+                latest = newer.get(row[0]) or stored.get(row[0])
+                if latest is None or row[1:-1] > latest[1:-1]:
+                    newer[row[0]] = row
+        if newer:
+            state.update(tuple(map(list, zip(*(stored | newer).values()))))
+            signed = [(row[-1], 1) for row in newer.values()]
+            signed += [(stored[name][-1], -1) for name in newer if name in stored]
             yield pd.DataFrame(signed, columns=[value, "sign"])
 
     return (
         rows.mapInPandas(drop_superseded, rows.schema)
-        .groupBy(key)
+        .withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
+        .groupBy("_bucket")
         .applyInPandasWithState(
             replace,
             f"{rows.select(value).schema.toDDL()}, sign bigint",
-            rows.select(kept).schema,
+            rows.select([F.array(name).alias(name) for name in columns]).schema.toDDL(),
             "append",
             GroupStateTimeout.NoTimeout,
         )

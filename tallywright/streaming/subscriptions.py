@@ -21,7 +21,8 @@ def mrr_by_plan(updates: DataFrame, subscriptions: DataFrame, folder: str) -> Li
     """Keep open accounts, cancelled accounts and recurring revenue per plan.
 
     The starting accounts enter the stream's state once. After that a batch takes the old standing
-    of the accounts it touches out of the totals and puts the new one in, and reads no others.
+    of the accounts it touches out of the totals and puts the new one in. Of the others it reads
+    only those that share an entry of state with them.
     """
     plans = RunningTotals(
         updates.sparkSession,
@@ -36,9 +37,10 @@ def mrr_by_plan(updates: DataFrame, subscriptions: DataFrame, folder: str) -> Li
         f"IF(change_type = 'delete', '{{}}', {_STANDING}) AS standing",
     )
     starting = subscriptions.selectExpr("customer_id", f"{_BEFORE_ANY_CHANGE}L", "0L", _STANDING)
-    history = changes.union(_as_stream(starting.toDF(*changes.columns), folder))
+    accounts, count = _as_stream(starting.toDF(*changes.columns), folder)
+    history = changes.union(accounts)
     amounts = (
-        replacements(history, "customer_id", ["moment", "update_id"], "standing")
+        replacements(history, "customer_id", ["moment", "update_id"], "standing", count)
         .select("sign", F.from_json("standing", _STANDING_TYPE).alias("account"))
         .where("account.plan IS NOT NULL")
         .selectExpr(
@@ -56,9 +58,10 @@ def mrr_by_plan(updates: DataFrame, subscriptions: DataFrame, folder: str) -> Li
     return LiveTable(folder, amounts, "append", plans.add, read)
 
 
-def _as_stream(rows: DataFrame, folder: str) -> DataFrame:
-    """Store rows on the first start, and read them as a stream that delivers them once."""
+def _as_stream(rows: DataFrame, folder: str) -> tuple[DataFrame, int]:
+    """Store rows on the first start. Give a stream that delivers those once, and their number."""
     path = filesystem.join(folder, "starting_accounts")
     if not filesystem.is_complete(rows.sparkSession, path):
         rows.write.options(**filesystem.MARK_COMPLETE).parquet(path, mode="overwrite")
-    return rows.sparkSession.readStream.schema(rows.schema).parquet(path)
+    count = rows.sparkSession.read.schema(rows.schema).parquet(path).count()
+    return rows.sparkSession.readStream.schema(rows.schema).parquet(path), count

@@ -2,7 +2,7 @@
 
 import os
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,7 +18,7 @@ from tallywright.plans.ingest.subscription_store import SubscriptionStore
 from tallywright.sources import schemas
 from tallywright.sources.batches import BatchedTable
 from tallywright.sources.tables import read_table, stream_table
-from tallywright.streaming import marketing, shop, subscriptions
+from tallywright.streaming import marketing, replacements, shop, subscriptions
 from tallywright.streaming.jobs import stream_ab_monitor
 from tallywright.streaming.live_table import STATE_SETTINGS
 from tests.awkward_inputs import awkward_rows
@@ -112,6 +112,36 @@ def test_running_stream_publishes_after_each_batch(spark, tmp_path):
     assert [spark.conf.get(key, None) for key in STATE_SETTINGS] == [None] * len(STATE_SETTINGS)
 
 
+def test_accounts_share_state_and_are_found_again_after_a_restart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replacements, "_MIN_BUCKETS", 1, raising=False)
+    table = schemas.SUBSCRIPTION_UPDATES
+
+    def run(accounts, changes):
+        rows = []
+        for day, kind, account in changes:
+            given = {"update_id": day, "changed_at": datetime(2025, 1, day), "change_type": kind}
+            given |= {"customer_id": account, "plan": "Pro", "mrr": float(day)}
+            rows.append([given.get(name) for name in table.columns])
+        land(tmp_path, table, rows)
+        starting = spark.range(accounts).selectExpr(
+            "string(id) AS customer_id", "'Basic' AS plan", "date(NULL) AS churn_date", "1D AS mrr"
+        )
+        updates = stream_table(spark, str(tmp_path), table)
+        live = subscriptions.mrr_by_plan(updates, starting, str(tmp_path / "live"))
+        query = live.start()
+        query.awaitTermination()
+        return live.read(), query.lastProgress.stateOperators[0].numRowsUpdated
+
+    plans, entries_written = run(2560, [(5, "update", "1"), (6, "delete", "2")])
+    assert_same_rows(plans, [("Basic", 2558, 0, 2558.0), ("Pro", 1, 0, 5.0)])
+    assert entries_written == 10
+
+    late_or_repeated = [(3, "update", "1"), (4, "update", "2"), (5, "update", "1")]
+    plans, entries_written = run(9000, [*late_or_repeated, (7, "update", "3")])
+    assert_same_rows(plans, [("Basic", 2557, 0, 2557.0), ("Pro", 2, 0, 12.0)])
+    assert entries_written == 1
+
+
 def test_a_file_with_an_old_date_is_still_taken_in(spark, tmp_path):
     folders = str(tmp_path), str(tmp_path / "out")
     land(tmp_path, schemas.EXPERIMENT, [("u1", "control", 1, None, None)])
