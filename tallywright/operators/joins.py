@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -14,6 +14,8 @@ from tallywright.sources.checkpoints import materialize_and_sum, stage
 # A key that is not among this many most frequent ones holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
 
+# A sketch that tracks this many keys notices every key with a thousandth of the rows.
+_SKETCHED_KEYS = 4 * MAX_HOT_KEYS
 _BYTES_PER_FIELD = 8
 _SALT = "_salt"
 
@@ -72,6 +74,18 @@ def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     return split.join(repeated.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
+def has_hot_key(df: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row has one of the frame's most frequent keys, at most one per shuffle partition.
+
+    They are found in one pass that shuffles only a sketch of fixed size from each task. The choice
+    is an estimate, so it may decide where rows go but never what a result holds. Null is a key too.
+    """
+    wanted = min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_HOT_KEYS)
+    key_hash = F.xxhash64(*keys)
+    sketch = F.call_function("approx_top_k", key_hash, F.lit(wanted), F.lit(_SKETCHED_KEYS))
+    return key_hash.isin([entry.item for entry in df.agg(sketch).first()[0]])
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes, negative if broadcasting is off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

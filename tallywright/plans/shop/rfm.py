@@ -12,6 +12,7 @@ from tallywright.concurrency import concurrently
 from tallywright.functions.labels import first_match
 from tallywright.functions.numbers import MONEY, money_total
 from tallywright.operators.clustering import refine_clusters
+from tallywright.operators.distinct_counts import aggregate_with_distinct_count
 from tallywright.operators.quantiles import QUARTILES, Distribution, quantile
 from tallywright.operators.reshape import aggregate
 from tallywright.operators.scoring import cuts_exceeded, estimated_cuts, rank_bin
@@ -42,11 +43,12 @@ def customer_metrics(clean: DataFrame, snapshot: date | None = None) -> DataFram
     included. The result is materialized, because every scoring step reads it more than once.
     """
     buyers = materialize(
-        aggregate(
+        aggregate_with_distinct_count(
             clean,
             ["customer_id"],
+            "order_id",
+            "frequency",
             last_order=F.max("order_date"),
-            frequency=F.count_distinct("order_id"),
             monetary=_monetary(),
         )
     )

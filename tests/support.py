@@ -13,6 +13,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -59,6 +61,25 @@ def tasks_run(spark: SparkSession) -> Iterator[list[int]]:
         tasks += [stage.numTasks for stage in map(tracker.getStageInfo, job.stageIds) if stage]
 
 
+@contextmanager
+def rows_shuffled(spark: SparkSession) -> Iterator[list[int]]:
+    """Gives a list of the rows in each shuffle of what was collected or checkpointed meanwhile."""
+    frame_class, rows = type(spark.range(1)), []
+
+    def measuring(action):
+        def run_and_measure(df):
+            result = action(df)
+            rows.extend(_shuffle_sizes(df._jdf.queryExecution().executedPlan()))
+            return result
+
+        return run_and_measure
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("collect", "checkpoint"):
+            patch.setattr(frame_class, name, measuring(getattr(frame_class, name)))
+        yield rows
+
+
 def land(folder: Path, table: Table, rows: Iterable[Sequence]) -> Path:
     """Add one more Parquet file to an input table."""
     target = folder / f"{table.name}.parquet"
@@ -111,6 +132,17 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
         assert same, f"{row} differs from {wanted}"
 
 
+def _shuffle_sizes(plan: JavaObject) -> Iterator[int]:
+    if plan.nodeName() == "Exchange":
+        yield plan.metrics().apply("shuffleRecordsWritten").value()
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        yield from _shuffle_sizes(plan.executedPlan())
+    elif plan.nodeName().endswith("QueryStage"):
+        yield from _shuffle_sizes(plan.plan())
+    for index in range(plan.children().size()):
+        yield from _shuffle_sizes(plan.children().apply(index))
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [float(f"{value:.7g}") for value in row if isinstance(value, float)]

@@ -6,7 +6,8 @@ import pytest
 
 from tallywright.catalog import JOBS
 from tallywright.operators import logistic
-from tests.support import AS_IF_LARGE, settings
+from tallywright.plans.shop import rfm
+from tests.support import AS_IF_LARGE, rows_shuffled, settings
 
 STUDIES = [name for name in JOBS if name.endswith("_study")]
 
@@ -48,6 +49,19 @@ def test_price_fences_read_two_columns_of_the_staged_sales(plans_of):
     assert "struct<product_category:string,unit_price:double>" in plans_of("monthly_revenue")
 
 
+def test_customer_metrics_shuffle_each_sale_once(spark):
+    sales = spark.range(0, 8000, 1, 8).selectExpr(
+        "string(id) AS order_id",
+        "string(id % 2000) AS customer_id",
+        "DATE '2024-01-01' AS order_date",
+        "1D AS revenue",
+    )
+    with rows_shuffled(spark) as shuffled:
+        metrics = rfm.customer_metrics(sales)
+    assert 8000 <= sum(shuffled) < 8100
+    assert metrics.where("frequency = 4 AND monetary = 4").count() == 2000
+
+
 def test_the_checkout_test_reads_two_columns(plans_of):
     assert "ReadSchema: struct<arm:string,converted:bigint>" in plans_of("ab_z_test")
 

@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallywright.operators import sampling
+from tallywright.operators.distinct_counts import aggregate_with_distinct_count
 from tallywright.operators.joins import Lookup, broadcast_limit
 from tallywright.operators.outliers import box_summary, upper_fences
 from tallywright.operators.quantiles import Distribution, column_quantiles, quantile
 from tallywright.operators.windows import MAX_WINDOW_ROWS_SETTING, Windowed, with_rank
-from tests.support import AS_IF_LARGE, assert_same_rows, settings
+from tests.support import AS_IF_LARGE, assert_same_rows, rows_shuffled, settings
 
 
 def largest_task_share(df):
@@ -46,6 +47,27 @@ def test_large_lookup_spreads_identical_rows_of_a_hot_key(spark, hot_key):
         assert largest_task_share(Lookup(table, ["k"]).attach_to(facts)) < 0.3
 
 
+@pytest.mark.parametrize("frequent", [[], ["hot"], ["hot", None]])
+def test_distinct_counts_equal_the_built_in(frame, frequent):
+    values = [["a", "a", "A", "a ", "", None, None], [None], ["a"]]
+    keys = [None, "", *map(str, range(30))]
+    rows = [(key, value, 1) for n, key in enumerate(keys) for value in values[n % 3]]
+    rows += [(key, str(n % 7), n) for key in [*frequent, *"stuvwxyz"] for n in range(20)]
+    for table in (frame("k string, v string, x int", part) for part in (rows, [])):
+        assert_same_rows(
+            aggregate_with_distinct_count(table, ["k"], "v", "values", x=F.sum("x")),
+            table.groupBy("k").agg(F.count_distinct("v"), F.sum("x")).collect(),
+        )
+
+
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_copies_in_a_hot_group_collapse_before_they_are_counted(spark, hot_key):
+    rows = spark.range(0, 8000, 1, 8).selectExpr(f"IF(id % 2 = 0, {hot_key}, id) AS k", "1 AS v")
+    with rows_shuffled(spark) as shuffled:
+        aggregate_with_distinct_count(rows, ["k"], "v", "values").collect()
+    assert 4000 <= sum(shuffled) < 4100
+
+
 def test_running_totals_equal_a_loop(frame, either_size):
     draw = random.Random(3)
     rows = [(draw.choice("aaab"), draw.randrange(5), n, draw.randrange(-9, 9)) for n in range(400)]
