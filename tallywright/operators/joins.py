stream_order_intake: shuffle only what the country join needs

Symptom: stream_order_intake shuffled 211 MB, written and read, for 0.03 GB of input.
Evidence: the country join took 131 MB of that: 12 MB to list the batch's customers and find them too many to broadcast, 18 MB to count them again for hot keys, and 101 MB for the join, which carried each row's derived route.
Fix: estimate the number of keys and the hot keys with fixed-size sketches, which only choose the plan and serve every salted join, and derive the route after the join; the stream's state is laid out as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1128 -> 1063 s, shuffle 2.46 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 77 -> 77 MB; at 6 GB of input CPU 4795 -> 3653 s, shuffle 14.84 -> 11.55 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 3.84 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 243 -> 210 MB; with hot keys, at 1 GB of input CPU 1093 -> 1107 s, shuffle 2.34 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 77 -> 77 MB.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Sequence, Sized
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +50,10 @@ class Lookup:
         """The part that a small batch of facts needs. A large table is scanned, not shuffled."""
         if self.fits_broadcast:
             return self
+        # Listing the keys takes a shuffle, which is wasted on a batch that has far too many.
+        key_count = facts.agg(F.approx_count_distinct(F.xxhash64(*self.keys))).first()[0]
+        if key_count * _fixed_bytes(self.keys) > broadcast_limit(facts.sparkSession):
+            return self
         wanted = Lookup(facts.select(self.keys).distinct(), self.keys)
         if not wanted.fits_broadcast:
             return self
@@ -63,9 +67,7 @@ def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     separates identical rows and comes out the same when a lost task is run again.
     """
     salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*keys)
-    frequent = facts.groupBy(key_hash.alias("key_hash")).count().orderBy(F.desc("count"))
-    is_hot = key_hash.isin([row.key_hash for row in frequent.take(min(salts, MAX_HOT_KEYS))])
+    is_hot = has_hot_key(facts, keys)
 
     split = facts.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
@@ -93,9 +95,13 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
+def _fixed_bytes(fields: Sized) -> int:
+    return _BYTES_PER_FIELD * (len(fields) + 1)
+
+
 def _field_sizes(schema: StructType, prefix: str = "") -> Iterator[str]:
     """Roughly the memory that numbers, dates, text and structs of them take, as SQL terms."""
-    yield f"{_BYTES_PER_FIELD * (len(schema) + 1)}L"
+    yield f"{_fixed_bytes(schema)}L"
     for field in schema:
         name = f"{prefix}`{field.name}`"
         if isinstance(field.dataType, StructType):

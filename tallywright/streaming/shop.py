@@ -38,8 +38,8 @@ def order_intake(orders: DataFrame, customers: DataFrame, folder: str) -> LiveTa
         customers.select("customer_id", standard_country().alias("country")), ["customer_id"]
     )
     route = first_match({"return": is_return(), "sale": is_sale()}, default="unusable")
-    routed = first_sightings(orders).withColumn("route", route)
-    schema = f"{routed.schema.toDDL()}, country string"
+    new_orders = first_sightings(orders)
+    schema = f"{new_orders.schema.toDDL()}, route string, country string"
     tables = {
         name: BatchedTable(orders.sparkSession, filesystem.join(folder, table), schema)
         for name, table in ROUTE_TABLES.items()
@@ -48,13 +48,14 @@ def order_intake(orders: DataFrame, customers: DataFrame, folder: str) -> LiveTa
     def write_batch(new_rows: DataFrame, batch: int) -> None:
         rows = materialize(new_rows)
         enriched = materialize(countries.narrowed_to(rows).attach_to(rows))
+        routed = enriched.withColumn("route", route)
         for name, table in tables.items():
-            table.write(enriched.where(F.col("route") == name), batch)
+            table.write(routed.where(F.col("route") == name), batch)
 
     def read() -> DataFrame:
         return reduce(DataFrame.union, [table.read() for table in tables.values()])
 
-    return LiveTable(folder, routed, "append", write_batch, read)
+    return LiveTable(folder, new_orders, "append", write_batch, read)
 
 
 def prepare_price_rules(history: DataFrame, folder: str, refresh: bool = False) -> None:

@@ -1,13 +1,15 @@
 """Properties of the physical plans that results alone would not reveal."""
 
 import re
+from datetime import date
 
 import pytest
 
 from tallywright.catalog import JOBS
 from tallywright.operators import logistic
 from tallywright.plans.shop import rfm
-from tests.support import AS_IF_LARGE, rows_shuffled, settings
+from tallywright.sources import schemas
+from tests.support import AS_IF_LARGE, assert_matches_sql, land, rows_shuffled, settings, sql_of
 
 STUDIES = [name for name in JOBS if name.endswith("_study")]
 
@@ -62,6 +64,23 @@ def test_customer_metrics_shuffle_each_sale_once(spark):
     assert metrics.where("frequency = 4 AND monetary = 4").count() == 2000
 
 
+def test_a_large_intake_batch_is_shuffled_once_to_find_its_countries(spark, tmp_path):
+    day = date(2024, 1, 1)
+    sales = [(f"o{n}", f"c{n}", day, "Pets", 5.0, 1, None) for n in range(4000)]
+    odd = [
+        ("o1", "c1", day, "Pets", 5.0, -1, None),
+        ("o2", None, day, None, None, 1, None),
+        ("o3", "", day, "", 5.0, None, 0.0),
+    ]
+    land(tmp_path, schemas.ORDERS, sales + odd * 2)
+    land(tmp_path, schemas.CUSTOMERS, [(f"c{n}", day, "UK", None, None) for n in range(1000)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        with rows_shuffled(spark) as shuffled:
+            stored = JOBS["stream_order_intake"](spark, str(tmp_path))
+    assert 5000 <= sum(shuffled) < 5200
+    assert_matches_sql(stored, tmp_path, sql_of("stream_order_intake"))
+
+
 def test_the_checkout_test_reads_two_columns(plans_of):
     assert "ReadSchema: struct<arm:string,converted:bigint>" in plans_of("ab_z_test")
 

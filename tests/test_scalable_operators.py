@@ -47,6 +47,24 @@ def test_large_lookup_spreads_identical_rows_of_a_hot_key(spark, hot_key):
         assert largest_task_share(Lookup(table, ["k"]).attach_to(facts)) < 0.3
 
 
+@pytest.mark.parametrize("rows", [0, 40_000])
+def test_large_lookup_works_without_any_hot_key(spark, rows):
+    facts = spark.range(0, rows, 1, 2).selectExpr("id AS k")
+    table = spark.range(0, 40_000, 2).selectExpr("id AS k", "id AS v")
+    with settings(spark, AS_IF_LARGE):
+        joined = Lookup(table, ["k"]).attach_to(facts)
+        assert joined.agg(F.count("*"), F.count("v")).first() == (rows, rows // 2)
+
+
+def test_a_batch_with_few_keys_narrows_a_lookup_however_many_rows_it_has(spark):
+    facts = spark.range(8000).selectExpr("nullif(id % 5, 0) AS k")
+    table = spark.range(8000).selectExpr("id AS k", "id AS v")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        narrowed = Lookup(table, ["k"]).narrowed_to(facts)
+    assert narrowed.fits_broadcast
+    assert_same_rows(narrowed.table, [(k, k) for k in range(1, 5)])
+
+
 @pytest.mark.parametrize("frequent", [[], ["hot"], ["hot", None]])
 def test_distinct_counts_equal_the_built_in(frame, frequent):
     values = [["a", "a", "A", "a ", "", None, None], [None], ["a"]]
