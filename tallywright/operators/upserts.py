@@ -51,6 +51,10 @@ class KeyedTable:
         """Store rows with distinct keys as the given or the next batch."""
         if batch is None:
             batch = max(self._unfolded(), default=self._folded_through()) + 1
+        if batch == 0 and self._snapshots.last_batch(before=batch) is None:
+            # With nothing before it, a batch is a snapshot already and needs no merging.
+            self._snapshots.write(rows, batch)
+            return
         self._changes.write(rows, batch)
         snapshot = self._snapshots.last_batch()
         stored = self._snapshots.size_of([] if snapshot is None else [snapshot])

@@ -22,7 +22,7 @@ from tallywright.streaming import marketing, replacements, shop, subscriptions
 from tallywright.streaming.jobs import stream_ab_monitor
 from tallywright.streaming.live_table import STATE_SETTINGS
 from tests.awkward_inputs import awkward_rows
-from tests.support import assert_matches_sql, assert_same_rows, land, sql_of
+from tests.support import assert_matches_sql, assert_same_rows, land, rows_shuffled, sql_of
 
 
 def monthly_revenue(rows, static, folder):
@@ -96,6 +96,24 @@ def test_stream_resumes_after_a_stop_in_mid_batch(spark, awkward_dir, tmp_path,
     assert_matches_sql(restart().catch_up(), awkward_dir, sql_of(job))
 
 
+def test_first_customer_batch_survives_a_stop_and_is_read_without_a_shuffle(spark, tmp_path):
+    job, rows = "stream_customer_activity", awkward_rows(schemas.ORDERS)
+
+    def run():
+        return JOBS[job](spark, str(tmp_path), str(tmp_path / "out"))
+
+    land(tmp_path, schemas.ORDERS, rows[::2])
+    with stopping_after(1):
+        run()
+    stored = run()
+    with rows_shuffled(spark) as shuffled:
+        assert_matches_sql(stored, tmp_path, sql_of(job))
+    assert sum(shuffled) == 0
+
+    land(tmp_path, schemas.ORDERS, rows)
+    assert_matches_sql(run(), tmp_path, sql_of(job))
+
+
 def test_running_stream_publishes_after_each_batch(spark, tmp_path):
     land(tmp_path, schemas.EXPERIMENT, [("u1", "control", 1, None, None)])
     users = stream_table(spark, str(tmp_path), schemas.EXPERIMENT)
@@ -277,6 +295,18 @@ def test_keyed_table_folds_by_volume_and_expires_what_it_superseded(spark, tmp_p
     assert_same_rows(table.read(keys=rows(2, 0)).select("v"), [(6,), (7,)])
 
 
+@pytest.mark.parametrize("first", [[], [(None, 0), *((str(n), 0) for n in range(2000))]])
+def test_keyed_table_builds_on_the_last_try_at_its_first_batch(spark, frame, tmp_path, first):
+    schema = "k string, v int"
+    table = KeyedTable(spark, str(tmp_path), schema, "k", ["v"])
+    for attempt in ([("lost", 0)], first):
+        table.upsert(frame(schema, attempt), 0)
+    assert_same_rows(table.read(), first)
+    table.upsert(frame(schema, [("1", 1)]))
+    assert_same_rows(table.read(), (dict(first) | {"1": 1}).items())
+    assert [folder.name for folder in (tmp_path / "snapshots").iterdir()] == ["batch=0"]
+
+
 def test_only_versions_of_the_same_run_are_expired(spark, frame, tmp_path):
     BatchedTable(spark, str(tmp_path), "x int").write_version(frame("x int", []), 0)
     restarted = BatchedTable(spark, str(tmp_path), "x int")
